@@ -1,0 +1,293 @@
+"""Partitioned forests: deep trees, and one forest per key, at any data size.
+
+Spark ML fits one model at a time and keeps its trees on the driver. That rules out a forest for
+each of millions of series, and trees of unlimited depth. Here the top of all trees is shared, as
+in Gieseke and Igel, "Training Big Random Forests with Little Resources" (KDD 2018): Spark routes
+every row to a cell of bounded size by its features, and tasks grow the trees below each cell.
+
+A key whose rows fit one cell gets an ordinary random forest. A larger key is cut into bands of
+one leading feature, and a band that is still too large into shards by a hash of all features.
+Every row is learned from, and equal features always meet the same trees.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from meterflow.functions.values import all_present, magnitude_bin
+from meterflow.models.ensembles import PREDICTION
+from meterflow.models.trees import Grove, TreeSettings, grow
+from meterflow.operators.groups import lookup
+from meterflow.operators.leakage import check_features
+from meterflow.settings import D3, SETTLED
+from meterflow.sources.outputs import Label, Versioned
+from meterflow.sources.scratch import materialize
+from meterflow.sources.tables import require_columns
+
+# A task scores about this many rows at most; more are shared between copies of the cell.
+_SCORED_ROWS_PER_TASK = 50_000
+_MAX_TASKS = 200_000
+_TREE_COLUMNS = "first_tree int, n_trees int, features binary, numbers binary"
+
+
+@dataclass(frozen=True)
+class Cells:
+    """The rule that routes rows to cells.
+
+    Attributes:
+        keys: columns whose every value has a forest of its own.
+        features: the model's inputs.
+        leading: the feature by which a large key is cut into bands.
+        bands: per key, the ordered bands with the first bin and the number of shards of each.
+    """
+
+    keys: tuple[str, ...]
+    features: tuple[str, ...]
+    leading: str
+    bands: DataFrame
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns that identify a cell."""
+        return [*self.keys, "_band", "_shard"]
+
+    def route(self, rows: DataFrame) -> DataFrame:
+        """Add each row's cell. It is null if the row's key has none or a feature is missing."""
+        own_bin, bands = magnitude_bin(F.col(self.leading)), F.col("_bands")
+        reached = F.size(F.filter(bands, lambda band: band["first_bin"] <= own_bin))
+        can_route = all_present(self.features) & (F.size(bands) > 0)
+        shard = F.pmod(F.xxhash64(*self.features), F.get(bands, "_band")["n_shards"])
+        return (
+            lookup(rows, self.bands, self.keys)
+            .withColumn("_band", F.when(can_route, F.greatest(reached - 1, F.lit(0))))
+            .withColumn("_shard", shard)
+            .drop("_bands")
+        )
+
+    def meet(
+        self,
+        rows: DataFrame,
+        per_cell: DataFrame,
+        outputs: Sequence[str],
+        predict: Callable[[pa.Table, np.ndarray], np.ndarray],
+    ) -> DataFrame:
+        """Add ``outputs`` to ``rows`` by ``predict(the cell's part of per_cell, features)``."""
+        cell, task, features = self.columns, [*self.columns, "_piece"], self.features
+        kept, outputs = rows.columns, list(outputs)
+
+        def in_task(asked: pa.Table, known: pa.Table) -> pa.Table:
+            answers = [pa.nulls(len(asked), pa.float64())] * len(outputs)
+            if len(asked) and len(known):
+                answers = predict(known, _matrix(asked, features))
+            return pa.table([*asked.select(kept).columns, *answers], names=[*kept, *outputs])
+
+        routed = self.route(rows)
+        n_pieces = F.ceil(F.count("*") / _SCORED_ROWS_PER_TASK).alias("_pieces")
+        pieces = materialize(routed.groupBy(*cell).agg(n_pieces), "pieces")
+        asking = lookup(routed, pieces, cell).withColumn(
+            "_piece", F.pmod(F.xxhash64(*kept), F.col("_pieces"))
+        )
+        knowing = lookup(per_cell, pieces, cell, "inner").withColumn(
+            "_piece", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+        )
+        n_tasks = _task_count(pieces.agg(F.sum("_pieces")).first()[0] or 0)
+        left, right = (side.repartition(n_tasks, *task).groupBy(*task) for side in (asking, knowing))
+        fields = [*rows.schema, *(StructField(name, DoubleType()) for name in outputs)]
+        return left.cogroup(right).applyInArrow(in_task, StructType(fields))
+
+
+@dataclass(frozen=True)
+class Examples:
+    """Training rows in their cells. Rows with equal features are merged into one with a count."""
+
+    cells: Cells
+    rows: DataFrame
+
+    @staticmethod
+    def of(
+        rows: DataFrame, keys: Sequence[str], features: Sequence[str], cell_rows: int
+    ) -> Examples:
+        """Cut each key's training rows into cells of up to about ``cell_rows`` distinct rows."""
+        check_features(features)
+        if cell_rows < 64:
+            raise ValueError("Cells of fewer than 64 rows could be left empty by the hash")
+        merged = rows.groupBy(*keys, *features).agg(
+            F.avg(SETTLED).alias(SETTLED), F.count("*").alias("_copies")
+        )
+        merged = materialize(merged, "examples")
+        leading = D3 if D3 in features else features[0]
+        bands = materialize(_plan_bands(merged, keys, leading, cell_rows), "bands")
+        cells = Cells(tuple(keys), tuple(features), leading, bands)
+        return Examples(cells, cells.route(merged))
+
+    def forecast(self, rows: DataFrame, forests: Mapping[str, TreeSettings]) -> DataFrame:
+        """Grow forests, add each one's estimate to ``rows`` under its name, and keep no trees.
+
+        Forests that differ only in size, depth and split size are read off one set of trees.
+        """
+        features, wanted = self.cells.features, list(forests.values())
+        families = group_into_families(wanted)
+
+        def grow_and_predict(examples: pa.Table, x: np.ndarray) -> np.ndarray:
+            training = _training_arrays(examples, features)
+            estimates = {}
+            for largest, members in families.items():
+                estimates |= _family_estimates(grow(*training, largest), members, x)
+            return np.clip([estimates[s] for s in wanted], training[1].min(), training[1].max())
+
+        return self.cells.meet(rows, self.rows, list(forests), grow_and_predict)
+
+    def fit(self, settings: TreeSettings) -> PartitionedForest:
+        """Plan the forest with its trees as a table. They are grown when it is saved or used."""
+        cell, features = self.cells.columns, self.cells.features
+
+        def grow_cell(examples: pa.Table) -> pa.Table:
+            trees = _pack(grow(*_training_arrays(examples, features), settings))
+            address = examples.select(cell).take(np.zeros(len(trees), int))
+            return pa.table([*address.columns, *trees.columns], names=cell + trees.column_names)
+
+        address = self.rows.select(*cell)
+        schema = StructType([*address.schema, *StructType.fromDDL(_TREE_COLUMNS)])
+        spread = self.rows.repartition(_task_count(address.distinct().count()), *cell)
+        trees = spread.groupBy(*cell).applyInArrow(grow_cell, schema)
+        return PartitionedForest(self.cells, settings, trees)
+
+
+@dataclass(frozen=True)
+class PartitionedForest:
+    """A fitted forest whose trees are a distributed table and never pass through the driver."""
+
+    cells: Cells
+    settings: TreeSettings
+    trees: DataFrame
+
+    def score(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
+        """Add the estimate. It is null where a feature is missing or the key has no forest."""
+        require_columns(rows, self.cells.features, "The input to score")
+        n_trees = self.settings.n_trees
+
+        def predict(trees: pa.Table, x: np.ndarray) -> np.ndarray:
+            total = sum(grove.value[grove.leaves(x)].sum(axis=0) for grove in _unpack(trees))
+            return total[None] / n_trees
+
+        return self.cells.meet(rows, self.trees, [name], predict)
+
+    def save(self, spark: SparkSession, path: str, label: Label = None) -> None:
+        """Store trees, routing, features and settings as the newest version under ``path``."""
+        store = Versioned(spark, path)
+        version = store.new_version()
+        self.cells.bands.write.parquet(f"{path}/{version}/bands")
+        self.trees.write.parquet(f"{path}/{version}/trees")
+        store.publish(
+            label=label,
+            model=version,
+            keys=self.cells.keys,
+            features=self.cells.features,
+            leading=self.cells.leading,
+            settings=asdict(self.settings),
+        )
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> PartitionedForest:
+        """The newest version under ``path``."""
+        store = Versioned(spark, path)
+        store.require()
+        note = store.note
+        bands, trees = (spark.read.parquet(f"{path}/{note['model']}/{t}") for t in ("bands", "trees"))
+        cells = Cells(tuple(note["keys"]), tuple(note["features"]), note["leading"], bands)
+        return PartitionedForest(cells, TreeSettings(**note["settings"]), trees)
+
+
+def group_into_families(forests: Iterable[TreeSettings]) -> dict[TreeSettings, list[TreeSettings]]:
+    """Group settings under the one forest from which all of them can be pruned."""
+    families: dict[tuple, list[TreeSettings]] = {}
+    for forest in dict.fromkeys(forests):
+        families.setdefault((forest.min_leaf, forest.max_features, forest.seed), []).append(forest)
+
+    def largest(members: list[TreeSettings]) -> TreeSettings:
+        depths = [member.max_depth for member in members]
+        return replace(
+            members[0],
+            n_trees=max(member.n_trees for member in members),
+            max_depth=max(depths) if all(depths) else 0,
+            min_split=min(member.min_split for member in members),
+        )
+
+    return {largest(members): members for members in families.values()}
+
+
+def _plan_bands(rows: DataFrame, keys: Sequence[str], leading: str, cell_rows: int) -> DataFrame:
+    """Join neighbouring bins of the leading feature into bands of about equal size."""
+    bins = rows.groupBy(*keys, magnitude_bin(F.col(leading)).alias("_bin")).count()
+    per_key = Window.partitionBy(*keys)
+    total = F.sum("count").over(per_key)
+    before = F.sum("count").over(per_key.orderBy("_bin")) - F.col("count")
+    bands = (
+        bins.withColumn("_band", F.floor(before / total * F.ceil(total / cell_rows)))
+        .groupBy(*keys, "_band")
+        .agg(
+            F.min("_bin").alias("first_bin"),
+            F.greatest(F.floor(F.sum("count") / cell_rows + 0.5), F.lit(1)).alias("n_shards"),
+        )
+    )
+    ordered = F.sort_array(F.collect_list(F.struct("first_bin", "n_shards")))
+    return bands.groupBy(*keys).agg(ordered.alias("_bands"))
+
+
+def _task_count(n_cells: int) -> int:
+    """Cells are small but slow, so adaptive execution must not pack them into few tasks."""
+    return min(3 * n_cells + 1, _MAX_TASKS)
+
+
+def _matrix(table: pa.Table, features: Sequence[str]) -> np.ndarray:
+    return np.column_stack([table[name].to_numpy().astype(float) for name in features])
+
+
+def _training_arrays(examples: pa.Table, features: Sequence[str]) -> tuple[np.ndarray, ...]:
+    """Features, target and copies in a fixed order, so that a retried task grows the same trees."""
+    ordered = examples.sort_by([(name, "ascending") for name in features])
+    return _matrix(ordered, features), ordered[SETTLED].to_numpy(), ordered["_copies"].to_numpy()
+
+
+def _family_estimates(
+    groves: Iterable[Grove], members: Sequence[TreeSettings], x: np.ndarray
+) -> dict[TreeSettings, np.ndarray]:
+    totals = {member: np.zeros(len(x)) for member in members}
+    prunings = {(member.max_depth, member.min_split): member for member in members}
+    grown = 0
+    for grove in groves:
+        leaves = grove.leaves(x)
+        votes = {limits: grove.pruned_values(m)[leaves] for limits, m in prunings.items()}
+        for member, total in totals.items():
+            still_needed = max(member.n_trees - grown, 0)
+            total += votes[member.max_depth, member.min_split][:still_needed].sum(axis=0)
+        grown += grove.n_trees
+    return {member: total / member.n_trees for member, total in totals.items()}
+
+
+def _pack(groves: Iterable[Grove]) -> pa.Table:
+    """One row per grove. A node needs one number: a split its threshold, a leaf its value."""
+    sizes, features, numbers = [], [], []
+    for grove in groves:
+        sizes.append(grove.n_trees)
+        features.append(grove.feature.astype("<i2").tobytes())
+        number = np.where(grove.feature >= 0, grove.threshold, grove.value)
+        numbers.append(number.astype("<f8").tobytes())
+    n_trees = np.array(sizes, np.int32)
+    first_tree = n_trees.cumsum(dtype=np.int32) - n_trees
+    return pa.table(
+        {"first_tree": first_tree, "n_trees": n_trees, "features": features, "numbers": numbers}
+    )
+
+
+def _unpack(trees: pa.Table) -> Iterable[Grove]:
+    for row in trees.sort_by("first_tree").to_pylist():
+        numbers = np.frombuffer(row["numbers"], "<f8")
+        yield Grove(row["n_trees"], np.frombuffer(row["features"], "<i2"), numbers, numbers)

@@ -1,0 +1,198 @@
+"""Regression trees for one cell of a partitioned forest, grown in NumPy inside a task."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from meterflow.settings import SEED
+
+# Trees are grown side by side until a level compares about this many values.
+_VALUES_PER_LEVEL = 2**17
+# A sort key packs node, feature rank and sample number into this many bits each.
+_BITS = 21
+
+
+@dataclass(frozen=True, order=True)
+class TreeSettings:
+    """A forest of exactly split trees. ``max_depth`` 0 means no limit.
+
+    ``max_features`` is ``all``, ``sqrt`` or a share such as ``0.5``, drawn anew at each split.
+    """
+
+    n_trees: int = 200
+    max_depth: int = 0
+    min_split: int = 2
+    min_leaf: int = 1
+    max_features: str = "all"
+    seed: int = SEED
+
+    def features_per_split(self, n_features: int) -> int:
+        """How many features each split may choose from."""
+        rules = {"all": n_features, "sqrt": math.isqrt(n_features)}
+        return rules.get(self.max_features) or max(1, int(float(self.max_features) * n_features))
+
+    def stops(self, depth, size):
+        """Whether a node at ``depth`` with ``size`` distinct rows may not be split."""
+        return (depth >= (self.max_depth or math.inf)) | (size < self.min_split)
+
+
+@dataclass(frozen=True)
+class Grove:
+    """Several trees in level order: the roots, then the two children of each split in turn.
+
+    A leaf has ``feature`` -1. ``depth`` and ``size`` are needed for pruning only.
+    """
+
+    n_trees: int
+    feature: np.ndarray
+    threshold: np.ndarray
+    value: np.ndarray
+    depth: np.ndarray | None = None
+    size: np.ndarray | None = None
+
+    def leaves(self, x: np.ndarray) -> np.ndarray:
+        """The node in which each tree (first axis) puts each row (second axis)."""
+        left_child = self.n_trees + 2 * (np.cumsum(self.feature >= 0) - 1)
+        node = np.arange(self.n_trees).repeat(len(x))
+        row_start = np.tile(np.arange(len(x)) * x.shape[1], self.n_trees)
+        moving = np.flatnonzero(self.feature[node] >= 0)
+        while len(moving):
+            at = node[moving]
+            goes_right = x.take(row_start[moving] + self.feature[at]) > self.threshold[at]
+            node[moving] = at = left_child[at] + goes_right
+            moving = moving[self.feature[at] >= 0]
+        return node.reshape(self.n_trees, len(x))
+
+    def pruned_values(self, settings: TreeSettings) -> np.ndarray:
+        """Node values as if the trees had been grown with tighter depth and size limits."""
+        value = self.value.copy()
+        children = value[self.n_trees :].reshape(-1, 2)
+        parents = np.flatnonzero(self.feature >= 0)
+        undone = np.flatnonzero(settings.stops(self.depth[parents], self.size[parents]))
+        for level in np.split(undone, np.flatnonzero(np.diff(self.depth[parents[undone]])) + 1):
+            children[level] = value[parents[level], None]
+        return value
+
+
+def grow(
+    x: np.ndarray, y: np.ndarray, copies: np.ndarray, settings: TreeSettings
+) -> Iterator[Grove]:
+    """Grow a forest on bootstrap samples of distinct rows ``x``, each standing for its ``copies``.
+
+    A tree's randomness depends on the seed and its number alone, and splits are chosen from exact
+    sums. So a smaller forest is a prefix of a larger one, and a shallower tree is a pruning of a
+    deeper one.
+    """
+    grower = _Grower(x, y, copies, settings)
+    together = int(np.clip(_VALUES_PER_LEVEL // (len(x) * grower.n_candidates), 1, 256))
+    for first in range(0, settings.n_trees, together):
+        yield grower.grove(range(first, min(first + together, settings.n_trees)))
+
+
+class _Level(NamedTuple):
+    """The sampled rows of all nodes at one depth. The ``size`` samples of a node are adjacent."""
+
+    row: np.ndarray
+    weight: np.ndarray
+    dice: np.ndarray
+    size: np.ndarray
+
+    @property
+    def start(self) -> np.ndarray:
+        return self.size.cumsum() - self.size
+
+    def select(self, samples: np.ndarray, size: np.ndarray) -> _Level:
+        return _Level(self.row[samples], self.weight[samples], self.dice[samples], size)
+
+
+class _Grower:
+    def __init__(self, x: np.ndarray, y: np.ndarray, copies: np.ndarray, settings: TreeSettings):
+        if len(x) >= 2**_BITS:
+            raise ValueError(f"{len(x)} rows are too many for one cell")
+        self.x, self.y, self.copies, self.settings = x, y, copies, settings
+        self.n_candidates = settings.features_per_split(x.shape[1])
+        self.ranks = np.stack([np.unique(f, return_inverse=True)[1] for f in x.T]) << _BITS
+        self.shuffles = np.random.default_rng(settings.seed).random((1021, x.shape[1])).argsort()
+        # The target in whole units, so fine that nothing is lost and so coarse that sums are exact.
+        n_units = 2 ** (52 - int(copies.sum()).bit_length())
+        self.units = np.rint((y - y.min()) / (np.ptp(y) or 1.0) * n_units)
+
+    def grove(self, trees: range) -> Grove:
+        level, nodes = _Level(*map(np.hstack, zip(*map(self._bootstrap, trees)))), []
+        while len(level.size):
+            depth, size, start, y = len(nodes), level.size, level.start, self.y[level.row]
+            value = np.add.reduceat(level.weight * y, start) / np.add.reduceat(level.weight, start)
+            feature, threshold = np.full(len(size), -1, np.int16), np.zeros(len(size))
+            is_open = np.maximum.reduceat(y, start) > np.minimum.reduceat(y, start)
+            is_open &= ~self.settings.stops(depth, size) & (size >= 2 * self.settings.min_leaf)
+            level = level.select(is_open.repeat(size), size[is_open])
+            if is_open.any():
+                feature[is_open], threshold[is_open], level = self._split(level, depth)
+            nodes.append((feature, threshold, value, np.full(len(size), depth), size))
+        return Grove(len(trees), *map(np.concatenate, zip(*nodes)))
+
+    def _bootstrap(self, tree: int) -> _Level:
+        random = np.random.default_rng([self.settings.seed, tree])
+        weight = random.multinomial(self.copies.sum(), self.copies / self.copies.sum())
+        row = np.flatnonzero(weight)
+        dice = random.integers(len(self.shuffles), size=len(row))
+        return _Level(row, weight[row].astype(float), dice, np.array([len(row)]))
+
+    def _split(self, level: _Level, depth: int) -> tuple[np.ndarray, np.ndarray, _Level]:
+        """Each node's best feature (-1 if none helps) and threshold, and the children."""
+        size, start, min_leaf = level.size, level.start, self.settings.min_leaf
+        sample, node = np.arange(len(level.row)), np.arange(len(size)).repeat(size)
+        candidates = self._candidates(level, depth)
+        order, gain = self._gains(level, candidates, node)
+
+        n_left = sample - start[node] + 1
+        best = gain.max(axis=0) * ((n_left >= min_leaf) & (size[node] - n_left >= min_leaf))
+        node_best = np.maximum.reduceat(best, start)
+        cut = np.minimum.reduceat(np.where(best == node_best[node], sample, len(sample)), start)
+        slot, splits = gain[:, cut].argmax(axis=0), node_best > 0
+
+        feature = candidates[slot, np.arange(len(size))]
+        order = order.take(slot[node] * len(sample) + sample)
+        below, above = (self.x[level.row[order[at]], feature] for at in (cut, cut + 1))
+        threshold = np.minimum(below / 2 + above / 2, np.nextafter(above, below))
+        child_sizes = np.column_stack([n_left[cut], size - n_left[cut]])[splits].ravel()
+        children = level.select(order[splits.repeat(size)], child_sizes)
+        return np.where(splits, feature, -1), threshold, children
+
+    def _candidates(self, level: _Level, depth: int) -> np.ndarray:
+        """Random features per node, among them at least one that is known to vary in it."""
+        start, last = level.start, self.n_candidates - 1
+        shuffled = self.shuffles[(level.dice[start] + depth) % len(self.shuffles)]
+        varies = self.x[level.row[start]] != self.x[level.row[start + level.size - 1]]
+        first_varying = np.take_along_axis(varies, shuffled, axis=1).argmax(axis=1)
+        shuffled[:, last] = shuffled[np.arange(len(start)), np.maximum(first_varying, last)]
+        return shuffled[:, : last + 1].T
+
+    def _gains(
+        self, level: _Level, candidates: np.ndarray, node: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Sort each node by each candidate, and rate a cut behind every sample of that order."""
+        start = level.start
+        key = self.ranks.take((candidates * len(self.x)).repeat(level.size, axis=1) + level.row)
+        key |= node << 2 * _BITS | np.arange(len(node))
+        key.sort()
+        order = key & (2**_BITS - 1)
+
+        def left_and_total(amount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            total, running = np.add.reduceat(amount, start), amount.take(order)
+            running[:, start[1:]] -= total[:-1]
+            return running.cumsum(axis=1, out=running), total[node]
+
+        left_weight, node_weight = left_and_total(level.weight)
+        gain, node_sum = left_and_total(level.weight * self.units[level.row])
+        gain -= left_weight * (node_sum / node_weight)
+        gain *= gain
+        gain /= np.maximum(left_weight * (node_weight - left_weight), 1)
+        key >>= _BITS
+        gain[:, :-1] *= key[:, :-1] != key[:, 1:]
+        return order, gain
