@@ -19,6 +19,7 @@ from meterflow.plans import (
     maintenance,
     preparation,
     quality,
+    review,
     splitting,
     tuning,
     validation,
@@ -29,7 +30,7 @@ Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
     ingest, quality, preparation, splitting, accuracy, detection, alerts, validation,
-    forecasting, hybrid, tuning, maintenance, series, upserts, scoring,
+    forecasting, review, hybrid, tuning, maintenance, series, upserts, scoring,
 )
 _SQL_PACKAGES = ("meterflow.plans", "meterflow.streaming")
 

@@ -12,8 +12,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TICKS_PER_DAY = 96
-
 _ORIGIN = "0001-01-01 00:00:00"
 
 

@@ -31,7 +31,7 @@ class ForestSettings:
     """A random forest. Its trees live on the Spark driver, so their depth must stay moderate."""
 
     n_trees: int = 200
-    max_depth: int = 7
+    max_depth: int = 6
     max_bins: int = 64
     min_leaf: int = 1
     max_features: str = "all"
@@ -135,12 +135,13 @@ class Forecaster:
         estimate = F.when(all_present(self.features), F.col("_prediction"))
         return self.pipeline.transform(rows).select(*rows.columns, estimate.alias(name))
 
-    def importances(self) -> dict[str, float]:
-        """Each feature's share of the gain of all splits; empty for a model without a split."""
-        if self.pipeline is None:
-            return {}
-        shares = self.pipeline.stages[-1].featureImportances.toArray()
-        return dict(zip(self.features, shares.tolist())) if shares.any() else {}
+    def importances(self, spark: SparkSession) -> DataFrame:
+        """The features ranked by their share of the gain of all splits; none without a split."""
+        trees = self.pipeline.stages[-1] if self.pipeline else None
+        shares = trees.featureImportances.toArray().tolist() if trees else []
+        ranked = sorted(zip(self.features, shares), key=lambda pair: (-pair[1], pair[0]))
+        rows = [(rank, *pair) for rank, pair in enumerate(ranked, start=1) if any(shares)]
+        return spark.createDataFrame(rows, "rank int, feature string, importance double")
 
     def losses_by_round(self, rows: DataFrame, loss: str) -> list[float]:
         """A boosted model's mean ``squared`` or ``absolute`` error after each round."""

@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -91,16 +91,18 @@ class Cells:
         routed = self.route(rows)
         n_pieces = F.ceil(F.count("*") / _SCORED_ROWS_PER_TASK).alias("_pieces")
         pieces = materialize(routed.groupBy(*cell).agg(n_pieces), "pieces")
-        asking = lookup(routed, pieces, cell).withColumn(
-            "_piece", F.pmod(F.xxhash64(*kept), F.col("_pieces"))
-        )
-        knowing = lookup(per_cell, pieces, cell, "inner").withColumn(
-            "_piece", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-        )
         n_tasks = _task_count(pieces.agg(F.sum("_pieces")).first()[0] or 0)
-        left, right = (side.repartition(n_tasks, *task).groupBy(*task) for side in (asking, knowing))
+
+        def into_tasks(side: DataFrame, piece: Column) -> GroupedData:
+            sized = lookup(side, pieces, cell, "inner")
+            addressed = sized.select(*side.columns, piece.alias("_piece"))
+            # Fresh column identities, since both sides may stem from the same table.
+            return addressed.toDF(*addressed.columns).repartition(n_tasks, *task).groupBy(*task)
+
+        asking = into_tasks(routed, F.pmod(F.xxhash64(*kept), F.col("_pieces")))
+        knowing = into_tasks(per_cell, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
         fields = [*rows.schema, *(StructField(name, DoubleType()) for name in outputs)]
-        return left.cogroup(right).applyInArrow(in_task, StructType(fields))
+        return asking.cogroup(knowing).applyInArrow(in_task, StructType(fields))
 
 
 @dataclass(frozen=True)
@@ -199,8 +201,8 @@ class PartitionedForest:
         """The newest version under ``path``."""
         store = Versioned(spark, path)
         store.require()
-        note = store.note
-        bands, trees = (spark.read.parquet(f"{path}/{note['model']}/{t}") for t in ("bands", "trees"))
+        note, folder = store.note, f"{path}/{store.note['model']}"
+        bands, trees = spark.read.parquet(f"{folder}/bands"), spark.read.parquet(f"{folder}/trees")
         cells = Cells(tuple(note["keys"]), tuple(note["features"]), note["leading"], bands)
         return PartitionedForest(cells, TreeSettings(**note["settings"]), trees)
 

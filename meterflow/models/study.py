@@ -32,7 +32,7 @@ from meterflow.settings import (
     STRICT_MULTIPLIER,
     DetectorSettings,
 )
-from meterflow.sources.outputs import Label, Output, Versioned
+from meterflow.sources.outputs import Label, Output, Versioned, fingerprint
 from meterflow.sources.scratch import materialize
 
 FOREST_ESTIMATE = "consumption_forecast_rf"
@@ -60,8 +60,8 @@ class Study:
         prepared: the modelling table; it is read several times, so it should be stored.
         output: where rows, split reports and models go.
         keys: the columns that identify a series.
-        label: with a label that identifies inputs and settings, steps that an earlier run
-            finished under the same label are loaded instead of redone.
+        label: with a label that identifies inputs and settings, tables that an earlier run
+            finished under the same label are loaded instead of rebuilt.
     """
 
     prepared: DataFrame
@@ -89,12 +89,17 @@ class Study:
     def train(
         self, name: str, rows: DataFrame, features: Sequence[str], settings: Settings
     ) -> Trained:
-        """Fit a model on the training side of ``rows`` and save it as ``<name>_model``."""
+        """Fit a model on the training side of ``rows`` and save it as ``<name>_model``.
+
+        If the saved model was fitted on the same rows with the same settings, it is loaded instead.
+        """
         spark, path = self.output.spark, self.output.path(f"{name}_model")
-        if Versioned(spark, path).is_at(self.label):
+        training = rows.where(is_train()).select(*self.row_key, *features, SETTLED)
+        label = fingerprint(training, settings)
+        if Versioned(spark, path).is_at(label):
             return Trained(Forecaster.load(spark, path), path, rows)
-        model = Forecaster.fit(rows.where(is_train()), features, settings, self.row_key)
-        model.save(spark, path, self.label)
+        model = Forecaster.fit(training, features, settings, self.row_key)
+        model.save(spark, path, label)
         return Trained(model, path, rows)
 
     def forest(self, settings: ForestSettings = ForestSettings()) -> Trained:

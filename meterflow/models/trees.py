@@ -31,6 +31,14 @@ class TreeSettings:
     max_features: str = "all"
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if min(self.n_trees, self.min_leaf, self.min_split) < 1 or self.max_depth < 0:
+            raise ValueError(f"Sizes must be positive in {self}")
+        if not isinstance(self.max_features, str) or not (
+            self.max_features in ("all", "sqrt") or 0 < float(self.max_features) <= 1
+        ):
+            raise ValueError(f"max_features must be 'all', 'sqrt' or a share as text in {self}")
+
     def features_per_split(self, n_features: int) -> int:
         """How many features each split may choose from."""
         rules = {"all": n_features, "sqrt": math.isqrt(n_features)}

@@ -54,7 +54,8 @@ def regrid(
 
     spans = in_order(readings, ["ts"]).slide(with_span, after=1).rows
     if year is not None:
-        start, end = (clock.tick_at_or_before(clock.moment(date(y, 1, 1))) for y in (year, year + 1))
+        start = clock.tick_at_or_before(clock.moment(date(year, 1, 1)))
+        end = clock.tick_at_or_before(clock.moment(date(year + 1, 1, 1)))
         spans = spans.withColumns(
             {"_from": F.greatest("_from", start), "_to": F.least("_to", end - 1)}
         )

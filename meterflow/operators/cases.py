@@ -1,14 +1,19 @@
-"""Case studies: the readings around moments of interest."""
+"""Views for analysts: the worst rows, flagged curves, episodes and the hours around a case."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions import clock
-from meterflow.operators.reports import expand
+from meterflow.functions.values import named
+from meterflow.operators.detectors import EXCLUSIVE_SETS, RAW_FLAGS, mark_runs
+from meterflow.operators.groups import Groups
+from meterflow.operators.reports import expand, top
+from meterflow.operators.timeline import Timeline
+from meterflow.operators.validation import count_verdicts
 
 
 def around(rows: DataFrame, anchors: DataFrame, keys: Sequence[str], hours: int) -> DataFrame:
@@ -28,15 +33,82 @@ def around(rows: DataFrame, anchors: DataFrame, keys: Sequence[str], hours: int)
     return nearby.where(F.col("ts").between(start, end)).drop("_slot")
 
 
-def first_per_set(
-    rows: DataFrame,
-    keys: Sequence[str],
-    sets: Mapping[str, str],
-    order: Sequence[str],
-    carry: Sequence[str] = (),
+def largest(
+    rows: DataFrame, keys: Sequence[str], column: str, k: int, tiebreak: Sequence[str]
 ) -> DataFrame:
-    """The ``order`` and ``carry`` columns of each group's earliest row in each flagged set."""
-    lines = [{"set_name": F.lit(name), "_member": F.col(flag)} for name, flag in sets.items()]
-    members = expand(rows, [*keys, *order, *carry], lines).where("_member")
-    first = members.groupBy(*keys, "set_name").agg(F.min(F.struct(*order, *carry)).alias("_row"))
-    return first.select(*keys, "set_name", "_row.*")
+    """Each group's ``k`` rows with the largest known ``column``, with their ``rank``."""
+    return top(rows.where(F.col(column).isNotNull()), keys, [F.desc(column), *tiebreak], k)
+
+
+def leading_window(groups: Groups, hours: int) -> DataFrame:
+    """Each group's rows up to ``hours`` after its first time, with their mean ``abs_error``."""
+    is_leading = F.col("ts") <= F.col("_first_ts") + clock.hours(hours)
+    leading = groups.attach({"_first_ts": F.min("ts")}).map(lambda rows: rows.where(is_leading))
+    return leading.attach({"window_mae": F.avg("abs_error")}).rows.drop("_first_ts")
+
+
+def overlay(flagged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per detector, the absolute residuals it could judge, and as ``marker`` those it flagged."""
+    lines = [{"detector": F.lit(name), "_flag": F.col(flag)} for name, flag in RAW_FLAGS.items()]
+    curves = expand(flagged, [*columns, "abs_residual_d2"], lines).where(F.col("_flag").isNotNull())
+    marker = F.when(F.col("_flag"), F.col("abs_residual_d2"))
+    return curves.select("detector", *columns, "abs_residual_d2", marker.alias("marker"))
+
+
+def first_cases(flagged: DataFrame, keys: Sequence[str], row_id: str, hours: int) -> DataFrame:
+    """Each group's earliest row in every overlap set, and a summary of the ``hours`` around it."""
+    case = ["ts", row_id, "abs_residual_d2"]
+    lines = [{"set_name": F.lit(name), "_in": F.col(flag)} for name, flag in EXCLUSIVE_SETS.items()]
+    anchors = (
+        expand(flagged, [*keys, *case], lines)
+        .where("_in")
+        .groupBy(*keys, "set_name")
+        .agg(F.min(F.struct(*case)).alias("_first"))
+        .select(*keys, "set_name", "_first.*")
+        .withColumnRenamed("ts", "center_ts")
+    )
+    surroundings = flagged.select(*keys, "ts", F.col("abs_residual_d2").alias("_nearby"))
+    return (
+        around(surroundings, anchors, keys, hours)
+        .groupBy(*keys, "set_name", row_id, F.col("center_ts").alias("ts"), "abs_residual_d2")
+        .agg(F.count("*").alias("window_rows"), F.avg("_nearby").alias("window_mean"))
+    )
+
+
+def episodes(flagged: Timeline, verdicts: DataFrame, row_id: str) -> DataFrame:
+    """One row per run of rows that any cleaned detector flags, with the verdicts on them.
+
+    A reading counts once, however many verdicts it has. ``missed_by_rules`` marks an episode in
+    which the rules judged some readings and failed none.
+    """
+    keys, first_id = flagged.keys, f"first_{row_id}"
+    runs = mark_runs(flagged, F.col("any_anom")).rows.where("any_anom")
+    # Repeated times are folded before they meet their verdicts.
+    times = runs.groupBy(*keys, "run_start", "ts").agg(*named({
+        first_id: F.min(row_id),
+        "n_rows": F.count("*"),
+        "n_both": F.count_if("anomaly_both"),
+        "peak_residual": F.max("abs_residual_d2"),
+        "total_residual": F.sum("residual_d2"),
+    }))
+    labelled, implausible = (
+        F.sum(F.when(F.col(weight) > 0, F.col("n_rows")).otherwise(0))
+        for weight in ("n_verdicts", "n_failed")
+    )
+    figures = {
+        "start_ts": F.min("ts"),
+        "end_ts": F.max("ts"),
+        "n_rows": F.sum("n_rows"),
+        "n_both": F.sum("n_both"),
+        "peak_residual": F.max("peak_residual"),
+        "total_residual": F.sum("total_residual"),
+        "n_labelled": labelled,
+        "n_implausible": implausible,
+        "missed_by_rules": (labelled > 0) & (implausible == 0),
+    }
+    return (
+        times.join(count_verdicts(verdicts, keys), [*keys, "ts"], "left")
+        .groupBy(*keys, "run_start")
+        .agg(F.min_by(first_id, "ts").alias(first_id), *named(figures))
+        .select(first_id, *keys, *figures)
+    )

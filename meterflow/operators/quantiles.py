@@ -1,8 +1,9 @@
 """Exact quantiles and order statistics for groups of any size.
 
-Spark's ``percentile`` keeps all values of a group in one task's memory, so it serves small groups
-only. For a large group, a first pass counts the rows in coarse, ordered bins, which tells in which
-bin each wanted rank lies. A second pass sorts the distinct values of just those bins.
+Spark's own ways to an exact quantile keep all values of a group in one task's memory, so they serve
+only groups that were measured to be small. For a large group, a first pass counts the rows in
+coarse, ordered bins, which tells in which bin each wanted rank lies. A second pass sorts the
+distinct values of just those bins.
 """
 
 from __future__ import annotations
@@ -64,14 +65,10 @@ def order_statistics(
 
 
 def interpolate(n: Column, probability: float, value_at: Callable[[Column], Column]) -> Column:
-    """An aggregate for the quantile at 0-based place ``probability * (n - 1)``.
-
-    ``n`` is equal on a group's rows, and ``value_at`` is an aggregate for the value at a rank.
-    """
+    """The quantile at 0-based place ``probability * (n - 1)`` among ``n`` sorted values."""
     place = (n - 1) * probability
     below, above = value_at(F.floor(place)), value_at(F.ceil(place))
-    between = F.max(F.ceil(place) - place) * below + F.max(place - F.floor(place)) * above
-    return F.when(below == above, below).otherwise(between)
+    return below + (place - F.floor(place)) * (above - below)
 
 
 def summarize(
@@ -87,8 +84,13 @@ def summarize(
     keys = groups.keys
 
     def in_memory(rows: DataFrame) -> DataFrame:
-        found = F.percentile(value, list(quantiles.values())).alias("_quantiles")
-        return _unpack(rows.groupBy(*keys).agg(*named(aggregates), found), quantiles)
+        ordered = F.sort_array(F.collect_list(value)).alias("_sorted")
+        found = {
+            name: interpolate(F.size("_sorted"), p, lambda rank: F.get("_sorted", rank.cast("int")))
+            for name, p in quantiles.items()
+        }
+        summary = rows.groupBy(*keys).agg(*named(aggregates), ordered)
+        return summary.select(*keys, *aggregates, *named(found))
 
     def by_selection(rows: DataFrame) -> DataFrame:
         totals = rows.groupBy(*keys).agg(*named(aggregates))
@@ -102,7 +104,8 @@ def attach_quantiles(groups: AnyGroups, value: Column, quantiles: Mapping[str, f
 
     def by_window(rows: DataFrame) -> DataFrame:
         found = F.percentile(value, list(quantiles.values())).over(Window.partitionBy(*groups.keys))
-        return _unpack(rows.withColumn("_quantiles", found), quantiles)
+        columns = {name: F.get("_quantiles", index) for index, name in enumerate(quantiles)}
+        return rows.withColumn("_quantiles", found).withColumns(columns).drop("_quantiles")
 
     def by_selection(rows: DataFrame) -> DataFrame:
         return groups.lookup_large(rows, _large_quantiles(groups, value, quantiles))
@@ -110,11 +113,6 @@ def attach_quantiles(groups: AnyGroups, value: Column, quantiles: Mapping[str, f
     return groups.route(by_window, by_selection)
 
 
-def _unpack(rows: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
-    columns = {name: F.get("_quantiles", index) for index, name in enumerate(quantiles)}
-    return rows.withColumns(columns).drop("_quantiles")
-
-
 def _large_quantiles(groups: Groups, value: Column, quantiles: Mapping[str, float]) -> DataFrame:
     def neighbours(n: Column) -> list[Column]:
         return [side((n - 1) * p) for p in quantiles.values() for side in (F.floor, F.ceil)]
@@ -125,4 +123,4 @@ def _large_quantiles(groups: Groups, value: Column, quantiles: Mapping[str, floa
     values = groups.map(lambda rows: rows.withColumn("_x", value).where(F.col("_x").isNotNull()))
     picked = order_statistics(values, ["_x"], magnitude_bin(F.col("_x")), neighbours)
     found = {name: interpolate(F.col("_n"), p, value_at) for name, p in quantiles.items()}
-    return picked.groupBy(*groups.keys).agg(*named(found))
+    return picked.groupBy(*groups.keys, "_n").agg(*named(found)).drop("_n")

@@ -141,7 +141,8 @@ def _number_by_range(groups: Groups, order: Sequence[str]) -> DataFrame:
     stored = materialize(
         groups.large.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}),
+        .withColumn("_range", F.spark_partition_id())
+        .withColumn("_serial", F.monotonically_increasing_id()),
         "sorted",
     )
     ranges = stored.groupBy(*keys, "_range").agg(

@@ -98,9 +98,8 @@ def score_detectors(
     return report(weighted, keys, lines)
 
 
-def outcome(flag: Column, label: Column) -> Column:
-    """The cell of the confusion matrix in which one pair falls."""
-    implausible = label == IMPLAUSIBLE
+def outcome(flag: Column, implausible: Column) -> Column:
+    """The cell of the confusion matrix in which a row falls."""
     alerted = F.when(implausible, "tp").otherwise("fp")
     return F.when(is_set(flag), alerted).when(implausible, "fn").otherwise("tn")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions import clock, errors
 from meterflow.functions.values import named
-from meterflow.operators import metrics
+from meterflow.operators import cases, metrics
 from meterflow.operators.features import add_history, estimate_errors, snapshot_residuals
 from meterflow.operators.groups import Groups
 from meterflow.operators.reports import top
@@ -93,18 +93,18 @@ def approx_residual_tails(
         "max_value": F.max("max_value"),
         "sketch": F.kll_merge_agg_double("sketch", _SKETCH_SIZE),
     }))
-    tails = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(p)) for name, p in _TAILS.items()}
-    return monthly.select(*AREA, "month_start", "n_values", *named(tails), "max_value")
+    tails = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(probability)).alias(name)
+        for name, probability in _TAILS.items()
+    ]
+    return monthly.select(*AREA, "month_start", "n_values", *tails, "max_value")
 
 
 def leading_window_errors(
     spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, estimate: str = D3, hours: int = 48
 ) -> DataFrame:
     """Show the errors of each series' first test days against their mean."""
-    is_leading = F.col("ts") <= F.col("_first_ts") + clock.hours(hours)
-    tested = _tested(spark, data_dir, year, estimate).attach({"_first_ts": F.min("ts")})
-    leading = tested.unordered().map(lambda rows: rows.where(is_leading))
-    rows = leading.attach({"window_mae": F.avg("abs_error")}).rows
+    rows = cases.leading_window(_tested(spark, data_dir, year, estimate).unordered(), hours)
     return rows.select(*READING, "signed_error", "abs_error", "window_mae")
 
 
@@ -156,4 +156,4 @@ def _tested(spark: SparkSession, data_dir: str, year: int, estimate: str) -> Tim
 
 
 def _largest(tested: Timeline, keys: tuple[str, ...], column: str, k: int) -> DataFrame:
-    return top(tested.rows.where(F.col(column).isNotNull()), keys, [F.desc(column), *TIME_ORDER], k)
+    return cases.largest(tested.rows, keys, column, k, TIME_ORDER)

@@ -5,26 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.values import named
 from meterflow.operators import cases, validation
-from meterflow.operators.detectors import (
-    CLEAN_FLAGS,
-    EXCLUSIVE_SETS,
-    OVERLAP_SETS,
-    RAW_FLAGS,
-    mark_runs,
-)
+from meterflow.operators.detectors import CLEAN_FLAGS, EXCLUSIVE_SETS, OVERLAP_SETS, RAW_FLAGS
 from meterflow.operators.features import snapshot_residuals
 from meterflow.operators.groups import Groups
-from meterflow.operators.reports import expand
-from meterflow.plans.inputs import (
-    READING,
-    SERIES,
-    TIME_ORDER,
-    flagged_series,
-    timed_readings,
-    verdicts,
-)
+from meterflow.plans.inputs import READING, SERIES, flagged_series, timed_readings, verdicts
 from meterflow.settings import D3, STUDY_YEAR
 from meterflow.sources.outputs import Output
 from meterflow.sources.scratch import materialize
@@ -44,28 +29,16 @@ def detector_set_counts(spark: SparkSession, data_dir: str, year: int = STUDY_YE
 
 def anomaly_overlay(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
     """Give each detector's residual curve with its flagged points marked, ready for charts."""
-    lines = [{"detector": F.lit(name), "_flag": F.col(flag)} for name, flag in RAW_FLAGS.items()]
-    rows = flagged_series(spark, data_dir, year).rows
-    curves = expand(rows, [*READING, "abs_residual_d2"], lines).where(F.col("_flag").isNotNull())
-    marker = F.when(F.col("_flag"), F.col("abs_residual_d2"))
-    return curves.select("detector", *READING, "abs_residual_d2", marker.alias("marker"))
+    return cases.overlay(flagged_series(spark, data_dir, year).rows, READING)
 
 
 def first_case_per_set(
     spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, hours: int = 12
 ) -> DataFrame:
     """Pick each series' first case of every overlap set and summarise the hours around it."""
-    flagged = flagged_series(spark, data_dir, year).rows
-    rows = materialize(flagged.select(*READING, "abs_residual_d2", *EXCLUSIVE_SETS.values()), "flags")
-    first = cases.first_per_set(rows, SERIES, EXCLUSIVE_SETS, TIME_ORDER, ["abs_residual_d2"])
-    anchors = first.withColumnRenamed("ts", "center_ts")
-    surroundings = rows.select(*SERIES, "ts", F.col("abs_residual_d2").alias("_nearby"))
-    case = [*SERIES, "set_name", "reading_id", F.col("center_ts").alias("ts"), "abs_residual_d2"]
-    return (
-        cases.around(surroundings, anchors, SERIES, hours)
-        .groupBy(*case)
-        .agg(F.count("*").alias("window_rows"), F.avg("_nearby").alias("window_mean"))
-    )
+    columns = [*READING, "abs_residual_d2", *EXCLUSIVE_SETS.values()]
+    flagged = materialize(flagged_series(spark, data_dir, year).rows.select(*columns), "flags")
+    return cases.first_cases(flagged, SERIES, "reading_id", hours)
 
 
 def case_context(
@@ -87,33 +60,6 @@ def alert_episodes(
     An episode is missed if the plausibility rules judged some of its readings and failed none.
     Writes ``episodes``.
     """
-    runs = mark_runs(flagged_series(spark, data_dir, year), F.col("any_anom")).rows
-    # Repeated times are folded before they meet their verdicts.
-    moments = runs.where("any_anom").groupBy(*SERIES, "run_start", "ts").agg(*named({
-        "first_reading_id": F.min("reading_id"),
-        "n_rows": F.count("*"),
-        "n_both": F.count_if("anomaly_both"),
-        "peak_residual": F.max("abs_residual_d2"),
-        "total_residual": F.sum("residual_d2"),
-    }))
-    judged = moments.join(
-        validation.count_verdicts(verdicts(spark, data_dir, year)), [*SERIES, "ts"], "left"
-    )
-    labelled, implausible = (
-        F.sum(F.when(F.col(weight) > 0, F.col("n_rows")).otherwise(0))
-        for weight in ("n_verdicts", "n_failed")
-    )
-    episodes = judged.groupBy(*SERIES, "run_start").agg(*named({
-        "first_reading_id": F.min_by("first_reading_id", "ts"),
-        "start_ts": F.min("ts"),
-        "end_ts": F.max("ts"),
-        "n_rows": F.sum("n_rows"),
-        "n_both": F.sum("n_both"),
-        "peak_residual": F.max("peak_residual"),
-        "total_residual": F.sum("total_residual"),
-        "n_labelled": labelled,
-        "n_implausible": implausible,
-        "missed_by_rules": (labelled > 0) & (implausible == 0),
-    }))
-    figures = episodes.drop("first_reading_id", "run_start").columns
-    return Output(spark, output).save("episodes", episodes.select("first_reading_id", *figures))
+    flagged = flagged_series(spark, data_dir, year)
+    episodes = cases.episodes(flagged, verdicts(spark, data_dir, year), "reading_id")
+    return Output(spark, output).save("episodes", episodes)

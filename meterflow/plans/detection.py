@@ -25,6 +25,7 @@ from meterflow.settings import (
     D3,
     FROZEN_THRESHOLD,
     SENSITIVE_MULTIPLIER,
+    SETTLED,
     STRICT_MULTIPLIER,
     STUDY_YEAR,
     DetectorSettings,
@@ -100,6 +101,32 @@ def iqr_fence(
     return Output(spark, output).save("thresholds", learned.where(F.col("n_values") > 0))
 
 
+def unsettled_fence_flags(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    year: int = STUDY_YEAR,
+    estimate: str = D3,
+) -> DataFrame:
+    """Screen the readings that haven't settled yet against their series' stored fence.
+
+    These are the readings on which planners still depend. The fences are the ``thresholds`` that
+    ``iqr_fence`` left in ``output``; if there are none, they are learned from ``year`` first. A
+    series without a fence gets null flags.
+    """
+    folder = Output(spark, output)
+    if not folder.table("thresholds").exists():
+        iqr_fence(spark, data_dir, folder.folder, year, estimate)
+    residual = snapshot_residuals(estimate)["abs_residual_d2"]
+    unsettled = readings(spark, data_dir).where(F.col(SETTLED).isNull())
+    return unsettled.join(folder.read("thresholds"), list(SERIES), "left").select(
+        *READING,
+        residual.alias("abs_residual_d2"),
+        "threshold",
+        (residual > F.col("threshold")).alias("anomaly_iqr"),
+    )
+
+
 def iterated_iqr_fence(
     spark: SparkSession,
     data_dir: str,

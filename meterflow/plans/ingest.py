@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.operators.datasets import SourceKeys, prepare
 from meterflow.operators.features import DERIVED_COLUMNS
-from meterflow.operators.groups import union_all
-from meterflow.session import concurrently
 from meterflow.settings import STUDY_YEAR
 from meterflow.sources import sheets
 from meterflow.sources.headers import HeaderMap
@@ -76,9 +74,9 @@ def sheet_rows_load(spark: SparkSession, data_dir: str, output: str | None = Non
     Every distinct data row ends up either in one of them or, with a reason, in
     ``quarantined_rows``. Returns the five stored tables stacked.
     """
-    folder = Output(spark, output)
-    typed = sheets.type_rows(read_table(spark, data_dir, "sheet_rows"), HeaderMap.read(spark, data_dir))
-    typed = materialize(typed, "typed-rows")
+    folder, header_map = Output(spark, output), HeaderMap.read(spark, data_dir)
+    sheet_rows = read_table(spark, data_dir, "sheet_rows")
+    typed = materialize(sheets.type_rows(sheet_rows, header_map), "typed-rows")
     ids = ["sheet_id", "row_no", "series_id", "source_name"]
     is_usable = F.col("reason").isNull()
     folder.save("quarantined_rows", typed.where(~is_usable).select(*ids, "raw_text", "reason"))
@@ -119,11 +117,9 @@ def _delivery(spark: SparkSession, data_dir: str, inbox: str | None) -> Delivery
 
 
 def _store_by_source(rows: DataFrame, ids: Sequence[str], folder: Output) -> DataFrame:
-    def store(source: Source) -> DataFrame:
-        own_rows = rows.where(F.col("source_name") == source.name)
-        stored = folder.save(source.table, own_rows.select(*ids, "ts", *source.values))
-        absent = {n: F.lit(None).cast(t) for n, t in VALUE_COLUMNS.items() if n not in source.values}
-        return stored.withColumns(absent)
-
-    tables = concurrently(folder.spark, [partial(store, source) for source in SOURCES])
-    return union_all(tables).select(*ids, "ts", *VALUE_COLUMNS)
+    def own_rows(source: Source) -> DataFrame:
+        return rows.where(F.col("source_name") == source.name).select(*ids, "ts", *source.values)
+
+    folder.save_all({source.table: own_rows(source) for source in SOURCES})
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(stack, (folder.read(source.table) for source in SOURCES))

@@ -20,6 +20,7 @@ SERIES = ("series_id",)
 AREA = ("area_id",)
 TIME_ORDER = ("ts", "reading_id")
 READING = ("reading_id", "series_id", "ts")
+PREPARED_ROW = ("series_id", "position", "ts")
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:

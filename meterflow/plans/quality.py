@@ -19,16 +19,14 @@ from meterflow.settings import CONSUMPTION_COLUMNS, SETTLED, STUDY_YEAR
 from meterflow.sources.outputs import Output
 from meterflow.sources.schemas import PLAUS, SMART, SOURCES, TARGET, VALUE_COLUMNS, Source
 from meterflow.sources.scratch import materialize
-from meterflow.sources.tables import read_sources, read_table, require_columns, table_path
+from meterflow.sources.tables import read_sources, read_table
 
 
 def source_coverage(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
     """Show the shape and time range of each of the five sources as delivered."""
 
     def covered(source: Source) -> DataFrame:
-        delivered = spark.read.parquet(table_path(data_dir, source.table))
-        require_columns(delivered, [source.key, "ts"], f"Table {source.table}")
-        figures = profiling.coverage(delivered, source.key, year)
+        figures = profiling.coverage(read_table(spark, data_dir, source.table), source.key, year)
         return figures.select(F.lit(source.name).alias("source_name"), "*")
 
     return union_all(map(covered, SOURCES))
@@ -76,7 +74,8 @@ def histogram(spark: SparkSession, data_dir: str, n_bins: int = 50) -> DataFrame
 def monthly_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each area's months, to find erratic periods that should stay out of training."""
     rows = timed_readings(spark, data_dir).select(*AREA, month_start(), *SERIES, SETTLED)
-    months = summarize(Groups.of(rows, [*AREA, "month_start"]), F.col(SETTLED), {"gt_median": 0.5}, {
+    groups = Groups.of(rows, [*AREA, "month_start"])
+    months = summarize(groups, F.col(SETTLED), {"gt_median": 0.5}, {
         "n_rows": F.count("*"),
         "n_series": F.count_distinct(*SERIES),
         "n_settled": F.count(SETTLED),

@@ -3,10 +3,10 @@ SELECT c.series_id,
                           ORDER BY c.ts, reading_id, check_id, input_id) - 1 AS position,
        c.area_id, reading_id, check_id, input_id, c.ts,
        consumption_gt, consumption_d2, consumption_d3, plaus_d2_15m, plaus_d3_15m,
-       if(isnan(feedin_d2), NULL, feedin_d2) AS feedin_d2,
-       if(isnan(feedin_d3), NULL, feedin_d3) AS feedin_d3,
-       if(isnan(measured_d2), NULL, measured_d2) AS measured_d2,
-       if(isnan(measured_d3), NULL, measured_d3) AS measured_d3,
+       if(isfinite(feedin_d2), feedin_d2, NULL) AS feedin_d2,
+       if(isfinite(feedin_d3), feedin_d3, NULL) AS feedin_d3,
+       if(isfinite(measured_d2), measured_d2, NULL) AS measured_d2,
+       if(isfinite(measured_d3), measured_d3, NULL) AS measured_d3,
        pv_d2, pv_d3, temp_d2, temp_d3, rad_d2, rad_d3,
        consumption_d3 - consumption_d2 AS delta_d3_d2,
        hour(c.ts)::INT AS hour, (isodow(c.ts) - 1)::INT AS dayofweek, month(c.ts)::INT AS month

@@ -1,9 +1,9 @@
 WITH means AS (
     SELECT area_id, ts,
-           avg(if(isnan(temp_d2), NULL, temp_d2)) AS temp_d2,
-           avg(if(isnan(temp_d3), NULL, temp_d3)) AS temp_d3,
-           avg(if(isnan(rad_d2), NULL, rad_d2)) AS rad_d2,
-           avg(if(isnan(rad_d3), NULL, rad_d3)) AS rad_d3
+           avg(if(isfinite(temp_d2), temp_d2, NULL)) AS temp_d2,
+           avg(if(isfinite(temp_d3), temp_d3, NULL)) AS temp_d3,
+           avg(if(isfinite(rad_d2), rad_d2, NULL)) AS rad_d2,
+           avg(if(isfinite(rad_d3), rad_d3, NULL)) AS rad_d3
     FROM weather WHERE ts IS NOT NULL GROUP BY ALL
 ), ticks AS (
     SELECT area_id,

@@ -1,8 +1,8 @@
 -- Each area's solar readings, averaged per time and carried forward onto the grid.
 WITH means AS (
     SELECT area_id, ts,
-           avg(if(isnan(pv_d2), NULL, pv_d2)) AS pv_d2,
-           avg(if(isnan(pv_d3), NULL, pv_d3)) AS pv_d3
+           avg(if(isfinite(pv_d2), pv_d2, NULL)) AS pv_d2,
+           avg(if(isfinite(pv_d3), pv_d3, NULL)) AS pv_d3
     FROM pv_generation WHERE ts IS NOT NULL GROUP BY ALL
 ), ticks AS (
     SELECT area_id,

@@ -25,6 +25,7 @@ from meterflow.operators.reports import report
 from meterflow.operators.splits import held_out, is_train
 from meterflow.plans.inputs import (
     AREA,
+    READING,
     SERIES,
     flagged_series,
     split_series,
@@ -40,11 +41,26 @@ from meterflow.settings import (
     STRICT_MULTIPLIER,
     STUDY_YEAR,
 )
+from meterflow.sources.scratch import materialize
 from meterflow.sources.tables import read_table
 
 _CELLS = ("tn", "fp", "fn", "tp")
 
 
+def plausibility_labels(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+    """List the judged test readings behind the confusion matrix, to look into its errors.
+
+    ``n_verdicts`` counts a reading's D+2 verdicts and ``n_failed`` the implausible ones. Its
+    ``outcome`` takes it as implausible if any verdict does.
+    """
+    counts = validation.count_verdicts(verdicts(spark, data_dir, year))
+    flagged = flagged_series(spark, data_dir, year).rows
+    outcome = validation.outcome(F.col("anomaly_both"), F.col("n_failed") > 0)
+    return flagged.join(materialize(counts, "verdicts"), [*SERIES, "ts"]).select(
+        *READING, "anomaly_both", "n_verdicts", "n_failed", outcome.alias("outcome")
+    )
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
     """Count the hits, false alarms and misses of the consensus alerts per series."""
     weighted = _judged_flags(spark, data_dir, year, ["anomaly_both"])
@@ -132,6 +148,8 @@ def fence_multiplier_sweep(
     return scores.select("multiplier", "min_run", *_CELLS, "precision", "recall")
 
 
-def _judged_flags(spark: SparkSession, data_dir: str, year: int, columns: Iterable[str]) -> DataFrame:
+def _judged_flags(
+    spark: SparkSession, data_dir: str, year: int, columns: Iterable[str]
+) -> DataFrame:
     rows = flagged_series(spark, data_dir, year).rows
     return validation.with_verdicts(rows, verdicts(spark, data_dir, year), columns)

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterflow.functions.clock import reading_date
+from meterflow.session import concurrently
 from meterflow.sources import files
 from meterflow.sources.scratch import new_folder
 
@@ -91,7 +93,7 @@ class Table(Versioned):
 
     @property
     def newest_version(self) -> str:
-        """The folder of the last write. After ``replace`` it is the whole table in plain Parquet."""
+        """The folder of the last write: after ``replace``, the whole table in plain Parquet."""
         self.require()
         return f"{self.path}/{self.note['version']}"
 
@@ -196,6 +198,11 @@ class Output:
         table.replace(rows, by_date)
         return table.read()
 
+    def save_all(self, tables: Mapping[str, DataFrame], label: Label = None) -> None:
+        """Replace several tables, writing them side by side."""
+        writes = [partial(self.table(n).replace, rows, label=label) for n, rows in tables.items()]
+        concurrently(self.spark, writes)
+
     def stage(
         self, name: str, label: Label, build: Callable[[], DataFrame], by_date: bool = False
     ) -> DataFrame:
@@ -216,7 +223,7 @@ def fingerprint(rows: DataFrame, *settings: object) -> str:
     nulls = [F.col(name).isNull() for name in rows.columns]
     checksum = F.sum(F.xxhash64(*rows.columns, *nulls).cast("decimal(38, 0)"))
     count, total = rows.agg(F.count("*"), checksum).first()
-    return hashlib.sha256(repr((count, total, settings)).encode()).hexdigest()[:16]
+    return hashlib.sha256(repr((rows.columns, count, total, settings)).encode()).hexdigest()[:16]
 
 
 def _write_by_date(rows: DataFrame, folder: str) -> None:

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.functions.values import nan_to_null
 from meterflow.sources.schemas import SOURCES, TABLES
@@ -24,14 +23,19 @@ def require_columns(rows: DataFrame, columns: Iterable[str], subject: str) -> No
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Keep the declared columns of ``table`` in their declared types, with NaN turned to null."""
+    """Cast the declared columns of ``table`` to their types, and turn NaN to null.
 
-    def declared(name: str, kind: str) -> Column:
-        value = F.col(name).cast(kind)
-        return (nan_to_null(value) if kind == "double" else value).alias(name)
-
-    require_columns(rows, TABLES[table], f"Table {table}")
-    return rows.select([declared(name, kind) for name, kind in TABLES[table].items()])
+    Further columns pass through, so a table may bring its own estimate or features.
+    """
+    declared = TABLES[table]
+    require_columns(rows, declared, f"Table {table}")
+    conformed = {}
+    for name, kind in rows.dtypes:
+        if declared.get(name, kind) == "double":
+            conformed[name] = nan_to_null(rows[f"`{name}`"].cast("double"))
+        elif declared.get(name, kind) != kind:
+            conformed[name] = rows[name].cast(declared[name])
+    return rows.withColumns(conformed) if conformed else rows
 
 
 def table_path(data_dir: str, table: str) -> str:

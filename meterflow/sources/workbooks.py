@@ -121,9 +121,13 @@ def _headers_found(layouts: DataFrame) -> DataFrame:
 
 
 def _rows_found(rows: DataFrame) -> DataFrame:
-    first_bad = F.min(F.when(F.col("_bad_time"), F.struct("sheet_name", "row_no")))
-    return rows.groupBy("workbook_id").agg(
-        F.count("*").alias("n_rows"), first_bad.alias("first_bad_time")
+    sheets = rows.groupBy("workbook_id", "sheet_name").agg(
+        F.count("*").alias("n_rows"),
+        F.min(F.when(F.col("_bad_time"), F.col("row_no"))).alias("row_no"),
+    )
+    first_bad = F.min(F.when(F.col("row_no").isNotNull(), F.struct("sheet_name", "row_no")))
+    return sheets.groupBy("workbook_id").agg(
+        F.sum("n_rows").alias("n_rows"), first_bad.alias("first_bad_time")
     )
 
 

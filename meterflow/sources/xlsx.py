@@ -55,7 +55,7 @@ def unpack(workbooks: DataFrame, sheet_names: Collection[str]) -> DataFrame:
             row
             for batch in batches
             for workbook_id, content in zip(*batch.columns)
-            for row in _workbook_rows(workbook_id.as_py(), content.as_py(), wanted)
+            for row in workbook_rows(workbook_id.as_py(), content.as_py(), wanted)
         )
         while chunk := list(islice(rows, _BATCH_ROWS)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=_CELL_ROWS)
@@ -67,7 +67,8 @@ def unpack(workbooks: DataFrame, sheet_names: Collection[str]) -> DataFrame:
     return contents.mapInArrow(unpack_files, from_arrow_schema(_CELL_ROWS))
 
 
-def _workbook_rows(workbook_id: int, content: bytes | None, wanted: frozenset) -> Iterator[tuple]:
+def workbook_rows(workbook_id: int, content: bytes | None, wanted: frozenset) -> Iterator[tuple]:
+    """The rows that ``unpack`` gives for one file."""
     try:
         with ZipFile(io.BytesIO(content or b"")) as archive:
             sheets, strings = _table_of_contents(archive)

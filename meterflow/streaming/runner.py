@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -14,8 +15,6 @@ from meterflow.sources.schemas import TABLES, ddl
 from meterflow.sources.scratch import materialize, scratch_scope
 from meterflow.sources.tables import conform, table_path
 
-BatchHandler = Callable[[DataFrame, int], None]
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -60,28 +59,51 @@ def arriving(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> Data
     return conform(pace.reader(spark).schema(ddl(TABLES[table])).parquet(path), table)
 
 
-def each_batch(
-    stream: DataFrame, output: Output, name: str, handle: BatchHandler, mode: str = "append"
-) -> DataStreamWriter:
-    """A query that hands each micro-batch and its number to ``handle``.
+@dataclass(frozen=True)
+class BatchQuery:
+    """A stream whose micro-batches go to ``handle``, together with their numbers.
 
     Spark replays an unfinished batch under the same number, so a handler that labels its writes
-    with that number takes effect exactly once. The batch is computed once however often the
-    handler reads it, and its intermediate tables are removed afterwards.
+    with that number takes effect exactly once.
+    """
+
+    name: str
+    stream: DataFrame
+    handle: Callable[[DataFrame, int], None]
+    mode: str = "append"
+
+
+def run_batches(output: Output, pace: Pace, *queries: BatchQuery) -> None:
+    """Run queries from their checkpoints in ``output``.
+
+    A batch is computed once however often its handler reads it, and its intermediate tables are
+    removed afterwards. A query to which nothing has come yet gets an empty batch number -1, so
+    that its tables exist.
     """
+    spark = output.spark
+
+    def step(query: BatchQuery, batch: DataFrame, number: int) -> None:
+        with scratch_scope(spark):
+            query.handle(materialize(batch, "batch", spark), number)
 
-    def step(batch: DataFrame, number: int) -> None:
-        with scratch_scope(output.spark):
-            handle(materialize(batch, "batch", output.spark), number)
+    def writer(query: BatchQuery) -> DataStreamWriter:
+        sink = query.stream.writeStream.outputMode(query.mode).foreachBatch(partial(step, query))
+        return sink.option("checkpointLocation", _checkpoint(output, query.name))
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(step)
-    return writer.option("checkpointLocation", output.path(f"_checkpoints/{name}"))
+    pace.run(*map(writer, queries))
+    for query in queries:
+        if not files.list_names(spark, f"{_checkpoint(output, query.name)}/commits"):
+            step(query, spark.createDataFrame([], query.stream.schema).limit(0), -1)
 
 
 def append_files(stream: DataFrame, output: Output, name: str, pace: Pace) -> DataFrame:
     """Run a stream into Spark's exactly-once Parquet sink and return all that it holds."""
     writer = stream.writeStream.format("parquet").options(
-        path=output.path(name), checkpointLocation=output.path(f"_checkpoints/{name}")
+        path=output.path(name), checkpointLocation=_checkpoint(output, name)
     )
     pace.run(writer)
     return output.spark.read.schema(stream.schema).parquet(output.path(name))
+
+
+def _checkpoint(output: Output, name: str) -> str:
+    return output.path(f"_checkpoints/{name}")

@@ -14,7 +14,7 @@ from meterflow.operators.detectors import threshold_flag
 from meterflow.operators.features import snapshot_residuals
 from meterflow.operators.validation import outcome
 from meterflow.plans.inputs import READING, SERIES
-from meterflow.settings import D2, FROZEN_THRESHOLD, LABEL_D2, STUDY_YEAR
+from meterflow.settings import D2, FROZEN_THRESHOLD, IMPLAUSIBLE, LABEL_D2, STUDY_YEAR
 from meterflow.sources.outputs import Output, Versioned
 from meterflow.sources.tables import read_sources
 from meterflow.streaming.runner import Pace, append_files, arriving
@@ -37,7 +37,7 @@ def stream_alert_validation(
     verdicts = arriving(spark, data_dir, "plausibility", pace).where(F.col(LABEL_D2).isNotNull())
     pairs = alerts.join(verdicts, [*SERIES, "ts"]).select(
         "reading_id", "check_id", *SERIES, "ts", "anomaly_flag", LABEL_D2,
-        outcome(F.col("anomaly_flag") == 1, F.col(LABEL_D2)).alias("outcome"),
+        outcome(F.col("anomaly_flag") == 1, F.col(LABEL_D2) == IMPLAUSIBLE).alias("outcome"),
     )
     return append_files(pairs, Output(spark, output), "outcomes", pace)
 

@@ -29,7 +29,7 @@ from meterflow.plans.inputs import READING, SERIES
 from meterflow.settings import D2, D3, FROZEN_THRESHOLD, DetectorSettings
 from meterflow.sources.outputs import Output
 from meterflow.sources.scratch import materialize
-from meterflow.streaming.runner import Pace, arriving, each_batch
+from meterflow.streaming.runner import BatchQuery, Pace, arriving, run_batches
 
 # True on rows that still have to be emitted: at first, exactly those of the current batch.
 _DUE = "_due"
@@ -129,14 +129,16 @@ def _follow_series(
         # Written last: until then a replay of this batch starts from the same tails.
         tails.replace(result.where("_tail").select(batch.columns), label=number)
 
-    pace.run(each_batch(stream, output, name, handle))
+    run_batches(output, pace, BatchQuery(name, stream, handle))
     return output.read(name)
 
 
 def _admit(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Tell the rows that move their series' clock forward from the others, which get a reason."""
     ts, latest = F.col("ts"), F.col("_latest")
-    reason = F.when(ts.isNull(), "timeless").when(ts == latest, "repeated").when(ts < latest, "late")
+    reason = (
+        F.when(ts.isNull(), "timeless").when(ts == latest, "repeated").when(ts < latest, "late")
+    )
     arrivals = timeline(rows, SERIES, [_DUE, "reading_id"]).running("_latest", F.max, ts).rows
     judged = materialize(arrivals.select(*rows.columns, reason.alias("reason")), "judged")
     is_accepted = F.col("reason").isNull()

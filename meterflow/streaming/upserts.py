@@ -21,7 +21,7 @@ from meterflow.sources.headers import HeaderMap
 from meterflow.sources.outputs import Output, Table, dates_of
 from meterflow.sources.schemas import PV, TARGET
 from meterflow.sources.scratch import materialize
-from meterflow.streaming.runner import Pace, arriving, each_batch
+from meterflow.streaming.runner import BatchQuery, Pace, arriving, run_batches
 
 _QUARTER_HOUR = [*SERIES, "ts"]
 _AREA_TIME = [*AREA, "ts"]
@@ -57,14 +57,14 @@ def stream_daily_quality(
     def store(changed: DataFrame, number: int) -> None:
         folder.table("daily_quality").upsert(changed, _AREA_TIME, number)
 
-    pace.run(each_batch(days, folder, "daily_quality", store, "update"))
+    run_batches(folder, pace, BatchQuery("daily_quality", days, store, "update"))
     return folder.read("daily_quality").select(*AREA, reading_date(), *figures)
 
 
 def stream_snapshot_assembly(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Assemble feed messages into one row per quarter hour, with each snapshot's error once settled.
+    """Assemble feed messages into one row per quarter hour, with each snapshot's error.
 
     The newest message per stage wins, whenever it arrives. Upserts into ``snapshots`` and appends
     unusable messages to ``invalid_messages``.
@@ -89,9 +89,11 @@ def stream_snapshot_assembly(
     def quarantine(invalid: DataFrame, number: int) -> None:
         folder.table("invalid_messages").append(invalid, number)
 
-    pace.run(
-        each_batch(assembled, folder, "snapshots", store, "update"),
-        each_batch(feed.invalid_messages(messages), folder, "invalid_messages", quarantine),
+    run_batches(
+        folder,
+        pace,
+        BatchQuery("snapshots", assembled, store, "update"),
+        BatchQuery("invalid_messages", feed.invalid_messages(messages), quarantine),
     )
     return folder.read("snapshots")
 
@@ -128,7 +130,7 @@ def stream_workbook_upsert(
         current = folder.table("workbook_consumption")
         current.merge(materialize(rows, "readings"), latest_delivery, number)
 
-    pace.run(each_batch(delivered, folder, "workbook_consumption", load))
+    run_batches(folder, pace, BatchQuery("workbook_consumption", delivered, load))
     return folder.read("workbook_consumption").select(*columns)
 
 
@@ -152,7 +154,7 @@ def stream_pv_grid(
         ticks = materialize(alignment.regrid_spans(nearby, spans, AREA, values), "ticks")
         folder.table("pv_grid").upsert(ticks, _AREA_TIME, number)
 
-    pace.run(each_batch(means, folder, "pv_grid", regrid, "update"))
+    run_batches(folder, pace, BatchQuery("pv_grid", means, regrid, "update"))
     return folder.read("pv_grid")
 
 

@@ -1,0 +1,151 @@
+"""Forests that are spread over cells: per series, and in the grid search."""
+
+from dataclasses import replace
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from meterflow.functions.errors import mae
+from meterflow.models import partitioned
+from meterflow.models.partitioned import Examples, PartitionedForest
+from meterflow.models.search import DEFAULT_GRID, combinations
+from meterflow.models.trees import TreeSettings
+from meterflow.plans.forecasting import per_series_forests
+from meterflow.plans.tuning import forest_grid_search, tuned_forest_sanity_checks
+from meterflow.settings import FOREST_FEATURES
+from meterflow.sources.outputs import Output
+from tests.support.compare import assert_same_rows, stated
+from tests.support.faults import stopped_before_publishing
+
+FEATURES = ["a", "b"]
+FEW_TREES = TreeSettings(n_trees=10)
+GRID = {"n_trees": [4, 8], "max_depth": [2, 0], "min_leaf": [1, 5]}
+
+
+@pytest.fixture(scope="module")
+def points(spark):
+    """Key 1 is large: a third of its rows are copies, and another third have the same ``a``."""
+    a, b = np.random.default_rng(1).integers(1, 1024, size=(2, 1800)) / 1024
+    a[:1200], b[:600] = 0.0, 0.5
+    rows = [(i, 1 if i < 1750 else 2, a[i].item(), b[i].item()) for i in range(1800)]
+    frame = spark.createDataFrame(rows, "id int, key int, a double, b double")
+    return frame.withColumn("consumption_gt", F.col("a") + F.col("b") + 10 * F.col("key"))
+
+
+def test_a_large_key_is_cut_into_bounded_cells_that_hold_every_row(points):
+    examples = Examples.of(points, ["key"], FEATURES, cell_rows=150)
+    cells = examples.rows.groupBy(*examples.cells.columns).agg(F.count("*"), F.sum("_copies"))
+    keys, _, _, sizes, copies = zip(*cells.collect())
+    assert keys.count(1) >= 5 and keys.count(2) == 1
+    assert max(sizes) < 2 * 150 and sum(copies) == 1800
+
+
+def test_held_out_rows_are_estimated_well_and_alike_by_the_saved_forest(
+    spark, points, tmp_path, monkeypatch
+):
+    examples = Examples.of(points.where("id % 5 > 0"), ["key"], FEATURES, cell_rows=150)
+    unknown_key, incomplete = (-1, 3, 0.5, 0.5, 0.0), (-2, 1, None, 0.5, 0.0)
+    strangers = spark.createDataFrame([unknown_key, incomplete], points.schema)
+    asked = points.where("id % 5 = 0").union(strangers)
+    direct = examples.forecast(asked, {"pred_gt": FEW_TREES}).toArrow()
+    estimates = direct.to_pandas().set_index("id")
+    assert sorted(estimates.index[estimates.pred_gt.isna()]) == [-2, -1]
+    assert (estimates.pred_gt - estimates.consumption_gt).abs().mean() < 0.03
+
+    examples.fit(FEW_TREES).save(spark, str(tmp_path))
+    monkeypatch.setattr(partitioned, "_SCORED_ROWS_PER_TASK", 40)
+    assert_same_rows(PartitionedForest.load(spark, str(tmp_path)).score(asked), direct)
+
+
+def test_other_keys_and_other_settings_do_not_affect_a_forest(points):
+    own, small = points.where("key = 2"), replace(FEW_TREES, n_trees=3, max_depth=2)
+    alone = Examples.of(own, ["key"], FEATURES, 150).forecast(own, {"small": small})
+    forests = {"large": FEW_TREES, "small": small}
+    together = Examples.of(points.repartition(3), ["key"], FEATURES, 150).forecast(own, forests)
+    assert_same_rows(together.drop("large"), alone)
+
+
+def test_every_series_gets_its_own_split_and_forest(spark, fleet):
+    result = per_series_forests(spark, fleet, trees=FEW_TREES, cell_rows=300).toArrow().to_pandas()
+
+    rows = stated(fleet, "prepared_dataset").to_pandas().dropna(subset="consumption_gt")
+    positions = rows.groupby("series_id").position
+    rows["trains"] = positions.rank() <= positions.transform("size") * 4 // 5
+    rows = rows.dropna(subset=list(FOREST_FEATURES))
+    key = ["series_id", "position"]
+    assert sorted(result[key].values.tolist()) == sorted(rows[~rows.trains][key].values.tolist())
+
+    targets = rows[rows.trains].groupby("series_id").consumption_gt
+    learned = targets.agg(["size", "min", "max", "mean"])
+    result = result.join(learned, "series_id")
+    assert (result.n_train == result["size"].fillna(0)).all()
+    assert (result.pred_gt.isna() == (result.n_train == 0)).all()
+    scored = result.dropna(subset="pred_gt")
+    assert scored.pred_gt.between(scored["min"], scored["max"]).all()
+    errors = scored[["pred_gt", "consumption_d2", "mean"]].sub(scored.consumption_gt, axis=0)
+    assert errors.abs().mean().idxmin() == "pred_gt"
+
+
+def test_the_default_grid_needs_six_forests_for_its_108_settings():
+    settings = combinations(DEFAULT_GRID)
+    assert (len(settings), len(partitioned.group_into_families(settings))) == (108, 6)
+
+
+@pytest.fixture(scope="module")
+def search(spark, fleet, tmp_path_factory):
+    """A search that was stopped after its first family of settings, and then run again."""
+    output = Output(spark, tmp_path_factory.mktemp("search"))
+    with stopped_before_publishing("fold_errors", after=1):
+        forest_grid_search(spark, fleet, output.folder, grid=GRID)
+    return output, forest_grid_search(spark, fleet, output.folder, grid=GRID).toPandas()
+
+
+def test_a_resumed_search_fits_only_what_is_missing(search):
+    output, _ = search
+    assert len(output.table("fold_errors").history()) == 2
+    assert output.read("fold_errors").count() == 8 * 4
+
+
+def test_a_fold_error_is_that_of_a_forest_fitted_on_the_rows_before_it(spark, fleet, search):
+    matrix = stated(fleet, "feature_matrix").to_pandas().query("split == 'train'")
+    columns = [*FOREST_FEATURES, "consumption_gt"]
+    ordered = matrix.sort_values(["ts", "series_id", "position"])[columns]
+    fold_rows = len(ordered) // 5
+    before, fold = map(
+        spark.createDataFrame, (ordered[: -3 * fold_rows], ordered[-3 * fold_rows : -2 * fold_rows])
+    )
+    forest = {"estimate": TreeSettings(n_trees=4, max_depth=2, min_leaf=5)}
+    expected = Examples.of(before, [], FOREST_FEATURES, 1024).forecast(fold, forest)
+    fold_errors = search[0].read("fold_errors")
+    logged = fold_errors.where("(fold, n_trees, max_depth, min_leaf) = (1, 4, 2, 5)")
+    assert logged.first().fold_rows == fold_rows
+    assert logged.first().mae == pytest.approx(expected.agg(mae("estimate")).first()[0])
+
+
+def test_only_the_best_setting_is_tested_and_it_beats_the_snapshot(fleet, search):
+    _, ranking = search
+    (best,) = ranking[ranking.is_best].itertuples()
+    assert len(ranking) == 8 and best.cv_mae == ranking.cv_mae.min()
+    assert (ranking.test_mae.notna() == ranking.is_best).all()
+    test = stated(fleet, "feature_matrix").to_pandas().query("split == 'test'")
+    mae_d2 = (test.consumption_gt - test.consumption_d2).abs().mean()
+    assert best.test_mae <= best.test_rmse < mae_d2
+
+
+def test_the_sign_off_reuses_the_search_and_passes(spark, fleet, search):
+    output, ranking = search
+    checklist = tuned_forest_sanity_checks(spark, fleet, output.folder, grid=GRID).toPandas()
+    assert len(output.table("tuned_model").history()) == 1
+    figures = checklist.set_index(["section", "item"], verify_integrity=True).sort_index()
+    assert figures.value["accuracy", "mae_model"] == pytest.approx(ranking.test_mae.max())
+    largest_residual = figures.value["abs_residual_d2", "max_value"]
+    assert abs(figures.value["worst_rows", "rank_01"]) == largest_residual
+    assert figures.passed.dropna().to_dict() == dict.fromkeys(
+        [
+            ("accuracy", "gain_d2_pct"), ("accuracy", "gain_d3_pct"), ("alerts", "both.lift"),
+            ("features", "n_forbidden"), ("features", "n_suspicious"),
+            ("split", "n_test"), ("split", "n_train"), ("split", "training_comes_first"),
+        ],
+        True,
+    )

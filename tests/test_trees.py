@@ -1,0 +1,81 @@
+"""The trees of a partitioned forest, against an exhaustive search."""
+
+from dataclasses import replace
+
+import numpy as np
+import pytest
+
+from meterflow.models.trees import TreeSettings, grow
+
+
+@pytest.fixture(scope="module")
+def examples():
+    """Continuous, coarse and constant features, and rows that stand for many copies."""
+    random = np.random.default_rng(0)
+    x = np.column_stack([random.normal(size=(150, 2)), random.integers(3, size=150), np.ones(150)])
+    y = np.sin(x[:, 0]) + x[:, 2] + random.normal(scale=0.1, size=150)
+    return x, y, random.choice([1, 1, 1, 40], size=150)
+
+
+def votes(examples, settings, prune=None):
+    values = [
+        (grove.value if prune is None else grove.pruned_values(prune))[grove.leaves(examples[0])]
+        for grove in grow(*examples, settings)
+    ]
+    return np.vstack(values)
+
+
+def exhaustive_fit(x, y, weight, settings, depth=0):
+    """The fitted value of each row of a tree that tries every cut."""
+
+    def squared_error(side):
+        return np.sum(weight[side] * (y[side] - np.average(y[side], weights=weight[side])) ** 2)
+
+    cuts = [feature <= value for feature in x.T for value in np.unique(feature)]
+    cuts = [left for left in cuts if min(left.sum(), (~left).sum()) >= settings.min_leaf]
+    fitted = np.full(len(y), np.average(y, weights=weight))
+    if cuts and not settings.stops(depth, len(y)):
+        left = min(cuts, key=lambda side: squared_error(side) + squared_error(~side))
+        for side in (left, ~left):
+            fitted[side] = exhaustive_fit(x[side], y[side], weight[side], settings, depth + 1)
+    return fitted
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [TreeSettings(3), TreeSettings(3, max_depth=3), TreeSettings(3, min_split=12, min_leaf=4)],
+)
+def test_trees_equal_an_exhaustive_search_on_their_bootstrap_samples(examples, settings):
+    x, y, copies = examples
+    for tree, found in enumerate(votes(examples, settings)):
+        random = np.random.default_rng([settings.seed, tree])
+        weight = random.multinomial(copies.sum(), copies / copies.sum())
+        drawn = weight > 0
+        expected = exhaustive_fit(x[drawn], y[drawn], weight[drawn], settings)
+        np.testing.assert_allclose(found[drawn], expected)
+
+
+@pytest.mark.parametrize("max_features", ["sqrt", "0.25", "all"])
+def test_a_smaller_forest_is_a_pruned_prefix_of_a_larger_one(examples, max_features):
+    large = TreeSettings(n_trees=300, min_leaf=2, max_features=max_features)
+    small = replace(large, n_trees=7, max_depth=4, min_split=10)
+    np.testing.assert_array_equal(votes(examples, large, prune=small)[:7], votes(examples, small))
+
+
+def test_a_constant_feature_does_not_end_a_branch(examples):
+    settings = TreeSettings(n_trees=20, max_features="0.25")
+    assert all((grove.size[grove.feature < 0] == 1).all() for grove in grow(*examples, settings))
+
+
+def test_one_row_a_constant_target_and_adjacent_doubles():
+    close = np.array([[1.0], [np.nextafter(1.0, 2)]])
+    many = np.array([10**12, 10**12])
+    assert (votes((close[:1], np.array([0.5]), many[:1]), TreeSettings(2)) == 0.5).all()
+    assert (votes((close, np.zeros(2), many), TreeSettings(2)) == 0).all()
+    assert (votes((close, np.array([1.0, 2.0]), many), TreeSettings(2)) == [1, 2]).all()
+
+
+@pytest.mark.parametrize("options", [{"n_trees": 0}, {"max_features": 0.5}, {"max_features": "2"}])
+def test_impossible_settings_are_refused(options):
+    with pytest.raises(ValueError):
+        TreeSettings(**options)
