@@ -58,7 +58,7 @@ class BoostingSettings:
 
     n_rounds: int = 200
     max_depth: int = 5
-    max_bins: int = 128
+    max_bins: int = 64
     min_leaf: int = 2
     learning_rate: float = 0.1
     row_share: float = 0.8
@@ -119,7 +119,8 @@ class Forecaster:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         busy_cores = min(cores, math.ceil(n_rows / settings.min_task_rows))
         n_tasks = max(busy_cores, math.ceil(n_rows / _MAX_TASK_ROWS))
-        laid_out = rows.repartition(n_tasks, *row_key).sortWithinPartitions(*row_key)
+        # Rows with similar targets reach the same nodes, which keeps the histograms in cache.
+        laid_out = rows.repartition(n_tasks, *row_key).sortWithinPartitions(SETTLED, *row_key)
         assembler = VectorAssembler(
             inputCols=list(features), outputCol="_features", handleInvalid="keep"
         )

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from meterflow.functions.values import all_present
 from meterflow.operators import features as derived
 from meterflow.operators.alignment import keep_year, regrid
-from meterflow.operators.groups import Groups, Step
 from meterflow.operators.leakage import check_features
 from meterflow.operators.splits import split_at_cutoff, split_at_rank
-from meterflow.operators.timeline import in_order, timeline
+from meterflow.operators.timeline import timeline
 from meterflow.settings import (
     BOOSTED_FEATURES,
     D2,
@@ -57,17 +56,16 @@ def merge_sources(
 
     A reading without a match keeps nulls; one with repeated matches appears once per combination.
     """
-    return _area_context(sources, year, keys)(_metered(sources, year, keys))
+    return _with_context(_metered(sources, year, keys), sources, year, keys)
 
 
 def prepare(
     sources: Mapping[str, DataFrame], year: int = STUDY_YEAR, keys: SourceKeys = SourceKeys()
 ) -> DataFrame:
     """``merge_sources`` with each row's chronological ``position`` in its series."""
-    # The grids add no rows, so the series are measured before those are joined.
-    series = Groups.of(_metered(sources, year, keys), keys.series)
-    merged = series.map(_area_context(sources, year, keys))
-    return in_order(merged, ["ts", *keys.row_ids]).numbered().rows
+    # The grids add no rows, so the rows are numbered while they are still narrow.
+    series = timeline(_metered(sources, year, keys), keys.series, ["ts", *keys.row_ids])
+    return _with_context(series.numbered().rows, sources, year, keys)
 
 
 def _metered(sources: Mapping[str, DataFrame], year: int, keys: SourceKeys) -> DataFrame:
@@ -79,14 +77,13 @@ def _metered(sources: Mapping[str, DataFrame], year: int, keys: SourceKeys) -> D
     return rows
 
 
-def _area_context(sources: Mapping[str, DataFrame], year: int, keys: SourceKeys) -> Step:
-    solar, weather = (
-        regrid(sources[source.name], keys.area, list(source.values), year).drop("source_ts")
-        for source in (PV, WEATHER)
-    )
-    on = [*keys.area, "ts"]
-    columns = {**derived.snapshot_delta(), **derived.calendar_parts()}
-    return lambda rows: rows.join(solar, on, "left").join(weather, on, "left").withColumns(columns)
+def _with_context(
+    rows: DataFrame, sources: Mapping[str, DataFrame], year: int, keys: SourceKeys
+) -> DataFrame:
+    for source in (PV, WEATHER):
+        grid = regrid(sources[source.name], keys.area, list(source.values), year)
+        rows = rows.join(grid.drop("source_ts"), [*keys.area, "ts"], "left")
+    return rows.withColumns({**derived.snapshot_delta(), **derived.calendar_parts()})
 
 
 def forest_rows(

@@ -71,17 +71,14 @@ def iterate_fence(
 
 
 def _iterate_in_tasks(values: Groups, multiplier: float) -> DataFrame:
-    def settle(ordered: np.ndarray) -> list[float]:
-        kept, fences = len(ordered), []
-        while not fences or ordered[kept - 1] > fences[-1]:
-            if fences:
-                kept = np.searchsorted(ordered, fences[-1], side="right")
-            fences.append(upper_fence(*np.quantile(ordered[:kept], [0.25, 0.75]), multiplier))
-        return [len(ordered), kept, len(fences), fences[0], fences[-1]]
-
     @F.arrow_udf("array<double>")
     def settled_fence(group: pa.Array) -> list:
-        return [float(figure) for figure in settle(np.sort(group.to_numpy()))]
+        kept, fences = np.sort(group.to_numpy()), []
+        while True:
+            fences.append(upper_fence(*np.quantile(kept, list(QUARTILES.values())), multiplier))
+            if kept[-1] <= fences[-1]:
+                return [*map(float, (len(group), len(kept), len(fences))), fences[0], fences[-1]]
+            kept = kept[: np.searchsorted(kept, fences[-1], side="right")]
 
     settled = values.small.groupBy(*values.keys).agg(settled_fence("_x").alias("_figures"))
     figures = {name: F.col("_figures")[index] for index, name in enumerate(_ITERATED)}

@@ -1,12 +1,14 @@
-"""A made-up header map, and a writer of minimal .xlsx files that use it."""
+"""A made-up header map, a writer of minimal .xlsx files, and a naive reader to compare with."""
 
 from __future__ import annotations
 
 import io
+import re
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
+from html import unescape
 from xml.sax.saxutils import escape, quoteattr
-from zipfile import ZIP_DEFLATED, ZipFile
+from zipfile import ZIP_DEFLATED, BadZipFile, ZipFile
 
 from meterflow.sources.headers import Header
 from meterflow.sources.schemas import SOURCES
@@ -96,6 +98,59 @@ def archive(members: Mapping[str, str | bytes]) -> bytes:
     return content.getvalue()
 
 
+def read_plainly(content: bytes | None, header_map: Sequence[Mapping]) -> list[dict]:
+    """The rows of a simply written workbook, found by pattern matching; none if it is faulty."""
+    try:
+        sheets = _cells_by_sheet(ZipFile(io.BytesIO(content or b"")))
+        return [
+            row
+            for name in {entry["sheet_name"] for entry in header_map}
+            for row in _typed_rows(sheets[name], [e for e in header_map if e["sheet_name"] == name])
+        ]
+    except (BadZipFile, KeyError, ValueError):
+        return []
+
+
+def _cells_by_sheet(file: ZipFile) -> dict[str, dict[int, dict[str, str | float]]]:
+    text = {name: file.read(name).decode() for name in file.namelist()}
+
+    def plain(markup: str) -> str:
+        return unescape(re.sub("<.*?>", "", markup))
+
+    strings = re.findall("(?s)<si>(.*?)</si>", text.get("xl/sharedStrings.xml", ""))
+    members = dict(re.findall('Id="(.*?)".*?Target="(.*?)"', text["xl/_rels/workbook.xml.rels"]))
+    sheets = {}
+    for name, link in re.findall('<sheet name="(.*?)".*?r:id="(.*?)"', text["xl/workbook.xml"]):
+        rows = sheets[unescape(name)] = {}
+        cells = re.findall(r'(?s)<c r="([A-Z]+)(\d+)"(.*?)>(.*?)</c>', text[f"xl/{members[link]}"])
+        for letters, row_no, attributes, body in cells:
+            value = plain(strings[int(plain(body))] if 't="s"' in attributes else body)
+            row = rows.setdefault(int(row_no), {})
+            row[letters] = value if "t=" in attributes else float(value)
+    return sheets
+
+
+def _typed_rows(cells: dict[int, dict], entries: Sequence[Mapping]) -> list[dict]:
+    source, known = entries[0]["source_name"], {e["raw_header"]: e["short_name"] for e in entries}
+    places = {}
+    for letters, header in cells.pop(1).items():
+        name = known.get(str(header).strip() if source == "weather" else header)
+        places.setdefault(name, letters)
+    places.pop(None, None)
+    time_place, rows = places.pop("ts"), []
+    for row_no, row in cells.items():
+        ts = row.get(time_place)
+        if isinstance(ts, str):
+            ts = datetime.strptime(ts, "%Y-%m-%d %H:%M:%S")
+        elif ts is not None:
+            ts = datetime(1899, 12, 30) + timedelta(seconds=round(ts * 86_400))
+        values = {name: row[at] for name, at in places.items() if isinstance(row.get(at), float)}
+        if source == "plaus":
+            values = {name: int(value) for name, value in values.items() if value.is_integer()}
+        rows.append({"source_name": source, "row_no": row_no, "ts": ts, **values})
+    return rows
+
+
 def _letters(index: int) -> str:
     return (_letters(index // 26 - 1) if index >= 26 else "") + chr(ord("A") + index % 26)
 

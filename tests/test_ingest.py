@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,15 @@ from meterflow.sources.schemas import SOURCES
 from meterflow.sources.sheets import BadTimestampError
 from tests.support.compare import assert_same_rows, column, run_sql, stated
 from tests.support.fleet import as_sheets, awkward_fleet, one_series, write_tables, write_workbooks
-from tests.support.xlsx import SHEETS, ErrorCell, archive, five_sheets, long_header, workbook
+from tests.support.xlsx import (
+    SHEETS,
+    ErrorCell,
+    archive,
+    five_sheets,
+    long_header,
+    read_plainly,
+    workbook,
+)
 
 NOON = datetime(2025, 3, 30, 12)
 GOOD = five_sheets(target=[[NOON, 0.1, 0.2, 0.3]], weather=[["2025-03-30 02:30:00", -4.5]])
@@ -123,13 +132,17 @@ def test_an_absent_input_fails_clearly(spark, tmp_path):
         ingest.workbook_to_dataset(spark, str(tmp_path / "nowhere"))
 
 
-def test_the_supplied_workbooks_load_as_many_rows_as_validation_counts(spark, supplied_tables):
+def test_the_supplied_workbooks_equal_a_plain_reading_of_their_xml(spark, supplied_tables):
     data_dir = supplied_tables("sf0.01")
-    counted = ingest.workbook_validation(spark, data_dir).where("n_rows > 0")
-    loaded = ingest.workbook_ingest(spark, data_dir).groupBy("workbook_id")
-    assert not counted.isEmpty()
-    sizes = loaded.agg(F.count("*").alias("n_rows"))
-    assert_same_rows(sizes, counted.select("workbook_id", "n_rows"))
+    header_map = run_sql(data_dir, "FROM header_map").to_pylist()
+    expected = [
+        {**file, **row}
+        for file in run_sql(data_dir, "FROM workbooks").to_pylist()
+        for row in read_plainly(file["file_bytes"], header_map)
+    ]
+    loaded = ingest.workbook_ingest(spark, data_dir).toArrow()
+    assert len(expected) > 0
+    assert_same_rows(loaded, pa.Table.from_pylist(expected, loaded.schema))
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
