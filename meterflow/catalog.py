@@ -30,7 +30,7 @@ Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
     ingest, quality, preparation, splitting, accuracy, detection, alerts, validation,
-    forecasting, review, hybrid, tuning, maintenance, series, upserts, scoring,
+    maintenance, series, upserts, scoring, forecasting, review, hybrid, tuning,
 )
 _SQL_PACKAGES = ("meterflow.plans", "meterflow.streaming")
 

@@ -28,7 +28,7 @@ _MAX_TASK_ROWS = 1_000_000
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A random forest. Its trees live on the Spark driver, so their depth must stay moderate."""
+    """A random forest. All its trees must fit one process, so their depth stays moderate."""
 
     n_trees: int = 200
     max_depth: int = 6

@@ -1,9 +1,9 @@
 """Partitioned forests: deep trees, and one forest per key, at any data size.
 
-Spark ML fits one model at a time and keeps its trees on the driver. That rules out a forest for
-each of millions of series, and trees of unlimited depth. Here the top of all trees is shared, as
-in Gieseke and Igel, "Training Big Random Forests with Little Resources" (KDD 2018): Spark routes
-every row to a cell of bounded size by its features, and tasks grow the trees below each cell.
+Spark ML fits one model at a time and keeps all its trees in one process. That rules out a forest
+for each of millions of series, and trees of unlimited depth. Here the top of all trees is shared,
+much as in Gieseke and Igel, "Training Big Random Forests with Little Resources" (KDD 2018): Spark
+routes every row to a cell of bounded size by its features, and tasks grow the trees below that.
 
 A key whose rows fit one cell gets an ordinary random forest. A larger key is cut into bands of
 one leading feature, and a band that is still too large into shards by a hash of all features.
@@ -164,7 +164,7 @@ class Examples:
 
 @dataclass(frozen=True)
 class PartitionedForest:
-    """A fitted forest whose trees are a distributed table and never pass through the driver."""
+    """A fitted forest whose trees are a distributed table and are never collected."""
 
     cells: Cells
     settings: TreeSettings

@@ -96,12 +96,22 @@ def grow(
     sums. So a smaller forest is a prefix of a larger one, and a shallower tree is a pruning of a
     deeper one.
     """
+    _reuse_freed_memory()
     grower = _Grower(x, y, copies, settings)
     together = int(np.clip(_VALUES_PER_LEVEL // (len(x) * grower.n_candidates), 1, 256))
     for first in range(0, settings.n_trees, together):
         yield grower.grove(range(first, min(first + together, settings.n_trees)))
 
 
+def _reuse_freed_memory() -> None:
+    """Halve the time of growing trees in a fresh worker.
+
+    The C library hands every array of a megabyte back to the system and has it paged in again,
+    until it has once seen a larger block freed.
+    """
+    np.empty(30 * 2**20, np.uint8)
+
+
 class _Level(NamedTuple):
     """The sampled rows of all nodes at one depth. The ``size`` samples of a node are adjacent."""
 

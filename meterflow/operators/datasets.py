@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from meterflow.operators.alignment import keep_year, regrid
 from meterflow.operators.leakage import check_features
 from meterflow.operators.splits import split_at_cutoff, split_at_rank
 from meterflow.operators.timeline import timeline
+from meterflow.session import concurrently
 from meterflow.settings import (
     BOOSTED_FEATURES,
     D2,
@@ -23,7 +25,7 @@ from meterflow.settings import (
     STUDY_YEAR,
     TRAIN_SHARE,
 )
-from meterflow.sources.schemas import PLAUS, PV, SMART, WEATHER
+from meterflow.sources.schemas import PLAUS, PV, SMART, TARGET, WEATHER
 from meterflow.sources.tables import require_columns
 
 
@@ -56,21 +58,25 @@ def merge_sources(
 
     A reading without a match keeps nulls; one with repeated matches appears once per combination.
     """
-    return _with_context(_metered(sources, year, keys), sources, year, keys)
+    return _with_context(lambda: _metered(sources, year, keys), sources, year, keys)
 
 
 def prepare(
     sources: Mapping[str, DataFrame], year: int = STUDY_YEAR, keys: SourceKeys = SourceKeys()
 ) -> DataFrame:
     """``merge_sources`` with each row's chronological ``position`` in its series."""
+
+    def numbered() -> DataFrame:
+        series = timeline(_metered(sources, year, keys), keys.series, ["ts", *keys.row_ids])
+        return series.numbered().rows
+
     # The grids add no rows, so the rows are numbered while they are still narrow.
-    series = timeline(_metered(sources, year, keys), keys.series, ["ts", *keys.row_ids])
-    return _with_context(series.numbered().rows, sources, year, keys)
+    return _with_context(numbered, sources, year, keys)
 
 
 def _metered(sources: Mapping[str, DataFrame], year: int, keys: SourceKeys) -> DataFrame:
     on = [*keys.series, "ts"]
-    rows = keep_year(sources["target"], year)
+    rows = keep_year(sources[TARGET.name], year)
     for source, row_id in zip((PLAUS, SMART), keys.row_ids[1:]):
         other = keep_year(sources[source.name], year).select(*on, row_id, *source.values)
         rows = rows.join(other, on, "left")
@@ -78,10 +84,18 @@ def _metered(sources: Mapping[str, DataFrame], year: int, keys: SourceKeys) -> D
 
 
 def _with_context(
-    rows: DataFrame, sources: Mapping[str, DataFrame], year: int, keys: SourceKeys
+    plan_rows: Callable[[], DataFrame],
+    sources: Mapping[str, DataFrame],
+    year: int,
+    keys: SourceKeys,
 ) -> DataFrame:
-    for source in (PV, WEATHER):
-        grid = regrid(sources[source.name], keys.area, list(source.values), year)
+    """Add both grids and the derived columns. The three inputs measure their groups at once."""
+    plan_grids = [
+        partial(regrid, sources[source.name], keys.area, list(source.values), year)
+        for source in (PV, WEATHER)
+    ]
+    rows, *grids = concurrently(sources[TARGET.name].sparkSession, [plan_rows, *plan_grids])
+    for grid in grids:
         rows = rows.join(grid.drop("source_ts"), [*keys.area, "ts"], "left")
     return rows.withColumns({**derived.snapshot_delta(), **derived.calendar_parts()})
 

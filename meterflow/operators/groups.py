@@ -24,7 +24,7 @@ Step = Callable[[DataFrame], DataFrame]
 BLOCK_ROWS_OPTION = "spark.meterflow.blockRows"
 DEFAULT_BLOCK_ROWS = 50_000
 
-# The driver learns of this many large groups at most. Groups beyond them stay whole if they are
+# At most this many large groups are collected. Groups beyond them stay whole if they are
 # no longer than MAX_WHOLE_BLOCKS blocks; otherwise every group is treated as large.
 MAX_LISTED_GROUPS = 1_000
 MAX_WHOLE_BLOCKS = 20

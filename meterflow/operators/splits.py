@@ -7,7 +7,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.clock import tick_at_or_before
 from meterflow.functions.values import named, percent
 from meterflow.operators.groups import Groups
 from meterflow.operators.leakage import LeakageError
@@ -129,8 +128,8 @@ def _with_boundaries(
         return ordered.attach(found(F.col(POSITION), F.col(SIZE))).rows
 
     def by_selection(part: DataFrame) -> DataFrame:
-        tick = tick_at_or_before(F.col(order[0]))
-        picked = order_statistics(groups, order, tick, lambda n: [r(n) for r in ranks.values()])
+        day = F.col(order[0]).cast("date")
+        picked = order_statistics(groups, order, day, lambda n: [r(n) for r in ranks.values()])
         boundaries = picked.groupBy(*keys).agg(*named(found(F.col("_rank"), F.col("_n"))))
         return groups.lookup_large(part, boundaries)
 

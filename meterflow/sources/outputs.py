@@ -3,7 +3,7 @@
 Overwriting in place would leave a table half gone when a job stops midway. Here every write goes
 to a new ``version=...`` folder, and then a small JSON note says which folders make up the table.
 Readers follow the newest note, so they see the old table or the new one and never a mixture.
-Nothing is deleted; folders that the newest note doesn't name are free for a retention job.
+Nothing is deleted; ``Table.superseded`` says which folders a retention job may remove.
 """
 
 from __future__ import annotations
@@ -110,6 +110,15 @@ class Table(Versioned):
         reader = self.spark.read.schema(schema)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
+    def superseded(self) -> list[str]:
+        """The version folders that hold nothing of the current table, for a retention job.
+
+        A write that is still under way is listed too, so ask while no job is writing.
+        """
+        current = {folder.partition("/")[0] for folder in self.note.get("folders", [])}
+        versions = (n for n in files.list_names(self.spark, self.path) if n.startswith("version="))
+        return [f"{self.path}/{version}" for version in versions if version not in current]
+
     def replace(self, rows: DataFrame, by_date: bool = False, label: Label = None) -> None:
         """Make ``rows`` the whole table."""
         self._commit(rows, by_date, label, survivors=lambda written: [])

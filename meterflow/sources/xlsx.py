@@ -94,7 +94,7 @@ def _table_of_contents(archive: ZipFile) -> tuple[dict[str, str], list[str]]:
 
 
 def _links(archive: ZipFile, member: str) -> dict[str, str]:
-    """The members that a member refers to, by the id and by the kind of each reference."""
+    """The members that a member links to, by the id and by the kind of each link."""
     folder, name = posixpath.split(member)
     links = {}
     for link in ElementTree.fromstring(archive.read(posixpath.join(folder, f"_rels/{name}.rels"))):

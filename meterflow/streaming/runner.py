@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
@@ -13,7 +14,9 @@ from meterflow.sources import files
 from meterflow.sources.outputs import Output
 from meterflow.sources.schemas import TABLES, ddl
 from meterflow.sources.scratch import materialize, scratch_scope
-from meterflow.sources.tables import conform, table_path
+from meterflow.sources.tables import conform, read_table, table_path
+
+_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
 
 
 @dataclass(frozen=True)
@@ -50,7 +53,12 @@ class Pace:
 
 
 def arriving(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataFrame:
-    """A table's files as a stream, in its declared schema."""
+    """A table's files as a stream in its declared schema, which the files so far must have."""
+    try:
+        read_table(spark, data_dir, table)
+    except AnalysisException as error:
+        if error.getCondition() != _NO_FILES_YET:
+            raise
     path = table_path(data_dir, table)
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, but not the plain path of a file.

@@ -14,6 +14,7 @@ from meterflow.settings import DetectorSettings
 from meterflow.sources.outputs import Output, fingerprint
 from meterflow.sources.scratch import materialize, scratch_scope
 from meterflow.sources.tables import MissingColumnsError, read_table
+from meterflow.streaming.runner import Pace, arriving
 from tests.support.compare import assert_same_rows, column, stated
 
 
@@ -54,6 +55,16 @@ def test_an_upsert_rewrites_only_its_dates(output, days):
     assert output.read("t", [date(2025, 1, 1)]).inputFiles() == untouched
 
 
+def test_a_version_is_superseded_once_all_its_dates_are(output, days):
+    table = output.table("t")
+    table.replace_dates(days((1, 1), (2, 2)))
+    first = table.newest_version
+    table.replace_dates(days((1, 10)))
+    assert table.superseded() == []
+    table.replace_dates(days((2, 20)))
+    assert table.superseded() == [first]
+
+
 def test_a_replayed_batch_is_not_added_twice(output, days):
     for label in (0, 0, 1, 1):
         output.table("t").append(days((1, label)), label)
@@ -105,6 +116,8 @@ def test_missing_columns_are_named(spark, tmp_path):
     pq.write_table(pa.table({"area_id": [1], "pv_d2": [1.0]}), tmp_path / "pv_generation.parquet")
     with pytest.raises(MissingColumnsError, match="pv_generation .*: ts, pv_d3, received_at"):
         read_table(spark, str(tmp_path), "pv_generation")
+    with pytest.raises(MissingColumnsError, match="pv_d3"):
+        arriving(spark, str(tmp_path), "pv_generation", Pace())
 
 
 def test_the_consensus_job_takes_an_estimate_and_settings_and_stores_alerts(

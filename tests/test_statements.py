@@ -1,26 +1,49 @@
-"""Every job whose result can be stated in SQL returns just that."""
+"""Every job whose result can be stated in SQL returns just that.
+
+Jobs run on the supplied tables as they are, and on the odd rows of the made-up fleet with blocks so
+small that its long series and its areas are split. Streams meet that fleet in their own tests.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from meterflow import catalog
+from meterflow.operators.groups import BLOCK_ROWS_OPTION
 from tests.support.compare import assert_same_rows, stated, statements
 
 JOBS = catalog.jobs()
-BATCH_JOBS = [name for name in statements() if not name.startswith("stream_")]
+CASES = [
+    *((job, "odd") for job in statements() if not job.startswith("stream_")),
+    *((job, "supplied") for job in statements()),
+]
 
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
-def test_job_on_odd_rows_with_the_long_series_split(spark, fleet, block_rows, name):
-    block_rows(150)
-    expected = stated(fleet, name)
-    assert len(expected) > 0
-    assert_same_rows(JOBS[name](spark, fleet), expected)
+@pytest.fixture(scope="module")
+def folders(fleet, supplied_tables):
+    return {"odd": fleet, "supplied": supplied_tables("sf0.001")}
+
 
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected cases, run several at a time, since one small job leaves most cores idle."""
+    sessions = {"odd": spark.newSession(), "supplied": spark}
+    sessions["odd"].conf.set(BLOCK_ROWS_OPTION, "150")
 
-@pytest.mark.parametrize("name", statements())
-def test_job_on_the_supplied_tables(spark, supplied_tables, name):
-    data_dir = supplied_tables("sf0.001")
-    assert_same_rows(JOBS[name](spark, data_dir), stated(data_dir, name))
+    def run(job, tables):
+        return JOBS[job](sessions[tables], folders[tables]).toArrow()
+
+    selected = [t.callspec.params for t in request.session.items if "results" in t.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["job"], case["tables"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("job", "tables"), CASES)
+def test_a_job_returns_what_its_statement_says(results, folders, job, tables):
+    expected = stated(folders[tables], job)
+    assert len(expected) > 0
+    assert_same_rows(results[job, tables].result(), expected)
 
 
 def test_the_made_up_fleet_exercises_the_consensus_rule(fleet):
