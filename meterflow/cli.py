@@ -9,9 +9,15 @@ from collections.abc import Sequence
 from dataclasses import fields, is_dataclass, replace
 
 from meterflow import catalog
+from meterflow.operators.leakage import LeakageError
 from meterflow.session import build_session
 from meterflow.sources.outputs import Output
 from meterflow.sources.scratch import scratch_scope
+from meterflow.sources.sheets import BadTimestampError
+from meterflow.sources.tables import MissingColumnsError
+
+# Faults of the input, which need a message but no traceback.
+_INPUT_ERRORS = (FileNotFoundError, MissingColumnsError, BadTimestampError, LeakageError)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -33,7 +39,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             options = parse_options(jobs[arguments.job], arguments.set)
         except ValueError as error:
             parser.error(str(error))
-        _run(jobs[arguments.job], arguments, options)
+        try:
+            _run(jobs[arguments.job], arguments, options)
+        except _INPUT_ERRORS as error:
+            parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def parse_options(job: catalog.Job, assignments: Sequence[str]) -> dict[str, object]:
@@ -56,13 +65,14 @@ def parse_options(job: catalog.Job, assignments: Sequence[str]) -> dict[str, obj
 
 def _run(job: catalog.Job, arguments: argparse.Namespace, options: dict[str, object]) -> None:
     spark = build_session(arguments.master)
-    if "output" in inspect.signature(job).parameters:
+    stores_its_own = "output" in inspect.signature(job).parameters
+    if stores_its_own:
         options = {**options, "output": arguments.output}
-    result = Output(spark, arguments.output).table(f"{job.__name__}_result")
     with scratch_scope(spark):
-        result.replace(job(spark, arguments.data, **options))
-    result.read().show(arguments.show, truncate=False)
-    print(f"The result is in {result.newest_version}")
+        rows = job(spark, arguments.data, **options)
+        if arguments.save or not stores_its_own:
+            rows = Output(spark, arguments.output).save(f"{job.__name__}_result", rows)
+        rows.show(arguments.show, truncate=False)
 
 
 def _defaults(job: catalog.Job) -> dict[str, object]:
@@ -89,6 +99,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", required=True, help="folder for results, models and checkpoints")
     run.add_argument("--master", help="Spark master, unless spark-submit provides it")
     run.add_argument("--show", type=int, default=20, help="number of result rows to print")
+    run.add_argument(
+        "--save",
+        action="store_true",
+        help="store the returned rows as JOB_result even if the job writes tables of its own",
+    )
     run.add_argument(
         "--set", action="append", default=[], metavar="OPTION=VALUE", help="change a job option"
     )

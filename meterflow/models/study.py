@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from meterflow.settings import (
     FROZEN_THRESHOLD,
     SETTLED,
     STRICT_MULTIPLIER,
+    TRAIN_SHARE,
     DetectorSettings,
 )
 from meterflow.sources.outputs import Label, Output, Versioned, fingerprint
@@ -62,12 +64,14 @@ class Study:
         keys: the columns that identify a series.
         label: with a label that identifies inputs and settings, tables that an earlier run
             finished under the same label are loaded instead of rebuilt.
+        share: the part of the settled rows that trains.
     """
 
     prepared: DataFrame
     output: Output
     keys: tuple[str, ...] = ("series_id",)
     label: Label = None
+    share: float = TRAIN_SHARE
 
     @property
     def row_key(self) -> list[str]:
@@ -76,15 +80,13 @@ class Study:
 
     def forest_rows(self, features: Sequence[str] = FOREST_FEATURES) -> DataFrame:
         """The forest's split rows. Equal times may lie on both sides of a split by rank."""
-        return self._checked(
-            "forest", lambda: datasets.forest_rows(self.prepared, self.keys, features), True
-        )
+        build = partial(datasets.forest_rows, self.prepared, self.keys, features, self.share)
+        return self._checked("forest", build, allow_ties=True)
 
     def boosted_rows(self, features: Sequence[str] = BOOSTED_FEATURES) -> DataFrame:
         """The boosted model's split rows, with training strictly before testing."""
-        return self._checked(
-            "boosted", lambda: datasets.boosted_rows(self.prepared, self.keys, features), False
-        )
+        build = partial(datasets.boosted_rows, self.prepared, self.keys, features, self.share)
+        return self._checked("boosted", build, allow_ties=False)
 
     def train(
         self, name: str, rows: DataFrame, features: Sequence[str], settings: Settings

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from meterflow.functions.moments import Moments, combine
 from meterflow.functions.values import is_set, ratio
 from meterflow.operators.features import snapshot_residuals
 from meterflow.operators.fences import attach_fence
+from meterflow.operators.rolling import rolling_stats
 from meterflow.operators.splits import held_out, is_train
 from meterflow.operators.timeline import POSITION, SIZE, Timeline
 from meterflow.settings import DetectorSettings
@@ -27,49 +27,6 @@ def threshold_flag(value: Column, threshold: Column | float) -> Column:
     return F.when(value > threshold, 1).otherwise(0)
 
 
-def rolling_stats(
-    series: Timeline, column: str, window: int, include_current: bool = True, suffix: str = ""
-) -> Timeline:
-    """Add ``res_mean`` and ``res_std`` (sample) over the last ``window`` rows.
-
-    Both are null unless all of those rows exist and have a value.
-
-    Spark would aggregate a sliding frame from scratch for every row. Instead, each row gets the
-    moments of a short stretch, and a window is put together from lags of those: about
-    2 * sqrt(window) steps per row rather than ``window``.
-    """
-    if window < 2:
-        raise ValueError("A standard deviation needs a window of at least 2 rows")
-    stretch = min(range(2, window + 1), key=lambda rows: rows + sum(divmod(window, rows)))
-    first = 0 if include_current else 1
-    covered = first + window - window % stretch
-    stretch_ends, leftovers = range(first, covered, stretch), range(covered, first + window)
-    single = {back: Moments(1, F.col(f"_value{back}")) for back in (*range(stretch), *leftovers)}
-    recent = combine([single[back] for back in range(stretch)])
-    whole = combine([
-        *(Moments(stretch, F.col(f"_mean{end}"), F.col(f"_squares{end}")) for end in stretch_ends),
-        *(single[back] for back in leftovers),
-    ])
-
-    def stats(rows: DataFrame, ordered: WindowSpec) -> DataFrame:
-        def lags(name: str, distances: Iterable[int]) -> dict[str, Column]:
-            return {f"{name}{back}": F.lag(name, back).over(ordered) for back in distances}
-
-        return (
-            rows.withColumn("_value", F.col(column))
-            .withColumns(lags("_value", single))
-            .withColumns({"_mean": recent.mean, "_squares": recent.squares})
-            .withColumns(lags("_mean", stretch_ends) | lags("_squares", stretch_ends))
-            .select(
-                *rows.columns,
-                whole.mean.alias(f"res_mean{suffix}"),
-                whole.std.alias(f"res_std{suffix}"),
-            )
-        )
-
-    return series.slide(stats, before=first + window - 1)
-
-
 def flag_zscore(
     series: Timeline, column: str, settings: DetectorSettings = DetectorSettings()
 ) -> Timeline:

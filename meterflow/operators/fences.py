@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from meterflow.functions.values import named
 from meterflow.operators.groups import Groups
 from meterflow.operators.quantiles import AnyGroups, attach_quantiles, interpolate, summarize
 from meterflow.operators.timeline import in_order
@@ -16,13 +19,13 @@ from meterflow.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 
-_ITERATED = {
-    "n_values": "bigint",
-    "n_kept": "bigint",
-    "n_rounds": "int",
-    "first_threshold": "double",
-    "final_threshold": "double",
-}
+_ITERATED = pa.schema([
+    ("n_values", pa.int64()),
+    ("n_kept", pa.int64()),
+    ("n_rounds", pa.int32()),
+    ("first_threshold", pa.float64()),
+    ("final_threshold", pa.float64()),
+])
 
 
 def upper_fence(q1, q3, multiplier: float):
@@ -63,26 +66,28 @@ def iterate_fence(
     values = groups.map(
         lambda rows: rows.select(*groups.keys, value.alias("_x")).where(F.col("_x").isNotNull())
     )
-    fences = values.route(
-        lambda rows: _iterate_in_tasks(values, multiplier),
+    return values.route(
+        lambda rows: _iterate_in_tasks(rows, groups.keys, multiplier),
         lambda rows: _iterate_across_tasks(values, multiplier),
-    )
-    return fences.rows.select(*groups.keys, *(F.col(n).cast(t) for n, t in _ITERATED.items()))
+    ).rows
 
 
-def _iterate_in_tasks(values: Groups, multiplier: float) -> DataFrame:
-    @F.arrow_udf("array<double>")
-    def settled_fence(group: pa.Array) -> list:
-        kept, fences = np.sort(group.to_numpy()), []
+def _iterate_in_tasks(values: DataFrame, keys: Sequence[str], multiplier: float) -> DataFrame:
+    def settle(group: pa.Table) -> pa.Table:
+        kept, fences = np.sort(group["_x"].to_numpy()), []
         while True:
             fences.append(upper_fence(*np.quantile(kept, list(QUARTILES.values())), multiplier))
             if kept[-1] <= fences[-1]:
-                return [*map(float, (len(group), len(kept), len(fences))), fences[0], fences[-1]]
+                break
             kept = kept[: np.searchsorted(kept, fences[-1], side="right")]
+        figures = (len(group), len(kept), len(fences), fences[0], fences[-1])
+        result = group.select(keys).slice(0, 1)
+        for field, figure in zip(_ITERATED, figures):
+            result = result.append_column(field, pa.array([figure], field.type))
+        return result
 
-    settled = values.small.groupBy(*values.keys).agg(settled_fence("_x").alias("_figures"))
-    figures = {name: F.col("_figures")[index] for index, name in enumerate(_ITERATED)}
-    return settled.select(*values.keys, *named(figures))
+    schema = StructType([*values.select(*keys).schema, *from_arrow_schema(_ITERATED)])
+    return values.groupBy(*keys).applyInArrow(settle, schema)
 
 
 def _iterate_across_tasks(values: Groups, multiplier: float) -> DataFrame:
@@ -98,7 +103,7 @@ def _iterate_across_tasks(values: Groups, multiplier: float) -> DataFrame:
     def value_at(rank: Column) -> Column:
         return F.max(F.when(F.col("_below") <= rank, x))
 
-    def still_kept(state: DataFrame):
+    def still_kept(state: DataFrame) -> GroupedData:
         rows = values.lookup_large(ranked, state).where(F.col("_below") < kept)
         return rows.groupBy(*state.columns)
 

@@ -10,6 +10,7 @@ from meterflow.operators import detectors, fences
 from meterflow.operators.features import snapshot_residuals
 from meterflow.operators.groups import Groups
 from meterflow.operators.reports import report
+from meterflow.operators.rolling import rolling_stats
 from meterflow.operators.splits import held_out, is_test, is_train
 from meterflow.plans.inputs import (
     AREA,
@@ -77,9 +78,7 @@ def past_only_stats(
 ) -> DataFrame:
     """Give each reading the mean and spread of the residuals before it, as a causal baseline."""
     series = series_history(spark, data_dir).with_columns(snapshot_residuals(estimate))
-    stats = detectors.rolling_stats(
-        series, "residual_d2", window, include_current=False, suffix="_past"
-    )
+    stats = rolling_stats(series, "residual_d2", window, include_current=False, suffix="_past")
     rows = stats.pinned().attach({"n_with_stats": F.count("res_mean_past")}).rows
     return rows.select(*READING, "residual_d2", "res_mean_past", "res_std_past", "n_with_stats")
 

@@ -68,8 +68,12 @@ def verdicts(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> Data
 
 
 def open_study(
-    spark: SparkSession, data_dir: str, output: str | None, year: int = STUDY_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    year: int = STUDY_YEAR,
+    share: float = TRAIN_SHARE,
 ) -> Study:
     """Prepare the five sources once, for a job that trains on them."""
     prepared = prepare(read_sources(spark, data_dir), year).drop("received_at")
-    return Study(materialize(prepared, "prepared"), Output(spark, output))
+    return Study(materialize(prepared, "prepared"), Output(spark, output), share=share)

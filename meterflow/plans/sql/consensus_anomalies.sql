@@ -1,7 +1,9 @@
 WITH raw AS (
     SELECT reading_id, series_id, area_id, ts, residual_d2, threshold,
-           CASE WHEN count(residual_d2) OVER w = 96 AND min(residual_d2) OVER w < max(residual_d2) OVER w
-                THEN abs(residual_d2 - avg(residual_d2) OVER w) / stddev_samp(residual_d2) OVER w > 3
+           CASE WHEN count(residual_d2) OVER w = 96
+                     AND min(residual_d2) OVER w < max(residual_d2) OVER w
+                THEN abs(residual_d2 - avg(residual_d2) OVER w)
+                     / stddev_samp(residual_d2) OVER w > 3
            END AS anomaly_z,
            abs(residual_d2) > threshold AS anomaly_iqr
     FROM {split_readings} LEFT JOIN {iqr_fence} USING (series_id)

@@ -1,7 +1,9 @@
 WITH readings AS (
     SELECT series_id,
-           (SELECT count(*) FROM plausibility o WHERE o.series_id = c.series_id AND o.ts = c.ts) AS p,
-           (SELECT count(*) FROM meter_inputs o WHERE o.series_id = c.series_id AND o.ts = c.ts) AS m
+           (SELECT count(*) FROM plausibility AS o
+            WHERE o.series_id = c.series_id AND o.ts = c.ts) AS p,
+           (SELECT count(*) FROM meter_inputs AS o
+            WHERE o.series_id = c.series_id AND o.ts = c.ts) AS m
     FROM consumption AS c
 ), everything AS (
     SELECT *, greatest(p, 1) * greatest(m, 1) AS copies FROM readings

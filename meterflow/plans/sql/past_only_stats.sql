@@ -1,6 +1,7 @@
 WITH stats AS (
     SELECT reading_id, series_id, ts, residual_d2,
-           CASE WHEN count(residual_d2) OVER w = 96 THEN avg(residual_d2) OVER w END AS res_mean_past,
+           CASE WHEN count(residual_d2) OVER w = 96 THEN avg(residual_d2) OVER w END
+               AS res_mean_past,
            CASE WHEN count(residual_d2) OVER w < 96 THEN NULL
                 WHEN min(residual_d2) OVER w = max(residual_d2) OVER w THEN 0
                 ELSE stddev_samp(residual_d2) OVER w END AS res_std_past

@@ -5,6 +5,7 @@ WITH islands AS (
     FROM {timed_readings}
 )
 SELECT * EXCLUDE (island),
-       if(raw_flag, count(*) FILTER (raw_flag) OVER (PARTITION BY series_id, island), 0) AS run_length,
+       if(raw_flag, count(*) FILTER (raw_flag) OVER (PARTITION BY series_id, island), 0)
+           AS run_length,
        run_length >= 2 AS clean_flag
 FROM islands

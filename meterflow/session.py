@@ -12,33 +12,43 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-DEFAULTS = {
+_STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_SQL_DEFAULTS = {
+    # Lets Spark split a much-repeated time in the first of several joins on the same keys.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Readings compress so well that even a small shuffle partition is worth a task of its own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # A table's date folders are listed by a few tasks instead of by one task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Stream state has no watermark, so it must be free to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session with the library's defaults, overridden by ``options``.
+    """Get or create a session, with SQL defaults where ``options`` and the cluster set none.
 
     No job depends on these settings for its result, so any existing session works too.
     """
-    builder = SparkSession.builder.appName("meterflow").config(map={**DEFAULTS, **(options or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    options = {**_STARTUP_OPTIONS, **(options or {})}
+    builder = SparkSession.builder.appName("meterflow").config(map=options)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for name, value in _SQL_DEFAULTS.items():
+        if name not in options and not submitted.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def concurrently(

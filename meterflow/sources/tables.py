@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.functions.values import nan_to_null
+from meterflow.sources import files
 from meterflow.sources.schemas import SOURCES, TABLES
 
 
@@ -49,7 +50,10 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     The schema is applied after reading: a reader that is given it up front would fill an absent
     column with nulls instead of reporting it.
     """
-    return conform(spark.read.parquet(table_path(data_dir, table)), table)
+    path = table_path(data_dir, table)
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"There is no {table} table at {path}")
+    return conform(spark.read.parquet(path), table)
 
 
 def read_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

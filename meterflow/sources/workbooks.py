@@ -12,7 +12,7 @@ from meterflow.sources import files, xlsx
 from meterflow.sources.headers import HeaderMap, cell_under
 from meterflow.sources.schemas import VALUE_COLUMNS
 from meterflow.sources.scratch import materialize
-from meterflow.sources.tables import read_table, table_path
+from meterflow.sources.tables import read_table
 
 # How Spark's ``binaryFile`` source finds workbooks, and what it returns.
 FILE_OPTIONS = {"pathGlobFilter": "*.xlsx", "recursiveFileLookup": "true"}
@@ -40,11 +40,10 @@ class Delivery:
 
 def read_workbooks(spark: SparkSession, data_dir: str, inbox: str | None = None) -> DataFrame:
     """The ``workbooks`` table or, in its shape, the .xlsx files under ``inbox``."""
-    path = inbox or table_path(data_dir, "workbooks")
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"There are no workbooks at {path}")
     if inbox is None:
         return read_table(spark, data_dir, "workbooks")
+    if not files.exists(spark, inbox):
+        raise FileNotFoundError(f"There is no workbooks folder at {inbox}")
     return from_files(spark.read.format("binaryFile").options(**FILE_OPTIONS).load(inbox))
 
 

@@ -34,10 +34,28 @@ def test_unknown_options_are_refused(text):
         cli.parse_options(catalog.jobs()["forest_anomalies"], [text])
 
 
-def test_a_run_stores_its_result_beside_the_jobs_own_tables(spark, fleet, tmp_path, monkeypatch):
+@pytest.fixture
+def run(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
-    folders = ["--data", fleet, "--output", str(tmp_path)]
-    cli.main(["run", "iqr_fence", *folders, "--set", "multiplier=0"])
+    return lambda *arguments: cli.main(["run", *arguments, "--output", str(tmp_path)])
+
+
+def test_a_job_with_its_own_tables_stores_its_result_on_request(spark, fleet, tmp_path, run):
+    output = Output(spark, tmp_path)
+    run("iqr_fence", "--data", fleet)
+    assert not output.table("iqr_fence_result").exists()
+    run("iqr_fence", "--data", fleet, "--save", "--set", "multiplier=0")
     for table in ("iqr_fence_result", "thresholds"):
-        fences = Output(spark, tmp_path).read(table).collect()
+        fences = output.read(table).collect()
         assert fences and all(row.threshold == row.q3 for row in fences)
+
+
+def test_any_other_job_always_stores_its_result(spark, fleet, tmp_path, run):
+    run("source_coverage", "--data", fleet)
+    assert Output(spark, tmp_path).read("source_coverage_result").count() == 5
+
+
+def test_absent_input_ends_with_one_line(run, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        run("zero_rates", "--data", "/nowhere")
+    assert capsys.readouterr().err.startswith("meterflow: There is no consumption table")

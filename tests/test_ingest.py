@@ -128,8 +128,10 @@ def test_workbooks_in_a_folder_give_the_dataset_of_the_tables_they_were_made_fro
 
 
 def test_an_absent_input_fails_clearly(spark, tmp_path):
-    with pytest.raises(FileNotFoundError, match="no workbooks at .*nowhere"):
+    with pytest.raises(FileNotFoundError, match="no workbooks table at .*nowhere"):
         ingest.workbook_to_dataset(spark, str(tmp_path / "nowhere"))
+    with pytest.raises(FileNotFoundError, match="no workbooks folder at .*nowhere"):
+        ingest.workbook_to_dataset(spark, str(tmp_path), inbox=str(tmp_path / "nowhere"))
 
 
 def test_the_supplied_workbooks_equal_a_plain_reading_of_their_xml(spark, supplied_tables):

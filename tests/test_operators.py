@@ -20,6 +20,7 @@ from meterflow.operators import (
 )
 from meterflow.operators.datasets import SourceKeys, prepare
 from meterflow.operators.groups import Groups
+from meterflow.operators.rolling import rolling_stats
 from meterflow.operators.timeline import timeline
 from meterflow.sources.tables import read_sources
 from tests.support.compare import column
@@ -116,7 +117,7 @@ class TestZScore:
         padded = np.r_[np.full(window - include_current, np.nan), values]
         frames = np.lib.stride_tricks.sliding_window_view(padded, window)[: len(values)]
         given = series(spark, [None if np.isnan(value) else float(value) for value in values])
-        rows = detectors.rolling_stats(given, "v", window, include_current).rows.orderBy("i")
+        rows = rolling_stats(given, "v", window, include_current).rows.orderBy("i")
         found = pd.DataFrame(rows.select("res_mean", "res_std").collect(), dtype=float)
         np.testing.assert_allclose(found[0], frames.mean(axis=1), rtol=1e-13)
         np.testing.assert_allclose(found[1], frames.std(axis=1, ddof=1), rtol=1e-11)
