@@ -41,11 +41,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame,
+    purpose: str,
+    spark: SparkSession | None = None,
+    *,
+    compression: str | None = None,
+) -> DataFrame:
     """Compute ``rows`` once and read them back, in their own session or in ``spark``."""
     spark = spark or rows.sparkSession
     folder = new_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
