@@ -1,0 +1,28 @@
+"""Choosing the labelled documents that a classifier learns from."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def held_out(key: Column | str) -> Column:
+    """Whether a document is in the fixed quarter that is kept from training to measure models."""
+    key = F.col(key) if isinstance(key, str) else key
+    return F.crc32(key.cast("string")) % 4 == 2
+
+
+def training_examples(
+    docs: DataFrame, labels: DataFrame, label: str, max_rows: int, *, key: str, text: str
+) -> DataFrame:
+    """``text`` and ``label`` of at most ``max_rows`` keys, drawn evenly by the hash ``draw``.
+
+    Labels other than 0 and 1, and labels without a document, are ignored. Where a key has both
+    labels, 1 counts. The draw doesn't depend on how either table is ordered or partitioned.
+    """
+    texts = docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+    marks = labels.select(F.col(key).alias("id"), F.col(label).cast("int").alias("label"))
+    marks = marks.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.max("label").alias("label"))
+    drawn = marks.join(texts, "id", "left_semi").withColumn("draw", F.xxhash64("id"))
+    chosen = F.broadcast(drawn.orderBy("draw").limit(max_rows))
+    return texts.join(chosen, "id").select("draw", "text", "label")
