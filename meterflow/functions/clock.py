@@ -7,6 +7,7 @@ use interval arithmetic only.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column
@@ -65,6 +66,12 @@ def reading_date(ts: str = "ts") -> Column:
     return F.col(ts).cast("date").alias("reading_date")
 
 
+def on_dates(dates: Collection[date]) -> Column:
+    """Whether a reading lies on one of ``dates``."""
+    listed = F.lit(",".join(map(str, dates)) or None)
+    return F.array_contains(F.split(listed, ",").cast("array<date>"), F.col("ts").cast("date"))
+
+
 def month_start(ts: str = "ts") -> Column:
     """The first day of the month of a time or date column."""
     return F.trunc(F.col(ts).cast("date"), "month").alias("month_start")

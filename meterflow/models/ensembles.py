@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import ClassVar
 
 from pyspark.ml import PipelineModel
@@ -17,33 +17,48 @@ from meterflow.functions.values import all_present
 from meterflow.operators.leakage import check_features
 from meterflow.settings import SEED, SETTLED
 from meterflow.sources.outputs import Label, Versioned
-from meterflow.sources.scratch import checkpoint
+from meterflow.sources.scratch import checkpoint, new_folder
 from meterflow.sources.tables import require_columns
 
 PREDICTION = "pred_gt"
 
 _COLUMNS = {"featuresCol": "_features", "labelCol": SETTLED, "predictionCol": "_prediction"}
-_MAX_TASK_ROWS = 1_000_000
+_DEEPEST = 30
+
+# Training rows are dealt to this many tasks once there are enough, and to more when those are full.
+_USUAL_TASKS = 8
+_MAX_TASK_ROWS = 250_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A random forest. All its trees must fit one process, so their depth stays moderate."""
+    """A random forest. All its trees must fit one process, which limits their depth in practice.
+
+    ``max_depth`` 0 is as deep as Spark ML goes. A node is split only if it has ``min_split`` rows
+    of its tree's bootstrap sample and leaves ``min_leaf`` on each side. ``max_features`` is ``all``,
+    ``sqrt`` or a share as text.
+    """
 
     n_trees: int = 200
     max_depth: int = 6
     max_bins: int = 64
+    min_split: int = 2
     min_leaf: int = 1
     max_features: str = "all"
     seed: int = SEED
 
     min_task_rows: ClassVar[int] = 2_000
 
+    @property
+    def depth_limit(self) -> int:
+        """The most splits between a root and a leaf."""
+        return self.max_depth or _DEEPEST
+
     def regressor(self) -> RandomForestRegressor:
-        """The Spark ML estimator with these settings."""
+        """The Spark ML estimator with these settings, except for ``min_split``."""
         return RandomForestRegressor(
             numTrees=self.n_trees,
-            maxDepth=self.max_depth,
+            maxDepth=self.depth_limit,
             maxBins=self.max_bins,
             minInstancesPerNode=self.min_leaf,
             featureSubsetStrategy=self.max_features,
@@ -100,33 +115,67 @@ class Forecaster:
     features: tuple[str, ...]
     pipeline: PipelineModel | None
     threshold: float | None = None
+    target: str = SETTLED
 
     @staticmethod
     def fit(
-        rows: DataFrame, features: Sequence[str], settings: Settings, row_key: Sequence[str]
+        rows: DataFrame,
+        features: Sequence[str],
+        settings: Settings,
+        row_key: Sequence[str],
+        target: str = SETTLED,
+        n_rows: int | None = None,
     ) -> Forecaster:
-        """Train on all ``rows`` that have the features and a settled value.
+        """Train on all ``rows`` that have the features and the target; ``n_rows`` saves a count.
 
         Spark ML samples per partition, so the rows are first laid out by their unique ``row_key``.
-        The model then depends neither on the input's file layout nor on retried tasks.
+        The model then depends neither on the input's files, nor on the cluster, nor on retries.
         """
-        check_features(features)
-        require_columns(rows, [*features, SETTLED], "The training input")
-        rows = rows.where(all_present([*features, SETTLED]))
-        n_rows = rows.count()
+        check_features(features, target)
+        require_columns(rows, [*features, target], "The training input")
+        rows = rows.where(all_present([*features, target]))
+        n_rows = rows.count() if n_rows is None else n_rows
         if n_rows == 0:
-            return Forecaster(tuple(features), None)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        busy_cores = min(cores, math.ceil(n_rows / settings.min_task_rows))
-        n_tasks = max(busy_cores, math.ceil(n_rows / _MAX_TASK_ROWS))
+            return Forecaster(tuple(features), None, target=target)
+        busy_tasks = min(_USUAL_TASKS, math.ceil(n_rows / settings.min_task_rows))
+        n_tasks = max(busy_tasks, math.ceil(n_rows / _MAX_TASK_ROWS))
         # Rows with similar targets reach the same nodes, which keeps the histograms in cache.
-        laid_out = rows.repartition(n_tasks, *row_key).sortWithinPartitions(SETTLED, *row_key)
+        laid_out = rows.repartition(n_tasks, *row_key).sortWithinPartitions(target, *row_key)
         assembler = VectorAssembler(
             inputCols=list(features), outputCol="_features", handleInvalid="keep"
         )
-        examples = checkpoint(assembler.transform(laid_out).select("_features", SETTLED))
-        trees = settings.regressor().fit(examples)
-        return Forecaster(tuple(features), PipelineModel([assembler, trees]))
+        examples = assembler.transform(laid_out).select("_features", target)
+        is_forest = isinstance(settings, ForestSettings)
+        # Boosting runs a thousand small jobs, each of which would carry the whole lineage.
+        examples = examples.persist() if is_forest else checkpoint(examples)
+        try:
+            trees = settings.regressor().setLabelCol(target).fit(examples)
+        finally:
+            examples.unpersist()
+        model = Forecaster(tuple(features), PipelineModel([assembler, trees]), target=target)
+        return model.pruned(settings.min_split) if is_forest else model
+
+    def pruned(self, min_split: int) -> Forecaster:
+        """This forest without the splits of nodes that had fewer than ``min_split`` rows.
+
+        Spark ML has no such limit. But it saves a forest as a table of nodes with their row counts,
+        and a node there that names no children is loaded as a leaf.
+        """
+        if self.pipeline is None:
+            return self
+        assembler, forest = self.pipeline.stages
+        if min_split <= 2 * forest.getMinInstancesPerNode():
+            return self
+        spark = SparkSession.active()
+        grown, cut = new_folder(spark, "grown-forest"), new_folder(spark, "pruned-forest")
+        forest.save(grown)
+        node = F.col("nodeData")
+        leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
+        node = F.when(node["rawCount"] < min_split, leaf).otherwise(node)
+        spark.read.parquet(f"{grown}/data").withColumn("nodeData", node).write.parquet(f"{cut}/data")
+        spark.read.parquet(f"{grown}/treesMetadata").write.parquet(f"{cut}/treesMetadata")
+        spark.read.text(f"{grown}/metadata").write.text(f"{cut}/metadata")
+        return replace(self, pipeline=PipelineModel([assembler, type(forest).load(cut)]))
 
     def score(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
         """Add the estimate to a batch or a stream. It is null where a feature is missing."""
@@ -151,13 +200,22 @@ class Forecaster:
         assembler, trees = self.pipeline.stages
         return list(trees.evaluateEachIteration(assembler.transform(rows), loss))
 
-    def save(self, spark: SparkSession, path: str, label: Label = None) -> None:
-        """Store the model, its features and its threshold as the newest version under ``path``."""
+    def save(
+        self, spark: SparkSession, path: str, label: Label = None, settings: Settings | None = None
+    ) -> None:
+        """Store the model with all that describes it as the newest version under ``path``."""
         store = Versioned(spark, path)
         version = None if self.pipeline is None else store.new_version()
         if version:
             self.pipeline.save(f"{path}/{version}")
-        store.publish(label=label, model=version, features=self.features, threshold=self.threshold)
+        store.publish(
+            label=label,
+            model=version,
+            features=self.features,
+            target=self.target,
+            threshold=self.threshold,
+            settings=asdict(settings) if settings else {},
+        )
 
     @staticmethod
     def save_threshold(spark: SparkSession, path: str, threshold: float | None) -> None:
@@ -173,4 +231,5 @@ class Forecaster:
         store.require()
         version = store.note["model"]
         pipeline = PipelineModel.load(f"{path}/{version}") if version else None
-        return Forecaster(tuple(store.note["features"]), pipeline, store.note["threshold"])
+        features, threshold, target = (store.note[part] for part in ("features", "threshold", "target"))
+        return Forecaster(tuple(features), pipeline, threshold, target)

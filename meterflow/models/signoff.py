@@ -109,4 +109,12 @@ def _alerts(tested: DataFrame) -> DataFrame:
     lift = F.try_divide(100 * F.col("precision"), F.col("implausible_pct"))
     verdict = _line("alerts", "both.lift", lift, passed=lift > 1)
     consensus = scores.where(F.col("detector") == "both")
-    return expand(scores, (), lines).unionByName(expand(consensus, (), [verdict]))
+    per_class = [
+        _line("classes", F.concat("line_name", F.lit(f".{name}")), F.col(name))
+        for name in ("precision", "recall", "f1", "support")
+    ]
+    return union_all([
+        expand(scores, (), lines),
+        expand(consensus, (), [verdict]),
+        expand(validation.class_report(consensus, ()), (), per_class),
+    ])

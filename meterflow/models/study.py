@@ -34,7 +34,7 @@ from meterflow.settings import (
     TRAIN_SHARE,
     DetectorSettings,
 )
-from meterflow.sources.outputs import Label, Output, Versioned, fingerprint
+from meterflow.sources.outputs import Label, Output, Versioned, count_and_fingerprint
 from meterflow.sources.scratch import materialize
 
 FOREST_ESTIMATE = "consumption_forecast_rf"
@@ -78,10 +78,12 @@ class Study:
         """The columns that identify a row."""
         return [*self.keys, "position"]
 
-    def forest_rows(self, features: Sequence[str] = FOREST_FEATURES) -> DataFrame:
-        """The forest's split rows. Equal times may lie on both sides of a split by rank."""
-        build = partial(datasets.forest_rows, self.prepared, self.keys, features, self.share)
-        return self._checked("forest", build, allow_ties=True)
+    def forest_rows(
+        self, features: Sequence[str] = FOREST_FEATURES, target: str = SETTLED, name: str = "forest"
+    ) -> DataFrame:
+        """A forest's split rows. Equal times may lie on both sides of a split by rank."""
+        build = partial(datasets.forest_rows, self.prepared, self.keys, features, self.share, target)
+        return self._checked(name, build, allow_ties=True)
 
     def boosted_rows(self, features: Sequence[str] = BOOSTED_FEATURES) -> DataFrame:
         """The boosted model's split rows, with training strictly before testing."""
@@ -89,19 +91,25 @@ class Study:
         return self._checked("boosted", build, allow_ties=False)
 
     def train(
-        self, name: str, rows: DataFrame, features: Sequence[str], settings: Settings
+        self,
+        name: str,
+        rows: DataFrame,
+        features: Sequence[str],
+        settings: Settings,
+        target: str = SETTLED,
     ) -> Trained:
         """Fit a model on the training side of ``rows`` and save it as ``<name>_model``.
 
         If the saved model was fitted on the same rows with the same settings, it is loaded instead.
         """
         spark, path = self.output.spark, self.output.path(f"{name}_model")
-        training = rows.where(is_train()).select(*self.row_key, *features, SETTLED)
-        label = fingerprint(training, settings)
+        training = rows.where(is_train() & all_present([*features, target]))
+        training = training.select(*self.row_key, *features, target)
+        n_rows, label = count_and_fingerprint(training, settings)
         if Versioned(spark, path).is_at(label):
             return Trained(Forecaster.load(spark, path), path, rows)
-        model = Forecaster.fit(training, features, settings, self.row_key)
-        model.save(spark, path, label)
+        model = Forecaster.fit(training, features, settings, self.row_key, target, n_rows)
+        model.save(spark, path, label, settings)
         return Trained(model, path, rows)
 
     def forest(self, settings: ForestSettings = ForestSettings()) -> Trained:
@@ -172,12 +180,19 @@ def flag_by_consensus(
 def combine_stages(
     forest: Trained, boosted: Trained, threshold: float = FROZEN_THRESHOLD
 ) -> DataFrame:
-    """Both models' estimates for the boosted model's test rows, flagged at a frozen threshold.
+    """``score_stages`` on the boosted model's test rows that the forest can score too."""
+    rows = boosted.rows.where(is_test() & all_present(forest.model.features))
+    return score_stages(forest.model, boosted.model, rows, threshold)
+
+
+def score_stages(
+    forest: Forecaster, boosted: Forecaster, rows: DataFrame, threshold: float = FROZEN_THRESHOLD
+) -> DataFrame:
+    """Add both models' estimates, and flag the boosted residual at a frozen threshold.
 
     Scoring one frame twice keeps the two estimates aligned without a join.
     """
-    rows = boosted.rows.where(is_test() & all_present(forest.model.features))
-    scored = boosted.model.score(forest.model.score(rows, FOREST_ESTIMATE), BOOSTED_ESTIMATE)
+    scored = boosted.score(forest.score(rows, FOREST_ESTIMATE), BOOSTED_ESTIMATE)
     residual = F.abs(error(BOOSTED_ESTIMATE))
     return scored.withColumns(
         {"residual_xgb": residual, "anomaly_flag": threshold_flag(residual, threshold)}

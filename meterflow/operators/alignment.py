@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from meterflow.functions import clock
 from meterflow.functions.values import named
-from meterflow.operators.groups import Groups, lookup, union_all
-from meterflow.operators.timeline import POSITION, in_order
+from meterflow.operators.groups import Groups, task_count, union_all
+from meterflow.operators.timeline import POSITION, in_order, timeline
 from meterflow.sources.scratch import materialize
 
 # A long gap is filled in pieces of this many ticks, so that no array grows with the gap.
@@ -43,61 +43,91 @@ def regrid(
     only that year's ticks are generated, though earlier readings still fill them.
     """
     readings = Groups.of(rows, keys).map(lambda part: mean_per_timestamp(part, keys, values))
-    ts, tick = F.col("ts"), F.col("_tick")
-
-    def with_span(part: DataFrame, window: WindowSpec) -> DataFrame:
-        own, upcoming = clock.tick_at_or_before(ts), clock.tick_at_or_after(ts)
-        return part.withColumns({
-            "_from": F.when(F.col(POSITION) == 0, own).otherwise(upcoming),
-            "_to": F.coalesce(clock.tick_at_or_after(F.lead(ts).over(window)) - 1, own),
-        })
-
-    spans = in_order(readings, ["ts"]).slide(with_span, after=1).rows
+    spans = in_order(readings, ["ts"]).slide(_with_span, after=1).rows
     if year is not None:
         start = clock.tick_at_or_before(clock.moment(date(year, 1, 1)))
         end = clock.tick_at_or_before(clock.moment(date(year + 1, 1, 1)))
         spans = spans.withColumns(
             {"_from": F.greatest("_from", start), "_to": F.least("_to", end - 1)}
         )
-    is_filled = clock.tick_time(tick) >= ts
-    return _each_tick(spans).select(
-        *keys,
-        clock.tick_time(tick).alias("ts"),
-        F.when(is_filled, ts).alias("source_ts"),
-        *(F.when(is_filled, F.col(name)).alias(name) for name in values),
-    )
+    return _ticks(spans, keys, values, bounded=year is not None)
+
+
+def regrid_around(
+    means: DataFrame, arrived: DataFrame, keys: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """The ticks of ``regrid`` from the reading before each ``arrived`` time to the one after it.
+
+    ``means`` has one row per key and time, among them those times and both their neighbours.
+    """
+    is_new = F.col("_new").isNotNull()
+
+    def near_arrivals(part: DataFrame, window: WindowSpec) -> DataFrame:
+        return _with_span(part, window).withColumns({
+            # Only an arrival is known to be first, and so to have an empty tick before it.
+            "_from": F.when(is_new, F.col("_from")).otherwise(clock.tick_at_or_after(F.col("ts"))),
+            "_wanted": is_new | F.lead(is_new, default=False).over(window),
+        })
 
+    marks = arrived.select(*keys, "ts", F.lit(True).alias("_new"))
+    marked = materialize(means.join(marks, [*keys, "ts"], "left"), "neighbours")
+    spans = timeline(marked, keys, ["ts"]).slide(near_arrivals, after=1).rows
+    return _ticks(spans.where("_wanted"), keys, values, bounded=False)
 
-def _each_tick(spans: DataFrame) -> DataFrame:
-    piece, last = F.col("_piece"), F.col("_to")
-    pieces = F.sequence("_from", last, F.lit(_TICKS_PER_PIECE).cast("bigint"))
+
+def _with_span(readings: DataFrame, window: WindowSpec) -> DataFrame:
+    ts = F.col("ts")
+    own, upcoming = clock.tick_at_or_before(ts), clock.tick_at_or_after(ts)
+    return readings.withColumns({
+        "_from": F.when(F.col(POSITION) == 0, own).otherwise(upcoming),
+        "_to": F.coalesce(clock.tick_at_or_after(F.lead(ts).over(window)) - 1, own),
+    })
+
+
+def _ticks(
+    spans: DataFrame, keys: Sequence[str], values: Sequence[str], bounded: bool
+) -> DataFrame:
+    """Unless spans are ``bounded`` in length, their pieces are dealt out before they are filled."""
+    piece, last, tick_time = F.col("_piece"), F.col("_to"), clock.tick_time(F.col("_tick"))
+    starts = F.sequence("_from", last, F.lit(_TICKS_PER_PIECE).cast("bigint"))
+    pieces = spans.where(F.col("_from") <= last).withColumn("_piece", F.explode(starts))
+    if not bounded:
+        pieces = pieces.repartition(task_count(spans.sparkSession), *keys, piece)
     ticks = F.sequence(piece, F.least(piece + (_TICKS_PER_PIECE - 1), last))
-    return (
-        spans.where(F.col("_from") <= last)
-        .withColumn("_piece", F.explode(pieces))
-        .withColumn("_tick", F.explode(ticks))
+    is_filled = tick_time >= F.col("ts")
+    return pieces.withColumn("_tick", F.explode(ticks)).select(
+        *keys,
+        tick_time.alias("ts"),
+        F.when(is_filled, F.col("ts")).alias("source_ts"),
+        *(F.when(is_filled, F.col(name)).alias(name) for name in values),
     )
 
 
 def disturbed_spans(known: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the stretch of its grid that newly arrived readings can change.
+    """Per key and newly arrived time, the stretch of the grid that this reading can change.
 
-    The stretch runs from the ``known`` time before the earliest arrival (``span_start``) to the one
-    after the latest (``span_end``), or to the arrival itself where there is none. ``opens_grid``
-    says that nothing precedes it. ``known`` must hold each key's first and last time; leaving out
-    others only widens the stretch.
+    The stretch runs from the time before it (``span_start``) to the one after it (``span_end``),
+    ``known`` or arrived, or to the reading itself where there is none. ``known`` must hold each
+    key's first and last time; leaving out others only widens the stretch.
     """
-    ts, earliest, latest = F.col("ts"), F.col("_earliest"), F.col("_latest")
-    extent = arrived.where(ts.isNotNull()).groupBy(*keys).agg(
-        F.min(ts).alias("_earliest"), F.max(ts).alias("_latest")
+    ts = F.col("ts")
+    both = union_all(
+        rows.where(ts.isNotNull()).select(*keys, ts, F.lit(is_new).alias("_new"))
+        for rows, is_new in ((known, False), (arrived, True))
     )
-    before, after = F.max(F.when(ts < earliest, ts)), F.min(F.when(ts > latest, ts))
-    return lookup(known, materialize(extent, "arrivals"), keys, "inner").groupBy(*keys).agg(
-        F.coalesce(before, F.min(earliest)).alias("span_start"),
-        F.coalesce(after, F.max(latest)).alias("span_end"),
-        before.isNull().alias("opens_grid"),
+    times = Groups.of(both, keys).map(
+        lambda part: part.groupBy(*keys, ts).agg(F.max("_new").alias("_new"))
     )
 
+    def with_neighbours(part: DataFrame, window: WindowSpec) -> DataFrame:
+        return part.withColumns({
+            "span_start": F.coalesce(F.lag(ts).over(window), ts),
+            "span_end": F.coalesce(F.lead(ts).over(window), ts),
+        })
+
+    spans = in_order(times, ["ts"]).slide(with_neighbours, before=1, after=1).rows
+    return spans.where("_new").drop("_new")
+
 
 def span_days(spans: DataFrame) -> DataFrame:
     """One row per span and date that it touches, with that date's midnight as ``ts``."""
@@ -106,18 +136,6 @@ def span_days(spans: DataFrame) -> DataFrame:
     return days.select(F.date_add(first, "_day").cast("timestamp_ntz").alias("ts"))
 
 
-def regrid_spans(
-    rows: DataFrame, spans: DataFrame, keys: Sequence[str], values: Sequence[str]
-) -> DataFrame:
-    """The part of ``regrid(rows)`` that lies in the given ``disturbed_spans``."""
-    nearby = lookup(rows, spans, keys, "inner").where(
-        F.col("ts").between(F.col("span_start"), F.col("span_end"))
-    )
-    ticks = regrid(materialize(nearby, "span-readings"), [*keys, "opens_grid"], values)
-    # An empty first tick is real only at the very start of a grid.
-    return ticks.where(F.col("source_ts").isNotNull() | F.col("opens_grid")).drop("opens_grid")
-
-
 def find_gaps(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stretches of absent quarter hours between each key's readings on the grid."""
     tick, previous = F.col("_tick"), F.col("_previous")

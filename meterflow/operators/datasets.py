@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from meterflow.functions.values import all_present
 from meterflow.operators import features as derived
 from meterflow.operators.alignment import keep_year, regrid
+from meterflow.operators.joins import JoinSizes, spread_join
 from meterflow.operators.leakage import check_features
 from meterflow.operators.splits import split_at_cutoff, split_at_rank
-from meterflow.operators.timeline import timeline
+from meterflow.operators.timeline import in_order, timeline
 from meterflow.session import concurrently
 from meterflow.settings import (
     BOOSTED_FEATURES,
@@ -46,9 +47,9 @@ class SourceKeys:
     row_ids: tuple[str, str, str] = ("reading_id", "check_id", "input_id")
 
 
-def settled_rows(rows: DataFrame) -> DataFrame:
-    """Rows that have a settled value to learn from or to be scored against."""
-    return rows.where(F.col(SETTLED).isNotNull())
+def settled_rows(rows: DataFrame, target: str = SETTLED) -> DataFrame:
+    """Rows that have a settled value, or another ``target``, to learn from or be scored against."""
+    return rows.where(F.col(target).isNotNull())
 
 
 def merge_sources(
@@ -58,45 +59,37 @@ def merge_sources(
 
     A reading without a match keeps nulls; one with repeated matches appears once per combination.
     """
-    return _with_context(lambda: _metered(sources, year, keys), sources, year, keys)
+    return _merge(sources, year, keys, numbered=False)
 
 
 def prepare(
     sources: Mapping[str, DataFrame], year: int = STUDY_YEAR, keys: SourceKeys = SourceKeys()
 ) -> DataFrame:
     """``merge_sources`` with each row's chronological ``position`` in its series."""
+    return _merge(sources, year, keys, numbered=True)
 
-    def numbered() -> DataFrame:
-        series = timeline(_metered(sources, year, keys), keys.series, ["ts", *keys.row_ids])
-        return series.numbered().rows
 
-    # The grids add no rows, so the rows are numbered while they are still narrow.
-    return _with_context(numbered, sources, year, keys)
-
-
-def _metered(sources: Mapping[str, DataFrame], year: int, keys: SourceKeys) -> DataFrame:
-    on = [*keys.series, "ts"]
-    rows = keep_year(sources[TARGET.name], year)
-    for source, row_id in zip((PLAUS, SMART), keys.row_ids[1:]):
-        other = keep_year(sources[source.name], year).select(*on, row_id, *source.values)
-        rows = rows.join(other, on, "left")
-    return rows
-
-
-def _with_context(
-    plan_rows: Callable[[], DataFrame],
-    sources: Mapping[str, DataFrame],
-    year: int,
-    keys: SourceKeys,
+def _merge(
+    sources: Mapping[str, DataFrame], year: int, keys: SourceKeys, numbered: bool
 ) -> DataFrame:
-    """Add both grids and the derived columns. The three inputs measure their groups at once."""
-    plan_grids = [
+    """Each join runs once: long series and crowded times are known from the sources' counts."""
+    on = [*keys.series, "ts"]
+    sides = [keep_year(sources[TARGET.name], year)] + [
+        keep_year(sources[source.name], year).select(*on, row_id, *source.values)
+        for source, row_id in zip((PLAUS, SMART), keys.row_ids[1:])
+    ]
+    measurements = [partial(JoinSizes.of, sides, keys.series)] + [
         partial(regrid, sources[source.name], keys.area, list(source.values), year)
         for source in (PV, WEATHER)
     ]
-    rows, *grids = concurrently(sources[TARGET.name].sparkSession, [plan_rows, *plan_grids])
+    sizes, *grids = concurrently(sides[0].sparkSession, measurements)
+    rows = spread_join(sides, on, "left", sizes.crowded_keys)
+    if numbered:
+        # The grids add no rows, so the rows are numbered while they are still narrow.
+        rows = in_order(sizes.groups(rows).pinned(), ["ts", *keys.row_ids]).numbered().rows
     for grid in grids:
-        rows = rows.join(grid.drop("source_ts"), [*keys.area, "ts"], "left")
+        both = [rows, grid.drop("source_ts")]
+        rows = spread_join(both, [*keys.area, "ts"], "left", sizes.crowded_times)
     return rows.withColumns({**derived.snapshot_delta(), **derived.calendar_parts()})
 
 
@@ -105,14 +98,15 @@ def forest_rows(
     keys: Sequence[str] = ("series_id",),
     features: Sequence[str] = FOREST_FEATURES,
     share: float = TRAIN_SHARE,
+    target: str = SETTLED,
 ) -> DataFrame:
-    """The forest's rows: settled, split by rank over all series, and with every feature.
+    """The forest's rows: with a target, split by rank over all series, and with every feature.
 
     Incomplete rows are dropped after the split, so they count towards its size.
     """
-    check_features(features)
-    require_columns(prepared, features, "The prepared table")
-    split = split_at_rank(settled_rows(prepared), (), ["ts", *keys, "position"], share)
+    check_features(features, target)
+    require_columns(prepared, [*features, target], "The prepared table")
+    split = split_at_rank(settled_rows(prepared, target), (), ["ts", *keys, "position"], share)
     return split.where(all_present(features))
 
 

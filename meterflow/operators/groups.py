@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.values import named
@@ -35,6 +35,11 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS_OPTION, str(DEFAULT_BLOCK_ROWS)))
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks that share a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def union_all(frames: Iterable[DataFrame | None]) -> DataFrame:
     """Stack the frames that are present, matching columns by name."""
     return reduce(DataFrame.unionByName, [frame for frame in frames if frame is not None])
@@ -73,20 +78,30 @@ class Groups:
     @staticmethod
     def of(rows: DataFrame, keys: Sequence[str]) -> Groups:
         """Measure the groups in one pre-aggregated pass over the key columns."""
+        if not keys:
+            return Groups((), None, rows)
+        sizes = rows.groupBy(Groups.hash_of(keys).alias("group")).agg(F.count("*").alias("size"))
+        over_limit = sizes.where(F.col("size") > block_rows(rows.sparkSession))
+        listed = over_limit.orderBy(F.desc("size"), "group").take(MAX_LISTED_GROUPS)
+        return Groups.listing(rows, keys, listed)
+
+    @staticmethod
+    def hash_of(keys: Sequence[str]) -> Column:
+        """What groups are listed by. A collision only sends a small group the longer way."""
+        return F.xxhash64(*keys) if keys else F.lit(0)
+
+    @staticmethod
+    def listing(rows: DataFrame, keys: Sequence[str], listed: Sequence[Row]) -> Groups:
+        """Tell groups apart by the ``group`` hash and ``size`` of the largest above a block."""
         keys = tuple(keys)
         if not keys:
             return Groups(keys, None, rows)
-        limit = block_rows(rows.sparkSession)
-        # Groups are listed by hash. A collision only sends a small group the longer way.
-        group = F.xxhash64(*keys)
-        sizes = rows.groupBy(group.alias("group")).agg(F.count("*").alias("size"))
-        over_limit = sizes.where(F.col("size") > limit).orderBy(F.desc("size"), "group")
-        listed = over_limit.take(MAX_LISTED_GROUPS)
         if not listed:
             return Groups(keys, rows, None)
-        if len(listed) == MAX_LISTED_GROUPS and listed[-1]["size"] > MAX_WHOLE_BLOCKS * limit:
+        longest_whole = MAX_WHOLE_BLOCKS * block_rows(rows.sparkSession)
+        if len(listed) == MAX_LISTED_GROUPS and all(row["size"] > longest_whole for row in listed):
             return Groups(keys, None, rows, few_large=False)
-        is_large = group.isin([row["group"] for row in listed])
+        is_large = Groups.hash_of(keys).isin([row["group"] for row in listed])
         return Groups(keys, rows.where(~is_large), rows.where(is_large))
 
     @property

@@ -6,6 +6,8 @@ import re
 import warnings
 from collections.abc import Sequence
 
+from meterflow.settings import D2, D3, SETTLED
+
 # Columns that hold the target, a prediction, a residual, a flag or a plausibility label. Anything
 # derived from them, such as a lag, starts with the same name.
 _FORBIDDEN = re.compile(
@@ -43,9 +45,14 @@ def warn_of_suspicious(features: Sequence[str]) -> None:
         warnings.warn(f"These features may leak: {', '.join(suspicious)}", stacklevel=2)
 
 
-def check_features(features: Sequence[str]) -> None:
-    """Refuse forbidden features and warn of suspicious ones."""
-    if forbidden := features_judged(features, "forbidden"):
+def check_features(features: Sequence[str], target: str = SETTLED) -> None:
+    """Refuse forbidden features and those that contain the target, and warn of suspicious ones."""
+    telltales = (target, "delta_d3_d2") if target in (D2, D3) else (target,)
+    forbidden = [
+        name for name in features
+        if feature_verdict(name) == "forbidden" or name.partition("_roll")[0] in telltales
+    ]
+    if forbidden:
         raise LeakageError(f"These columns can't be features: {', '.join(forbidden)}")
     warn_of_suspicious(features)
 

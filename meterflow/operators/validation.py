@@ -52,13 +52,37 @@ def with_verdicts(
     return judged.withColumns(weights).drop("_copies")
 
 
-def with_own_verdict(rows: DataFrame, label: str = LABEL_D2) -> DataFrame:
-    """``with_verdicts`` for rows that already carry one verdict each."""
-    weights = {name: kind.cast("bigint") for name, kind in _verdict_kinds(label).items()}
+def with_own_verdict(rows: DataFrame, label: str = LABEL_D2, copies: Column | int = 1) -> DataFrame:
+    """``with_verdicts`` for rows that already carry one verdict each, and stand for ``copies``."""
+    weights = {name: kind.cast("bigint") * copies for name, kind in _verdict_kinds(label).items()}
     return rows.where(F.col(label).isNotNull()).withColumns(weights)
 
 
-def _pairs(weight: str, condition: Column | None = None) -> Column:
+def pair_totals(
+    rows: DataFrame,
+    verdicts: DataFrame,
+    columns: Sequence[str],
+    labels: Sequence[str],
+    totals: Mapping[str, Column],
+    keys: Sequence[str] = ("series_id",),
+) -> DataFrame:
+    """Counts or sums over all pairs of a row and a verdict, per value of ``columns`` and ``labels``."""
+    on = [*keys, "ts"]
+    judged = rows.groupBy(*on, *columns).agg(*named(totals)).join(
+        verdicts.groupBy(*on, *labels).agg(F.count("*").alias("_copies")), on
+    )
+    weighted = {name: F.sum(F.col(name) * F.col("_copies")) for name in totals}
+    return judged.groupBy(*columns, *labels).agg(*named(weighted))
+
+
+def verdict_name(label: str) -> Column:
+    """A label as ``implausible``, ``missing`` or, whatever else it is, ``plausible``."""
+    known = F.when(F.col(label) == IMPLAUSIBLE, "implausible").otherwise("plausible")
+    return F.when(F.col(label).isNull(), "missing").otherwise(known)
+
+
+def weight_of(weight: str, condition: Column | None = None) -> Column:
+    """The sum of a weight over the rows that meet ``condition``; 0 if there are none."""
     counted = F.col(weight) if condition is None else F.when(condition, F.col(weight))
     return F.coalesce(F.sum(counted), F.lit(0))
 
@@ -69,8 +93,8 @@ def alert_scores(flag: Column) -> dict[str, Column]:
     Implausible is the positive class, and a null flag is no alert. A ratio with an empty
     denominator is null.
     """
-    pairs, positives = _pairs("n_verdicts"), _pairs("n_failed")
-    alerts, hits = _pairs("n_verdicts", flag), _pairs("n_failed", flag)
+    pairs, positives = weight_of("n_verdicts"), weight_of("n_failed")
+    alerts, hits = weight_of("n_verdicts", flag), weight_of("n_failed", flag)
     return {
         "n_rows": pairs,
         "n_implausible": positives,
@@ -167,15 +191,15 @@ def set_quality(weighted: DataFrame, keys: Sequence[str], sets: Mapping[str, str
     """How implausible each flagged set is, and how many implausible pairs it covers."""
 
     def line(name: str, flag: Column) -> dict[str, Column]:
-        flagged, hits = _pairs("n_verdicts", flag), _pairs("n_failed", flag)
+        flagged, hits = weight_of("n_verdicts", flag), weight_of("n_failed", flag)
         return {
             "set_name": F.lit(name),
-            "n_labelled": _pairs("n_verdicts"),
+            "n_labelled": weight_of("n_verdicts"),
             "n_flagged": flagged,
             "n_implausible": hits,
-            "n_plausible": _pairs("n_passed", flag),
+            "n_plausible": weight_of("n_passed", flag),
             "implausible_pct": percent(hits, flagged),
-            "coverage_pct": percent(hits, _pairs("n_failed")),
+            "coverage_pct": percent(hits, weight_of("n_failed")),
         }
 
     return report(weighted, keys, (line(name, F.col(flag)) for name, flag in sets.items()))

@@ -47,9 +47,11 @@ def case_context(
     """Fetch the readings around each moment in ``case_anchors`` that analysts want to inspect."""
     rows = timed_readings(spark, data_dir).withColumns(snapshot_residuals(estimate))
     nearby = cases.around(rows, read_table(spark, data_dir, "case_anchors"), SERIES, hours)
-    windows = Groups.of(nearby, ["case_id"]).attach({"window_mean": F.avg("abs_residual_d2")})
+    columns = ["case_id", *READING, "abs_residual_d2"]
     is_anchor = (F.col("ts") == F.col("center_ts")).alias("is_anchor")
-    return windows.rows.select("case_id", *READING, "abs_residual_d2", "window_mean", is_anchor)
+    nearby = materialize(nearby.select(*columns, is_anchor), "case-windows")
+    windows = Groups.of(nearby, ["case_id"]).attach({"window_mean": F.avg("abs_residual_d2")})
+    return windows.rows.select(*columns, "window_mean", "is_anchor")
 
 
 def alert_episodes(

@@ -93,11 +93,12 @@ def iqr_fence(
 ) -> DataFrame:
     """Learn each series' upper quartile fence from its training residuals.
 
-    Writes ``thresholds`` for later scoring.
+    Writes ``thresholds``, with the name of the ``estimate``, for later scoring.
     """
     series = split_series(spark, data_dir, year)
     learned = fences.learn_fence(series, _training_residual(estimate), multiplier)
-    return Output(spark, output).save("thresholds", learned.where(F.col("n_values") > 0))
+    learned = learned.where(F.col("n_values") > 0).withColumn("estimate", F.lit(estimate))
+    return Output(spark, output).save("thresholds", learned).drop("estimate")
 
 
 def unsettled_fence_flags(
@@ -111,14 +112,17 @@ def unsettled_fence_flags(
 
     These are the readings on which planners still depend. The fences are the ``thresholds`` that
     ``iqr_fence`` left in ``output``; if there are none, they are learned from ``year`` first. A
-    series without a fence gets null flags.
+    series without a fence gets null flags. Fences learned for another estimate are refused.
     """
     folder = Output(spark, output)
     if not folder.table("thresholds").exists():
         iqr_fence(spark, data_dir, folder.folder, year, estimate)
+    stored = folder.read("thresholds")
+    if (fence := stored.first()) and fence["estimate"] != estimate:
+        raise ValueError(f"The stored fences were learned for {fence['estimate']}, not {estimate}")
     residual = snapshot_residuals(estimate)["abs_residual_d2"]
     unsettled = readings(spark, data_dir).where(F.col(SETTLED).isNull())
-    return unsettled.join(folder.read("thresholds"), list(SERIES), "left").select(
+    return unsettled.join(stored.select(*SERIES, "threshold"), list(SERIES), "left").select(
         *READING,
         residual.alias("abs_residual_d2"),
         "threshold",

@@ -12,9 +12,8 @@ from meterflow.operators.detectors import detect_consensus
 from meterflow.operators.splits import split_timeline
 from meterflow.operators.timeline import Timeline, timeline
 from meterflow.settings import D3, STUDY_YEAR, TRAIN_SHARE, DetectorSettings
-from meterflow.sources.outputs import Output
-from meterflow.sources.scratch import materialize
-from meterflow.sources.tables import read_sources, read_table
+from meterflow.sources.outputs import Output, fingerprint
+from meterflow.sources.tables import read_sources, read_table, source_files
 
 SERIES = ("series_id",)
 AREA = ("area_id",)
@@ -22,6 +21,8 @@ TIME_ORDER = ("ts", "reading_id")
 READING = ("reading_id", "series_id", "ts")
 PREPARED_ROW = ("series_id", "position", "ts")
 
+STUDY_INPUT = "study_input"
+
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All consumption rows, with repeats and rows that have no time."""
@@ -74,6 +75,11 @@ def open_study(
     year: int = STUDY_YEAR,
     share: float = TRAIN_SHARE,
 ) -> Study:
-    """Prepare the five sources once, for a job that trains on them."""
-    prepared = prepare(read_sources(spark, data_dir), year).drop("received_at")
-    return Study(materialize(prepared, "prepared"), Output(spark, output), share=share)
+    """Prepare the five sources once, for a job that trains on them.
+
+    Jobs that share an ``output`` share its table ``study_input`` until a source file changes.
+    """
+    sources, folder = read_sources(spark, data_dir), Output(spark, output)
+    label = fingerprint(source_files(sources), year) if output else None
+    prepared = folder.stage(STUDY_INPUT, label, lambda: prepare(sources, year).drop("received_at"))
+    return Study(prepared, folder, share=share)

@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.errors import error
+from meterflow.functions.values import named, percent, ratio
 from meterflow.operators import fences, validation
 from meterflow.operators.detectors import (
     CLEAN_FLAGS,
@@ -40,11 +41,14 @@ from meterflow.settings import (
     LABEL_D3,
     STRICT_MULTIPLIER,
     STUDY_YEAR,
+    DetectorSettings,
 )
+from meterflow.sources.outputs import Output
 from meterflow.sources.scratch import materialize
 from meterflow.sources.tables import read_table
 
 _CELLS = ("tn", "fp", "fn", "tp")
+_ALL_FLAGS = {**CLEAN_FLAGS, "settled_iqr": "settled_iqr"}
 
 
 def plausibility_labels(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
@@ -61,43 +65,108 @@ def plausibility_labels(spark: SparkSession, data_dir: str, year: int = STUDY_YE
     )
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def confusion_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = STUDY_YEAR,
+    label: str = LABEL_D2,
+    estimate: str = D3,
+    detector: DetectorSettings = DetectorSettings(),
+) -> DataFrame:
     """Count the hits, false alarms and misses of the consensus alerts per series."""
-    weighted = _judged_flags(spark, data_dir, year, ["anomaly_both"])
+    rows = flagged_series(spark, data_dir, year, estimate, detector).rows
+    weighted = _judged(rows, data_dir, year, label, ["anomaly_both"])
     scores = validation.score_detectors(weighted, SERIES, {"both": "anomaly_both"})
     return scores.select(*SERIES, *_CELLS)
 
 
-def classification_report(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def classification_report(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = STUDY_YEAR,
+    label: str = LABEL_D2,
+    estimate: str = D3,
+    detector: DetectorSettings = DetectorSettings(),
+) -> DataFrame:
     """Report precision, recall and F1 per class for each cleaned detector over the whole fleet."""
-    weighted = _judged_flags(spark, data_dir, year, CLEAN_FLAGS.values())
+    rows = flagged_series(spark, data_dir, year, estimate, detector).rows
+    weighted = _judged(rows, data_dir, year, label, CLEAN_FLAGS.values())
     counts = validation.score_detectors(weighted, (), CLEAN_FLAGS)
     return validation.class_report(counts, ["detector"])
 
 
-def detector_set_quality(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def detector_set_quality(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = STUDY_YEAR,
+    label: str = LABEL_D2,
+    estimate: str = D3,
+    detector: DetectorSettings = DetectorSettings(),
+) -> DataFrame:
     """Show per area which overlap set of the two detectors agrees best with the verdicts."""
-    weighted = _judged_flags(spark, data_dir, year, [*AREA, *OVERLAP_SETS.values()])
+    rows = flagged_series(spark, data_dir, year, estimate, detector).rows
+    weighted = _judged(rows, data_dir, year, label, [*AREA, *OVERLAP_SETS.values()])
     return validation.set_quality(weighted, AREA, OVERLAP_SETS)
 
 
-def detector_comparison(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
+def detector_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = STUDY_YEAR,
+    label: str = LABEL_D2,
+    estimate: str = D3,
+    detector: DetectorSettings = DetectorSettings(),
+) -> DataFrame:
     """Put the consensus rule, its two parts and the second stage's fence side by side.
 
     The second stage's fence sees the settled value and the others don't, so it is available later.
     """
-    gap = F.abs(error(D2))
-    series = split_series(spark, data_dir, year)
-    fenced = fences.attach_fence(series, F.when(is_train(), gap), STRICT_MULTIPLIER)
-    rows = detect_consensus(fenced.with_columns({"settled_iqr": gap > F.col("threshold")}), D3).rows
-    flags = {**CLEAN_FLAGS, "settled_iqr": "settled_iqr"}
-    weighted = validation.with_verdicts(rows, verdicts(spark, data_dir, year), flags.values())
-    return validation.score_detectors(weighted, (), flags).select(
+    rows = _with_all_flags(spark, data_dir, year, estimate, detector)
+    weighted = _judged(rows, data_dir, year, label, _ALL_FLAGS.values())
+    return validation.score_detectors(weighted, (), _ALL_FLAGS).select(
         "detector", "n_rows", "n_implausible", "n_alerts", F.col("tp").alias("n_hits"),
         "precision", "recall",
     )
 
 
+def verdict_transitions(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    year: int = STUDY_YEAR,
+    label: str = LABEL_D2,
+    estimate: str = D3,
+    detector: DetectorSettings = DetectorSettings(),
+) -> DataFrame:
+    """Show per area how verdicts change from D+2 to D+3, and which detectors flag those readings.
+
+    Also writes each detector's ``detector_confusion`` and ``detector_classes`` against ``label``.
+    """
+    folder, flags = Output(spark, output), list(_ALL_FLAGS.values())
+    rows = _with_all_flags(spark, data_dir, year, estimate, detector)
+    misses = {"d2": F.abs(error(D2)), "d3": F.abs(error(D3))}
+    totals = {"n_rows": F.count("*")}
+    for stage, miss in misses.items():
+        totals |= {f"n_{stage}": F.count(miss), f"miss_{stage}": F.sum(miss)}
+    labels = list(dict.fromkeys([LABEL_D2, LABEL_D3, label]))
+    pairs = validation.pair_totals(rows, verdicts(spark, data_dir, year), [*AREA, *flags], labels, totals)
+    pairs = materialize(pairs, "verdict-pairs")
+
+    judged = validation.with_own_verdict(pairs, label, F.col("n_rows"))
+    confusion = validation.score_detectors(judged, (), _ALL_FLAGS)
+    classes = validation.class_report(confusion, ["detector"])
+    folder.save_all({"detector_confusion": confusion, "detector_classes": classes})
+
+    names = {"verdict_d2": validation.verdict_name(LABEL_D2), "verdict_d3": validation.verdict_name(LABEL_D3)}
+    figures = {
+        **{f"n_{name}": validation.weight_of("n_rows", F.col(flag)) for name, flag in _ALL_FLAGS.items()},
+        **{f"mae_{stage}": ratio(F.sum(f"miss_{stage}"), F.sum(f"n_{stage}")) for stage in misses},
+    }
+    changes = pairs.groupBy(*AREA, *named(names)).agg(F.sum("n_rows").alias("n_rows"), *named(figures))
+    share = percent(F.col("n_rows"), F.sum("n_rows").over(Window.partitionBy(*AREA, "verdict_d2")))
+    return changes.select(*AREA, *names, "n_rows", share.alias("share_pct"), *figures)
+
+
 def alert_coverage(
     spark: SparkSession, data_dir: str, threshold: float = FROZEN_THRESHOLD
 ) -> DataFrame:
@@ -148,8 +217,18 @@ def fence_multiplier_sweep(
     return scores.select("multiplier", "min_run", *_CELLS, "precision", "recall")
 
 
-def _judged_flags(
-    spark: SparkSession, data_dir: str, year: int, columns: Iterable[str]
+def _with_all_flags(
+    spark: SparkSession, data_dir: str, year: int, estimate: str, detector: DetectorSettings
+) -> DataFrame:
+    gap = F.abs(error(D2))
+    series = split_series(spark, data_dir, year)
+    fenced = fences.attach_fence(series, F.when(is_train(), gap), STRICT_MULTIPLIER)
+    flagged = fenced.with_columns({"settled_iqr": gap > F.col("threshold")})
+    return detect_consensus(flagged, estimate, detector).rows
+
+
+def _judged(
+    rows: DataFrame, data_dir: str, year: int, label: str, columns: Iterable[str]
 ) -> DataFrame:
-    rows = flagged_series(spark, data_dir, year).rows
-    return validation.with_verdicts(rows, verdicts(spark, data_dir, year), columns)
+    known = verdicts(rows.sparkSession, data_dir, year)
+    return validation.with_verdicts(rows, known, columns, label=label)

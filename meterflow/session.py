@@ -20,13 +20,7 @@ _STARTUP_OPTIONS = {
 }
 
 _SQL_DEFAULTS = {
-    # Lets Spark split a much-repeated time in the first of several joins on the same keys.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Readings compress so well that even a small shuffle partition is worth a task of its own.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-    # A table's date folders are listed by a few tasks instead of by one task each.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
-    # Stream state has no watermark, so it must be free to outgrow the heap.
+    # The daily quality figures have no watermark, so their state must be free to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -53,6 +53,12 @@ D2_ONLY_FEATURES = (
     "hour", "dayofweek", "month",
 )
 
+# The same without history, for predicting the next day's snapshot.
+D2_SNAPSHOT_FEATURES = (
+    "consumption_d2", "feedin_d2", "measured_d2", "pv_d2", "temp_d2", "rad_d2",
+    "hour", "dayofweek", "month",
+)
+
 # Fence widths in interquartile ranges: the first stage's and the second stage's.
 SENSITIVE_MULTIPLIER = 1.5
 STRICT_MULTIPLIER = 2.5

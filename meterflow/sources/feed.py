@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.settings import D2, D3, SETTLED
+from meterflow.sources.outputs import Label, Table
 
 # The column that each stage of a message fills.
 STAGE_COLUMNS = {"d2": D2, "d3": D3, "gt": SETTLED}
@@ -35,7 +36,18 @@ def valid_messages(feed: DataFrame) -> DataFrame:
 def invalid_messages(feed: DataFrame) -> DataFrame:
     """The other messages, each once and with its ``reason``."""
     refused = feed.withColumn("reason", _reason()).where(F.col("reason").isNotNull())
-    return refused.dropDuplicates(["message_id"])
+    return refused.distinct()
+
+
+def quarantine(table: Table, feed: DataFrame, label: Label = None) -> None:
+    """Add the invalid messages that ``table`` doesn't hold yet."""
+    refused = invalid_messages(feed)
+    if table.exists():
+        # Ids grow over time, so their range lets the scan skip most of the table.
+        first, last = refused.agg(F.min("message_id"), F.max("message_id")).first()
+        held = table.read().where(F.col("message_id").between(F.lit(first), F.lit(last)))
+        refused = refused.join(held, "message_id", "anti").select(refused.columns)
+    table.append(refused, label)
 
 
 def winning_messages() -> list[Column]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as Hadoop sees it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -33,6 +34,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def move_all(spark: SparkSession, names: Collection[str], source: str, target: str) -> None:
+    """Move the named files or folders from one folder into another that doesn't have them."""
+    if not names:
+        return
+    (system, old), (_, new) = locate(spark, source), locate(spark, target)
+    system.mkdirs(new)
+    for name in names:
+        if not system.rename(old.suffix(f"/{name}"), new.suffix(f"/{name}")):
+            raise OSError(f"{name} couldn't be moved from {source} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = locate(spark, path)

@@ -1,15 +1,16 @@
-"""Job results as Parquet folders that a failed or repeated run can't damage.
+"""Job results as plain Parquet folders that a failed or repeated run can't damage.
 
-Overwriting in place would leave a table half gone when a job stops midway. Here every write goes
-to a new ``version=...`` folder, and then a small JSON note says which folders make up the table.
-Readers follow the newest note, so they see the old table or the new one and never a mixture.
-Nothing is deleted; ``Table.superseded`` says which folders a retention job may remove.
+A table's folder holds its current rows and nothing else that a Parquet reader would see. A write is
+staged out of sight, takes effect by publishing a small JSON note, and is then moved into place. If
+a job stops before the note, the table is as it was; if it stops after, whoever opens the table next
+finishes the move. Nothing is deleted: replaced files are kept under ``_superseded``.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 from functools import partial
@@ -26,18 +27,17 @@ from meterflow.sources.scratch import new_folder
 
 DATE = "reading_date"
 
-Label = str | int | None
+Label = str | int | list[int] | None
 
 
 class Versioned:
-    """A folder of versions and the numbered notes that say which of them count."""
+    """A folder with one numbered note per completed write."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        notes = [n for n in files.list_names(spark, f"{path}/_notes") if n.endswith(".json")]
-        self._number = int(notes[-1].removesuffix(".json")) if notes else 0
-        self.note = self._read_note(self._number) if notes else {}
+        self._number = self._count_notes()
+        self.note = self._read_note(self._number) if self._number else {}
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
@@ -62,15 +62,26 @@ class Versioned:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
 
     def new_version(self) -> str:
-        """The name of an unused version folder."""
-        return f"version=v{self._number + 1}-{uuid4().hex[:8]}"
+        """An unused name for the folder of the next write."""
+        return f"v{self._number + 1}-{uuid4().hex[:8]}"
 
     def publish(self, **note) -> None:
-        """Make a write visible. Fails if another job has published since this one looked."""
+        """Make a write count. Fails if another job has published since this one looked."""
         files.publish_text(self.spark, self._note_path(self._number + 1), json.dumps(note))
         self._number += 1
         self.note = note
 
+    def _count_notes(self) -> int:
+        """Found by doubling and halving, so that a long history needn't be listed."""
+
+        def is_absent(number: int) -> bool:
+            return not files.exists(self.spark, self._note_path(number))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
+
     def _note_path(self, number: int) -> str:
         return f"{self.path}/_notes/{number:010d}.json"
 
@@ -79,62 +90,68 @@ class Versioned:
 
 
 class Table(Versioned):
-    """A result table, optionally partitioned by ``reading_date``, the date of ``ts``.
+    """A result table, optionally partitioned, usually by ``reading_date``, the date of ``ts``.
 
     A write that repeats the label of the last one is skipped, so a job that replays its last
-    batch after a stop changes nothing.
+    batch after a stop changes nothing. As with any Parquet folder, a table should be used by one
+    job at a time, and rows that were read before a write can't be used after it.
     """
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if "written" in self.note:
+            self._move_into_place()
+
     @property
     def schema(self) -> StructType:
         """The columns of the last write."""
         self.require()
         return StructType.fromJson(self.note["schema"])
 
-    @property
-    def newest_version(self) -> str:
-        """The folder of the last write: after ``replace``, the whole table in plain Parquet."""
-        self.require()
-        return f"{self.path}/{self.note['version']}"
-
-    def read(self, dates: Collection[date] | None = None) -> DataFrame:
-        """The current rows. With ``dates``, a table stored by date opens those dates only."""
-        schema, folders = self.schema, self.note["folders"]
-        if dates is not None:
-            if not self.note["by_date"]:
-                raise ValueError(f"{self.path} is not stored by date")
-            wanted = {f"{DATE}={day}" for day in dates}
-            folders = [folder for folder in folders if _partition(folder) in wanted]
-        if not folders:
+    def read(self, parts: Collection[date | int] | None = None) -> DataFrame:
+        """The current rows. With ``parts``, such as dates, only those partitions are opened."""
+        schema, partition, paths = self.schema, self.note["partition"], [self.path]
+        if parts is not None:
+            if not partition:
+                raise ValueError(f"{self.path} is not partitioned")
+            wanted = {f"{partition}={part}" for part in parts}
+            paths = [f"{self.path}/{name}" for name in self._contents(self.path) if name in wanted]
+        if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return rows.drop(partition) if partition else rows
+
+    def dates_written_after(self, label: Label) -> list[date]:
+        """The dates that were written since the write with this label, or ever if there is none."""
+        names = set()
+        for note in map(self._read_note, range(self._number, 0, -1)):
+            if label is not None and note["label"] == label:
+                break
+            names.update(note["written"])
+        return sorted(date.fromisoformat(name.removeprefix(f"{DATE}=")) for name in names)
 
     def superseded(self) -> list[str]:
-        """The version folders that hold nothing of the current table, for a retention job.
-
-        A write that is still under way is listed too, so ask while no job is writing.
-        """
-        current = {folder.partition("/")[0] for folder in self.note.get("folders", [])}
-        versions = (n for n in files.list_names(self.spark, self.path) if n.startswith("version="))
-        return [f"{self.path}/{version}" for version in versions if version not in current]
+        """The folders of replaced files, one per write that replaced any. No job reads them."""
+        folder = f"{self.path}/_superseded"
+        return [f"{folder}/{name}" for name in self._contents(folder)]
 
     def replace(self, rows: DataFrame, by_date: bool = False, label: Label = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, by_date, label, survivors=lambda written: [])
+        if by_date:
+            rows = rows.select("*", reading_date())
+        self._commit(rows, DATE if by_date else None, label, whole=True)
 
     def append(self, rows: DataFrame, label: Label = None) -> None:
-        """Add ``rows`` to the table."""
-        self._commit(rows, False, label, survivors=lambda written: self.note.get("folders", []))
+        """Add ``rows`` to a table without partitions."""
+        self._commit(rows, None, label)
+
+    def replace_parts(self, rows: DataFrame, partition: str, label: Label = None) -> None:
+        """Replace the values of the column ``partition`` that occur, and leave all other files."""
+        self._commit(rows, partition, label)
 
     def replace_dates(self, rows: DataFrame, label: Label = None) -> None:
         """Replace the dates that occur in ``rows`` and leave the files of all others untouched."""
-
-        def other_dates(written: list[str]) -> list[str]:
-            replaced = {_partition(folder) for folder in written}
-            return [f for f in self.note.get("folders", []) if _partition(f) not in replaced]
-
-        self._commit(rows, True, label, survivors=other_dates)
+        self.replace_parts(rows.select("*", reading_date()), DATE, label)
 
     def merge(
         self,
@@ -143,8 +160,12 @@ class Table(Versioned):
         label: Label = None,
     ) -> None:
         """Rewrite the dates that ``changes`` touch as ``combine(stored rows, changes)``."""
-        stored = self.read(dates_of(changes)) if self.exists() else changes.limit(0)
-        self.replace_dates(combine(stored, changes), label)
+        if not self.is_at(label):
+            self.replace_dates(combine(self.read_beside(changes), changes), label)
+
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows on the dates of ``rows``, which have the table's columns."""
+        return self.read(dates_of(rows)) if self.exists() else rows.limit(0)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], label: Label = None) -> None:
         """Insert ``changes``, replacing stored rows with the same keys."""
@@ -153,30 +174,45 @@ class Table(Versioned):
         )
 
     def _commit(
-        self,
-        rows: DataFrame,
-        by_date: bool,
-        label: Label,
-        survivors: Callable[[list[str]], list[str]],
+        self, rows: DataFrame, partition: str | None, label: Label, whole: bool = False
     ) -> None:
         if self.is_at(label):
             return
+        if not self.exists() and self._contents(self.path):
+            raise FileExistsError(f"{self.path} holds files that no job has written")
+        if self.exists() and not whole and partition != self.note["partition"]:
+            raise ValueError(f"{self.path} is partitioned in another way")
         version = self.new_version()
-        folder = f"{self.path}/{version}"
-        if by_date:
-            _write_by_date(rows, folder)
-            names = files.list_names(self.spark, folder)
-            written = [f"{version}/{name}" for name in names if name.startswith(f"{DATE}=")]
+        staged = f"{self.path}/_staged/{version}"
+        if partition:
+            # Rebalancing gives a small partition one file and spreads a crowded one over tasks.
+            rows.hint("rebalance", partition).write.partitionBy(partition).parquet(staged)
         else:
-            rows.write.parquet(folder)
-            written = [version]
+            rows.write.parquet(staged)
+        written = self._contents(staged)
+        present = set(self._contents(self.path)) if whole or partition else set()
         self.publish(
             label=label,
             version=version,
-            by_date=by_date,
-            schema=rows.schema.jsonValue(),
-            folders=survivors(written) + written,
+            partition=partition,
+            schema=StructType([f for f in rows.schema if f.name != partition]).jsonValue(),
+            written=written,
+            replaced=sorted(present if whole else present.intersection(written)),
         )
+        self._move_into_place()
+
+    def _move_into_place(self) -> None:
+        """Carry out the last note, or what is left of it. The new files move last."""
+        version = self.note["version"]
+        staged, aside = (f"{self.path}/{kind}/{version}" for kind in ("_staged", "_superseded"))
+        waiting = self._contents(staged)
+        if waiting == self.note["written"] and self.note["replaced"]:
+            old = set(self.note["replaced"]).intersection(self._contents(self.path))
+            files.move_all(self.spark, old, self.path, aside)
+        files.move_all(self.spark, waiting, staged, self.path)
+
+    def _contents(self, folder: str) -> list[str]:
+        return [name for name in files.list_names(self.spark, folder) if name[0] not in "_."]
 
 
 class Output:
@@ -229,17 +265,13 @@ def dates_of(rows: DataFrame) -> list[date]:
 
 def fingerprint(rows: DataFrame, *settings: object) -> str:
     """A label that changes with the settings and the content of ``rows``, but not their order."""
+    return count_and_fingerprint(rows, *settings)[1]
+
+
+def count_and_fingerprint(rows: DataFrame, *settings: object) -> tuple[int, str]:
+    """The number of rows and their ``fingerprint``, from one scan."""
     nulls = [F.col(name).isNull() for name in rows.columns]
     checksum = F.sum(F.xxhash64(*rows.columns, *nulls).cast("decimal(38, 0)"))
     count, total = rows.agg(F.count("*"), checksum).first()
-    return hashlib.sha256(repr((rows.columns, count, total, settings)).encode()).hexdigest()[:16]
-
-
-def _write_by_date(rows: DataFrame, folder: str) -> None:
-    """Rebalancing gives a small date one file and spreads a crowded date over many tasks."""
-    dated = rows.select("*", reading_date()).hint("rebalance", DATE)
-    dated.write.partitionBy(DATE).parquet(folder)
-
-
-def _partition(folder: str) -> str:
-    return folder.rpartition("/")[2]
+    digest = hashlib.sha256(repr((rows.columns, count, total, settings)).encode())
+    return count, digest.hexdigest()[:16]

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow.functions.values import nan_to_null
 from meterflow.sources import files
@@ -59,3 +61,15 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def read_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The five sources by their short names."""
     return {source.name: read_table(spark, data_dir, source.table) for source in SOURCES}
+
+
+def source_file() -> Column:
+    """The ``file`` that a row was read from: its path, size and time, so that a rewrite shows."""
+    about = F.col("_metadata")
+    modified = F.unix_millis(about["file_modification_time"])
+    return F.concat_ws(" ", about["file_path"], about["file_size"], modified).alias("file")
+
+
+def source_files(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Each ``file`` that holds rows of the sources."""
+    return reduce(DataFrame.union, (rows.select(source_file()) for rows in sources.values())).distinct()

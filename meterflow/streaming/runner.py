@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,29 +26,27 @@ class Pace:
         files_per_batch: the most files in one micro-batch; by default all that have arrived.
         interval: a period such as ``"5 minutes"`` to keep watching; by default the job stops when
             it has caught up.
+        series_buckets: the parts in which a job stores what it remembers per series. A batch
+            rewrites only the parts of its own series. The number is fixed by a job's first run.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    series_buckets: int = 64
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A reader for file streams at this pace."""
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
         return spark.readStream.options(**limit)
 
-    def run(self, *writers: DataStreamWriter) -> None:
-        """Run queries side by side until all have ended. If one fails, all are stopped."""
+    def run(self, writer: DataStreamWriter) -> None:
+        """Run a query until it has ended or the caller is interrupted."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        queries = []
+        query = writer.trigger(**trigger).start()
         try:
-            for writer in writers:
-                queries.append(writer.trigger(**trigger).start())
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
 
 
 def arriving(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataFrame:
@@ -67,41 +64,31 @@ def arriving(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> Data
     return conform(pace.reader(spark).schema(ddl(TABLES[table])).parquet(path), table)
 
 
-@dataclass(frozen=True)
-class BatchQuery:
-    """A stream whose micro-batches go to ``handle``, together with their numbers.
+def run_batches(
+    output: Output,
+    pace: Pace,
+    name: str,
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    mode: str = "append",
+) -> None:
+    """Give a stream's micro-batches and their numbers to ``handle``, from a checkpoint in ``output``.
 
     Spark replays an unfinished batch under the same number, so a handler that labels its writes
-    with that number takes effect exactly once.
+    with that number takes effect exactly once. A batch is computed once however often its handler
+    reads it, and its intermediate tables are removed afterwards. If nothing has come yet, there is
+    an empty batch number -1, so that the job's tables exist.
     """
+    spark, checkpoint = output.spark, _checkpoint(output, name)
 
-    name: str
-    stream: DataFrame
-    handle: Callable[[DataFrame, int], None]
-    mode: str = "append"
-
-
-def run_batches(output: Output, pace: Pace, *queries: BatchQuery) -> None:
-    """Run queries from their checkpoints in ``output``.
-
-    A batch is computed once however often its handler reads it, and its intermediate tables are
-    removed afterwards. A query to which nothing has come yet gets an empty batch number -1, so
-    that its tables exist.
-    """
-    spark = output.spark
-
-    def step(query: BatchQuery, batch: DataFrame, number: int) -> None:
+    def step(batch: DataFrame, number: int) -> None:
         with scratch_scope(spark):
-            query.handle(materialize(batch, "batch", spark), number)
-
-    def writer(query: BatchQuery) -> DataStreamWriter:
-        sink = query.stream.writeStream.outputMode(query.mode).foreachBatch(partial(step, query))
-        return sink.option("checkpointLocation", _checkpoint(output, query.name))
+            handle(materialize(batch, "batch", spark), number)
 
-    pace.run(*map(writer, queries))
-    for query in queries:
-        if not files.list_names(spark, f"{_checkpoint(output, query.name)}/commits"):
-            step(query, spark.createDataFrame([], query.stream.schema).limit(0), -1)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(step)
+    pace.run(writer.option("checkpointLocation", checkpoint))
+    if not files.list_names(spark, f"{checkpoint}/commits"):
+        step(spark.createDataFrame([], stream.schema).limit(0), -1)
 
 
 def append_files(stream: DataFrame, output: Output, name: str, pace: Pace) -> DataFrame:

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from meterflow.functions.errors import error
 from meterflow.functions.values import all_present, named
 from meterflow.models.ensembles import PREDICTION, Forecaster, ForestSettings
-from meterflow.models.study import Study
-from meterflow.operators.datasets import prepare
 from meterflow.operators.detectors import threshold_flag
 from meterflow.operators.features import snapshot_residuals
+from meterflow.operators.groups import lookup, union_all
+from meterflow.operators.joins import JoinSizes, spread_join
+from meterflow.operators.timeline import timeline
 from meterflow.operators.validation import outcome
-from meterflow.plans.inputs import READING, SERIES
+from meterflow.plans.inputs import READING, SERIES, STUDY_INPUT, open_study
 from meterflow.settings import D2, FROZEN_THRESHOLD, IMPLAUSIBLE, LABEL_D2, STUDY_YEAR
-from meterflow.sources.outputs import Output, Versioned
-from meterflow.sources.tables import read_sources
-from meterflow.streaming.runner import Pace, append_files, arriving
+from meterflow.sources.outputs import Output, Table, Versioned
+from meterflow.sources.scratch import materialize
+from meterflow.streaming.runner import Pace, append_files, arriving, run_batches
 
 
 def stream_alert_validation(
@@ -29,17 +30,38 @@ def stream_alert_validation(
 ) -> DataFrame:
     """Match live frozen-threshold alerts with verdicts that arrive on their own schedule.
 
-    Either side waits in the join's state for as long as it takes. Appends each pair once to the
-    Parquet folder ``outcomes``.
+    Either side waits in the table ``arrivals`` for as long as it takes, and a batch opens only its
+    own dates there. Appends each pair once to ``outcomes``.
     """
+    folder, on = Output(spark, output), [*SERIES, "ts"]
     flag = threshold_flag(F.abs(error(D2)), threshold).alias("anomaly_flag")
     alerts = arriving(spark, data_dir, "consumption", pace).select(*READING, flag)
-    verdicts = arriving(spark, data_dir, "plausibility", pace).where(F.col(LABEL_D2).isNotNull())
-    pairs = alerts.join(verdicts, [*SERIES, "ts"]).select(
-        "reading_id", "check_id", *SERIES, "ts", "anomaly_flag", LABEL_D2,
-        outcome(F.col("anomaly_flag") == 1, F.col(LABEL_D2) == IMPLAUSIBLE).alias("outcome"),
-    )
-    return append_files(pairs, Output(spark, output), "outcomes", pace)
+    verdicts = arriving(spark, data_dir, "plausibility", pace).select(*on, "check_id", LABEL_D2)
+    stream = alerts.unionByName(verdicts.dropna(subset=LABEL_D2), allowMissingColumns=True)
+
+    def sides(rows: DataFrame) -> list[DataFrame]:
+        own_columns = (["reading_id", "anomaly_flag"], ["check_id", LABEL_D2])
+        return [rows.select(*on, *own).dropna(subset=own[1]) for own in own_columns]
+
+    def match(batch: DataFrame, number: int) -> None:
+        arrivals = folder.table("arrivals")
+        if arrivals.is_at(number):
+            return
+        earlier = arrivals.read_beside(batch)
+        so_far = earlier.unionByName(batch)
+        (old_alerts, _), (new_alerts, new_verdicts) = sides(earlier), sides(batch)
+        crowded = JoinSizes.of(sides(so_far), SERIES).crowded_keys
+        meetings = [new_alerts, sides(so_far)[1]], [old_alerts, new_verdicts]
+        pairs = union_all(spread_join(both, on, "inner", crowded) for both in meetings).select(
+            "reading_id", "check_id", *on, "anomaly_flag", LABEL_D2,
+            outcome(F.col("anomaly_flag") == 1, F.col(LABEL_D2) == IMPLAUSIBLE).alias("outcome"),
+        )
+        folder.table("outcomes").append(pairs, number)
+        # Written last: until then a replay of this batch meets the same earlier rows.
+        arrivals.replace_dates(so_far, number)
+
+    run_batches(folder, pace, "outcomes", stream.dropna(subset="ts"), match)
+    return folder.read("outcomes")
 
 
 def stream_forecast_scoring(
@@ -54,20 +76,37 @@ def stream_forecast_scoring(
 ) -> DataFrame:
     """Score prepared readings with a saved forest as they arrive, and flag D+2 before it settles.
 
-    The first run prepares the sources and saves ``forest_model``; every restart loads that same
-    model. Rows are streamed from the Parquet folder ``inbox``, by default from the prepared table
-    itself. Appends each row once to the Parquet folder ``scores``.
+    The first run saves ``forest_model``; every restart loads that same model. Rows are streamed
+    from the Parquet folder ``inbox``. Without one, each run prepares the readings that are new in
+    the sources and streams those. A scored row never changes, so a late reading is numbered after
+    the others of its series. Appends each row once to the Parquet folder ``scores``.
     """
     folder = Output(spark, output)
-    prepared, model_path = folder.table("prepared"), folder.path("forest_model")
-    if not prepared.exists():
-        prepared.replace(prepare(read_sources(spark, data_dir), year).drop("received_at"))
-    if not Versioned(spark, model_path).exists():
-        Study(prepared.read(), folder).forest(forest)
-    reader = pace.reader(spark).schema(prepared.schema).option("recursiveFileLookup", "true")
-    rows = reader.parquet(inbox or prepared.newest_version)
-    scores = flag_early(Forecaster.load(spark, model_path), rows, threshold)
-    return append_files(scores, folder, "scores", pace)
+    model_path = folder.path("forest_model")
+    has_model = Versioned(spark, model_path).exists()
+    if not (inbox and has_model and folder.table(STUDY_INPUT).exists()):
+        study = open_study(spark, data_dir, folder.folder, year)
+        if not has_model:
+            study.forest(forest)
+        inbox = inbox or _hand_over(study.prepared, folder.table("scoring_inbox"))
+    model = Forecaster.load(spark, model_path)
+    reader = pace.reader(spark).schema(folder.table(STUDY_INPUT).schema)
+    rows = reader.option("recursiveFileLookup", "true").parquet(inbox)
+    return append_files(flag_early(model, rows, threshold), folder, "scores", pace)
+
+
+def _hand_over(prepared: DataFrame, inbox: Table) -> str:
+    """Append the readings that ``inbox`` hasn't had yet, and return its folder."""
+    rows = prepared
+    if inbox.exists():
+        had = inbox.read()
+        new = materialize(prepared.join(had, "reading_id", "anti"), "new-readings")
+        ranked = timeline(new, SERIES, ["position"]).numbered("_rank").rows
+        starts = materialize(had.groupBy(*SERIES).agg(F.count("*").alias("_start")), "starts")
+        position = F.coalesce("_start", F.lit(0)) + F.col("_rank")
+        rows = lookup(ranked, starts, SERIES).withColumn("position", position)
+    inbox.append(rows.select(prepared.columns))
+    return inbox.path
 
 
 def flag_early(model: Forecaster, rows: DataFrame, threshold: float) -> DataFrame:

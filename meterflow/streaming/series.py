@@ -1,8 +1,9 @@
 """Live jobs that follow each series in time order: history features, z-scores and runs.
 
-Deliveries must arrive in ``reading_id`` order; within one micro-batch the order doesn't matter.
-A reading is accepted if its time is later than every time that its series has had before. Late,
-repeated and timeless readings go to a ``..._set_aside`` table, so an emitted row never changes.
+Whatever is waiting is taken in ``reading_id`` order, however it is spread over files and whatever
+the batch size. A reading is accepted if its time is later than every time that its series has had
+before. Late, repeated and timeless readings go to a ``..._set_aside`` table, so an emitted row never
+changes. So does a reading that is ``out_of_order``: delivered after its series has moved past its id.
 
 Spark's keyed state would hand a series' whole micro-batch to one Python task. These jobs instead
 keep each series' last few rows in a table and put them in front of the next batch. That way they
@@ -27,12 +28,14 @@ from meterflow.operators.features import (
 from meterflow.operators.timeline import POSITION, SIZE, Timeline, timeline
 from meterflow.plans.inputs import READING, SERIES
 from meterflow.settings import D2, D3, FROZEN_THRESHOLD, DetectorSettings
-from meterflow.sources.outputs import Output
+from meterflow.sources.outputs import Output, Versioned
 from meterflow.sources.scratch import materialize
-from meterflow.streaming.runner import BatchQuery, Pace, arriving, run_batches
+from meterflow.streaming.runner import Pace, arriving, run_batches
 
 # True on rows that still have to be emitted: at first, exactly those of the current batch.
 _DUE = "_due"
+_BUCKET = "series_bucket"
+_LEAST_ID, _GREATEST_ID = -(2**63), 2**63 - 1
 
 
 def stream_lag_features(
@@ -42,7 +45,7 @@ def stream_lag_features(
 
     Appends to ``lag_features``.
     """
-    stream = arriving(spark, data_dir, "consumption", pace).select(*READING, D2)
+    stream = _backlog(spark, data_dir).select(*READING, D2)
     return _follow_series(
         stream, Output(spark, output), "lag_features", pace,
         step=lambda series: add_history(series, [D2]),
@@ -64,7 +67,7 @@ def stream_zscore_flags(
     Appends to ``zscore_flags``.
     """
     residual = snapshot_residuals(estimate)["residual_d2"].alias("residual_d2")
-    stream = arriving(spark, data_dir, "consumption", pace).select(*READING, residual)
+    stream = _backlog(spark, data_dir).select(*READING, residual)
     return _follow_series(
         stream, Output(spark, output), "zscore_flags", pace,
         step=lambda series: flag_zscore(series, "residual_d2", detector),
@@ -85,7 +88,7 @@ def stream_persistent_alerts(
 
     Appends to ``persistent_alerts``. A lone flag is never raised.
     """
-    stream = arriving(spark, data_dir, "consumption", pace).select(*READING, *named({
+    stream = _backlog(spark, data_dir).select(*READING, *named({
         "abs_residual_d2": snapshot_residuals(estimate)["abs_residual_d2"],
         "run_start_ts": F.lit(None).cast("timestamp_ntz"),
         "run_position": F.lit(None).cast("bigint"),
@@ -99,6 +102,11 @@ def stream_persistent_alerts(
     )
 
 
+def _backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All waiting files at once, since the order of files says nothing about their readings'."""
+    return arriving(spark, data_dir, "consumption", Pace())
+
+
 def _follow_series(
     stream: DataFrame,
     output: Output,
@@ -113,33 +121,65 @@ def _follow_series(
     ``step`` sees each series' last ``memory`` accepted rows, as it left them, before the new ones.
     """
 
-    def handle(batch: DataFrame, number: int) -> None:
+    def advance(batch: DataFrame, label: list[int], n_buckets: int) -> None:
         tails = output.table(f"{name}_tails")
-        if tails.is_at(number):
+        if tails.exists() and tails.label >= label:
             return
+        bucket = F.pmod(F.xxhash64(*SERIES), F.lit(n_buckets)).alias(_BUCKET)
         rows = batch.withColumn(_DUE, F.lit(True))
         if tails.exists():
-            rows = rows.unionByName(tails.read().withColumn(_DUE, F.lit(False)))
+            touched = [row[_BUCKET] for row in batch.select(bucket).distinct().collect()]
+            rows = rows.unionByName(tails.read(touched).withColumn(_DUE, F.lit(False)))
         accepted, set_aside = _admit(rows)
         is_tail = F.col(POSITION) >= F.col(SIZE) - memory
         advanced = step(timeline(accepted, SERIES, ["ts"])).with_columns({"_tail": is_tail})
         result = materialize(advanced.rows, "advanced")
-        output.table(f"{name}_set_aside").append(set_aside, number)
-        output.table(name).append(result.where(_DUE).select(*columns), number)
+        output.table(f"{name}_set_aside").append(set_aside, label)
+        output.table(name).append(result.where(_DUE).select(*columns), label)
         # Written last: until then a replay of this batch starts from the same tails.
-        tails.replace(result.where("_tail").select(batch.columns), label=number)
-
-    run_batches(output, pace, BatchQuery(name, stream, handle))
+        tails.replace_parts(result.where("_tail").select(*batch.columns, bucket), _BUCKET, label)
+
+    def work_off(backlog: DataFrame, number: int) -> None:
+        # The cuts are estimates, so they are recorded for a replay to use the same ones.
+        plan = Versioned(output.spark, output.path(f"_checkpoints/{name}_cuts"))
+        if not plan.is_at(number):
+            buckets = plan.note.get("buckets", pace.series_buckets)
+            plan.publish(label=number, cuts=_id_cuts(backlog, pace), buckets=buckets)
+        cuts = plan.note["cuts"]
+        bounds = zip([_LEAST_ID, *(cut + 1 for cut in cuts)], [*cuts, _GREATEST_ID])
+        for part, (first, last) in enumerate(bounds):
+            batch = backlog.where(F.col("reading_id").between(first, last)).drop("_file")
+            advance(batch, [number, part], plan.note["buckets"])
+
+    run_batches(output, pace, name, stream.withColumn("_file", F.input_file_name()), work_off)
     return output.read(name)
 
 
+def _id_cuts(backlog: DataFrame, pace: Pace) -> list[int]:
+    """The last ids of batches that each hold about ``files_per_batch`` files' worth of readings."""
+    if not pace.files_per_batch:
+        return []
+    n_batches = -(-backlog.select("_file").distinct().count() // pace.files_per_batch)
+    if n_batches < 2:
+        return []
+    shares = [part / n_batches for part in range(1, n_batches)]
+    cuts = backlog.agg(F.percentile_approx("reading_id", shares)).first()[0]
+    return sorted(set(cuts) - {_GREATEST_ID})
+
+
 def _admit(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Tell the rows that move their series' clock forward from the others, which get a reason."""
-    ts, latest = F.col("ts"), F.col("_latest")
+    ts, latest, is_new = F.col("ts"), F.col("_latest"), F.col(_DUE)
+    overtaken = is_new & is_set(F.col("reading_id") < F.col("_last_id"))
     reason = (
-        F.when(ts.isNull(), "timeless").when(ts == latest, "repeated").when(ts < latest, "late")
+        F.when(ts.isNull(), "timeless")
+        .when(overtaken, "out_of_order")
+        .when(ts == latest, "repeated")
+        .when(ts < latest, "late")
     )
-    arrivals = timeline(rows, SERIES, [_DUE, "reading_id"]).running("_latest", F.max, ts).rows
+    arrivals = timeline(rows, SERIES, [_DUE, "reading_id"])
+    arrivals = arrivals.attach({"_last_id": F.max(F.when(~is_new, F.col("reading_id")))})
+    arrivals = arrivals.running("_latest", F.max, F.when(~overtaken, ts)).rows
     judged = materialize(arrivals.select(*rows.columns, reason.alias("reason")), "judged")
     is_accepted = F.col("reason").isNull()
     set_aside = judged.where(~is_accepted).select(*READING, "reason")

@@ -1,7 +1,8 @@
 """Live jobs that keep a stored table current, whatever the order in which rows arrive.
 
-Corrections come weeks late and none may be lost, so these queries have no watermark. Their tables
-are stored by date, and a micro-batch rewrites only the dates that it touches.
+Corrections come weeks late and none may be lost, so these queries have no watermark. Whatever they
+must remember of single readings lies in tables stored by date, not in Spark's state, and a
+micro-batch rewrites only the dates that it touches. Repeats are folded before they are shuffled.
 """
 
 from __future__ import annotations
@@ -11,17 +12,19 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.clock import reading_date
 from meterflow.functions.errors import error
-from meterflow.functions.values import named
+from meterflow.functions.values import named, ratio
 from meterflow.operators import alignment
+from meterflow.operators.groups import union_all
 from meterflow.operators.reports import newest
 from meterflow.plans.inputs import AREA, SERIES
+from meterflow.session import concurrently
 from meterflow.settings import CONSUMPTION_COLUMNS, D2, D3, FROZEN_THRESHOLD, SETTLED
 from meterflow.sources import feed, workbooks
 from meterflow.sources.headers import HeaderMap
 from meterflow.sources.outputs import Output, Table, dates_of
 from meterflow.sources.schemas import PV, TARGET
 from meterflow.sources.scratch import materialize
-from meterflow.streaming.runner import BatchQuery, Pace, arriving, run_batches
+from meterflow.streaming.runner import Pace, arriving, run_batches
 
 _QUARTER_HOUR = [*SERIES, "ts"]
 _AREA_TIME = [*AREA, "ts"]
@@ -57,7 +60,7 @@ def stream_daily_quality(
     def store(changed: DataFrame, number: int) -> None:
         folder.table("daily_quality").upsert(changed, _AREA_TIME, number)
 
-    run_batches(folder, pace, BatchQuery("daily_quality", days, store, "update"))
+    run_batches(folder, pace, "daily_quality", days, store, mode="update")
     return folder.read("daily_quality").select(*AREA, reading_date(), *figures)
 
 
@@ -66,35 +69,27 @@ def stream_snapshot_assembly(
 ) -> DataFrame:
     """Assemble feed messages into one row per quarter hour, with each snapshot's error.
 
-    The newest message per stage wins, whenever it arrives. Upserts into ``snapshots`` and appends
-    unusable messages to ``invalid_messages``.
+    The newest message per stage wins, whenever it arrives. Keeps each usable message once in
+    ``messages``, upserts into ``snapshots`` and appends the others to ``invalid_messages``.
     """
     folder = Output(spark, output)
-    messages = arriving(spark, data_dir, "snapshot_feed", pace)
     totals = {"n_messages": F.count("*"), "last_sent_at": F.max("sent_at")}
     values = {column: F.col(f"{stage}.kwh") for stage, column in feed.STAGE_COLUMNS.items()}
     errors = {"error_d2": error(D2), "error_d3": error(D3)}
-    assembled = (
-        feed.valid_messages(messages)
-        .dropDuplicates(["message_id"])
-        .groupBy(*_QUARTER_HOUR)
-        .agg(*feed.winning_messages(), *named(totals))
-        .withColumns(values)
-        .select(*_QUARTER_HOUR, *values, *named(errors), *totals)
-    )
 
-    def store(changed: DataFrame, number: int) -> None:
-        folder.table("snapshots").upsert(changed, _QUARTER_HOUR, number)
-
-    def quarantine(invalid: DataFrame, number: int) -> None:
-        folder.table("invalid_messages").append(invalid, number)
-
-    run_batches(
-        folder,
-        pace,
-        BatchQuery("snapshots", assembled, store, "update"),
-        BatchQuery("invalid_messages", feed.invalid_messages(messages), quarantine),
-    )
+    def assemble(batch: DataFrame, number: int) -> None:
+        log, arrived = folder.table("messages"), feed.valid_messages(batch)
+        messages = materialize(log.read_beside(arrived).unionByName(arrived).distinct(), "messages")
+        winners = messages.groupBy(*_QUARTER_HOUR).agg(*feed.winning_messages(), *named(totals))
+        rows = winners.withColumns(values).select(*_QUARTER_HOUR, *values, *named(errors), *totals)
+        # A replay finds the same messages whichever of these writes it follows.
+        concurrently(spark, [
+            lambda: log.replace_dates(messages, number),
+            lambda: folder.table("snapshots").replace_dates(rows, number),
+            lambda: feed.quarantine(folder.table("invalid_messages"), batch, number),
+        ])
+
+    run_batches(folder, pace, "snapshots", arriving(spark, data_dir, "snapshot_feed", pace), assemble)
     return folder.read("snapshots")
 
 
@@ -130,7 +125,7 @@ def stream_workbook_upsert(
         current = folder.table("workbook_consumption")
         current.merge(materialize(rows, "readings"), latest_delivery, number)
 
-    run_batches(folder, pace, BatchQuery("workbook_consumption", delivered, load))
+    run_batches(folder, pace, "workbook_consumption", delivered, load)
     return folder.read("workbook_consumption").select(*columns)
 
 
@@ -139,22 +134,30 @@ def stream_pv_grid(
 ) -> DataFrame:
     """Maintain each area's quarter-hourly solar grid while readings arrive late and repeated.
 
-    The stream keeps the mean of every time. A changed mean regrids the stretch up to its
-    neighbours, and those ticks are upserted into ``pv_grid``.
+    ``pv_totals`` keeps the sum and count of the values of every time. A changed mean regrids the
+    stretch up to its neighbours, and those ticks are upserted into ``pv_grid``.
     """
     folder, values = Output(spark, output), list(PV.values)
-    means = alignment.mean_per_timestamp(arriving(spark, data_dir, PV.table, pace), AREA, values)
+    counts = {f"n_{name}": F.col(name).isNotNull().cast("bigint") for name in values}
+    means = {name: ratio(F.col(name), F.col(f"n_{name}")) for name in values}
+
+    def add_up(*parts: DataFrame) -> DataFrame:
+        sums = {name: F.sum(name) for name in [*values, *counts]}
+        return union_all(parts).groupBy(*_AREA_TIME).agg(*named(sums))
 
-    def regrid(changed: DataFrame, number: int) -> None:
-        stored_means = folder.table("pv_means")
-        stored_means.upsert(changed, _AREA_TIME, number)
+    def regrid(batch: DataFrame, number: int) -> None:
+        changed = materialize(add_up(batch.withColumns(counts)), "changed-times")
+        totals = folder.table("pv_totals")
+        totals.merge(changed, add_up, number)
         landmarks = _update_landmarks(folder.table("pv_landmarks"), changed, number)
-        spans = materialize(alignment.disturbed_spans(landmarks, changed, AREA), "spans")
-        nearby = stored_means.read(dates_of(alignment.span_days(spans)))
-        ticks = materialize(alignment.regrid_spans(nearby, spans, AREA, values), "ticks")
+        ends = F.explode(F.array("span_start", "ts", "span_end")).alias("ts")
+        days = dates_of(alignment.disturbed_spans(landmarks, changed, AREA).select(ends))
+        nearby = totals.read(days).select(*_AREA_TIME, *named(means))
+        ticks = materialize(alignment.regrid_around(nearby, changed, AREA, values), "ticks")
         folder.table("pv_grid").upsert(ticks, _AREA_TIME, number)
 
-    run_batches(folder, pace, BatchQuery("pv_grid", means, regrid, "update"))
+    timed = arriving(spark, data_dir, PV.table, pace).where(F.col("ts").isNotNull())
+    run_batches(folder, pace, "pv_grid", timed, regrid)
     return folder.read("pv_grid")
 
 

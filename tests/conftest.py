@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
     session = build_session("local[*]", {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Europe/Vienna",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1m",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
     })
@@ -28,7 +28,10 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def supplied_tables():
     """The folder of the supplied tables at a given scale."""
-    return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return lambda scale: os.path.join(folder, scale)
 
 
 @pytest.fixture(scope="session")

@@ -3,7 +3,7 @@
 The jobs share one output folder, so each model is fitted once. Few trees keep the tests quick.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import cache
 
 import numpy as np
@@ -14,8 +14,17 @@ from pyspark.sql import functions as F
 
 from meterflow import catalog
 from meterflow.models.ensembles import CHALLENGER, BoostingSettings, Forecaster, ForestSettings
+from meterflow.models.study import score_stages
+from meterflow.operators.features import add_history
+from meterflow.operators.timeline import timeline
 from meterflow.plans import forecasting, hybrid
-from meterflow.settings import BOOSTED_FEATURES, D2_ONLY_FEATURES, FOREST_FEATURES
+from meterflow.plans.maintenance import hybrid_delivery_scoring
+from meterflow.settings import (
+    BOOSTED_FEATURES,
+    D2_ONLY_FEATURES,
+    D2_SNAPSHOT_FEATURES,
+    FOREST_FEATURES,
+)
 from meterflow.sources.outputs import Output
 from meterflow.sources.tables import MissingColumnsError
 from meterflow.streaming.runner import Pace
@@ -27,6 +36,7 @@ from tests.support.fleet import (
     as_sheets,
     awkward_fleet,
     one_series,
+    write_table,
     write_tables,
     write_workbooks,
 )
@@ -182,6 +192,77 @@ def test_boosted_flags_use_the_training_fence(
     np.testing.assert_array_equal(rows.anomaly_flag, flags)
 
 
+def test_the_residual_report_sums_up_the_boosted_flags(run, expected, output):
+    rows = run("boosted_anomalies", **BOOSTING).join(expected("lagged_dataset").area_id)
+    train, test = rows[rows.split == "train"], rows[rows.split == "test"]
+
+    def figures(part):
+        miss = part.abs_residual
+        return pytest.approx([
+            len(part), mae(part, part.consumption_d2), miss.mean(), part.residual.mean(), miss.std(),
+            *miss.quantile([0.95, 0.99]), *train.abs_residual.quantile([0.25, 0.75]),
+            part.threshold.iloc[0], part.anomaly_flag.sum(),
+        ], nan_ok=True)
+
+    report = run("boosted_residual_report", **BOOSTING).set_index("area_id")
+    assert report.T.to_dict("list") == {area: figures(part) for area, part in test.groupby("area_id")}
+    assert list(output.read("boosted_residuals").first()) == figures(test)
+    _, _, misses, hits = confusion(test.anomaly_flag, test.plaus_d2_15m)
+    line = output.read("boosted_classes").where("line_name = 'implausible'").first()
+    assert line.recall == pytest.approx(hits / (hits + misses))
+
+
+def test_a_forest_learns_another_target_from_unsettled_rows_too(spark, fleet, run, expected, output):
+    rows = expected("prepared_dataset").dropna(subset="consumption_d3").sort_values(["ts", *KEY])
+    test = rows[len(rows) * 4 // 5 :].dropna(subset=list(D2_SNAPSHOT_FEATURES)).sort_index()
+    result = run("next_snapshot_forecast", **FOREST)
+    assert result.target_value.equals(test.consumption_d3)
+    saved = Forecaster.load(spark, output.path("target_model"))
+    assert (saved.target, saved.features) == ("consumption_d3", D2_SNAPSHOT_FEATURES)
+    errors = {row.method: row.mae for row in output.read("target_errors").collect()}
+    assert errors["model"] == pytest.approx((result.target_value - result.prediction).abs().mean())
+    assert errors["model"] < errors["D+2 baseline"]
+    for leak in ("consumption_d3", "delta_d3_d2", "plaus_d2_15m"):
+        with pytest.raises(ValueError, match=leak):
+            forecasting.next_snapshot_forecast(spark, fleet, features=["hour", leak])
+
+
+def test_a_fit_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    def estimates(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rows = spark.range(0, 20_000, 1, cores).withColumn("consumption_gt", F.sin(F.col("id") / 900))
+        return Forecaster.fit(rows, ["id"], ForestSettings(3, max_depth=3), ["id"]).score(rows)
+
+    assert_same_rows(estimates(2), estimates(7))
+
+
+def test_scores_kept_current_equal_scoring_everything_at_once(spark, tmp_path):
+    tables, output = awkward_fleet(), Output(spark, tmp_path / "output")
+    evenings = [r for r in tables["consumption"] if r["series_id"] == LONG_SERIES and r["ts"]]
+    late = max((row for row in evenings if row["ts"].hour == 23), key=lambda row: row["ts"])
+    tables["consumption"].remove(late)
+    data_dir = write_tables(tmp_path, tables)
+
+    def refresh(**settings):
+        return hybrid_delivery_scoring(spark, data_dir, output.folder, cuts=["2025-11-01"], **settings)
+
+    with stopped_before_publishing("delivery_scores"):
+        refresh(**FOREST, **BOOSTING)
+    refresh()
+    write_table(tmp_path, "consumption", [late], "late")
+    label = output.table("delivery_scores").label
+    scores = refresh()
+    day = late["ts"].date()
+    assert output.table("delivery_scores").dates_written_after(label) == [day, day + timedelta(1)]
+
+    models = [Forecaster.load(spark, output.path(f"{name}_model")) for name in ("forest", "boosted")]
+    assert len(output.table("forest_model").history()) == 1
+    prepared = spark.createDataFrame(stated(data_dir, "prepared_dataset").drop_columns("ts"))
+    history = add_history(timeline(prepared, ["series_id"], ["position"]), ["consumption_d2"]).rows
+    scores = scores.drop("ts")
+    assert_same_rows(scores, score_stages(*models, history).select(scores.columns))
+
+
 def test_later_information_is_refused_at_the_d2_decision_point(spark, fleet):
     with pytest.raises(ValueError, match="delta_d3_d2"):
         forecasting.d2_only_anomalies(spark, fleet, features=["hour", "delta_d3_d2"])
@@ -309,6 +390,17 @@ def test_a_stream_is_scored_once_and_by_one_model_across_restarts(spark, fleet,
     assert list(scores.anomaly_flag) == list(residual > 0.027173)
 
 
+def test_readings_that_reach_the_sources_later_are_scored_too(spark, fleet, tmp_path):
+    tables = awkward_fleet()
+    data_dir = write_tables(tmp_path, {**tables, "consumption": tables["consumption"][:-200]})
+    first = stream_forecast_scoring(spark, data_dir, tmp_path / "output", **FOREST).collect()
+    write_table(tmp_path, "consumption", tables["consumption"][-200:], "later")
+    scores = stream_forecast_scoring(spark, data_dir, tmp_path / "output")
+    assert set(first) < set(scores.collect()) and scores.select(*KEY).distinct().count() == scores.count()
+    columns = ["series_id", "ts", "consumption_d2"]
+    assert_same_rows(scores.select(columns), stated(fleet, "prepared_dataset").select(columns))
+
+
 def test_the_workbook_study_resumes_without_redoing_finished_stages(spark, tmp_path):
     files = [workbook(as_sheets(one_series(awkward_fleet(), key))) for key in (LONG_SERIES, 3)]
     data_dir = write_workbooks(tmp_path, [{"file_bytes": content} for content in [*files, None]])
@@ -331,7 +423,11 @@ def test_the_workbook_study_resumes_without_redoing_finished_stages(spark, tmp_p
 
 
 @pytest.mark.parametrize(
-    "job", ["hybrid_output", "forest_anomalies", "boosted_learning_curve", "forest_grid_search"]
+    "job",
+    [
+        "hybrid_output", "forest_anomalies", "boosted_learning_curve", "forest_search",
+        "boosted_residual_report",
+    ],
 )
 def test_a_year_without_training_rows_gives_an_empty_result(spark, fleet, job):
     assert catalog.jobs()[job](spark, fleet, year=2001).isEmpty()

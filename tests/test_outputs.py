@@ -1,6 +1,7 @@
 """Inputs are checked, and stored results survive reruns and failures."""
 
 from datetime import date, datetime
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meterflow.plans.detection import consensus_anomalies, iqr_fence, unsettled_fence_flags
 from meterflow.settings import DetectorSettings
+from meterflow.sources import files
 from meterflow.sources.outputs import Output, fingerprint
 from meterflow.sources.scratch import materialize, scratch_scope
 from meterflow.sources.tables import MissingColumnsError, read_table
@@ -40,10 +42,50 @@ def test_a_rerun_replaces_all_dates(output, days):
     assert output.save("t", days(), by_date=True).dtypes == days().dtypes
 
 
-def test_a_version_is_plain_parquet_partitioned_by_date(spark, output, days):
-    output.save("t", days((1, 1), (2, 2)), by_date=True)
-    plain = spark.read.parquet(output.table("t").newest_version)
-    assert column(plain.where("reading_date = '2025-01-02'"), "v") == [2]
+def test_a_plain_reader_finds_each_current_row_once(spark, output, days):
+    def values(name, condition="true"):
+        found = column(spark.read.parquet(output.path(name)).where(condition), "v")
+        assert condition != "true" or sorted(pq.read_table(output.path(name))["v"].to_pylist()) == found
+        return found
+
+    for rows in (days((1, 7), (5, 7)), days((1, 1), (2, 2))):
+        output.save("whole", rows)
+        output.save("dated", rows, by_date=True)
+    assert values("whole") == values("dated") == [1, 2]
+    output.table("whole").append(days((3, 3)))
+    output.table("dated").upsert(days((2, 20), (3, 30)), ["ts"])
+    assert (values("whole"), values("dated")) == ([1, 2, 3], [1, 20, 30])
+    assert values("dated", "reading_date = '2025-01-02'") == [20]
+
+
+@pytest.mark.parametrize("moves", [0, 1, 2, 3])
+def test_a_write_that_stops_while_it_moves_files_is_finished_later(output, days, monkeypatch, moves):
+    output.save("t", days((1, 1), (2, 2), (3, 3)), by_date=True)
+    move_all, done = files.move_all, count()
+
+    def move_some(spark, names, source, target):
+        for name in names:
+            if next(done) == moves:
+                raise RuntimeError("stopped by the test")
+            move_all(spark, [name], source, target)
+
+    monkeypatch.setattr(files, "move_all", move_some)
+    with pytest.raises(RuntimeError, match="by the test"):
+        output.table("t").replace_dates(days((1, 10), (2, 20)))
+    assert column(output.read("t"), "v") == [3, 10, 20]
+
+
+def test_notes_stay_small_however_many_batches_are_appended(output, days):
+    for label in range(6):
+        output.table("t").append(days((1, label)).coalesce(1), label)
+        assert output.table("t").label == label
+    assert len(output.table("t").note["written"]) == 1 and output.read("t").count() == 6
+
+
+def test_foreign_files_are_never_replaced(output, days):
+    days((1, 1)).write.parquet(output.path("t"))
+    with pytest.raises(FileExistsError, match="no job"):
+        output.save("t", days((1, 2)))
 
 
 def test_an_upsert_rewrites_only_its_dates(output, days):
@@ -55,14 +97,13 @@ def test_an_upsert_rewrites_only_its_dates(output, days):
     assert output.read("t", [date(2025, 1, 1)]).inputFiles() == untouched
 
 
-def test_a_version_is_superseded_once_all_its_dates_are(output, days):
+def test_replaced_dates_are_kept_aside(spark, output, days):
     table = output.table("t")
     table.replace_dates(days((1, 1), (2, 2)))
-    first = table.newest_version
-    table.replace_dates(days((1, 10)))
     assert table.superseded() == []
-    table.replace_dates(days((2, 20)))
-    assert table.superseded() == [first]
+    table.replace_dates(days((1, 10), (3, 30)))
+    (kept,) = table.superseded()
+    assert pq.read_table(kept)["v"].to_pylist() == [1]
 
 
 def test_a_replayed_batch_is_not_added_twice(output, days):
@@ -130,14 +171,16 @@ def test_the_consensus_job_takes_an_estimate_and_settings_and_stores_alerts(
     assert_same_rows(flagged, stated(fleet, "consensus_anomalies"))
     assert_same_rows(output.read("alerts"), flagged.where("anomaly_both"))
 
-    n_alerts = output.read("alerts").count()
+    n_rows, n_alerts = flagged.count(), output.read("alerts").count()
     lenient = DetectorSettings(window=24, z_limit=2, min_run=1)
     consensus_anomalies(spark, fleet, output.folder, detector=lenient)
     assert output.read("alerts").count() > n_alerts > 0
-    assert output.read("flagged_rows").count() == flagged.count()
+    assert output.read("flagged_rows").count() == n_rows
 
 
 def test_unsettled_readings_are_screened_against_the_stored_fence(spark, fleet, output):
     stored = iqr_fence(spark, fleet, output.folder, multiplier=40).select("series_id", "threshold")
     used = unsettled_fence_flags(spark, fleet, output.folder).select(stored.columns).dropna()
     assert set() < set(used.collect()) <= set(stored.collect())
+    with pytest.raises(ValueError, match="learned for consumption_d3"):
+        unsettled_fence_flags(spark, fleet, output.folder, estimate="consumption_d2")

@@ -10,7 +10,7 @@ import pytest
 
 from meterflow import catalog
 from meterflow.operators.groups import BLOCK_ROWS_OPTION
-from tests.support.compare import assert_same_rows, stated, statements
+from tests.support.compare import assert_same_rows, run_sql, stated, statements
 
 JOBS = catalog.jobs()
 CASES = [
@@ -46,6 +46,14 @@ def test_a_job_returns_what_its_statement_says(results, folders, job, tables):
     assert_same_rows(results[job, tables].result(), expected)
 
 
+@pytest.mark.parametrize(
+    "job", ["confusion_matrix", "classification_report", "detector_set_quality", "detector_comparison"]
+)
+def test_alerts_can_be_scored_against_the_later_verdicts(spark, fleet, job):
+    expected = run_sql(fleet, statements()[job].replace("plaus_d2_15m", "plaus_d3_15m"))
+    assert_same_rows(JOBS[job](spark, fleet, label="plaus_d3_15m"), expected)
+
+
 def test_the_made_up_fleet_exercises_the_consensus_rule(fleet):
     flagged = stated(fleet, "consensus_anomalies").to_pandas()
     assert flagged["anomaly_both"].any() and flagged["only_iqr"].any()

@@ -3,15 +3,17 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterflow import catalog
+from meterflow.operators.groups import BLOCK_ROWS_OPTION
 from meterflow.sources.outputs import Output
 from meterflow.streaming.runner import Pace
 from meterflow.streaming.series import stream_persistent_alerts
 from meterflow.streaming.upserts import stream_pv_grid, stream_workbook_upsert
 from tests.support.compare import assert_same_rows, column, stated
 from tests.support.faults import stopped_before_publishing
-from tests.support.fleet import STEP, awkward_fleet, write_table, write_workbooks
+from tests.support.fleet import STEP, awkward_fleet, write_table, write_tables, write_workbooks
 from tests.support.xlsx import five_sheets, workbook
 
 JOBS = catalog.jobs()
@@ -54,6 +56,55 @@ def test_history_carries_across_batches_and_no_reading_is_lost(spark, tmp_path,
     assert set(column(set_aside, "reason")) == {"late", "repeated", "timeless"}
 
 
+@pytest.mark.parametrize(
+    ("name", "split"),
+    [
+        ("lag_features", lambda rows: [rows[1::2], rows[::2]]),
+        ("zscore_flags", lambda rows: [rows[900:], rows[:900]]),
+        ("persistent_alerts", lambda rows: [rows[1::2], rows[::2]]),
+    ],
+)
+def test_interleaved_and_reversed_files_give_the_same_in_small_batches(spark, tmp_path, name, split):
+    for number, part in enumerate(split(awkward_fleet()["consumption"])):
+        write_table(tmp_path, "consumption", part, str(number))
+    job, output = f"stream_{name}", Output(spark, tmp_path / "output")
+    with stopped_before_publishing(f"{name}_tails", after=1):
+        JOBS[job](spark, str(tmp_path), output.folder, FILE_BY_FILE)
+    assert_same_rows(JOBS[job](spark, str(tmp_path), output.folder), stated(str(tmp_path), job))
+    assert output.table(name).history() == [[0, 0], [0, 1]]
+
+
+def test_a_batch_rewrites_only_its_own_tails_and_reports_overtaken_ids(spark, tmp_path):
+    output = Output(spark, tmp_path / "output")
+
+    def deliver(*readings):
+        rows = [{"reading_id": n, "series_id": key, "ts": START + tick * STEP} for n, key, tick in readings]
+        write_table(tmp_path, "consumption", rows, str(readings[0][0]))
+        JOBS["stream_lag_features"](spark, str(tmp_path), output.folder)
+        return set(output.read("lag_features_tails").inputFiles())
+
+    before = deliver(*((10 + key, key, 0) for key in range(8)))
+    after = deliver((5, 3, 9), (20, 3, 1))
+    assert len(before) > 4 and len(before - after) == len(after - before) == 1
+    set_aside = output.read("lag_features_set_aside").select("reading_id", "reason")
+    assert set_aside.collect() == [(5, "out_of_order")]
+
+
+def test_the_pairs_of_a_much_repeated_time_come_from_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(BLOCK_ROWS_OPTION, "500")
+    rows = [
+        {"reading_id": n, "check_id": n, "series_id": 1, "ts": START, "plaus_d2_15m": -1}
+        for n in range(200)
+    ]
+    data_dir = write_tables(tmp_path, {"consumption": rows, "plausibility": rows})
+    pairs = JOBS["stream_alert_validation"](session, data_dir)
+    assert_same_rows(pairs, stated(data_dir, "stream_alert_validation"))
+    assert max(column(pairs.groupBy(F.input_file_name()).count(), "count")) < 0.4 * 200**2
+
+
 def test_daily_quality_counts_late_rows_once(spark, tmp_path):
     parts = thirds_in_any_order(awkward_fleet()["consumption"])
     job = "stream_daily_quality"
@@ -82,6 +133,9 @@ def test_readings_and_verdicts_wait_for_each_other_across_restarts(spark, tmp_pa
     for part in range(3):
         write_table(tmp_path, "consumption", readings[part], str(part))
         write_table(tmp_path, "plausibility", verdicts[2 - part], str(part))
+        if part == 2:
+            with stopped_before_publishing("arrivals"):
+                JOBS[job](spark, str(tmp_path), tmp_path / "output")
         pairs = JOBS[job](spark, str(tmp_path), tmp_path / "output")
     assert_same_rows(pairs, stated(str(tmp_path), job))
 
@@ -115,6 +169,7 @@ def test_a_solar_reading_rewrites_only_the_dates_around_it(spark, tmp_path):
 
     files = deliver("first", [datetime(2025, 1, day, 12, 7) for day in range(1, 6)])
     assert deliver("after-a-gap", [datetime(2025, 1, 8)]) == files
+    assert deliver("late-and-fresh", [datetime(2025, 1, 1, 12, 3), datetime(2025, 1, 9)]) == files
 
 
 def test_the_newest_workbook_wins_whole_in_any_order(spark, tmp_path):
