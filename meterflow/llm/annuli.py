@@ -1,4 +1,4 @@
-"""The search within one shard of a pivot's cell, whose vectors are sorted by distance to the pivot."""
+"""The search within a shard of a pivot's cell, sorted by distance to the pivot."""
 
 from __future__ import annotations
 
@@ -19,7 +19,11 @@ def distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def score_bounds(
-    queries: np.ndarray, reach: np.ndarray, inner: np.ndarray, outer: np.ndarray, longest: np.ndarray
+    queries: np.ndarray,
+    reach: np.ndarray,
+    inner: np.ndarray,
+    outer: np.ndarray,
+    longest: np.ndarray,
 ) -> np.ndarray:
     """The most that each query can score in each ring, if ``reach`` is its distance to the pivot.
 
@@ -56,7 +60,8 @@ class Shard:
         home = np.searchsorted(self._outer, reach)
         floors, best = floors.copy(), np.zeros((0, 3), np.int64)
         numbers = range(len(self._annuli))
-        for number, outwards in [*((n, True) for n in numbers), *((n, False) for n in numbers[::-1])]:
+        sweeps = [(n, True) for n in numbers] + [(n, False) for n in reversed(numbers)]
+        for number, outwards in sweeps:
             asking = np.flatnonzero(((home <= number) == outwards) & (bounds[:, number] >= floors))
             if len(asking):
                 hits = self._hits(number, ids[asking], queries[asking], floors[asking], k)
@@ -71,7 +76,8 @@ class Shard:
     def _hits(self, number: int, ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int):
         members, vectors = self._ids[self._annuli[number]], self._vectors[self._annuli[number]]
         # Doubles multiply fastest, and exactly while no sum can pass 2^53.
-        kind = float if squared_norms(queries).max() * self._longest[number] < 2.0 ** 104 else np.int64
+        largest_sum = np.sqrt(squared_norms(queries).max() * self._longest[number])
+        kind = float if largest_sum < 2.0 ** 52 else np.int64
         scores = (queries.astype(kind) @ vectors.astype(kind).T).astype(np.int64)
         self.scored += scores.size
         scores[ids[:, None] == members] = NO_SCORE

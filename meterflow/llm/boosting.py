@@ -11,16 +11,16 @@ from meterflow.llm.optimise import sigmoid
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """``feature_share`` of the features are offered to each tree."""
+    """Each tree sees ``feature_share`` of the features; ``min_gain`` ignores stray wrong labels."""
 
     trees: int = 120
     depth: int = 3
     bins: int = 64
     learning_rate: float = 0.08
-    l2: float = 2.0
+    l2: float = 0.5
     min_leaf: int = 3
-    min_gain: float = 0.5
-    feature_share: float = 0.6
+    min_gain: float = 3.0
+    feature_share: float = 0.4
     seed: int = 42
 
 
@@ -55,17 +55,19 @@ def fit_trees(
     edges = np.stack([_bin_edges(column, settings.bins) for column in values.T])
     binned = np.stack([np.searchsorted(edge, column) for edge, column in zip(edges, values.T)])
     base = np.log((labels.sum() + prior) / (n_rows - labels.sum() + 1 - prior))
-    n_leaves = 2 ** settings.depth
+    n_leaves, n_offered = 2 ** settings.depth, max(1, round(settings.feature_share * n_features))
     features = np.zeros((settings.trees, n_leaves - 1), np.int64)
     thresholds, leaves = np.zeros(features.shape), np.zeros((settings.trees, n_leaves))
     margins, random = np.full(n_rows, base), np.random.default_rng(settings.seed)
     for tree in range(settings.trees):
         probabilities = sigmoid(margins)
         gradients, curvatures = labels - probabilities, probabilities * (1 - probabilities)
-        offered = random.permutation(n_features)[:max(1, round(settings.feature_share * n_features))]
+        offered = random.permutation(n_features)[:n_offered]
         nodes = np.zeros(n_rows, np.int64)
         for width in 2 ** np.arange(settings.depth):
-            best, cuts = _best_splits(binned[offered], nodes, width, gradients, curvatures, settings)
+            best, cuts = _best_splits(
+                binned[offered], nodes, width, gradients, curvatures, settings
+            )
             chosen, level = offered[best], slice(width - 1, 2 * width - 1)
             features[tree, level], thresholds[tree, level] = chosen, edges[chosen, cuts]
             nodes = 2 * nodes + (binned[chosen[nodes], np.arange(n_rows)] > cuts[nodes])
@@ -79,7 +81,8 @@ def _bin_edges(column: np.ndarray, bins: int) -> np.ndarray:
     """Upper edges of bins of about equal counts, midway between values; the last is infinite."""
     ordered = np.sort(column)
     distinct = np.r_[np.unique(ordered), np.inf]
-    cuts = np.unique(ordered[np.arange(1, bins) * len(ordered) // bins]) if len(ordered) else ordered
+    ranks = np.arange(1, bins) * len(ordered) // bins
+    cuts = np.unique(ordered[ranks]) if len(ordered) else ordered
     edges = (cuts + distinct[np.searchsorted(distinct, cuts, "right")]) / 2
     return np.r_[edges, np.full(bins - len(edges), np.inf)]
 
@@ -97,7 +100,9 @@ def _best_splits(
     cells = nodes * bins + binned
 
     def running_sums(weights: np.ndarray | None) -> np.ndarray:
-        histograms = [np.bincount(cell, weights, width * bins).reshape(width, bins) for cell in cells]
+        histograms = [
+            np.bincount(cell, weights, width * bins).reshape(width, bins) for cell in cells
+        ]
         return np.stack(histograms, axis=1).cumsum(axis=2)
 
     pull, weight, count = map(running_sums, (gradients, curvatures, None))

@@ -11,9 +11,9 @@ from meterflow.sources.scratch import materialize
 def smallest_connected(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every other linked node.
 
-    ``links`` has two columns of nodes, in either order. Each step takes a pre-aggregated minimum per
-    node and joins it back, so no neighbourhood is gathered and the links never grow in number. The
-    steps needed grow with the logarithm of a component's size; each result is stored.
+    ``links`` has two columns of nodes, in either order. Each step takes a pre-aggregated minimum
+    per node and joins it back, so no neighbourhood is gathered and the links never grow in number.
+    The steps needed grow with the logarithm of a component's size; each result is stored.
     """
     edges = _downward(links)
     while True:

@@ -78,7 +78,8 @@ def fit_field(
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         field, shift = field_at(point), scale * point
-        loss, gradient = l2 / 2 * (shift @ shift) - (start + shift) @ observed, l2 * shift - observed
+        loss = l2 / 2 * (shift @ shift) - (start + shift) @ observed
+        gradient = l2 * shift - observed
         for chains, _ in examples:
             marginals, neighbours, log_sum = field.forward_backward(chains)
             loss += log_sum
@@ -104,7 +105,9 @@ def _iterate(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     (a1, b1, c1), (a2, b2, c2) = ([part[at:paired:2] for part in (a, b, c)] for at in (0, 1))
     norm = 1 / (1 + c2 * a1)
     values = np.empty_like(a)
-    values[1::2] = _iterate((a2 + b2 * a1) * norm, (a2 * c1 + b2 * b1) * norm, (c1 + c2 * b1) * norm)
+    values[1::2] = _iterate(
+        (a2 + b2 * a1) * norm, (a2 * c1 + b2 * b1) * norm, (c1 + c2 * b1) * norm
+    )
     before = values[1:-1:2]
     values[0], values[2::2] = a[0], (a[2::2] + b[2::2] * before) / (1 + c[2::2] * before)
     return values

@@ -8,8 +8,8 @@
 4. Only texts with a surviving pair are fetched, and those pairs are verified on the words.
 5. Tiles report link counts and a spanning forest, from which the classes follow.
 
-No bucket or list of partners is capped, and no pair becomes a row. Counting the links within a group
-of m different near copies still takes m² comparisons, spread over the tiles.
+No bucket or list of partners is capped, and no pair becomes a row. Counting the links within a
+group of m different near copies still takes m² comparisons, spread over the tiles.
 """
 
 from __future__ import annotations
@@ -34,6 +34,10 @@ from meterflow.sources.scratch import materialize
 # A text weighs one row of a block for each so many shingles, which bounds a tile's memory.
 _SHINGLES_PER_ROW = 1_000
 
+# The variant, a hash of the text, tells apart different texts that were given the same key.
+_TEXT_KEY = ["id", "variant"]
+_TILE_MEMBER = [*_TEXT_KEY, "copies", "signature"]
+
 
 def similarity_classes(
     docs: DataFrame,
@@ -51,9 +55,9 @@ def similarity_classes(
     just the same words.
 
     A text shorter than a shingle is linked to its copies only; null and blank texts are copies of
-    each other. A repeated row is one more copy, and different texts under one key count as one class.
-    Rows with a null key take no part: they have no class, no links, and are kept. Other columns are
-    left out, and an empty table gives no rows.
+    each other. A repeated row is one more copy, and different texts under one key count as one
+    class. Rows with a null key take no part: they have no class, no links, and are kept. Other
+    columns are left out, and an empty table gives no rows.
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     rows = rows.withColumn("variant", F.xxhash64("text"))
@@ -64,10 +68,11 @@ def similarity_classes(
     )
     texts = materialize(texts.select("digest", "first.*", "copies"), "distinct-texts")
 
-    found = materialize(_verify(_suspects(texts, settings, block_rows), rows, settings), "tile-links")
+    suspects = _suspects(texts, settings, block_rows)
+    found = materialize(_verify(suspects, rows, settings), "tile-links")
     roots = smallest_connected(found.select("id", "least")).withColumnRenamed("node", "id")
-    links = found.groupBy("id", "variant").agg(F.sum("links").alias("links"))
-    grouped = texts.join(links, ["id", "variant"], "left").join(roots, "id", "left").select(
+    links = found.groupBy(*_TEXT_KEY).agg(F.sum("links").alias("links"))
+    grouped = texts.join(links, _TEXT_KEY, "left").join(roots, "id", "left").select(
         "digest",
         F.coalesce("root", "id").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
@@ -122,12 +127,16 @@ def _suspects(texts: DataFrame, settings: JaccardSettings, block_rows: int) -> D
     members = with_computed(texts, "signature", "buckets array<long>", band_keys).select(
         F.explode_outer("buckets").alias("bucket"), "id", "weight"
     )
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("texts"), F.sum("weight").alias("rows"))
-    crowded = crowded.where("texts > 1").select("bucket", F.ceil(F.col("rows") / block_rows).alias("blocks"))
+    crowded = members.groupBy("bucket").agg(
+        F.count("*").alias("texts"), F.sum("weight").alias("rows")
+    )
+    crowded = crowded.where("texts > 1").select(
+        "bucket", F.ceil(F.col("rows") / block_rows).alias("blocks")
+    )
     members = members.join(materialize(crowded, "buckets").hint("shuffle_hash"), "bucket")
     # A signature crosses this shuffle once, however many buckets its text shares.
     shared = members.groupBy("id").agg(F.collect_set(F.struct("bucket", "blocks")).alias("shared"))
-    members = texts.join(shared, "id").select("id", "variant", "copies", "signature", F.inline("shared"))
+    members = texts.join(shared, "id").select(*_TILE_MEMBER, F.inline("shared"))
 
     own, other = F.pmod(F.xxhash64("id"), F.col("blocks")), F.col("other")
     dealt = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -146,9 +155,9 @@ def _suspects(texts: DataFrame, settings: JaccardSettings, block_rows: int) -> D
 def _verify(suspects: DataFrame, rows: DataFrame, settings: JaccardSettings) -> DataFrame:
     """Fetch each suspect's text once, and take it to its tiles."""
     places = F.collect_list(F.struct(*tiles.TILE_KEYS, "right")).alias("places")
-    wanted = materialize(suspects.groupBy("id", "variant", "copies", "signature").agg(places), "suspects")
-    fetched = rows.join(wanted.hint("shuffle_hash"), ["id", "variant"]).dropDuplicates(["id", "variant"])
-    dealt = fetched.select("id", "variant", "copies", "signature", "text", F.inline("places"))
+    wanted = materialize(suspects.groupBy(*_TILE_MEMBER).agg(places), "suspects")
+    fetched = rows.join(wanted.hint("shuffle_hash"), _TEXT_KEY).dropDuplicates(_TEXT_KEY)
+    dealt = fetched.select(*_TILE_MEMBER, "text", F.inline("places"))
     classes = Shared(rows.sparkSession, character_classes())
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

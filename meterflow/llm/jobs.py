@@ -99,7 +99,9 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.find_duplicates(read(spark, data_dir, "documents"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizers: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, *, tokenizers: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and list where each piece lies."""
     return packing_plan(read(spark, data_dir, "documents"), tokenizers)
 
@@ -138,3 +140,10 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page."""
     return style_tree.extract_main_text(read(spark, data_dir, "pages"))
+
+
+JOBS = (
+    page_main_texts, quality_scores, toxicity_scores, secret_findings, exact_duplicates,
+    near_duplicate_classes, nearest_embeddings, document_token_counts, byte_pair_round_trip,
+    packed_pieces,
+)

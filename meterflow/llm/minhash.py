@@ -29,7 +29,9 @@ class JaccardSettings:
     band_values: int = 6
     values_per_look: int = 32
     # The values compared at each look, and the matches that a pair needs by then.
-    looks: list[tuple[slice, int]] = field(default_factory=list, init=False, repr=False, compare=False)
+    looks: list[tuple[slice, int]] = field(
+        default_factory=list, init=False, repr=False, compare=False
+    )
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.tolerance < 1 and 0 < self.band_values < 8):
@@ -63,7 +65,9 @@ class JaccardSettings:
         shingles = hashes.astype(np.uint32) | 1
         permuted, least = np.empty_like(shingles), np.empty((count, len(offsets) - 1), np.uint32)
         for multiplier, row in zip(multipliers, least):
-            np.minimum.reduceat(np.multiply(shingles, multiplier, out=permuted), offsets[:-1], out=row)
+            np.minimum.reduceat(
+                np.multiply(shingles, multiplier, out=permuted), offsets[:-1], out=row
+            )
         return np.ascontiguousarray(mix(least.astype(np.uint64)).astype(np.uint8).T)
 
     def band_keys(self, signatures: np.ndarray) -> np.ndarray:

@@ -37,14 +37,19 @@ def minimise(objective: Objective, start: np.ndarray, steps: int, tolerance: flo
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, prior: np.ndarray, l2: float):
-    """Logistic regression weights, drawn towards ``prior`` by a quadratic penalty."""
+    """Logistic regression weights, drawn towards ``prior`` by a quadratic penalty.
+
+    The first feature is the constant. Any other that would get a negative weight is left out.
+    """
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         margins, shift = features @ weights, weights - prior
         loss = np.logaddexp(0, margins).sum() - margins @ labels + l2 / 2 * (shift @ shift)
         return loss, features.T @ (sigmoid(margins) - labels) + l2 * shift
 
-    return minimise(objective, prior, steps=100, tolerance=1e-8)
+    weights = minimise(objective, prior, steps=100, tolerance=1e-8)
+    usable = np.r_[True, weights[1:] >= 0]
+    return weights if usable.all() else fit_logistic(features * usable, labels, prior * usable, l2)
 
 
 def _solve_curvature(gradient: np.ndarray, history: deque) -> np.ndarray:

@@ -9,7 +9,7 @@ from html.parser import HTMLParser
 
 from xxhash import xxh3_64_intdigest
 
-# HTML elements without content, with content that isn't page text, with running text, and for layout.
+# HTML elements without content, with other content than text, with running text, and for layout.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
@@ -20,7 +20,8 @@ _PROSE = frozenset(
     "pre summary table tbody td tfoot th thead tr ul".split()
 )
 _LAYOUT = frozenset(
-    "article aside center details dialog div fieldset footer form header main menu nav section".split()
+    "article aside center details dialog div fieldset footer form header main menu nav "
+    "section".split()
 )
 
 # Elements whose end tag may be left out, by the start tags that end them, and what shields them.
@@ -97,7 +98,8 @@ class _PageParser(HTMLParser):
         if tag in _VOID:
             return
         attributes = dict(attrs)
-        if tag in _UNSEEN or "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or ""):
+        hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")
+        if tag in _UNSEEN or hidden:
             node = None
         elif node is not None and block:
             names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))

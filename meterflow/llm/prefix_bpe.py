@@ -55,7 +55,8 @@ class Merges:
             table.rewrite(piece)
             encoded[piece] = table.ids()
         rows = [encoded[piece] for piece in pieces]
-        return np.fromiter(chain.from_iterable(rows), ID_TYPE), np.fromiter(map(len, rows), np.int64)
+        lengths = np.fromiter(map(len, rows), np.int64)
+        return np.fromiter(chain.from_iterable(rows), ID_TYPE), lengths
 
     def _learn_parts(self, token: bytes, rank: int) -> bool:
         for cut in range(1, len(token)):

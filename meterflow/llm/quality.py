@@ -40,7 +40,7 @@ def fit_quality(
         ", ".join(f"{name} double" for name in names),
         lambda texts: list(document_statistics(texts, classes).values()),
     )
-    sample = examples.select("draw", "label", *names).orderBy("draw", *names).limit(max_rows).toArrow()
+    sample = examples.drop("text").orderBy("draw", *names).limit(max_rows).toArrow()
     values = np.column_stack([sample[name].to_numpy() for name in names])
     return fit_trees(values, sample["label"].to_numpy(), settings, _PRIOR_QUALITY)
 

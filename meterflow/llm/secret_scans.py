@@ -111,7 +111,7 @@ def redact_secrets(
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
-    """One row per scan of a ``blob``: the versions of the ``rules`` applied, and their ``findings``.
+    """One row per scan of a ``blob``: the versions of the ``rules``, and their ``findings``.
 
     Each row stands alone, so a run that dies or races with another can only repeat work.
     """
@@ -155,14 +155,13 @@ def _unseen(places: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> Data
 
 
 def _ledger_entries(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Apply to each text the rules that it lacks. A match ends where the lengths up to it add up."""
+    """Apply to each text the rules that it lacks, and add up lengths to place the matches."""
     per_rule = [F.when(F.array_contains("rules", rule.version), _matches(rule)) for rule in rules]
     matches = texts.select(
         "blob", "rules", F.inline_outer(F.flatten(F.array_compact(F.array(*per_rule))))
     )
-    end = F.sum(F.col("gap") + F.col("length")).over(
-        Window.partitionBy("blob", "rule").orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
-    )
+    so_far = Window.partitionBy("blob", "rule").orderBy("index")
+    end = F.sum(F.col("gap") + F.col("length")).over(so_far)
     finding = F.struct("rule", (end - F.col("length")).alias("start"), end.alias("end"))
     placed = matches.repartition("blob").distinct().withColumn("finding", finding)
     return placed.groupBy("blob", "rules").agg(
@@ -186,7 +185,8 @@ def _matches(rule: Rule) -> Column:
     def located(found: Column) -> Column:
         groups = F.regexp_extract_all("text", pattern, rule.group) if rule.group else found
         context = F.struct(F.split("text", pattern).alias("gaps"), groups.alias("groups"))
-        return F.when(F.size(found) > 0, _let(context, lambda it: described(found, it.gaps, it.groups)))
+        matches = _let(context, lambda it: described(found, it.gaps, it.groups))
+        return F.when(F.size(found) > 0, matches)
 
     return _let(F.regexp_extract_all("text", pattern, 0), located)
 
@@ -197,15 +197,21 @@ def _current_findings(ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     kinds = F.array(*(F.lit(rule.kind) for rule in rules))
     findings = ledger.select("blob", F.inline("findings")).withColumn("order", order.cast("int"))
     ordered = F.array_sort(F.collect_set(F.struct("start", "order", "end")))
-    secrets = F.transform(ordered, lambda it: F.struct(F.element_at(kinds, it.order), it.start, it.end))
-    return findings.where("order > 0").groupBy("blob").agg(secrets.cast(_SECRETS_TYPE).alias("secrets"))
+    secrets = F.transform(
+        ordered, lambda it: F.struct(F.element_at(kinds, it.order), it.start, it.end)
+    )
+    return findings.where("order > 0").groupBy("blob").agg(
+        secrets.cast(_SECRETS_TYPE).alias("secrets")
+    )
 
 
 def _masked(text: Column, secrets: Column, mask: str) -> Column:
     """With starts and ends sorted apart, text is clear from the n-th end to the next start."""
     starts = F.array_append(secrets["start"], F.length(text).cast("long"))
     ends = F.array_prepend(F.array_sort(secrets["end"]), F.lit(0).cast("long"))
-    gaps = F.zip_with(ends, starts, lambda low, high: F.array(low + 1, high - low).cast("array<int>"))
+    gaps = F.zip_with(
+        ends, starts, lambda low, high: F.array(low + 1, high - low).cast("array<int>")
+    )
     clear = F.filter(gaps, lambda gap, at: (gap[1] > 0) | (at == 0) | (at == F.size(secrets)))
     return _let(F.split(text, ""), lambda characters: F.array_join(
         F.transform(clear, lambda gap: F.array_join(F.slice(characters, gap[0], gap[1]), "")), mask

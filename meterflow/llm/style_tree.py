@@ -6,9 +6,11 @@ pages, and in its presentation, measured by the entropy of its layouts. Branches
 are the site's template and are cut from every page.
 
 Entropy can't see through a host with a single page, through rotating adverts or through reader
-comments. So where the markup itself marks a branch as such, that branch's importance is scaled down.
+comments. So where the markup itself marks a branch as such, that branch's importance is scaled
+down.
 
-The tree exists only as pre-aggregated rows per node, so a host of any size spreads over the cluster.
+The tree exists only as pre-aggregated rows per node, so a host of any size spreads over the
+cluster.
 """
 
 from __future__ import annotations
@@ -67,7 +69,9 @@ def extract_main_text(
     shapes = parsed.select("shape", F.posexplode(shape).alias("number", "node")).distinct()
     tree = materialize(style_tree(parsed), "style-tree")
     nodes = shapes.select("shape", "number", "node.*").join(tree, "path")
-    known = F.struct("number", "parent", "role", "has_text", "chars", "content", "layouts", "presentation")
+    known = F.struct(
+        "number", "parent", "role", "has_text", "chars", "content", "layouts", "presentation"
+    )
 
     def prune(shapes: pa.Array) -> pa.Array:
         kept = [kept_nodes(nodes.as_py(), threshold) for nodes in shapes]
@@ -76,7 +80,9 @@ def extract_main_text(
     verdicts = nodes.groupBy("shape").agg(F.array_sort(F.collect_list(known)).alias("nodes"))
     verdicts = verdicts.select("shape", F.arrow_udf(prune, "array<boolean>")("nodes").alias("kept"))
     text = F.array_join(F.filter("blocks", lambda block: F.col("kept")[block.node])["text"], "\n")
-    texts = parsed.join(materialize(verdicts, "pruned-shapes"), "shape").select("page.*", text.alias("text"))
+    texts = parsed.join(materialize(verdicts, "pruned-shapes"), "shape").select(
+        "page.*", text.alias("text")
+    )
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

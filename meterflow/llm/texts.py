@@ -96,6 +96,10 @@ class Spans:
     def __len__(self) -> int:
         return len(self.starts)
 
+    def only(self, chosen: np.ndarray) -> Spans:
+        """The spans that a boolean array marks."""
+        return Spans(self.texts, self.starts[chosen], self.ends[chosen])
+
     def contents(self, chosen: np.ndarray | slice = slice(None)) -> list[bytes]:
         """The bytes of the ``chosen`` spans."""
         raw = self.texts.raw

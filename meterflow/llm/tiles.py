@@ -62,16 +62,17 @@ def suspects(rows: pa.RecordBatch, settings: JaccardSettings) -> pa.RecordBatch:
 def verified_links(
     rows: pa.RecordBatch, settings: JaccardSettings, classes: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Per tile and linked ``id``: the documents that it ``links`` to, and the ``least`` it reaches."""
+    """Per tile and linked ``id``: its number of ``links``, and the ``least`` id it reaches."""
     offsets = group_offsets(rows, *TILE_KEYS)
     sizes = offsets_of(pc.binary_length(rows["text"]).fill_null(0).to_numpy())
     for first, last in row_chunks(sizes[offsets], 2 * CHUNK_BYTES):
         some = rows.slice(offsets[first], offsets[last] - offsets[first])
         pairs = np.concatenate(list(plausible_pairs(some, settings)), axis=1)
         shingles = shingle_numbers(plain_words(some["text"], classes), settings.shingle_words)
-        a, b = pairs[:, jaccard(*shingles, group_offsets(some, *TILE_KEYS), pairs) >= settings.threshold]
+        similarity = jaccard(*shingles, group_offsets(some, *TILE_KEYS), pairs)
+        a, b = pairs[:, similarity >= settings.threshold]
         copies = some["copies"].to_numpy()
-        links = np.bincount(np.r_[a, b], np.r_[copies[b], copies[a]], some.num_rows).astype(np.int64)
+        links = np.bincount(np.r_[a, b], copies[np.r_[b, a]], some.num_rows).astype(np.int64)
         least = _least_reachable(a, b, pc.sort_indices(some["id"]).to_numpy())
         found = some.select(["id", "variant"]).append_column("least", some["id"].take(least))
         yield found.append_column("links", pa.array(links)).filter(links > 0)

@@ -2,8 +2,8 @@
 
 Every vector is keyed by its nearest pivot and its distance to it. A query first searches a shard of
 its own cell, which gives it a floor for its k-th best score. It then visits only the cells, and in
-them only the annuli, that the triangle inequality can't rule out. How much that saves depends on how
-clustered the vectors are; the result never does. Only the pivots and their cells' radii are
+them only the annuli, that the triangle inequality can't rule out. How much that saves depends on
+how clustered the vectors are; the result never does. Only the pivots and their cells' radii are
 broadcast, so queries may be as many as vectors.
 """
 
@@ -69,7 +69,8 @@ def quantise(
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
     length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
     return rows.where(F.col(key).isNotNull() & (length < 2.0 ** 62)).select(
-        F.col(key).cast("long").alias("id"), F.transform(scaled, lambda x: F.floor(x)).alias("vector")
+        F.col(key).cast("long").alias("id"),
+        F.transform(scaled, lambda x: F.floor(x)).alias("vector"),
     )
 
 
@@ -82,7 +83,8 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     keyed = materialize(_with_nearest_pivot(vectors, pivots), "pivot-index")
 
     summary = np.zeros((len(pivots), 4))
-    figures = F.min("radius"), F.max("radius"), F.max("norm"), F.ceil(F.count("*") / settings.shard_rows)
+    n_shards = F.ceil(F.count("*") / settings.shard_rows)
+    figures = F.min("radius"), F.max("radius"), F.max("norm"), n_shards
     for pivot, *values in keyed.groupBy("pivot").agg(*figures).collect():
         summary[pivot] = values
     cells = Cells(pivots, *summary.T[:3], summary[:, 3].astype(np.int64))
@@ -93,8 +95,9 @@ def search(index: PivotIndex, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` highest inner products of each query: ``query_id``, ``rank``, ``id``, ``score``.
 
     ``queries`` are rows of ``quantise``. A query never finds its own id, ties go to the smaller id,
-    and fewer candidates give fewer rows; an empty side gives none. Each repeated row of the index is
-    a candidate of its own, while queries of one id are asked once, with the least of their vectors.
+    and fewer candidates give fewer rows; an empty side gives none. Each repeated row of the index
+    is a candidate of its own, while queries of one id are asked once, with the least of their
+    vectors.
     """
     cells = index.cells
     queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
@@ -105,7 +108,9 @@ def search(index: PivotIndex, queries: DataFrame, k: int = 5) -> DataFrame:
     floors = near.groupBy(F.col("query_id").alias("id")).agg(
         F.when(F.count("*") >= k, F.min("score")).alias("floor")
     )
-    floored = queries.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE)))
+    floored = queries.join(floors, "id", "left").withColumn(
+        "floor", F.coalesce("floor", F.lit(NO_SCORE))
+    )
     hits = near.union(_probe(index, _further_probes(floored, cells), k))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return hits.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
@@ -131,7 +136,9 @@ def _with_nearest_pivot(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
             matrix = _matrix(rows["vector"], shared.get().shape[1])
             reach = distances(matrix, shared.get())
             found = reach.argmin(axis=1), reach.min(axis=1), squared_norms(matrix)
-            yield pa.record_batch([*rows.columns, *found], ["id", "vector", "pivot", "radius", "norm"])
+            yield pa.record_batch(
+                [*rows.columns, *found], ["id", "vector", "pivot", "radius", "norm"]
+            )
 
     schema = "id long, vector array<long>, pivot long, radius double, norm double"
     return vectors.select("id", "vector").mapInArrow(locate, schema)
@@ -191,7 +198,9 @@ def _probe(index: PivotIndex, probes: DataFrame, k: int) -> DataFrame:
                 elif entries:
                     shard = shard or Shard(*arrays(pa.concat_batches(entries)), annulus_rows)
                     at, ids, scores = shard.search(*arrays(run), run["floor"].to_numpy(), k).T
-                    yield pa.record_batch({"query_id": run["id"].take(at), "id": ids, "score": scores})
+                    yield pa.record_batch(
+                        {"query_id": run["id"].take(at), "id": ids, "score": scores}
+                    )
 
     ordered = rows.sortWithinPartitions("pivot", "shard", "asks", "radius")
     return ordered.mapInArrow(answer, "query_id long, id long, score long")

@@ -2,8 +2,8 @@
 
 The field tags words by their spelling and their first bytes. It learns from labelled words; where
 only documents are labelled, the words that tell toxic documents from clean ones are labelled first.
-The marginals of a document's most suspicious words make its score, so a long clean text can neither
-hide an insult nor add up to one.
+The marginals of a document's most suspicious words and of its worst passage make its score, so a
+long clean text can neither hide a tirade nor add up to one.
 """
 
 from __future__ import annotations
@@ -28,9 +28,10 @@ from meterflow.sources.scratch import materialize
 
 _PREFIX_BYTES = (4, 5, 6, 7)
 _SPAN_TYPE = "array<struct<start: long, end: long>>"
+_PASSAGE_WORDS = 200
 
-# Before any data, a document's score takes about one sure word to reach a half.
-_PRIOR_AGGREGATE = np.array([-4.0, 4.0, 4.0, 4.0])
+# Before any data, one sure word makes a document more likely toxic than not.
+_PRIOR_AGGREGATE = np.array([-4.0, 4.0, 4.0, 4.0, 4.0])
 
 
 @dataclass(frozen=True)
@@ -88,11 +89,13 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from a sample of at most ``max_rows`` labelled documents and ``max_bytes`` of text.
 
-    See ``training_examples`` for odd labels. Without toxic examples, every text scores near 0.
+    A text that would take over a quarter of ``max_bytes`` isn't drawn. See ``training_examples``
+    for odd labels. Without toxic examples, every text scores near 0.
     """
     examples = training_examples(docs, labels, label, max_rows, key=key, text=text)
-    examples = materialize(examples.withColumn("bytes", F.octet_length("text")), "toxicity-examples")
-    # One huge text must not crowd out all others.
+    examples = materialize(
+        examples.withColumn("bytes", F.octet_length("text")), "toxicity-examples"
+    )
     examples = examples.where(F.col("bytes") <= max_bytes // 4)
     totals = examples.select("draw", F.sum("bytes").over(Window.orderBy("draw")).alias("total"))
     last_draw = totals.where(F.col("total") <= max_bytes).agg(F.max("draw")).first()[0]
@@ -105,17 +108,21 @@ def fit_from_documents(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Label the words of toxic texts that have a telling feature, and learn from those."""
     classes = character_classes()
     distinct = _first_of_near_copies(texts, toxic, classes)
-    parts, toxic = [_words(chunk, classes) for chunk in chunks(texts.filter(distinct))], toxic[distinct]
+    texts, toxic = texts.filter(distinct), toxic[distinct]
+    parts = [_words(chunk, classes) for chunk in chunks(texts)]
     verdicts = np.split(toxic, offsets_of([len(words.texts) for words in parts])[1:-1])
     cues = _telling_features(list(zip(parts, verdicts)))
-    tags = []
-    for words, verdict in zip(parts, verdicts):
-        has_cue = np.bincount(_chains(words, cues).tokens, minlength=len(words)) > 0
-        tags.append(has_cue & verdict[owners(words.offsets)])
-    return _fit(classes, parts, tags, toxic)
+    cued = [np.bincount(_chains(words, cues).tokens, minlength=len(words)) > 0 for words in parts]
+    tags = [
+        has_cue & verdict[owners(words.offsets)]
+        for words, has_cue, verdict in zip(parts, cued, verdicts)
+    ]
+    return _fit(classes, parts, cued, tags, toxic)
 
 
-def fit_from_spans(texts: Sequence[str], spans: Sequence[Sequence[tuple[int, int]]]) -> ToxicityModel:
+def fit_from_spans(
+    texts: Sequence[str], spans: Sequence[Sequence[tuple[int, int]]]
+) -> ToxicityModel:
     """Learn from annotated texts: a word is toxic if it starts in one of its text's spans."""
     classes = character_classes()
     words = _words(pa.array(texts, pa.string()), classes)
@@ -124,14 +131,18 @@ def fit_from_spans(texts: Sequence[str], spans: Sequence[Sequence[tuple[int, int
     for first, last, marked in zip(words.offsets, words.offsets[1:], spans):
         for start, end in marked:
             tags[first:last] |= (start <= starts[first:last]) & (starts[first:last] < end)
-    return _fit(classes, [words], [tags], np.array([len(marked) > 0 for marked in spans]))
+    return _fit(classes, [words], [tags], [tags], np.array([len(marked) > 0 for marked in spans]))
 
 
 def _fit(
-    classes: np.ndarray, parts: list[Spans], tags: list[np.ndarray], toxic: np.ndarray
+    classes: np.ndarray,
+    parts: list[Spans],
+    suspects: list[np.ndarray],
+    tags: list[np.ndarray],
+    toxic: np.ndarray,
 ) -> ToxicityModel:
-    """Only features of some tagged word get a weight; all other words share the bias."""
-    seen = [_features(Spans(p.texts, p.starts[tag], p.ends[tag]))[1] for p, tag in zip(parts, tags)]
+    """Only features of ``suspects`` get a weight; all other words share the bias."""
+    seen = [_features(words.only(chosen))[1] for words, chosen in zip(parts, suspects)]
     features = pd.Index(np.unique(np.concatenate([np.zeros(0, np.uint64), *seen])))
     chains = [_chains(words, features) for words in parts]
     field = fit_field(list(zip(chains, tags)), len(features))
@@ -165,16 +176,20 @@ def _chains(words: Spans, known: pd.Index) -> Chains:
 
 
 def _evidence(marginals: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Per text a constant and its three largest marginals; those near 0 count as 0."""
+    """Per text a constant, its three largest marginals, and how toxic its worst passage is."""
+    n_texts = len(offsets) - 1
     suspects = np.flatnonzero(marginals > 1e-3)
-    rows = np.searchsorted(offsets, suspects, "right") - 1
-    suspects = suspects[np.lexsort((-marginals[suspects], rows))]
-    place = 1 + np.arange(len(rows)) - np.searchsorted(rows, rows)
-    evidence = np.zeros((len(offsets) - 1, len(_PRIOR_AGGREGATE)))
-    top = place < len(_PRIOR_AGGREGATE)
-    evidence[:, 0] = 1
-    evidence[rows[top], place[top]] = marginals[suspects[top]]
-    return evidence
+    rows, chances = np.searchsorted(offsets, suspects, "right") - 1, marginals[suspects]
+
+    largest, place = np.zeros((n_texts, 3)), np.arange(len(rows)) - np.searchsorted(rows, rows)
+    ordered = chances[np.lexsort((-chances, rows))]
+    largest[rows[place < 3], place[place < 3]] = ordered[place < 3]
+
+    expected, worst = np.r_[0, chances.cumsum()], np.zeros(n_texts)
+    ends = np.searchsorted(suspects, np.minimum(suspects + _PASSAGE_WORDS, offsets[rows + 1]))
+    np.maximum.at(worst, rows, (expected[ends] - expected[:-1]).round(6))
+    percent = 100 * worst / np.clip(np.diff(offsets), 1, _PASSAGE_WORDS)
+    return np.column_stack([np.ones(n_texts), largest, np.tanh(percent / 2)])
 
 
 def _first_of_near_copies(texts: pa.Array, toxic: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -202,7 +217,7 @@ def _telling_features(parts: list[tuple[Spans, np.ndarray]], least_ratio: float
         once = ~pd.Index(words.hashes() + mix(rows.astype(np.uint64))).duplicated()
         for label, features in found.items():
             chosen = once & (verdict[rows] == label)
-            features.append(_features(Spans(words.texts, words.starts[chosen], words.ends[chosen]))[1])
+            features.append(_features(words.only(chosen))[1])
     features, in_toxic = np.unique(np.concatenate(found[True]), return_counts=True)
     share = (in_toxic.sum() + 1) / (in_toxic.sum() + sum(map(len, found[False])) + 2)
     features, in_toxic = pd.Index(features[in_toxic >= 3]), in_toxic[in_toxic >= 3]

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 import pyarrow as pa
 
 ODD_TEXTS = [
-    None, "", " ", "\n\n", "a", "same", "same", "SAME", "it's I'LL we'll 'tis ''s", "x  \n  y 　z\xa0",
+    None, "", " ", "\n\n", "a", "same", "same", "SAME", "it's I'LL we'll 'tis ''s",
+    "x  \n  y 　z\xa0",
     "Ünïcödé ÄÖÜ İß 中文没有空格 😀😀 \U0001e4d0\U00011db0", "\x00\x1c tab\there 12 345٣",
     "one<|endoftext|>two <|endoftext|><|endoftext|>'s <|endof", "text|>", "a" * 3_000,
 ]

@@ -39,13 +39,17 @@ def test_forward_backward_equals_the_sum_over_all_taggings():
     mass = np.exp(taggings @ (weights - 1) + 1.5 * neighbours)
     marginals, expected, log_sum = ChainField(-1, 1.5, weights).forward_backward(chains)
     assert marginals == pytest.approx(mass @ taggings / mass.sum())
-    assert (expected, log_sum) == pytest.approx((mass @ neighbours / mass.sum(), np.log(mass.sum())))
+    assert (expected, log_sum) == pytest.approx(
+        (mass @ neighbours / mass.sum(), np.log(mass.sum()))
+    )
 
 
 def test_labelled_spans_teach_phrases_whose_words_are_harmless_apart():
     texts = [f"{prose(n, 9)} {['rotten egg', 'rotten log', 'an egg'][n % 3]}" for n in range(150)]
     spans = [[(len(text) - 10, len(text))] * (n % 3 == 0) for n, text in enumerate(texts)]
-    _, found = toxicity.fit_from_spans(texts, spans).score(pa.array(["é ROTTEN egg", "egg or rotten"]))
+    _, found = toxicity.fit_from_spans(texts, spans).score(
+        pa.array(["é ROTTEN egg", "egg or rotten"])
+    )
     assert found.to_pylist() == [[{"start": 2, "end": 12}], []]
 
 
@@ -105,5 +109,9 @@ def test_without_examples_nothing_is_toxic_and_nothing_is_rejected(spark, texts)
     docs = documents(spark, texts)
     tagger = toxicity.fit_toxicity(docs, labels(spark, "toxic", []))
     trees = quality.fit_quality(docs, labels(spark, "quality", []))
-    assert [row.predicted for row in toxicity.score_toxicity(docs, tagger).collect()] == [0] * len(texts)
-    assert [row.predicted for row in quality.score_quality(docs, trees).collect()] == [1] * len(texts)
+    assert [
+        row.predicted for row in toxicity.score_toxicity(docs, tagger).collect()
+    ] == [0] * len(texts)
+    assert [
+        row.predicted for row in quality.score_quality(docs, trees).collect()
+    ] == [1] * len(texts)

@@ -5,14 +5,19 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+import zlib
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from meterflow.llm import jobs, statements
+from meterflow.llm.__main__ import main
+from meterflow.llm.vocabularies import tokenizer_file
 from tests.llm.corpus import documents, in_order, prose
 from tests.llm.test_jaccard_join import brute_force as all_pairs
 from tests.llm.test_secret_scans import HEX
@@ -41,7 +46,9 @@ def test_jobs_equal_their_statements(spark, tables, job, statement):
     assert sorted(map(tuple, found.collect())) == sorted(expected.fetchall())
 
 
-@pytest.mark.parametrize("job, label", [(jobs.toxicity_scores, "toxic"), (jobs.quality_scores, "quality")])
+@pytest.mark.parametrize(
+    "job, label", [(jobs.toxicity_scores, "toxic"), (jobs.quality_scores, "quality")]
+)
 def test_classifiers_are_accurate_on_both_classes_of_held_out_rows(spark, tables, job, label):
     judged = job(spark, tables).where("held_out").join(jobs.read(spark, tables, "labels"), "doc_id")
     judged = judged.select(label, "predicted").toPandas()
@@ -59,7 +66,9 @@ def test_secret_findings_are_listed_and_digested(spark, tables):
 def test_near_duplicate_classes_equal_those_of_all_pairs(spark, supplied_tables):
     folder = supplied_tables("sf0.001")
     rows = in_order(jobs.near_duplicate_classes(spark, folder))
-    assert [(row.class_id, row.n_links) for row in rows] == all_pairs(column(folder, "documents", "text"))
+    assert [(row.class_id, row.n_links) for row in rows] == all_pairs(
+        column(folder, "documents", "text")
+    )
 
 
 def test_main_texts_are_the_articles(spark, tables):
@@ -68,14 +77,18 @@ def test_main_texts_are_the_articles(spark, tables):
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     rows = in_order(jobs.page_main_texts(spark, tables), "page_id")
-    assert [row.text for row in rows] == list(map(article, column(tables, "pages", "html", "page_id")))
+    assert [row.text for row in rows] == list(
+        map(article, column(tables, "pages", "html", "page_id"))
+    )
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     good = [prose(n, 100) for n in range(60)]
     # Deliberately spoiled texts, made up for the test.
     bad = [text.replace(" ", "### ") for text in good[:20]]
-    planted = [good[0].title(), good[1] + " more", f"{prose(77, 100)} {HEX}", prose(78, 9_000), None]
+    planted = [
+        good[0].title(), good[1] + " more", f"{prose(77, 100)} {HEX}", prose(78, 9_000), None
+    ]
     marks = pa.table({"doc_id": range(85), "quality": [1] * 60 + [0] * 20 + [1] * 5})
     pq.write_table(marks, tmp_path / "labels.parquet")
     docs, seen = documents(spark, [*good, *bad, *planted, good[5]], [*range(85), 5]), {}
@@ -87,7 +100,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     ids = {name: [row.doc_id for row in rows] for name, rows in seen.items()}
     assert ids["quality"] == sorted([*range(60), 5, 80, 81, 82, 83])
     assert ids["exact_dedup"] == [*range(1, 60), 80, 81, 82, 83]
-    assert ids["near_dedup"] == ids["secrets"] == sorted(set(ids["packing"])) == [*range(1, 60), 80, 82, 83]
+    assert ids["near_dedup"] == ids["secrets"] == sorted(set(ids["packing"])) == [
+        *range(1, 60), 80, 82, 83
+    ]
     masked = seen["secrets"][-2]
     assert (masked.text, masked.n_chars) == (f"{prose(77, 100)} [REDACTED]", len(masked.text))
 
@@ -96,3 +111,21 @@ def test_the_pipeline_runs_on_empty_tables(spark, tables, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(f"{tables}/{name}").slice(0, 0), tmp_path / name)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_token_jobs_agree_with_the_tokenizer_and_the_texts(spark, supplied_tables, tmp_path):
+    folder = supplied_tables("sf0.001")
+    texts = column(folder, "documents", "text")
+    tokenizer = Tokenizer.from_file(tokenizer_file(jobs.TOKENIZER))
+    ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+    main(["document_token_counts", "--data", folder, "--output", str(tmp_path)])
+    counts = in_order(spark.read.parquet(str(tmp_path / "document_token_counts")))
+    assert [row[2:] for row in counts] == [(len(row), len(row) > 1024) for row in ids]
+
+    for piece in jobs.packed_pieces(spark, folder).collect():
+        own = [*ids[piece.doc_id], 1][piece.start:piece.start + piece.length]
+        assert piece.ids_crc32 == zlib.crc32(np.array(own, "<u4"))
+
+    decoded = [row.decoded_sha256 for row in in_order(jobs.byte_pair_round_trip(spark, folder))]
+    assert decoded == [hashlib.sha256(text.encode()).hexdigest() for text in texts]

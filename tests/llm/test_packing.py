@@ -42,14 +42,18 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least():
 def test_a_long_stream_leaves_little_padding(spark):
     lengths = random.Random(1).choices(range(1, 1_500), k=20_000)
     pieces = pa.table({"doc_id": range(20_000), "start": [0] * 20_000, "length": lengths})
-    windows = packing.place_pieces(spark.createDataFrame(pieces), 1).select("sequence_id").distinct()
+    windows = packing.place_pieces(
+        spark.createDataFrame(pieces), 1
+    ).select("sequence_id").distinct()
     assert sum(lengths) > 0.985 * 2048 * windows.count()
 
 
 def test_sequences_hold_every_id_exactly_once(spark, path):
     texts = [*ODD_TEXTS, " a" * 63, " a" * 64, prose(0, 20_000), *(prose(n, n) for n in range(40))]
     placed = packing.pack(documents(spark, texts), path, capacity=64).cache()
-    sequences = {row.sequence_id: row for row in packing.assemble_sequences(placed, capacity=64).collect()}
+    sequences = {
+        row.sequence_id: row for row in packing.assemble_sequences(placed, capacity=64).collect()
+    }
     rebuilt, filled = defaultdict(list), Counter()
     for piece in sorted(placed.collect(), key=lambda row: row.start):
         assert piece.start == len(rebuilt[piece.doc_id])

@@ -64,12 +64,16 @@ def test_redaction_masks_the_findings_and_nothing_else(spark):
 
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
     ledger = str(tmp_path / "ledger")
-    history = [("a.txt", 1, HEX), ("a.txt", 2, "clean"), ("b.txt", 1, HEX), *[(None, None, ACCESS)] * 2]
+    history = [
+        ("a.txt", 1, HEX), ("a.txt", 2, "clean"), ("b.txt", 1, HEX), *[(None, None, ACCESS)] * 2
+    ]
 
     def scanned_pairs_after(versions, rules):
         table = spark.createDataFrame(versions, "path string, revision int, text string")
         found = scan_secrets(table, ledger, keys=["path", "revision"], rules=rules).collect()
-        assert Counter((row.path, row.revision, *map(tuple, row.secrets)) for row in found) == Counter(
+        assert Counter(
+            (row.path, row.revision, *map(tuple, row.secrets)) for row in found
+        ) == Counter(
             (path, revision, *brute_force(text, rules)) for path, revision, text in versions
         )
         return sum(len(entry.rules) for entry in read_ledger(spark, ledger).collect())

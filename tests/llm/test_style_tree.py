@@ -32,8 +32,8 @@ def test_entropy_alone_finds_the_template_of_each_host(spark):
     def page(host, n):
         return f"https://{host}.test/{n}", (
             f'<div class="a"><a href="/">{line(ord(host))}</a> <i>page {n}</i></div>'
-            f'<div class="b"><div class="c"><h1>{line(n + 500, 4)}</h1><p>{line(n)}<p>Licensed freely.'
-            f'<div class="d">{line(900, 9)}</div></div>'
+            f'<div class="b"><div class="c"><h1>{line(n + 500, 4)}</h1><p>{line(n)}'
+            f'<p>Licensed freely.<div class="d">{line(900, 9)}</div></div>'
             f'<div class="e"><div class="f">{line(901, 90)}</div><div class="g">{line(n + 700, 3)}'
         )
 
@@ -47,10 +47,12 @@ def test_markup_settles_what_entropy_cannot_and_odd_pages_are_defined(spark):
     def page(article, n):
         return (
             f"<title>t</title><header>{line(n + 100)}</header><nav>{line(n + 200)}</nav>"
-            f'<div class="page has-sidebar"><article><header><h1>Title {line(article, 3)}</h1></header>'
+            f'<div class="page has-sidebar"><article>'
+            f"<header><h1>Title {line(article, 3)}</h1></header>"
             f'<p>{line(article)}</p><div class="ad-slot">{line(n + 300)}</div>'
             f'<section id="comments"><article>{line(n + 400, 300)}</article></section></article>'
-            f"<aside>{line(n + 500)}</aside><form>Sign up {line(n)}</form></div><footer>{line(n + 600)}"
+            f"<aside>{line(n + 500)}</aside><form>Sign up {line(n)}</form></div>"
+            f"<footer>{line(n + 600)}"
         )
 
     hosts = ["http://lone.test", None, "http://[broken", *["http://many.test"] * 4]
@@ -69,7 +71,10 @@ def test_markup_settles_what_entropy_cannot_and_odd_pages_are_defined(spark):
 
 @pytest.mark.parametrize("html, blocks", [
     ("<p>a&amp;b &#x41;&nbsp;\n &lt;p&gt;<p>in<b>line</p>rest", ["a&b A <p>", "inline", "rest"]),
-    ('<script>x="</p>"</script><style>p{}</style><!-- no --><p hidden>no</p>yes<br>two', ["yes", "two"]),
+    (
+        '<script>x="</p>"</script><style>p{}</style><!-- no --><p hidden>no</p>yes<br>two',
+        ["yes", "two"],
+    ),
     ("<ul><li>a<ul><li>b</ul><li>c</ul></div><![odd]><td>d<td>e", ["a", "b", "c", "d", "e"]),
 ])
 def test_broken_markup_is_read_as_browsers_do(html, blocks):

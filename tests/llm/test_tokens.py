@@ -24,7 +24,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 
 TEXTS = [*ODD_TEXTS, prose(1, 200), prose(2, 150_000)]
 FRAGMENTS = ["'", "s", "re", "ll", " ", "\n", "　", "\xa0", "é", "1", "!", "aa", "<|endoftext|>"]
-TRICKY = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), max_size=6)
+TRICKY = st.lists(
+    st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), max_size=6
+)
 
 
 @pytest.fixture(scope="module")
@@ -93,7 +95,9 @@ def test_any_texts_encode_as_the_libraries_do(tokenizer, codec, by_tokenizers, b
     forgetful = PieceCache(tokenizer.encode_pieces, capacity=4)
     for _ in range(2):
         ids, offsets = forgetful.encode(tokenizer.splitter.split(Texts(chunk)))
-        assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == list(map(by_tokenizers, texts))
+        assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == list(
+            map(by_tokenizers, texts)
+        )
     assert list(map(unpacked, codec.encode(chunk).to_pylist())) == list(map(by_tiktoken, texts))
 
 
@@ -143,13 +147,19 @@ def test_edits_and_appends_equal_encoding_anew(spark, ranks_path, by_tiktoken):
     for _ in range(400):
         text = "".join(draw.choices(FRAGMENTS + [" the", " word"], k=20))
         start = draw.choice([None, draw.randrange(len(text))])
-        edits.append((text, start, start and start + draw.randrange(4), draw.choice([*FRAGMENTS, ""])))
+        edits.append(
+            (text, start, start and start + draw.randrange(4), draw.choice([*FRAGMENTS, ""]))
+        )
     rows = spark.createDataFrame(edits, "text string, start int, end int, insert string")
     encoded = byte_pairs.encode(rows.coalesce(1), ranks_path)
-    for row in byte_pairs.edit(encoded, ranks_path, *map(F.col, ("insert", "start", "end"))).collect():
+    for row in byte_pairs.edit(
+        encoded, ranks_path, *map(F.col, ("insert", "start", "end"))
+    ).collect():
         text = row.text or ""
         start, end = (len(text) if at is None else max(at, 0) for at in (row.start, row.end))
-        assert unpacked(row.token_ids) == by_tiktoken(text[:start] + (row.insert or "") + text[end:])
+        assert unpacked(row.token_ids) == by_tiktoken(
+            text[:start] + (row.insert or "") + text[end:]
+        )
 
 
 def test_empty_tables_stay_empty(spark, json_path, ranks_path):

@@ -28,8 +28,12 @@ def brute_force(rows, k=5):
     ]
     found = []
     for query, asked in dict(usable).items():
-        scores = [(-sum(map(int.__mul__, asked, other)), key) for key, other in usable if key != query]
-        found += [(query, rank, key, -loss) for rank, (loss, key) in enumerate(sorted(scores)[:k], 1)]
+        scores = [
+            (-sum(map(int.__mul__, asked, other)), key) for key, other in usable if key != query
+        ]
+        found += [
+            (query, rank, key, -loss) for rank, (loss, key) in enumerate(sorted(scores)[:k], 1)
+        ]
     return sorted(found)
 
 
@@ -41,8 +45,12 @@ def searched(spark, rows, settings=top_k.IndexSettings()):
 @pytest.mark.parametrize("spread", [0.0, 3.0], ids=["similar lengths", "any lengths"])
 def test_results_equal_brute_force_with_ties_hot_vectors_and_odd_rows(spark, spread):
     random = np.random.default_rng(1)
-    vectors = random.normal(size=(6, 4))[random.integers(6, size=300)] + random.normal(0, 0.1, (300, 4))
-    vectors *= np.exp(spread * random.normal(size=(300, 1))) / np.linalg.norm(vectors, axis=1)[:, None]
+    vectors = random.normal(size=(6, 4))[
+        random.integers(6, size=300)
+    ] + random.normal(0, 0.1, (300, 4))
+    vectors *= np.exp(
+        spread * random.normal(size=(300, 1))
+    ) / np.linalg.norm(vectors, axis=1)[:, None]
     odd = [None, [], [0.0] * 4, [1.0, None], [math.nan] * 4, [-math.inf, 0.0], [0.5, -0.5]]
     rows = [*enumerate([*vectors.tolist(), *[[0.5] * 4] * 150, *odd])]
     rows += [rows[0], (None, [1.0] * 4)]
