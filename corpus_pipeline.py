@@ -13,13 +13,13 @@ from meterflow.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. Without labels to learn from, all documents stay."""
+    """Drop what the quality classifier rejects. Without any labels, all documents stay."""
     model = quality.fit_quality(docs, jobs.training_labels(spark, sf_dir))
     return quality.keep_quality(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ in the case of A-Z at most, keep the largest id. Null counts as empty."""
+    """Of texts equal but for the case of A-Z, keep the largest id. Null counts as empty."""
     return exact_dedup.drop_duplicates(docs)
 
 
