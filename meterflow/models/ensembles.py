@@ -35,8 +35,8 @@ class ForestSettings:
     """A random forest. All its trees must fit one process, which limits their depth in practice.
 
     ``max_depth`` 0 is as deep as Spark ML goes. A node is split only if it has ``min_split`` rows
-    of its tree's bootstrap sample and leaves ``min_leaf`` on each side. ``max_features`` is ``all``,
-    ``sqrt`` or a share as text.
+    of its tree's bootstrap sample and leaves ``min_leaf`` on each side. ``max_features`` is
+    ``all``, ``sqrt`` or a share as text.
     """
 
     n_trees: int = 200
@@ -172,7 +172,9 @@ class Forecaster:
         node = F.col("nodeData")
         leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
         node = F.when(node["rawCount"] < min_split, leaf).otherwise(node)
-        spark.read.parquet(f"{grown}/data").withColumn("nodeData", node).write.parquet(f"{cut}/data")
+        spark.read.parquet(f"{grown}/data").withColumn(
+            "nodeData", node
+        ).write.parquet(f"{cut}/data")
         spark.read.parquet(f"{grown}/treesMetadata").write.parquet(f"{cut}/treesMetadata")
         spark.read.text(f"{grown}/metadata").write.text(f"{cut}/metadata")
         return replace(self, pipeline=PipelineModel([assembler, type(forest).load(cut)]))
@@ -231,5 +233,7 @@ class Forecaster:
         store.require()
         version = store.note["model"]
         pipeline = PipelineModel.load(f"{path}/{version}") if version else None
-        features, threshold, target = (store.note[part] for part in ("features", "threshold", "target"))
+        features, threshold, target = (
+            store.note[part] for part in ("features", "threshold", "target")
+        )
         return Forecaster(tuple(features), pipeline, threshold, target)

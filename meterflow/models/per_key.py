@@ -1,9 +1,9 @@
 """One random forest for each of many keys.
 
 Spark ML fits one model at a time, which is too slow for a million short series. So a key that fits
-a task is fitted there, all such keys in one pass, and only each larger key gets a distributed fit of
-its own. Both ways grow the same kind of tree, on quantile bins and a Poisson bootstrap of all the
-key's training rows; only their random numbers differ.
+a task is fitted there, all such keys in one pass, and only each larger key gets a distributed fit
+of its own. Both ways grow the same kind of tree, on quantile bins and a Poisson bootstrap of all
+the key's training rows; only their random numbers differ.
 """
 
 from __future__ import annotations
@@ -44,18 +44,26 @@ def forecast_per_key(
         train, test = (group.filter(pc.field("split") == side) for side in (TRAIN, TEST))
         estimates = pa.nulls(len(test), pa.float64())
         if len(train) and len(test):
-            known, asked = (np.array([side[name] for name in features], float) for side in (train, test))
-            estimates = pa.array(forest_estimates(known, train[SETTLED].to_numpy(), asked, settings))
+            known, asked = (
+                np.array([side[name] for name in features], float) for side in (train, test)
+            )
+            estimates = pa.array(
+                forest_estimates(known, train[SETTLED].to_numpy(), asked, settings)
+            )
         test = test.append_column("n_train", pa.repeat(len(train), len(test)))
         return test.append_column(PREDICTION, estimates)
 
     def fit_across_tasks(value: object, n_train: int) -> DataFrame:
         own = rows.where(F.col(key) == value)
-        model = Forecaster.fit(own.where(is_train()), features, settings, ["position"], n_rows=n_train)
+        model = Forecaster.fit(
+            own.where(is_train()), features, settings, ["position"], n_rows=n_train
+        )
         tested = own.where(is_test()).withColumn("n_train", F.lit(n_train).cast("bigint"))
         return model.score(tested) if n_train else tested.withColumn(PREDICTION, F.lit(None))
 
-    sizes = rows.groupBy(key).agg(F.count_if(is_train()).alias("n_train"), F.count("*").alias("size"))
+    sizes = rows.groupBy(key).agg(
+        F.count_if(is_train()).alias("n_train"), F.count("*").alias("size")
+    )
     large = sizes.where(F.col("size") > _BLOCKS_PER_TASK * block_rows(spark)).drop("size").collect()
     small = rows.where(~F.col(key).isin([row[key] for row in large]))
     added = {"n_train": F.lit(None).cast("bigint"), PREDICTION: F.lit(None).cast("double")}
@@ -88,25 +96,29 @@ def forest_estimates(
 def tree_estimates(
     bins: np.ndarray, target: np.ndarray, weights: np.ndarray, settings: ForestSettings
 ) -> np.ndarray:
-    """Grow one tree level by level. Columns of ``bins`` beyond the target ride along, to be estimated."""
+    """Grow one tree level by level. Columns of ``bins`` beyond the target are to be estimated."""
     drawn = np.flatnonzero(weights)
-    bins = np.hstack([bins[:, drawn], bins[:, len(target):]])
+    bins, n_drawn = np.hstack([bins[:, drawn], bins[:, len(target):]]), len(drawn)
     amounts = weights[drawn].astype(float), weights[drawn] * target[drawn]
     nodes, width, n_bins = np.zeros(bins.shape[1], np.int64), 1, bins.max() + 1
     for _ in range(settings.depth_limit):
-        cells = nodes[:len(drawn)] * n_bins + bins[:, :len(drawn)]
-        count, total = (
-            np.stack([np.bincount(c, amount, width * n_bins).reshape(width, -1) for c in cells], 1).cumsum(2)
-            for amount in amounts
-        )
-        size = count[..., -1:]
-        gain = (total - count * total[..., -1:] / size) ** 2 / np.maximum(count * (size - count), 1)
-        gain *= (np.minimum(count, size - count) >= settings.min_leaf) & (size >= settings.min_split)
+        cells = nodes[:n_drawn] * n_bins + bins[:, :n_drawn]
+        count, total = (_sums_up_to_each_bin(cells, amount, width, n_bins) for amount in amounts)
+        size, right_count = count[..., -1:], count[..., -1:] - count
+        gain = (total - count * total[..., -1:] / size) ** 2 / np.maximum(count * right_count, 1)
+        gain *= (np.minimum(count, right_count) >= settings.min_leaf) & (size >= settings.min_split)
         splits = gain.max(axis=(1, 2)) > 1e-24
         if not splits.any():
             break
         feature, cut = np.divmod(gain.reshape(width, -1).argmax(axis=1), n_bins)
         right = splits[nodes] & (bins[feature[nodes], np.arange(len(nodes))] > cut[nodes])
-        nodes, width = np.where(right, width + splits.cumsum()[nodes] - 1, nodes), width + splits.sum()
-    count, total = (np.bincount(nodes[:len(drawn)], amount, width) for amount in amounts)
-    return (total / count)[nodes[len(drawn):]]
+        nodes = np.where(right, width + splits.cumsum()[nodes] - 1, nodes)
+        width += splits.sum()
+    count, total = (np.bincount(nodes[:n_drawn], amount, width) for amount in amounts)
+    return (total / count)[nodes[n_drawn:]]
+
+
+def _sums_up_to_each_bin(cells: np.ndarray, amount: np.ndarray, n_nodes: int, n_bins: int):
+    """Indexed by node, feature and bin."""
+    histograms = [np.bincount(row, amount, n_nodes * n_bins).reshape(n_nodes, -1) for row in cells]
+    return np.stack(histograms, axis=1).cumsum(axis=2)

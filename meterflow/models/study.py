@@ -82,7 +82,9 @@ class Study:
         self, features: Sequence[str] = FOREST_FEATURES, target: str = SETTLED, name: str = "forest"
     ) -> DataFrame:
         """A forest's split rows. Equal times may lie on both sides of a split by rank."""
-        build = partial(datasets.forest_rows, self.prepared, self.keys, features, self.share, target)
+        build = partial(
+            datasets.forest_rows, self.prepared, self.keys, features, self.share, target
+        )
         return self._checked(name, build, allow_ties=True)
 
     def boosted_rows(self, features: Sequence[str] = BOOSTED_FEATURES) -> DataFrame:

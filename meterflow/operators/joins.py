@@ -42,11 +42,15 @@ class JoinSizes:
         """Count in one pre-aggregated pass over the key columns. The first side drives the join."""
         spark, on = sides[0].sparkSession, [*keys, "ts"]
         counts = [f"_rows{number}" for number in range(len(sides))]
-        tagged = union_all(side.select(*on, F.lit(n).alias("_side")) for n, side in enumerate(sides))
+        tagged = union_all(
+            side.select(*on, F.lit(n).alias("_side")) for n, side in enumerate(sides)
+        )
         per_key = tagged.groupBy(*on).agg(
             *(F.count_if(F.col("_side") == n).alias(name) for n, name in enumerate(counts))
         )
-        size = math.prod((F.greatest(name, F.lit(1)) for name in counts[1:]), start=F.col(counts[0]))
+        size = math.prod(
+            (F.greatest(name, F.lit(1)) for name in counts[1:]), start=F.col(counts[0])
+        )
         per_key = per_key.withColumns({"size": size, "group": Groups.hash_of(keys)})
 
         levels = {"key": [*on, *counts], "time": ["ts"], "group": ["group"], "all": []}
@@ -66,10 +70,10 @@ class JoinSizes:
         cell_rows = max(block_rows(spark), total / (4 * task_count(spark)))
 
         def crowded(level: str, by: list[str], copies: list[str], others: int) -> DataFrame | None:
-            found = [
-                (*(row[name] for name in by), _shares([row[c] for c in copies], cell_rows) + [1] * others)
-                for row in listed[level] if row["size"] > cell_rows
-            ]
+            found = []
+            for row in (row for row in listed[level] if row["size"] > cell_rows):
+                shares = _shares([row[name] for name in copies], cell_rows) + [1] * others
+                found.append((*(row[name] for name in by), shares))
             schema = per_key.select(*by, F.array(F.lit(1)).alias("_shares")).schema
             return spark.createDataFrame(found, schema) if found else None
 
@@ -88,7 +92,7 @@ class JoinSizes:
 def spread_join(
     sides: Sequence[DataFrame], on: Sequence[str], how: str, crowded: DataFrame | None
 ) -> DataFrame:
-    """Join the other sides to the first, ``inner`` or ``left``, with ``crowded`` keys spread out."""
+    """Join the other sides to the first, ``inner`` or ``left``, spreading ``crowded`` keys."""
     if crowded is None:
         rows = sides[0]
         for side in sides[1:]:

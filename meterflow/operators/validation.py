@@ -66,7 +66,7 @@ def pair_totals(
     totals: Mapping[str, Column],
     keys: Sequence[str] = ("series_id",),
 ) -> DataFrame:
-    """Counts or sums over all pairs of a row and a verdict, per value of ``columns`` and ``labels``."""
+    """Counts or sums over all pairs of a row and a verdict, by ``columns`` and ``labels``."""
     on = [*keys, "ts"]
     judged = rows.groupBy(*on, *columns).agg(*named(totals)).join(
         verdicts.groupBy(*on, *labels).agg(F.count("*").alias("_copies")), on

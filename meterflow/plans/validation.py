@@ -149,7 +149,9 @@ def verdict_transitions(
     for stage, miss in misses.items():
         totals |= {f"n_{stage}": F.count(miss), f"miss_{stage}": F.sum(miss)}
     labels = list(dict.fromkeys([LABEL_D2, LABEL_D3, label]))
-    pairs = validation.pair_totals(rows, verdicts(spark, data_dir, year), [*AREA, *flags], labels, totals)
+    pairs = validation.pair_totals(
+        rows, verdicts(spark, data_dir, year), [*AREA, *flags], labels, totals
+    )
     pairs = materialize(pairs, "verdict-pairs")
 
     judged = validation.with_own_verdict(pairs, label, F.col("n_rows"))
@@ -157,12 +159,18 @@ def verdict_transitions(
     classes = validation.class_report(confusion, ["detector"])
     folder.save_all({"detector_confusion": confusion, "detector_classes": classes})
 
-    names = {"verdict_d2": validation.verdict_name(LABEL_D2), "verdict_d3": validation.verdict_name(LABEL_D3)}
-    figures = {
-        **{f"n_{name}": validation.weight_of("n_rows", F.col(flag)) for name, flag in _ALL_FLAGS.items()},
-        **{f"mae_{stage}": ratio(F.sum(f"miss_{stage}"), F.sum(f"n_{stage}")) for stage in misses},
+    names = {
+        "verdict_d2": validation.verdict_name(LABEL_D2),
+        "verdict_d3": validation.verdict_name(LABEL_D3),
     }
-    changes = pairs.groupBy(*AREA, *named(names)).agg(F.sum("n_rows").alias("n_rows"), *named(figures))
+    figures = {}
+    for name, flag in _ALL_FLAGS.items():
+        figures[f"n_{name}"] = validation.weight_of("n_rows", F.col(flag))
+    for stage in misses:
+        figures[f"mae_{stage}"] = ratio(F.sum(f"miss_{stage}"), F.sum(f"n_{stage}"))
+    changes = pairs.groupBy(*AREA, *named(names)).agg(
+        F.sum("n_rows").alias("n_rows"), *named(figures)
+    )
     share = percent(F.col("n_rows"), F.sum("n_rows").over(Window.partitionBy(*AREA, "verdict_d2")))
     return changes.select(*AREA, *names, "n_rows", share.alias("share_pct"), *figures)
 

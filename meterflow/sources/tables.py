@@ -72,4 +72,5 @@ def source_file() -> Column:
 
 def source_files(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Each ``file`` that holds rows of the sources."""
-    return reduce(DataFrame.union, (rows.select(source_file()) for rows in sources.values())).distinct()
+    listings = (rows.select(source_file()) for rows in sources.values())
+    return reduce(DataFrame.union, listings).distinct()

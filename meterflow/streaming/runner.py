@@ -72,7 +72,7 @@ def run_batches(
     handle: Callable[[DataFrame, int], None],
     mode: str = "append",
 ) -> None:
-    """Give a stream's micro-batches and their numbers to ``handle``, from a checkpoint in ``output``.
+    """Give a stream's numbered micro-batches to ``handle``, from a checkpoint in ``output``.
 
     Spark replays an unfinished batch under the same number, so a handler that labels its writes
     with that number takes effect exactly once. A batch is computed once however often its handler

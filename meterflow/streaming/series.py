@@ -2,8 +2,9 @@
 
 Whatever is waiting is taken in ``reading_id`` order, however it is spread over files and whatever
 the batch size. A reading is accepted if its time is later than every time that its series has had
-before. Late, repeated and timeless readings go to a ``..._set_aside`` table, so an emitted row never
-changes. So does a reading that is ``out_of_order``: delivered after its series has moved past its id.
+before. Late, repeated and timeless readings go to a ``..._set_aside`` table, so an emitted row
+never changes. So does a reading that is ``out_of_order``: delivered after its series has moved past
+its id.
 
 Spark's keyed state would hand a series' whole micro-batch to one Python task. These jobs instead
 keep each series' last few rows in a table and put them in front of the next batch. That way they

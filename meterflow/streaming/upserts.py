@@ -89,7 +89,9 @@ def stream_snapshot_assembly(
             lambda: feed.quarantine(folder.table("invalid_messages"), batch, number),
         ])
 
-    run_batches(folder, pace, "snapshots", arriving(spark, data_dir, "snapshot_feed", pace), assemble)
+    run_batches(
+        folder, pace, "snapshots", arriving(spark, data_dir, "snapshot_feed", pace), assemble
+    )
     return folder.read("snapshots")
 
 

@@ -32,7 +32,8 @@ def largest_share(rows) -> float:
 def test_a_crowded_key_is_spread_and_joins_as_any_other(plain, how, copies):
     def side(number, count):
         # Copies that are equal in all columns leave some shares empty.
-        ts, value = F.greatest(F.col("id") - count + 1, F.lit(0)), F.col("id") % (2 if number == 2 else 10**6)
+        ts = F.greatest(F.col("id") - count + 1, F.lit(0))
+        value = F.col("id") % (2 if number == 2 else 10**6)
         return plain.range(count + 50 - number).select(
             F.lit(1).alias("key"), ts.alias("ts"), value.alias(f"v{number}")
         )
@@ -50,7 +51,8 @@ def test_the_prepared_table_spreads_a_crowded_time_through_all_its_joins(plain,
     for table, row_id in [("consumption", "reading_id"), ("plausibility", "check_id")]:
         tables[table] += [{**hot, row_id: -copy} for copy in range(150)]
     data_dir = write_tables(tmp_path, tables)
-    prepared, expected = datasets.prepare(read_sources(plain, data_dir)), stated(data_dir, "prepared_dataset")
+    prepared = datasets.prepare(read_sources(plain, data_dir))
+    expected = stated(data_dir, "prepared_dataset")
     tasks = prepared.withColumn("task", F.spark_partition_id()).toArrow()
     assert_same_rows(tasks.select(expected.column_names), expected)
     assert tasks["task"].to_pandas().value_counts(normalize=True).max() < 0.4

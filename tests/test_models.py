@@ -199,20 +199,26 @@ def test_the_residual_report_sums_up_the_boosted_flags(run, expected, output):
     def figures(part):
         miss = part.abs_residual
         return pytest.approx([
-            len(part), mae(part, part.consumption_d2), miss.mean(), part.residual.mean(), miss.std(),
+            len(part), mae(
+                part, part.consumption_d2
+            ), miss.mean(), part.residual.mean(), miss.std(),
             *miss.quantile([0.95, 0.99]), *train.abs_residual.quantile([0.25, 0.75]),
             part.threshold.iloc[0], part.anomaly_flag.sum(),
         ], nan_ok=True)
 
     report = run("boosted_residual_report", **BOOSTING).set_index("area_id")
-    assert report.T.to_dict("list") == {area: figures(part) for area, part in test.groupby("area_id")}
+    assert report.T.to_dict("list") == {
+        area: figures(part) for area, part in test.groupby("area_id")
+    }
     assert list(output.read("boosted_residuals").first()) == figures(test)
     _, _, misses, hits = confusion(test.anomaly_flag, test.plaus_d2_15m)
     line = output.read("boosted_classes").where("line_name = 'implausible'").first()
     assert line.recall == pytest.approx(hits / (hits + misses))
 
 
-def test_a_forest_learns_another_target_from_unsettled_rows_too(spark, fleet, run, expected, output):
+def test_a_forest_learns_another_target_from_unsettled_rows_too(
+    spark, fleet, run, expected, output
+):
     rows = expected("prepared_dataset").dropna(subset="consumption_d3").sort_values(["ts", *KEY])
     test = rows[len(rows) * 4 // 5 :].dropna(subset=list(D2_SNAPSHOT_FEATURES)).sort_index()
     result = run("next_snapshot_forecast", **FOREST)
@@ -230,7 +236,9 @@ def test_a_forest_learns_another_target_from_unsettled_rows_too(spark, fleet, ru
 def test_a_fit_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
     def estimates(cores):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
-        rows = spark.range(0, 20_000, 1, cores).withColumn("consumption_gt", F.sin(F.col("id") / 900))
+        rows = spark.range(0, 20_000, 1, cores).withColumn(
+            "consumption_gt", F.sin(F.col("id") / 900)
+        )
         return Forecaster.fit(rows, ["id"], ForestSettings(3, max_depth=3), ["id"]).score(rows)
 
     assert_same_rows(estimates(2), estimates(7))
@@ -244,7 +252,9 @@ def test_scores_kept_current_equal_scoring_everything_at_once(spark, tmp_path):
     data_dir = write_tables(tmp_path, tables)
 
     def refresh(**settings):
-        return hybrid_delivery_scoring(spark, data_dir, output.folder, cuts=["2025-11-01"], **settings)
+        return hybrid_delivery_scoring(
+            spark, data_dir, output.folder, cuts=["2025-11-01"], **settings
+        )
 
     with stopped_before_publishing("delivery_scores"):
         refresh(**FOREST, **BOOSTING)
@@ -255,7 +265,9 @@ def test_scores_kept_current_equal_scoring_everything_at_once(spark, tmp_path):
     day = late["ts"].date()
     assert output.table("delivery_scores").dates_written_after(label) == [day, day + timedelta(1)]
 
-    models = [Forecaster.load(spark, output.path(f"{name}_model")) for name in ("forest", "boosted")]
+    models = [
+        Forecaster.load(spark, output.path(f"{name}_model")) for name in ("forest", "boosted")
+    ]
     assert len(output.table("forest_model").history()) == 1
     prepared = spark.createDataFrame(stated(data_dir, "prepared_dataset").drop_columns("ts"))
     history = add_history(timeline(prepared, ["series_id"], ["position"]), ["consumption_d2"]).rows
@@ -396,7 +408,9 @@ def test_readings_that_reach_the_sources_later_are_scored_too(spark, fleet, tmp_
     first = stream_forecast_scoring(spark, data_dir, tmp_path / "output", **FOREST).collect()
     write_table(tmp_path, "consumption", tables["consumption"][-200:], "later")
     scores = stream_forecast_scoring(spark, data_dir, tmp_path / "output")
-    assert set(first) < set(scores.collect()) and scores.select(*KEY).distinct().count() == scores.count()
+    assert set(first) < set(
+        scores.collect()
+    ) and scores.select(*KEY).distinct().count() == scores.count()
     columns = ["series_id", "ts", "consumption_d2"]
     assert_same_rows(scores.select(columns), stated(fleet, "prepared_dataset").select(columns))
 

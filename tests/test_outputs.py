@@ -45,7 +45,9 @@ def test_a_rerun_replaces_all_dates(output, days):
 def test_a_plain_reader_finds_each_current_row_once(spark, output, days):
     def values(name, condition="true"):
         found = column(spark.read.parquet(output.path(name)).where(condition), "v")
-        assert condition != "true" or sorted(pq.read_table(output.path(name))["v"].to_pylist()) == found
+        assert condition != "true" or sorted(
+            pq.read_table(output.path(name))["v"].to_pylist()
+        ) == found
         return found
 
     for rows in (days((1, 7), (5, 7)), days((1, 1), (2, 2))):
@@ -59,7 +61,9 @@ def test_a_plain_reader_finds_each_current_row_once(spark, output, days):
 
 
 @pytest.mark.parametrize("moves", [0, 1, 2, 3])
-def test_a_write_that_stops_while_it_moves_files_is_finished_later(output, days, monkeypatch, moves):
+def test_a_write_that_stops_while_it_moves_files_is_finished_later(
+    output, days, monkeypatch, moves
+):
     output.save("t", days((1, 1), (2, 2), (3, 3)), by_date=True)
     move_all, done = files.move_all, count()
 

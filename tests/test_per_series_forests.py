@@ -32,7 +32,9 @@ def exhaustive_fit(bins, y, weight, settings, depth=0):
         return np.sum(weight[side] * (y[side] - np.average(y[side], weights=weight[side])) ** 2)
 
     cuts = [feature <= value for feature in bins for value in np.unique(feature)]
-    cuts = [left for left in cuts if min(weight[left].sum(), weight[~left].sum()) >= settings.min_leaf]
+    cuts = [
+        left for left in cuts if min(weight[left].sum(), weight[~left].sum()) >= settings.min_leaf
+    ]
     fitted = np.full(len(y), np.average(y, weights=weight))
     if cuts and depth < settings.depth_limit and weight.sum() >= settings.min_split:
         left = min(cuts, key=lambda side: squared_error(side) + squared_error(~side))
@@ -41,19 +43,25 @@ def exhaustive_fit(bins, y, weight, settings, depth=0):
     return fitted
 
 
-@pytest.mark.parametrize("options", [{"max_depth": 0}, {"max_depth": 3}, {"min_split": 12, "min_leaf": 4}])
+@pytest.mark.parametrize(
+    "options", [{"max_depth": 0}, {"max_depth": 3}, {"min_split": 12, "min_leaf": 4}]
+)
 def test_a_tree_equals_an_exhaustive_search_on_its_bootstrap_sample(options):
     random, settings = np.random.default_rng(0), ForestSettings(**options)
     bins = random.integers([[30], [30], [3], [1]], size=(4, 150))
     y, weight = np.sin(bins[0] / 5) + bins[2] + random.normal(0, 0.1, 150), random.poisson(size=150)
     drawn = weight > 0
     found = tree_estimates(np.hstack([bins, bins[:, drawn]]), y, weight, settings)
-    np.testing.assert_allclose(found, exhaustive_fit(bins[:, drawn], y[drawn], weight[drawn], settings))
+    np.testing.assert_allclose(
+        found, exhaustive_fit(bins[:, drawn], y[drawn], weight[drawn], settings)
+    )
 
 
 def test_one_row_and_a_constant_target_are_estimated_as_they_are():
     asked = np.array([[-5.0, 9.0]])
-    assert list(forest_estimates(np.array([[1.0]]), np.array([0.5]), asked, FEW_TREES)) == [0.5, 0.5]
+    assert list(
+        forest_estimates(np.array([[1.0]]), np.array([0.5]), asked, FEW_TREES)
+    ) == [0.5, 0.5]
     assert list(forest_estimates(np.array([[1.0, 2.0]]), np.zeros(2), asked, FEW_TREES)) == [0, 0]
 
 
@@ -62,7 +70,9 @@ def test_a_key_with_a_third_of_the_rows_gets_one_distributed_forest(points, bloc
     result = forecast_per_key(points, "key", ["a", "b"], FEW_TREES)
     own = points.where("key = 0")
     alone = Forecaster.fit(own.where("split = 'train'"), ["a", "b"], FEW_TREES, ["position"])
-    assert_same_rows(result.where("n_train = 2400").drop("n_train"), alone.score(own.where("split = 'test'")))
+    assert_same_rows(
+        result.where("n_train = 2400").drop("n_train"), alone.score(own.where("split = 'test'"))
+    )
     errors = result.groupBy("key").agg(F.avg(F.abs(F.col("pred_gt") - F.col("consumption_gt"))))
     assert len(found := dict(errors.collect())) == 21 and max(found.values()) < 0.1
 

@@ -47,7 +47,9 @@ def test_a_job_returns_what_its_statement_says(results, folders, job, tables):
 
 
 @pytest.mark.parametrize(
-    "job", ["confusion_matrix", "classification_report", "detector_set_quality", "detector_comparison"]
+    "job", [
+        "confusion_matrix", "classification_report", "detector_set_quality", "detector_comparison"
+    ]
 )
 def test_alerts_can_be_scored_against_the_later_verdicts(spark, fleet, job):
     expected = run_sql(fleet, statements()[job].replace("plaus_d2_15m", "plaus_d3_15m"))

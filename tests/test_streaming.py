@@ -64,7 +64,9 @@ def test_history_carries_across_batches_and_no_reading_is_lost(spark, tmp_path,
         ("persistent_alerts", lambda rows: [rows[1::2], rows[::2]]),
     ],
 )
-def test_interleaved_and_reversed_files_give_the_same_in_small_batches(spark, tmp_path, name, split):
+def test_interleaved_and_reversed_files_give_the_same_in_small_batches(
+    spark, tmp_path, name, split
+):
     for number, part in enumerate(split(awkward_fleet()["consumption"])):
         write_table(tmp_path, "consumption", part, str(number))
     job, output = f"stream_{name}", Output(spark, tmp_path / "output")
@@ -78,7 +80,10 @@ def test_a_batch_rewrites_only_its_own_tails_and_reports_overtaken_ids(spark, tm
     output = Output(spark, tmp_path / "output")
 
     def deliver(*readings):
-        rows = [{"reading_id": n, "series_id": key, "ts": START + tick * STEP} for n, key, tick in readings]
+        rows = [
+            {"reading_id": n, "series_id": key, "ts": START + tick * STEP}
+            for n, key, tick in readings
+        ]
         write_table(tmp_path, "consumption", rows, str(readings[0][0]))
         JOBS["stream_lag_features"](spark, str(tmp_path), output.folder)
         return set(output.read("lag_features_tails").inputFiles())

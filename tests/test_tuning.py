@@ -68,7 +68,9 @@ def test_a_fold_error_is_that_of_a_plain_spark_forest_on_the_rows_before_it(spar
     size = len(ordered) // 5
     assembler = VectorAssembler(inputCols=list(FOREST_FEATURES), outputCol="features")
     before, fold = (
-        assembler.transform(spark.createDataFrame(rows.sort_values(["consumption_gt", *KEY])).coalesce(1))
+        assembler.transform(
+            spark.createDataFrame(rows.sort_values(["consumption_gt", *KEY])).coalesce(1)
+        )
         for rows in (ordered[: -3 * size], ordered[-3 * size : -2 * size])
     )
     forest = RandomForestRegressor(
@@ -77,7 +79,9 @@ def test_a_fold_error_is_that_of_a_plain_spark_forest_on_the_rows_before_it(spar
     ).fit(before)
     evaluator = RegressionEvaluator(labelCol="consumption_gt", metricName="mae")
     logged = search[0].read("fold_errors").where("(fold, max_depth, min_split) = (1, 2, 2)").first()
-    assert (logged.fold_rows, logged.mae) == (size, pytest.approx(evaluator.evaluate(forest.transform(fold))))
+    assert (logged.fold_rows, logged.mae) == (
+        size, pytest.approx(evaluator.evaluate(forest.transform(fold)))
+    )
 
 
 def test_only_the_best_setting_is_tested_and_it_beats_the_snapshot(matrix, search):
@@ -87,7 +91,9 @@ def test_only_the_best_setting_is_tested_and_it_beats_the_snapshot(matrix, searc
     assert ranking[ranking.max_depth == 0].cv_mae.nunique() == 2
     assert (ranking.test_mae.notna() == ranking.is_best).all()
     test = matrix.query("split == 'test'")
-    assert best.test_mae <= best.test_rmse < (test.consumption_gt - test.consumption_d2).abs().mean()
+    assert best.test_mae <= best.test_rmse < (
+        test.consumption_gt - test.consumption_d2
+    ).abs().mean()
 
 
 def test_the_sign_off_reuses_the_search_and_passes(spark, fleet, search):
@@ -120,7 +126,9 @@ def test_the_tuned_forest_scores_every_reading_against_its_own_fence(spark, flee
     q1, q3 = np.quantile(train.abs_residual_d2, [0.25, 0.75])
     assert list(rows.threshold.unique()) == [pytest.approx(q3 + 1.5 * (q3 - q1))]
     assert list(test.anomaly_iqr) == list(test.abs_residual_d2 > test.threshold)
-    assert (test.consumption_gt - test.pred_gt).abs().mean() == pytest.approx(ranking.test_mae.max())
+    assert (
+        test.consumption_gt - test.pred_gt
+    ).abs().mean() == pytest.approx(ranking.test_mae.max())
 
     loaded = batch_score(spark, fleet, output.folder, model_path=output.path("tuned_model"))
     assert_same_rows(loaded.select(*KEY, "pred_gt"), scored.select(*KEY, "pred_gt"))
