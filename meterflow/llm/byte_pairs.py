@@ -20,7 +20,7 @@ from meterflow.llm.prefix_bpe import Merges
 from meterflow.llm.pretokens import ID_TYPE, PieceCache, Splitter
 from meterflow.llm.texts import Texts
 from meterflow.llm.vocabularies import read_ranks
-from meterflow.llm.workers import Shared, with_computed
+from meterflow.llm.workers import Shared, readable, with_computed
 
 # Whatever stands around them, a pre-token ends between these two bytes.
 _SEAM = re.compile(rb"[!-~][ \n]")
@@ -69,8 +69,8 @@ class Codec:
 
 def encode(docs: DataFrame, ranks_path: str, *, text: str = "text") -> DataFrame:
     """Add ``token_ids``: each whole text as tiktoken encodes it without special tokens."""
-    codec = Codec(ranks_path)
-    return with_computed(docs, text, "token_ids binary", lambda texts: [codec.encode(texts)])
+    codec, texts = Codec(ranks_path), readable(text)
+    return with_computed(docs, texts, "token_ids binary", lambda chunk: [codec.encode(chunk)])
 
 
 def decode(rows: DataFrame, ranks_path: str, *, ids: str = "token_ids") -> DataFrame:
@@ -90,7 +90,7 @@ def round_trip(docs: DataFrame, ranks_path: str, *, text: str = "text") -> DataF
         ids = codec.encode(texts)
         return ids, codec.decode(ids)
 
-    return with_computed(docs, text, "token_ids binary, decoded binary", both)
+    return with_computed(docs, readable(text), "token_ids binary, decoded binary", both)
 
 
 def edit(

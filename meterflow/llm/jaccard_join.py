@@ -9,7 +9,9 @@
 5. Tiles report link counts and a spanning forest, from which the classes follow.
 
 No bucket or list of partners is capped, and no pair becomes a row. Counting the links within a
-group of m different near copies still takes m² comparisons, spread over the tiles.
+group of m different near copies still takes m² comparisons, spread over the tiles. Where only the
+classes are wanted, a large bucket's blocks are first compared with themselves, which connects most
+of such a group, and the members of its largest class are then not compared with each other again.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm import tiles
@@ -28,7 +30,7 @@ from meterflow.llm.components import smallest_connected
 from meterflow.llm.minhash import JaccardSettings
 from meterflow.llm.shingles import plain_words, shingle_hashes
 from meterflow.llm.texts import character_classes
-from meterflow.llm.workers import Shared, spread, whole_groups, with_computed
+from meterflow.llm.workers import Shared, readable, spread, whole_groups, with_computed
 from meterflow.sources.scratch import materialize
 
 # A text weighs one row of a block for each so many shingles, which bounds a tile's memory.
@@ -45,6 +47,7 @@ def similarity_classes(
     *,
     key: str = "doc_id",
     text: str = "text",
+    count_links: bool = True,
     block_rows: int = 512,
 ) -> DataFrame:
     """One row per document: ``key``, ``class_id``, ``n_links``, ``copy_of`` and ``kept``.
@@ -52,7 +55,8 @@ def similarity_classes(
     Two documents are linked if the shingles of their lower-cased words, split at white space, reach
     the threshold. ``n_links`` counts a document's links. ``class_id`` is the smallest key that any
     chain of links leads to, and that document is ``kept``. ``copy_of`` is the smallest key with
-    just the same words.
+    just the same words. Without ``count_links`` the classes are the same, but ``n_links`` is
+    absent.
 
     A text shorter than a shingle is linked to its copies only; null and blank texts are copies of
     each other. A repeated row is one more copy, and different texts under one key count as one
@@ -68,26 +72,20 @@ def similarity_classes(
     )
     texts = materialize(texts.select("digest", "first.*", "copies"), "distinct-texts")
 
-    suspects = _suspects(texts, settings, block_rows)
-    found = materialize(_verify(suspects, rows, settings), "tile-links")
-    roots = smallest_connected(found.select("id", "least")).withColumnRenamed("node", "id")
-    links = found.groupBy(*_TEXT_KEY).agg(F.sum("links").alias("links"))
-    grouped = texts.join(links, _TEXT_KEY, "left").join(roots, "id", "left").select(
-        "digest",
-        F.coalesce("root", "id").alias("class_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.col("id").alias("copy_of"),
-    )
-    grouped = materialize(grouped.where("n_links > 0 OR class_id != copy_of"), "linked-texts")
-    members = signed.select("id", F.when(F.col("id").isNotNull(), F.col("digest")).alias("digest"))
-    class_id = F.coalesce("class_id", "id")
-    return members.join(grouped, "digest", "left").select(
-        F.col("id").alias(key),
-        class_id.alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("copy_of", "id").alias("copy_of"),
-        class_id.eqNullSafe(F.col("id")).alias("kept"),
-    )
+    def compare(dealt: DataFrame) -> DataFrame:
+        return materialize(_verify(_prune(dealt, settings), rows, settings), "tile-links")
+
+    buckets = _shared_buckets(texts, settings, block_rows)
+    own, blocks = _block_among(F.col("blocks")), F.col("blocks")
+    partners = F.sequence(F.lit(0), blocks - 1) if count_links else F.array(own)
+    found = compare(_into_tiles(_members(buckets, texts, settings), own, partners))
+    roots = smallest_connected(found.select("id", "least"))
+    if not count_links and not buckets.where(blocks > 1).isEmpty():
+        members = _members(buckets.where(blocks > 1), texts, settings)
+        more = compare(_unsettled_tiles(members, roots, block_rows))
+        roots = smallest_connected(roots.union(more.select("id", "least")))
+    classes = _per_document(signed, texts, found, roots).withColumnRenamed("id", key)
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -98,7 +96,7 @@ def drop_near_duplicates(
     text: str = "text",
 ) -> DataFrame:
     """The rows whose key ``similarity_classes`` keeps, with all their columns."""
-    classes = similarity_classes(docs, settings, key=key, text=text)
+    classes = similarity_classes(docs, settings, key=key, text=text, count_links=False)
     dropped = materialize(classes.where(~F.col("kept")).select(key), "near-duplicates")
     return docs.join(dropped.hint("shuffle_hash"), docs[key] == dropped[key], "left_anti")
 
@@ -114,36 +112,65 @@ def _sign(rows: DataFrame, settings: JaccardSettings) -> DataFrame:
         return digests, -(-np.diff(offsets) // _SHINGLES_PER_ROW), packed
 
     schema = "digest binary, weight long, signature binary"
-    return with_computed(rows, "text", schema, sign).drop("text")
+    return with_computed(rows, readable("text"), schema, sign).drop("text")
 
 
-def _suspects(texts: DataFrame, settings: JaccardSettings, block_rows: int) -> DataFrame:
-    """One row for each text and tile in which it has a plausible partner."""
+def _banded(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """One narrow row per text and band."""
 
     def band_keys(signatures: pa.Array) -> list[pa.Array]:
         keys = settings.band_keys(flat_bytes(signatures)[0].reshape(len(signatures), -1))
         return [pa.ListArray.from_arrays(settings.bands * np.arange(len(keys) + 1), keys.ravel())]
 
-    members = with_computed(texts, "signature", "buckets array<long>", band_keys).select(
-        F.explode_outer("buckets").alias("bucket"), "id", "weight"
-    )
-    crowded = members.groupBy("bucket").agg(
-        F.count("*").alias("texts"), F.sum("weight").alias("rows")
-    )
-    crowded = crowded.where("texts > 1").select(
-        "bucket", F.ceil(F.col("rows") / block_rows).alias("blocks")
+    keyed = with_computed(texts, "signature", "buckets array<long>", band_keys)
+    return keyed.select(F.explode_outer("buckets").alias("bucket"), "id", "weight")
+
+
+def _shared_buckets(texts: DataFrame, settings: JaccardSettings, block_rows: int) -> DataFrame:
+    """Each ``bucket`` with more than one text, and its number of ``blocks``."""
+    blocks = F.ceil(F.sum("weight") / block_rows).alias("blocks")
+    sizes = _banded(texts, settings).groupBy("bucket").agg(F.count("*").alias("texts"), blocks)
+    return materialize(sizes.where("texts > 1").drop("texts"), "buckets")
+
+
+def _members(buckets: DataFrame, texts: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """One row per bucket and text. A signature is fetched once, however many buckets it is in."""
+    places = _banded(texts, settings).join(buckets.hint("shuffle_hash"), "bucket")
+    places = places.groupBy("id").agg(F.collect_set(F.struct("bucket", "blocks")).alias("places"))
+    return texts.join(places, "id").select(*_TILE_MEMBER, "weight", F.inline("places"))
+
+
+def _block_among(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("id", "bucket"), blocks)
+
+
+def _into_tiles(members: DataFrame, own: Column, partners: Column) -> DataFrame:
+    """Copy each member into the tiles where its ``own`` block meets one of ``partners``."""
+    other = F.col("other")
+    tile = F.shiftleft(F.least(own, other), 32) + F.greatest(own, other)
+    dealt = members.withColumn("other", F.explode(partners))
+    return dealt.select(*_TILE_MEMBER, "bucket", tile.alias("tile"), (own > other).alias("right"))
+
+
+def _unsettled_tiles(members: DataFrame, roots: DataFrame, block_rows: int) -> DataFrame:
+    """Tiles for all pairs of a bucket but those within its largest class, whose blocks are last."""
+    members = members.join(roots.withColumnRenamed("node", "id"), "id", "left")
+    members = materialize(members.withColumn("root", F.coalesce("root", "id")), "bucket-members")
+    classes = members.groupBy("bucket", "root").agg(F.sum("weight").alias("rows"))
+    plans = classes.groupBy("bucket").agg(
+        F.max(F.struct("rows", "root"))["root"].alias("largest"),
+        F.ceil(F.max("rows") / block_rows).alias("settled"),
+        F.ceil((F.sum("rows") - F.max("rows")) / block_rows).alias("open"),
     )
-    members = members.join(materialize(crowded, "buckets").hint("shuffle_hash"), "bucket")
-    # A signature crosses this shuffle once, however many buckets its text shares.
-    shared = members.groupBy("id").agg(F.collect_set(F.struct("bucket", "blocks")).alias("shared"))
-    members = texts.join(shared, "id").select(*_TILE_MEMBER, F.inline("shared"))
-
-    own, other = F.pmod(F.xxhash64("id"), F.col("blocks")), F.col("other")
-    dealt = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.withColumns({
-        "tile": F.shiftleft(F.least(own, other), 32) + F.greatest(own, other),
-        "right": own > other,
-    }).drop("blocks", "other")
+    members = members.join(materialize(plans.where("open > 0"), "bucket-plans"), "bucket")
+    n_open, n_settled, is_open = F.col("open"), F.col("settled"), F.col("root") != F.col("largest")
+    own = F.when(is_open, _block_among(n_open)).otherwise(n_open + _block_among(n_settled))
+    n_partners = F.when(is_open, n_open + n_settled).otherwise(n_open)
+    return _into_tiles(members, own, F.sequence(F.lit(0), n_partners - 1))
+
+
+def _prune(dealt: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """The rows whose text has a plausible partner in their tile."""
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, *tiles.TILE_KEYS):
@@ -157,7 +184,7 @@ def _verify(suspects: DataFrame, rows: DataFrame, settings: JaccardSettings) ->
     places = F.collect_list(F.struct(*tiles.TILE_KEYS, "right")).alias("places")
     wanted = materialize(suspects.groupBy(*_TILE_MEMBER).agg(places), "suspects")
     fetched = rows.join(wanted.hint("shuffle_hash"), _TEXT_KEY).dropDuplicates(_TEXT_KEY)
-    dealt = fetched.select(*_TILE_MEMBER, "text", F.inline("places"))
+    dealt = fetched.select(*_TILE_MEMBER, readable("text").alias("text"), F.inline("places"))
     classes = Shared(rows.sparkSession, character_classes())
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,5 +196,29 @@ def _verify(suspects: DataFrame, rows: DataFrame, settings: JaccardSettings) ->
     return _by_tile(dealt).mapInArrow(verify, schema)
 
 
+def _per_document(
+    signed: DataFrame, texts: DataFrame, found: DataFrame, roots: DataFrame
+) -> DataFrame:
+    """Hand each linked text's class and link count on to its copies."""
+    links = found.groupBy(*_TEXT_KEY).agg(F.sum("links").alias("links"))
+    roots = roots.withColumnRenamed("node", "id")
+    linked = texts.join(links, _TEXT_KEY, "left").join(roots, "id", "left").select(
+        "digest",
+        F.coalesce("root", "id").alias("class_id"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.col("id").alias("copy_of"),
+    )
+    linked = materialize(linked.where("n_links > 0 OR class_id != copy_of"), "linked-texts")
+    members = signed.select("id", F.when(F.col("id").isNotNull(), F.col("digest")).alias("digest"))
+    class_id = F.coalesce("class_id", "id")
+    return members.join(linked, "digest", "left").select(
+        "id",
+        class_id.alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("copy_of", "id").alias("copy_of"),
+        class_id.eqNullSafe(F.col("id")).alias("kept"),
+    )
+
+
 def _by_tile(rows: DataFrame) -> DataFrame:
     return spread(rows, *tiles.TILE_KEYS).sortWithinPartitions(*tiles.TILE_KEYS, "right")

@@ -22,7 +22,7 @@ from meterflow.llm import (
     top_k,
     toxicity,
 )
-from meterflow.llm.labelled import held_out
+from meterflow.llm.samples import held_out
 from meterflow.llm.vocabularies import tokenizer_file
 from meterflow.sources.tables import table_path
 

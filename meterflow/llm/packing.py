@@ -15,7 +15,7 @@ from meterflow.llm.arrays import offsets_of, owners, packed_rows, ranges
 from meterflow.llm.pretokens import ID_TYPE, PieceCache
 from meterflow.llm.texts import Texts
 from meterflow.llm.vocabularies import ByteLevelTokenizer
-from meterflow.llm.workers import Shared, chunks, spread
+from meterflow.llm.workers import Shared, chunks, readable, spread
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
@@ -125,7 +125,7 @@ def cut_pieces(
                 done += len(texts)
 
     schema = StructType([docs.schema[key], *StructType.fromDDL(_PIECE_COLUMNS)])
-    return docs.select(key, text).mapInArrow(cut_all, schema)
+    return docs.select(key, readable(text)).mapInArrow(cut_all, schema)
 
 
 def place_pieces(

@@ -42,6 +42,7 @@ _FURNITURE_WORDS = frozenset(
 # A class such as "has-sidebar" describes an element's surroundings, not the element.
 _NAME_WORDS = re.compile(r"\b(?:has|with|without|no|category|tag)[-_]\S+|([a-z]+)")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _DIGITS = b"0123456789"
 
 UNMARKED, ARTICLE, FURNITURE = range(3)
@@ -70,8 +71,8 @@ class Node:
 def parse_page(site: str, html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """The nodes, each after its parent, and the blocks of text in page order with their nodes."""
     parser = _PageParser(site)
-    # The standard parser rejects unknown marked sections, which browsers skip like comments.
-    parser.feed(html.replace("<![", "<! ["))
+    # The standard parser fails on unknown marked sections and on absurd numbers; browsers don't.
+    parser.feed(_ABSURD_REFERENCE.sub("\ufffd", html.replace("<![", "<! [")))
     parser.close()
     parser.end_block()
     return parser.nodes, parser.blocks

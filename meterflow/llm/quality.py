@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.arrays import mix, owners, reduce_rows, run_offsets
 from meterflow.llm.boosting import BoostedTrees, BoostingSettings, fit_trees
-from meterflow.llm.labelled import training_examples
+from meterflow.llm.samples import training_examples
 from meterflow.llm.texts import DIGIT, LETTER, SPACE, SYMBOL, Spans, Texts, character_classes
-from meterflow.llm.workers import with_computed
+from meterflow.llm.workers import readable, with_computed
 
 # What is believed of a text before any label has been seen: a filter shouldn't reject blindly.
 _PRIOR_QUALITY = 0.9
@@ -59,7 +59,7 @@ def score_quality(
     def score(texts: pa.Array) -> list[np.ndarray]:
         return [model.predict(np.column_stack(list(document_statistics(texts, classes).values())))]
 
-    scored = with_computed(docs, text, "score double", score)
+    scored = with_computed(docs, readable(text), "score double", score)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

@@ -6,11 +6,9 @@ pages, and in its presentation, measured by the entropy of its layouts. Branches
 are the site's template and are cut from every page.
 
 Entropy can't see through a host with a single page, through rotating adverts or through reader
-comments. So where the markup itself marks a branch as such, that branch's importance is scaled
-down.
+comments. So where the markup marks a branch as such, its importance is scaled down.
 
-The tree exists only as pre-aggregated rows per node, so a host of any size spreads over the
-cluster.
+The tree exists only as pre-aggregated rows per node, so no task has to hold a host.
 """
 
 from __future__ import annotations
@@ -25,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from meterflow.llm.page_trees import ARTICLE, FURNITURE, UNMARKED, parse_page
-from meterflow.llm.workers import chunks
+from meterflow.llm.workers import chunks, readable
 from meterflow.sources.scratch import materialize
 
 _PARSED = (
@@ -57,13 +55,13 @@ def extract_main_text(
     without a readable host is a site of its own. Repeated rows each get their result, and copies of
     a page don't erase its article. Other columns are left out, and an empty table gives no rows.
     """
-    parsed = _parse(pages.select(F.struct(key, url).alias("page"), F.col(html).alias("html")), url)
+    pages = pages.select(F.struct(key, url).alias("page"), readable(html).alias("html"))
     # Pages of one shape are pruned alike, so each shape is judged once.
     shape = F.transform("nodes", lambda node: F.struct(
         node.path.alias("path"), node.parent.alias("parent"), node.role.alias("role"),
         (node.chars > 0).alias("has_text"),
     ))
-    parsed = parsed.withColumn("shape", F.xxhash64(shape))
+    parsed = _parse(pages, url).withColumn("shape", F.xxhash64(shape))
     parsed = materialize(parsed, "parsed-pages", compression="zstd")
 
     shapes = parsed.select("shape", F.posexplode(shape).alias("number", "node")).distinct()
@@ -79,10 +77,9 @@ def extract_main_text(
 
     verdicts = nodes.groupBy("shape").agg(F.array_sort(F.collect_list(known)).alias("nodes"))
     verdicts = verdicts.select("shape", F.arrow_udf(prune, "array<boolean>")("nodes").alias("kept"))
+    verdicts = materialize(verdicts, "pruned-shapes")
     text = F.array_join(F.filter("blocks", lambda block: F.col("kept")[block.node])["text"], "\n")
-    texts = parsed.join(materialize(verdicts, "pruned-shapes"), "shape").select(
-        "page.*", text.alias("text")
-    )
+    texts = parsed.join(verdicts, "shape").select("page.*", text.alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

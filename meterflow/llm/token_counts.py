@@ -19,7 +19,7 @@ from meterflow.llm.key_table import MISSING, KeyTable
 from meterflow.llm.pretokens import PieceCache
 from meterflow.llm.texts import KEY_BYTES, Spans, Texts
 from meterflow.llm.vocabularies import ByteLevelTokenizer
-from meterflow.llm.workers import chunks, with_computed
+from meterflow.llm.workers import chunks, readable, with_computed
 
 
 def count_tokens(
@@ -47,7 +47,7 @@ def count_tokens(
         lengths[rare] = cache.lengths(pieces, rare, low[rare], high[rare])
         return np.diff(texts.offsets), reduce_rows(np.add, lengths, pieces.offsets)
 
-    return with_computed(docs, text, "n_bytes long, n_tokens long", count)
+    return with_computed(docs, readable(text), "n_bytes long, n_tokens long", count)
 
 
 def frequent_lengths(
@@ -74,7 +74,7 @@ def frequent_lengths(
         best = pa.array([piece for piece, _ in counts.most_common(size)], pa.binary())
         yield pa.record_batch({"piece": best})
 
-    glance = docs.select(text).coalesce(1).limit(warm_up_docs)
+    glance = docs.select(readable(text)).coalesce(1).limit(warm_up_docs)
     found = Texts(glance.mapInArrow(most_frequent, "piece binary").toArrow()[0].combine_chunks())
     pieces = Spans(found, found.offsets[:-1], found.offsets[1:])
     return KeyTable.of(*pieces.keys(), tokenizer.encode_pieces(pieces.contents())[1])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.annuli import NO_SCORE, Shard, distances, score_bounds, squared_norms
 from meterflow.llm.arrays import offsets_of, ranges
+from meterflow.llm.samples import draw_sample
 from meterflow.llm.workers import Shared, group_offsets, spread
 from meterflow.sources.scratch import materialize
 
@@ -77,7 +78,7 @@ def quantise(
 def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> PivotIndex:
     """Index every row of ``quantise``. Shorter vectors count as padded with zeros."""
     count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    sample = vectors.orderBy(F.xxhash64("id"), "vector").limit(settings.sample_rows).toArrow()
+    sample = draw_sample(vectors, settings.sample_rows, count).toArrow()
     n_pivots = min(settings.max_pivots, int(np.ceil(count ** 0.5 / 4)))
     pivots = _fit_pivots(_matrix(sample["vector"].combine_chunks(), width or 0), n_pivots)
     keyed = materialize(_with_nearest_pivot(vectors, pivots), "pivot-index")
@@ -108,9 +109,8 @@ def search(index: PivotIndex, queries: DataFrame, k: int = 5) -> DataFrame:
     floors = near.groupBy(F.col("query_id").alias("id")).agg(
         F.when(F.count("*") >= k, F.min("score")).alias("floor")
     )
-    floored = queries.join(floors, "id", "left").withColumn(
-        "floor", F.coalesce("floor", F.lit(NO_SCORE))
-    )
+    floor = F.coalesce("floor", F.lit(NO_SCORE))
+    floored = queries.join(floors, "id", "left").withColumn("floor", floor)
     hits = near.union(_probe(index, _further_probes(floored, cells), k))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return hits.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)

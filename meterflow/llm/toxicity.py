@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.arrays import mix, offsets_of, owners, reduce_rows
 from meterflow.llm.crf import ChainField, Chains, fit_field
-from meterflow.llm.labelled import training_examples
 from meterflow.llm.optimise import fit_logistic, sigmoid
+from meterflow.llm.samples import training_examples
 from meterflow.llm.shingles import shingle_hashes
 from meterflow.llm.texts import BYTE_MASKS, DIGIT, Spans, Texts, character_classes
-from meterflow.llm.workers import chunks, with_computed
+from meterflow.llm.workers import chunks, readable, with_computed
 from meterflow.sources.scratch import materialize
 
 _PREFIX_BYTES = (4, 5, 6, 7)
-_SPAN_TYPE = "array<struct<start: long, end: long>>"
+_SCORE_COLUMNS = "score double, toxic_spans array<struct<start: long, end: long>>"
 _PASSAGE_WORDS = 200
 
 # Before any data, one sure word makes a document more likely toxic than not.
@@ -73,7 +73,7 @@ def score_toxicity(
     repeated rows score alike and an empty table stays empty. Other columns pass through, and those
     named like the new ones are replaced.
     """
-    scored = with_computed(docs, text, f"score double, toxic_spans {_SPAN_TYPE}", model.score)
+    scored = with_computed(docs, readable(text), _SCORE_COLUMNS, model.score)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

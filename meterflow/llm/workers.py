@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from meterflow.llm.arrays import offsets_of, row_chunks, run_offsets
+from meterflow.operators.groups import task_count
 
 # Array code needs some tens of bytes per byte of text, and is fastest while those fit the cache.
 CHUNK_BYTES = 1 << 19
@@ -37,6 +38,11 @@ class Shared:
         return slot["value"]
 
 
+def readable(text: str) -> Column:
+    """A text as workers get it: null is empty, and bytes that aren't UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def chunks(values: pa.Array) -> Iterator[pa.Array]:
     """Slices of about ``CHUNK_BYTES`` of a string or binary array. No value is cut."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy()
@@ -94,4 +100,4 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     Naming their number keeps adaptive execution from merging them because they are small.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)

@@ -8,11 +8,12 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from meterflow.llm import quality, toxicity
 from meterflow.llm.boosting import BoostingSettings, fit_trees
 from meterflow.llm.crf import ChainField, Chains
-from meterflow.llm.labelled import training_examples
+from meterflow.llm.samples import draw_sample, training_examples
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, labels, prose
 
 # Made-up insults and junk for the tests.
@@ -95,6 +96,12 @@ def test_junk_is_rejected_and_prose_kept_on_unseen_rows(spark):
     assert [row.doc_id for row in in_order(kept)] == [row.doc_id for row in rows if row.predicted]
 
 
+def test_a_sample_holds_the_rows_of_least_hash(spark):
+    rows = spark.range(50_000)
+    expected = rows.orderBy(F.xxhash64("id")).take(30)
+    assert draw_sample(rows, 30, 50_000).drop("draw").collect() == expected
+
+
 def test_the_sample_is_bounded_and_settles_odd_labels(spark):
     docs = documents(spark, [None, "b", "c", "d", "e"], [0, 1, 2, 3, None])
     marks = [(0, 1), (1, 0), (1, 1), (2, None), (3, 7), (None, 1), (9, 1)]

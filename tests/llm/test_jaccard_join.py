@@ -55,6 +55,11 @@ def test_classes_and_link_counts_equal_those_of_all_pairs(spark, block_rows):
     assert all(row.kept == (row.doc_id == row.class_id) for row in rows)
 
 
+def test_classes_are_the_same_when_settled_pairs_are_skipped(spark):
+    classes = similarity_classes(documents(spark, TEXTS), count_links=False, block_rows=1)
+    assert [row.class_id for row in in_order(classes)] == [label for label, _ in brute_force(TEXTS)]
+
+
 def test_one_document_of_each_class_stays_and_keyless_rows_pass(spark):
     text = prose(1, 200)
     texts = [text, edited(text, 1, 1), edited(text, 1, 1), text, None, "", prose(2, 50)]

@@ -76,6 +76,7 @@ def test_markup_settles_what_entropy_cannot_and_odd_pages_are_defined(spark):
         ["yes", "two"],
     ),
     ("<ul><li>a<ul><li>b</ul><li>c</ul></div><![odd]><td>d<td>e", ["a", "b", "c", "d", "e"]),
+    pytest.param(f"&#{'9' * 5_000};&#xD800;", ["\ufffd\ufffd"], id="impossible references"),
 ])
 def test_broken_markup_is_read_as_browsers_do(html, blocks):
     assert [text for _, text in parse_page("site", html)[1]] == blocks

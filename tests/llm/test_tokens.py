@@ -162,6 +162,12 @@ def test_edits_and_appends_equal_encoding_anew(spark, ranks_path, by_tiktoken):
         )
 
 
+def test_bytes_that_are_not_text_are_read_as_replacement_characters(spark, ranks_path):
+    # Deliberately corrupted text, made up for the test.
+    broken = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
+    assert byte_pairs.round_trip(broken, ranks_path).first().decoded.decode() == "a\ufffdb"
+
+
 def test_empty_tables_stay_empty(spark, json_path, ranks_path):
     nothing = documents(spark, [])
     assert count_tokens(nothing, json_path).collect() == []
