@@ -172,9 +172,8 @@ class Forecaster:
         node = F.col("nodeData")
         leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
         node = F.when(node["rawCount"] < min_split, leaf).otherwise(node)
-        spark.read.parquet(f"{grown}/data").withColumn(
-            "nodeData", node
-        ).write.parquet(f"{cut}/data")
+        nodes = spark.read.parquet(f"{grown}/data")
+        nodes.withColumn("nodeData", node).write.parquet(f"{cut}/data")
         spark.read.parquet(f"{grown}/treesMetadata").write.parquet(f"{cut}/treesMetadata")
         spark.read.text(f"{grown}/metadata").write.text(f"{cut}/metadata")
         return replace(self, pipeline=PipelineModel([assembler, type(forest).load(cut)]))
@@ -233,7 +232,5 @@ class Forecaster:
         store.require()
         version = store.note["model"]
         pipeline = PipelineModel.load(f"{path}/{version}") if version else None
-        features, threshold, target = (
-            store.note[part] for part in ("features", "threshold", "target")
-        )
-        return Forecaster(tuple(features), pipeline, threshold, target)
+        note = store.note
+        return Forecaster(tuple(note["features"]), pipeline, note["threshold"], note["target"])

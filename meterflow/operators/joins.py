@@ -48,9 +48,7 @@ class JoinSizes:
         per_key = tagged.groupBy(*on).agg(
             *(F.count_if(F.col("_side") == n).alias(name) for n, name in enumerate(counts))
         )
-        size = math.prod(
-            (F.greatest(name, F.lit(1)) for name in counts[1:]), start=F.col(counts[0])
-        )
+        size = F.col(counts[0]) * math.prod(F.greatest(name, F.lit(1)) for name in counts[1:])
         per_key = per_key.withColumns({"size": size, "group": Groups.hash_of(keys)})
 
         levels = {"key": [*on, *counts], "time": ["ts"], "group": ["group"], "all": []}

@@ -168,9 +168,8 @@ def verdict_transitions(
         figures[f"n_{name}"] = validation.weight_of("n_rows", F.col(flag))
     for stage in misses:
         figures[f"mae_{stage}"] = ratio(F.sum(f"miss_{stage}"), F.sum(f"n_{stage}"))
-    changes = pairs.groupBy(*AREA, *named(names)).agg(
-        F.sum("n_rows").alias("n_rows"), *named(figures)
-    )
+    n_rows = F.sum("n_rows").alias("n_rows")
+    changes = pairs.groupBy(*AREA, *named(names)).agg(n_rows, *named(figures))
     share = percent(F.col("n_rows"), F.sum("n_rows").over(Window.partitionBy(*AREA, "verdict_d2")))
     return changes.select(*AREA, *names, "n_rows", share.alias("share_pct"), *figures)
 

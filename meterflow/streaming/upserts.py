@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.functions.clock import reading_date
+from meterflow.functions.clock import month_start, reading_date
 from meterflow.functions.errors import error
 from meterflow.functions.values import named, ratio
 from meterflow.operators import alignment
@@ -167,8 +167,10 @@ def _update_landmarks(table: Table, changed: DataFrame, number: int) -> DataFram
     """Keep each area's first and last time per day: enough to find neighbours without a scan."""
     times = changed.select(*_AREA_TIME)
     if table.exists():
-        times = times.unionByName(table.read())
+        months = [row[0] for row in times.select(month_start()).distinct().collect()]
+        times = times.unionByName(table.read(months))
     ends = F.array_distinct(F.array(F.min("ts"), F.max("ts")))
     days = times.groupBy(*AREA, reading_date()).agg(ends.alias("_ends"))
-    table.replace(days.select(*AREA, F.explode("_ends").alias("ts")), label=number)
+    landmarks = days.select(*AREA, F.explode("_ends").alias("ts"), month_start("reading_date"))
+    table.replace_parts(landmarks, "month_start", number)
     return table.read()
