@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.llm.hot_keys import HotKeys
 from meterflow.sources.scratch import materialize
 
 
@@ -13,7 +14,8 @@ def smallest_connected(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of nodes, in either order. Each step takes a pre-aggregated minimum
     per node and joins it back, so no neighbourhood is gathered and the links never grow in number.
-    The steps needed grow with the logarithm of a component's size; each result is stored.
+    The links of a hub are joined in many tasks. The steps needed grow with the logarithm of a
+    component's size; each result is stored.
     """
     edges = _downward(links)
     while True:
@@ -25,13 +27,16 @@ def smallest_connected(links: DataFrame) -> DataFrame:
         ), "linked-nodes")
         if nodes.where("least < node AND degree > 1").isEmpty():
             return edges
+        hubs = HotKeys.of(nodes, "node", "degree")
         # Large star: each node's larger neighbours move to the least of its neighbourhood.
-        moved = edges.join(nodes.select(F.col("node").alias("root"), "least"), "root")
+        centres = nodes.select(F.col("node").alias("root"), "least")
+        moved = hubs.join(edges, centres, "root", spread_by="node")
         edges = materialize(moved.select("node", F.col("least").alias("root")), "links")
         # Small star: each node and its smaller neighbours move to the least of those.
         lowest = edges.groupBy("node").agg(F.min("root").alias("least"))
         follower = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-        edges = _downward(edges.join(lowest, "node").select(follower, "least"))
+        moved = hubs.join(edges, lowest, "node", spread_by="root")
+        edges = _downward(moved.select(follower, "least"))
 
 
 def _downward(links: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from meterflow.llm import tiles
 from meterflow.llm.arrays import flat_bytes, packed_rows
 from meterflow.llm.components import smallest_connected
+from meterflow.llm.hot_keys import HotKeys
 from meterflow.llm.minhash import JaccardSettings
 from meterflow.llm.shingles import plain_words, shingle_hashes
 from meterflow.llm.texts import character_classes
@@ -76,13 +77,14 @@ def similarity_classes(
         return materialize(_verify(_prune(dealt, settings), rows, settings), "tile-links")
 
     buckets = _shared_buckets(texts, settings, block_rows)
+    crowded = HotKeys.of(buckets, "bucket", "texts")
     own, blocks = _block_among(F.col("blocks")), F.col("blocks")
     partners = F.sequence(F.lit(0), blocks - 1) if count_links else F.array(own)
-    found = compare(_into_tiles(_members(buckets, texts, settings), own, partners))
+    found = compare(_into_tiles(_members(buckets, crowded, texts, settings), own, partners))
     roots = smallest_connected(found.select("id", "least"))
     if not count_links and not buckets.where(blocks > 1).isEmpty():
-        members = _members(buckets.where(blocks > 1), texts, settings)
-        more = compare(_unsettled_tiles(members, roots, block_rows))
+        members = _members(buckets.where(blocks > 1), crowded, texts, settings)
+        more = compare(_unsettled_tiles(members, crowded, roots, block_rows))
         roots = smallest_connected(roots.union(more.select("id", "least")))
     classes = _per_document(signed, texts, found, roots).withColumnRenamed("id", key)
     return classes if count_links else classes.drop("n_links")
@@ -127,15 +129,18 @@ def _banded(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
 
 
 def _shared_buckets(texts: DataFrame, settings: JaccardSettings, block_rows: int) -> DataFrame:
-    """Each ``bucket`` with more than one text, and its number of ``blocks``."""
+    """Each ``bucket`` with more than one text, and its numbers of ``texts`` and ``blocks``."""
     blocks = F.ceil(F.sum("weight") / block_rows).alias("blocks")
     sizes = _banded(texts, settings).groupBy("bucket").agg(F.count("*").alias("texts"), blocks)
-    return materialize(sizes.where("texts > 1").drop("texts"), "buckets")
+    return materialize(sizes.where("texts > 1"), "buckets")
 
 
-def _members(buckets: DataFrame, texts: DataFrame, settings: JaccardSettings) -> DataFrame:
+def _members(
+    buckets: DataFrame, crowded: HotKeys, texts: DataFrame, settings: JaccardSettings
+) -> DataFrame:
     """One row per bucket and text. A signature is fetched once, however many buckets it is in."""
-    places = _banded(texts, settings).join(buckets.hint("shuffle_hash"), "bucket")
+    banded = _banded(texts, settings)
+    places = crowded.join(banded, buckets.hint("shuffle_hash"), "bucket", spread_by="id")
     places = places.groupBy("id").agg(F.collect_set(F.struct("bucket", "blocks")).alias("places"))
     return texts.join(places, "id").select(*_TILE_MEMBER, "weight", F.inline("places"))
 
@@ -152,7 +157,9 @@ def _into_tiles(members: DataFrame, own: Column, partners: Column) -> DataFrame:
     return dealt.select(*_TILE_MEMBER, "bucket", tile.alias("tile"), (own > other).alias("right"))
 
 
-def _unsettled_tiles(members: DataFrame, roots: DataFrame, block_rows: int) -> DataFrame:
+def _unsettled_tiles(
+    members: DataFrame, crowded: HotKeys, roots: DataFrame, block_rows: int
+) -> DataFrame:
     """Tiles for all pairs of a bucket but those within its largest class, whose blocks are last."""
     members = members.join(roots.withColumnRenamed("node", "id"), "id", "left")
     members = materialize(members.withColumn("root", F.coalesce("root", "id")), "bucket-members")
@@ -162,7 +169,8 @@ def _unsettled_tiles(members: DataFrame, roots: DataFrame, block_rows: int) -> D
         F.ceil(F.max("rows") / block_rows).alias("settled"),
         F.ceil((F.sum("rows") - F.max("rows")) / block_rows).alias("open"),
     )
-    members = members.join(materialize(plans.where("open > 0"), "bucket-plans"), "bucket")
+    plans = materialize(plans.where("open > 0"), "bucket-plans")
+    members = crowded.join(members, plans, "bucket", spread_by="id")
     n_open, n_settled, is_open = F.col("open"), F.col("settled"), F.col("root") != F.col("largest")
     own = F.when(is_open, _block_among(n_open)).otherwise(n_open + _block_among(n_settled))
     n_partners = F.when(is_open, n_open + n_settled).otherwise(n_open)
@@ -211,7 +219,8 @@ def _per_document(
     linked = materialize(linked.where("n_links > 0 OR class_id != copy_of"), "linked-texts")
     members = signed.select("id", F.when(F.col("id").isNotNull(), F.col("digest")).alias("digest"))
     class_id = F.coalesce("class_id", "id")
-    return members.join(linked, "digest", "left").select(
+    much_copied = HotKeys.of(texts, "digest", "copies")
+    return much_copied.join(members, linked, "digest", "left", spread_by="id").select(
         "id",
         class_id.alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),

@@ -2,8 +2,8 @@
 
 Each text is addressed by its SHA-256. The ledger records which versions of which rules have seen
 which blob, and what they found. A run scans only the pairs that the ledger lacks, each blob once
-however many paths hold it, and then joins the findings back to every path. The ledger holds
-positions only, never a secret.
+however many paths hold it, and then joins the findings back to every path; the paths of a much
+copied blob are spread over many tasks for that. The ledger holds positions only, never a secret.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from meterflow.llm.hot_keys import HotKeys
 from meterflow.sources import files
 from meterflow.sources.scratch import materialize, new_folder
 
@@ -84,7 +85,7 @@ def scan_secrets(
     """
     places, found = _scan(versions, ledger, keys, text, rules)
     secrets = F.coalesce("secrets", F.array().cast(_SECRETS_TYPE))
-    return places.join(found, "blob", "left").select(
+    return _hot_blobs(places).join(places, found, "blob", "left", spread_by="place").select(
         "place.*", F.lower(F.hex("blob")).alias("blob"), secrets.alias("secrets")
     )
 
@@ -102,9 +103,10 @@ def redact_secrets(
 
     Findings that overlap or touch get one mask. Texts without any, null ones too, are unchanged.
     """
-    _, found = _scan(versions, ledger, keys, text, rules)
-    rows = _addressed(versions, text, F.struct("*").alias("row"))
-    rows = rows.join(found.hint("shuffle_hash"), "blob", "left")
+    places, found = _scan(versions, ledger, keys, text, rules)
+    rows = _addressed(versions, text, F.struct("*").alias("row"), F.struct(*keys).alias("place"))
+    found = found.hint("shuffle_hash")
+    rows = _hot_blobs(places).join(rows, found, "blob", "left", spread_by="place")
     original, secrets = F.col("row")[text], F.col("secrets")
     masked = F.when(secrets.isNull(), original).otherwise(_masked(original, secrets, mask))
     return rows.select(F.col("row").withField(text, masked).alias("row")).select("row.*")
@@ -138,6 +140,10 @@ def _scan(
     return places, materialize(_current_findings(read_ledger(spark, ledger), rules), "secrets")
 
 
+def _hot_blobs(places: DataFrame) -> HotKeys:
+    return HotKeys.of(places.groupBy("blob").count(), "blob")
+
+
 def _unseen(places: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each blob that some ``rules`` haven't seen, with the hash of one place that holds it."""
     wanted = F.array(*(F.lit(rule.version) for rule in rules))

@@ -8,7 +8,8 @@ are the site's template and are cut from every page.
 Entropy can't see through a host with a single page, through rotating adverts or through reader
 comments. So where the markup marks a branch as such, its importance is scaled down.
 
-The tree exists only as pre-aggregated rows per node, so no task has to hold a host.
+The tree exists only as pre-aggregated rows per node, and the joins that bring it back to the pages
+are salted, so no task has to hold a host.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from meterflow.llm.hot_keys import HotKeys
 from meterflow.llm.page_trees import ARTICLE, FURNITURE, UNMARKED, parse_page
 from meterflow.llm.workers import chunks, readable
 from meterflow.sources.scratch import materialize
@@ -66,7 +68,8 @@ def extract_main_text(
 
     shapes = parsed.select("shape", F.posexplode(shape).alias("number", "node")).distinct()
     tree = materialize(style_tree(parsed), "style-tree")
-    nodes = shapes.select("shape", "number", "node.*").join(tree, "path")
+    nodes = shapes.select("shape", "number", "node.*")
+    nodes = HotKeys.of(tree, "path", "pages").join(nodes, tree, "path", spread_by="shape")
     known = F.struct(
         "number", "parent", "role", "has_text", "chars", "content", "layouts", "presentation"
     )
@@ -79,12 +82,14 @@ def extract_main_text(
     verdicts = verdicts.select("shape", F.arrow_udf(prune, "array<boolean>")("nodes").alias("kept"))
     verdicts = materialize(verdicts, "pruned-shapes")
     text = F.array_join(F.filter("blocks", lambda block: F.col("kept")[block.node])["text"], "\n")
-    texts = parsed.join(verdicts, "shape").select("page.*", text.alias("text"))
+    common_shapes = HotKeys.of(parsed.groupBy("shape").count(), "shape")
+    judged = common_shapes.join(parsed, verdicts, "shape", spread_by="page")
+    texts = judged.select("page.*", text.alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def style_tree(parsed: DataFrame) -> DataFrame:
-    """Per node of each site: its mean ``chars``, its ``layouts`` and its two importances.
+    """Per node of each site: its ``pages``, mean ``chars``, ``layouts`` and two importances.
 
     Entropies are taken to the base of the node's number of pages, so they lie between 0 and 1.
     ``presentation`` is the entropy of its layouts. ``content`` is one minus the mean entropy of its
@@ -96,6 +101,7 @@ def style_tree(parsed: DataFrame) -> DataFrame:
     pages = F.sum("pages")
     layout_entropy = F.log(pages) - F.sum(F.col("pages") * F.log("pages")) / pages
     elements = styles.groupBy("path").agg(
+        pages.alias("pages"),
         F.sum("written").alias("written"),
         F.count("*").alias("layouts"),
         _share(layout_entropy, F.log(pages)).alias("presentation"),
@@ -109,6 +115,7 @@ def style_tree(parsed: DataFrame) -> DataFrame:
     )
     return elements.join(wording, "path", "left").select(
         "path",
+        "pages",
         _share(F.col("chars"), F.col("written")).alias("chars"),
         (1 - _share(F.col("entropy"), F.log("written"))).alias("content"),
         "layouts",
