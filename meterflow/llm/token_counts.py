@@ -7,19 +7,17 @@ Nothing is shuffled.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from meterflow.llm.arrays import reduce_rows
+from meterflow.llm.frequent_pieces import frequent_pieces
 from meterflow.llm.key_table import MISSING, KeyTable
 from meterflow.llm.pretokens import PieceCache
-from meterflow.llm.texts import KEY_BYTES, Spans, Texts
+from meterflow.llm.texts import Spans, Texts
 from meterflow.llm.vocabularies import ByteLevelTokenizer
-from meterflow.llm.workers import chunks, readable, with_computed
+from meterflow.llm.workers import readable, with_computed
 
 
 def count_tokens(
@@ -51,30 +49,13 @@ def count_tokens(
 
 
 def frequent_lengths(
-    docs: DataFrame,
-    tokenizer: ByteLevelTokenizer,
-    *,
-    text: str = "text",
-    size: int = 32_768,
-    warm_up_docs: int = 2_000,
+    docs: DataFrame, tokenizer: ByteLevelTokenizer, *, text: str = "text", size: int = 32_768
 ) -> KeyTable:
     """A table of the token counts of at most ``size`` frequent pre-tokens, 1.3 MB by default.
 
-    The table only saves time, so a glance at ``warm_up_docs`` documents is enough to fill it.
+    It takes a pass over all of ``docs``, which later counts of similar texts save by reusing it.
     """
-    splitter = tokenizer.splitter
-
-    def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
-        for chunk in (chunk for batch in batches for chunk in chunks(batch.column(0))):
-            pieces = splitter.split(Texts(chunk))
-            counts.update(pieces.contents(pieces.lengths <= KEY_BYTES))
-            if len(counts) > 16 * size:
-                counts = Counter(dict(counts.most_common(4 * size)))
-        best = pa.array([piece for piece, _ in counts.most_common(size)], pa.binary())
-        yield pa.record_batch({"piece": best})
-
-    glance = docs.select(readable(text)).coalesce(1).limit(warm_up_docs)
-    found = Texts(glance.mapInArrow(most_frequent, "piece binary").toArrow()[0].combine_chunks())
+    frequent = frequent_pieces(docs, tokenizer.splitter, size, text=text)
+    found = Texts(pa.array(frequent, pa.binary()))
     pieces = Spans(found, found.offsets[:-1], found.offsets[1:])
-    return KeyTable.of(*pieces.keys(), tokenizer.encode_pieces(pieces.contents())[1])
+    return KeyTable.of(*pieces.keys(), tokenizer.encode_pieces(frequent)[1])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from meterflow.llm import byte_pairs
+from meterflow.llm.frequent_pieces import frequent_pieces
 from meterflow.llm.key_table import MISSING, KeyTable
 from meterflow.llm.prefix_bpe import Merges, PrefixTable
 from meterflow.llm.pretokens import SPLIT_PATTERN, PieceCache
 from meterflow.llm.texts import DIGIT, LETTER, SPACE, Texts, character_classes
-from meterflow.llm.token_counts import count_tokens
+from meterflow.llm.token_counts import count_tokens, frequent_lengths
 from meterflow.llm.vocabularies import ByteLevelTokenizer, read_ranks, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 
@@ -111,6 +113,21 @@ def test_counts_equal_the_library_without_a_shuffle(spark, json_path, by_tokeniz
     assert "Exchange" not in plain._jdf.queryExecution().executedPlan().toString()
 
 
+def test_frequent_pre_tokens_are_found_wherever_they_lie(spark, tokenizer):
+    texts = [None, *(prose(seed, 20) for seed in range(2_500)), " latecomers" * 3_000]
+    counts = Counter(tokenizer.splitter.split(Texts(pa.array(texts))).contents())
+    heavy = {piece for piece, count in counts.items() if count > counts.total() / 50}
+    found = frequent_pieces(documents(spark, texts), tokenizer.splitter, 50, fan_in=2)
+    assert b" latecomers" in heavy and heavy <= set(found) <= set(counts)
+    assert len(set(found)) == len(found) <= 50
+
+
+def test_the_first_tier_holds_the_true_lengths(spark, tokenizer, by_tokenizers):
+    table = frequent_lengths(documents(spark, [" the zqxjkv"] * 5), tokenizer)
+    asked = tokenizer.splitter.split(Texts(pa.array([" the zqxjkv other"])))
+    assert table.lookup(*asked.keys()).tolist() == [1, len(by_tokenizers(" zqxjkv")), MISSING]
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         ByteLevelTokenizer(tokenizer_file("word_bpe_49k.json"))
