@@ -107,11 +107,12 @@ def packed_pieces(
 
 
 def packing_plan(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """Like ``packing.pack``, but each piece travels with the CRC-32 of its ids instead of them."""
-    pieces = packing.cut_pieces(docs, tokenizer_file(TOKENIZER, tokenizers)).select(
-        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens"
+    """Pack ``docs`` with next to no padding, and give each piece's ids as their CRC-32."""
+    tokenizer = tokenizer_file(TOKENIZER, tokenizers)
+    return packing.pack(docs, tokenizer, docs_per_stream=4_096, cut_to_fit=True).select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens",
+        "sequence_id", "offset",
     )
-    return packing.place_pieces(pieces, packing.stream_count(docs))
 
 
 def nearest_embeddings(

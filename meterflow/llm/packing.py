@@ -7,11 +7,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterflow.llm.arrays import offsets_of, owners, packed_rows, ranges
+from meterflow.llm.arrays import flat_bytes, offsets_of, owners, packed_rows, ranges
 from meterflow.llm.pretokens import ID_TYPE, PieceCache
 from meterflow.llm.texts import Texts
 from meterflow.llm.vocabularies import ByteLevelTokenizer
@@ -28,11 +28,13 @@ class SumOfSquaresPacker:
     """Places one piece at a time so that the sum of squared window counts per fill level is least.
 
     Only partly filled windows count. Keeping their levels diverse means that most later pieces
-    find a window that they complete. Of equally good levels the fullest is taken.
+    find a window that they complete. Of equally good levels the fullest is taken. No more than
+    ``max_windows`` are opened, if that is given.
     """
 
-    def __init__(self, capacity: int) -> None:
+    def __init__(self, capacity: int, max_windows: int | None = None) -> None:
         self._capacity = capacity
+        self._max_windows = max_windows
         self._counts = np.zeros(capacity + 1, np.int32)
         # What a piece adds to the sum by leaving a level, and by reaching one.
         self._unusable = np.iinfo(np.int32).max // 2
@@ -42,10 +44,18 @@ class SumOfSquaresPacker:
         self._waiting: dict[int, list[int]] = defaultdict(list)
         self._opened = 0
 
+    @property
+    def room(self) -> int:
+        """The length of the longest piece that can still be placed whole."""
+        if self._opened != self._max_windows:
+            return self._capacity
+        levels = np.flatnonzero(self._leave < self._unusable)
+        return self._capacity - int(levels.min(initial=self._capacity))
+
     def place(self, length: int) -> tuple[int, int]:
         """The number of the window that takes a piece, and the piece's offset in it."""
-        if not 0 < length <= self._capacity:
-            raise ValueError(f"a piece of {length} tokens doesn't fit {self._capacity}")
+        if not 0 < length <= self.room:
+            raise ValueError(f"a piece of {length} tokens doesn't fit {self.room}")
         highest = self._capacity - length
         change = self._leave[highest::-1] + self._reach[:length - 1:-1]
         level = highest - int(change.argmin())
@@ -54,11 +64,24 @@ class SumOfSquaresPacker:
             self._recount(level, -1)
         else:
             window, self._opened = self._opened, self._opened + 1
+            if self._opened == self._max_windows:
+                self._leave[0] = self._unusable
         if level < highest:
             self._waiting[level + length].append(window)
             self._recount(level + length, 1)
         return window, level
 
+    def place_parts(self, length: int) -> Iterator[tuple[int, int, int, int]]:
+        """Place a piece, cutting off what fills the widest gap for as long as it fits nowhere.
+
+        Yields each part's start within the piece, its length, its window and its offset there.
+        """
+        start = 0
+        while 0 < (gap := self.room) < length - start:
+            yield start, gap, *self.place(gap)
+            start += gap
+        yield start, length - start, *self.place(length - start)
+
     def _recount(self, level: int, step: int) -> None:
         count = self._counts[level] = self._counts.item(level) + step
         self._leave[level] = 1 - 2 * count if count else self._unusable
@@ -72,15 +95,17 @@ def pack(
     key: str = "doc_id",
     text: str = "text",
     capacity: int = SEQUENCE_TOKENS,
+    docs_per_stream: int = 50_000,
+    cut_to_fit: bool = False,
 ) -> DataFrame:
-    """``cut_pieces`` and then ``place_pieces``: every piece with its ids and its place."""
-    pieces = cut_pieces(docs, tokenizer_path, key=key, text=text, capacity=capacity)
-    return place_pieces(pieces, stream_count(docs), key=key, capacity=capacity)
-
+    """``cut_pieces`` and then ``place_pieces``: every piece with its ids and its place.
 
-def stream_count(docs: DataFrame, docs_per_stream: int = 50_000) -> int:
-    """How many packers should share ``docs``. Each leaves some windows unfinished at its end."""
-    return max(1, -(-docs.count() // docs_per_stream))
+    One packer takes about ``docs_per_stream`` documents. The more, the smaller is the share of
+    padding, or with ``cut_to_fit`` the share of documents that are cut to avoid it.
+    """
+    pieces = cut_pieces(docs, tokenizer_path, key=key, text=text, capacity=capacity)
+    streams = max(1, -(-docs.count() // docs_per_stream))
+    return place_pieces(pieces, streams, capacity=capacity, cut_to_fit=cut_to_fit)
 
 
 def cut_pieces(
@@ -129,40 +154,47 @@ def cut_pieces(
 
 
 def place_pieces(
-    pieces: DataFrame, streams: int, *, key: str = "doc_id", capacity: int = SEQUENCE_TOKENS
+    pieces: DataFrame, streams: int, *, capacity: int = SEQUENCE_TOKENS, cut_to_fit: bool = False
 ) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with a ``key``, a ``start`` and a ``length``.
+    """Add ``sequence_id`` and ``offset`` to pieces with a ``start`` and a ``length``.
 
-    Pieces are dealt to ``streams`` packers and ordered there by a hash of key and start. So the
-    result doesn't depend on partitioning or retries, and no source or long document loads one
+    Pieces are dealt to ``streams`` packers and ordered there by a hash of all their columns. So the
+    result doesn't depend on partitioning or retries, and no source, key or long document loads one
     packer. A packer passes each piece on at once and holds only its unfinished windows. To leave
-    few of those, the last quarter of each stream arrives longest first. Sequence ids are unique but
-    have holes. Further columns travel along; no pieces give no rows.
+    few of those, the last quarter of each stream arrives longest first.
+
+    With ``cut_to_fit`` a packer opens only as many windows as its tokens need. Once all are open, a
+    piece that fits none is cut, along with any ``token_ids``. A stream then has less than one
+    sequence of padding, whatever the lengths are.
+
+    Sequence ids are unique but have holes. Further columns travel along; no pieces give no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    arrival = F.xxhash64(key, "start")
-    # Until a piece is placed, this column holds the number of its stream.
-    dealt = spread(pieces.withColumn("sequence_id", F.pmod(arrival, F.lit(streams))), "sequence_id")
+    dealt = pieces.select(F.struct("*").alias("piece")).withColumn("arrival", F.xxhash64("piece"))
+    dealt = spread(dealt.withColumn("stream", F.pmod("arrival", F.lit(streams))), "stream")
+    winding_down = F.when(F.col("arrival") >= 2 ** 62, -F.col("piece.length"))
+    order = ["winding_down", "arrival"]
+    whole_stream = Window.partitionBy("stream").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    needed = F.ceil(F.sum("piece.length").over(whole_stream) / capacity)
+    dealt = dealt.withColumn("winding_down", winding_down)
+    dealt = dealt.withColumn("max_windows", needed if cut_to_fit else F.lit(None).cast("long"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, packer = None, None
         for batch in batches:
-            places = []
-            for stream, length in zip(batch["sequence_id"].tolist(), batch["length"].tolist()):
+            rows, parts = pa.RecordBatch.from_struct_array(batch["piece"]), []
+            columns = batch["stream"], batch["max_windows"], rows["length"]
+            for row, (stream, limit, length) in enumerate(zip(*map(pa.Array.tolist, columns))):
                 if stream != current:
-                    current, packer = stream, SumOfSquaresPacker(capacity)
-                window, offset = packer.place(length)
-                places.append((window * streams + stream, offset))
-            sequences, offsets = np.array(places, np.int64).reshape(-1, 2).T
-            placed = batch.drop_columns("sequence_id")
-            placed = placed.append_column("sequence_id", pa.array(sequences))
-            yield placed.append_column("offset", pa.array(offsets))
+                    current, packer = stream, SumOfSquaresPacker(capacity, limit)
+                for start, size, window, offset in packer.place_parts(length):
+                    parts.append((row, start, size, window * streams + stream, offset))
+            yield _placed_parts(rows, np.array(parts, np.int64).reshape(-1, 5))
 
     schema = StructType([*pieces.schema, *StructType.fromDDL(_PLACE_COLUMNS)])
-    winding_down = F.when(arrival >= 2 ** 62, -F.col("length")).asc_nulls_first()
-    tiebreak = F.xxhash64(*(dealt[f"`{name}`"] for name in dealt.columns))
-    ordered = dealt.sortWithinPartitions("sequence_id", winding_down, arrival, tiebreak)
-    return ordered.mapInArrow(place, schema)
+    return dealt.sortWithinPartitions("stream", *order).mapInArrow(place, schema)
 
 
 def assemble_sequences(
@@ -182,3 +214,16 @@ def assemble_sequences(
         tokens.alias("n_tokens"),
         pieces["offset"].alias("piece_offsets"),
     )
+
+
+def _placed_parts(pieces: pa.RecordBatch, parts: np.ndarray) -> pa.RecordBatch:
+    """One row per part. Parts come in the order of their ids, which only get new boundaries."""
+    rows, starts, lengths, sequences, offsets = parts.T
+    columns = dict(zip(pieces.column_names, pieces.take(rows).columns))
+    columns.update(start=columns["start"].to_numpy() + starts, length=lengths)
+    if "token_ids" in columns:
+        ids = flat_bytes(pieces["token_ids"])[0]
+        columns["token_ids"] = packed_rows(ids, offsets_of(lengths) * ID_TYPE.itemsize)
+    placed = pa.record_batch(columns).cast(pieces.schema)
+    placed = placed.append_column("sequence_id", pa.array(sequences))
+    return placed.append_column("offset", pa.array(offsets))

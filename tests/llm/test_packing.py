@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -48,9 +49,35 @@ def test_a_long_stream_leaves_little_padding(spark):
     assert sum(lengths) > 0.985 * 2048 * windows.count()
 
 
-def test_sequences_hold_every_id_exactly_once(spark, path):
+def test_a_packer_cuts_only_when_all_its_windows_are_open():
+    packer = packing.SumOfSquaresPacker(10, max_windows=2)
+    assert [list(packer.place_parts(length)) for length in (7, 6, 6, 1)] == [
+        [(0, 7, 0, 0)], [(0, 6, 1, 0)], [(0, 4, 1, 6), (4, 2, 0, 7)], [(0, 1, 0, 9)]
+    ]
+    with pytest.raises(ValueError, match="doesn't fit"):
+        list(packer.place_parts(1))
+
+
+@pytest.mark.parametrize("choices", [[1_100], range(1, 2_049)], ids=["none pair up", "mixed"])
+def test_cutting_to_fit_leaves_less_than_a_sequence_of_padding_per_stream(spark, choices):
+    lengths = random.Random(2).choices(choices, k=900)
+    pieces = pa.table({"doc_id": range(900), "start": [0] * 900, "length": lengths})
+    placed = packing.place_pieces(spark.createDataFrame(pieces), 3, cut_to_fit=True).toPandas()
+    fills = placed.groupby("sequence_id").length.sum()
+    assert placed.groupby("doc_id").length.sum().tolist() == lengths
+    assert fills.max() <= 2048 and (2048 - fills).sum() < 3 * 2048
+
+
+def test_the_texts_of_one_key_go_to_all_packers(spark, path):
+    docs = documents(spark, [prose(n, 20) for n in range(200)], [None] * 200)
+    placed = packing.pack(docs, path, docs_per_stream=50).collect()
+    assert max(Counter(row.sequence_id % 4 for row in placed).values()) < 80
+
+
+@pytest.mark.parametrize("cut_to_fit", [False, True])
+def test_sequences_hold_every_id_exactly_once(spark, path, cut_to_fit):
     texts = [*ODD_TEXTS, " a" * 63, " a" * 64, prose(0, 20_000), *(prose(n, n) for n in range(40))]
-    placed = packing.pack(documents(spark, texts), path, capacity=64).cache()
+    placed = packing.pack(documents(spark, texts), path, capacity=64, cut_to_fit=cut_to_fit).cache()
     sequences = {
         row.sequence_id: row for row in packing.assemble_sequences(placed, capacity=64).collect()
     }
@@ -72,13 +99,12 @@ def test_sequences_hold_every_id_exactly_once(spark, path):
         assert len(sequences[number].token_ids) == 4 * (tokens if tokens.bit_count() == 1 else 64)
 
 
-def test_places_do_not_depend_on_partitioning_even_with_odd_keys(spark, path):
+@pytest.mark.parametrize("cut_to_fit", [False, True])
+def test_places_do_not_depend_on_partitioning_even_with_odd_keys(spark, path, cut_to_fit):
     docs = documents(spark, [prose(n, n) for n in range(60)], [None, None, 7, *range(57)])
     pieces = packing.cut_pieces(docs, path, capacity=64)
-    results = [
-        Counter(packing.place_pieces(pieces.repartition(parts), 3, capacity=64).collect())
-        for parts in (1, 5)
-    ]
+    place = partial(packing.place_pieces, streams=3, capacity=64, cut_to_fit=cut_to_fit)
+    results = [Counter(place(pieces.repartition(parts)).collect()) for parts in (1, 5)]
     assert results[0] == results[1]
     assert sum(row.start == 0 for row in results[0]) == 60
     assert len({(row.sequence_id, row.offset) for row in results[0]}) == results[0].total()
