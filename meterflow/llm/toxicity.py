@@ -89,17 +89,18 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from a sample of at most ``max_rows`` labelled documents and ``max_bytes`` of text.
 
-    A text that would take over a quarter of ``max_bytes`` isn't drawn. See ``training_examples``
-    for odd labels. Without toxic examples, every text scores near 0.
+    A key whose rows would take over a quarter of ``max_bytes`` isn't drawn, so neither a very long
+    nor a much repeated text crowds out the others. See ``training_examples`` for odd labels.
+    Without toxic examples, every text scores near 0.
     """
     examples = training_examples(docs, labels, label, max_rows, key=key, text=text)
-    examples = materialize(
-        examples.withColumn("bytes", F.octet_length("text")), "toxicity-examples"
-    )
-    examples = examples.where(F.col("bytes") <= max_bytes // 4)
-    totals = examples.select("draw", F.sum("bytes").over(Window.orderBy("draw")).alias("total"))
-    last_draw = totals.where(F.col("total") <= max_bytes).agg(F.max("draw")).first()[0]
-    sample = examples.where(F.col("draw") <= F.lit(last_draw)).toArrow()
+    size = F.greatest(F.octet_length("text"), F.lit(1))
+    examples = materialize(examples.withColumn("bytes", size), "toxicity-examples")
+    sizes = examples.groupBy("draw").agg(F.sum("bytes").alias("bytes"))
+    sizes = sizes.where(F.col("bytes") <= max_bytes // 4)
+    totals = sizes.select("draw", F.sum("bytes").over(Window.orderBy("draw")).alias("total"))
+    drawn = F.broadcast(totals.where(F.col("total") <= max_bytes))
+    sample = examples.join(drawn, "draw", "left_semi").toArrow()
     sample = sample.sort_by([("draw", "ascending"), ("text", "ascending")])
     return fit_from_documents(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1)
 

@@ -67,6 +67,17 @@ def test_toxic_documents_and_their_words_are_found_on_unseen_rows(spark):
     assert [texts[400][start:end] for start, end in rows[400].toxic_spans] == ["ZORGLE", "blargh"]
 
 
+def test_a_much_repeated_key_does_not_crowd_out_the_other_examples(spark):
+    marks = [int(n % 5 == 0) for n in range(300)]
+    texts = [insulting(n) if mark else prose(n, 60) for n, mark in enumerate(marks)]
+    drawn_first = spark.range(300).orderBy(F.xxhash64("id")).first().id
+    ids = [*range(300), *[drawn_first] * 2_000]
+    docs = documents(spark, [texts[n] for n in ids], ids)
+    model = toxicity.fit_toxicity(docs, labels(spark, "toxic", marks), max_bytes=200_000)
+    scores, _ = model.score(pa.array([insulting(999), prose(999, 60)]))
+    assert scores[0] >= 0.3 > scores[1]
+
+
 def test_trees_learn_an_interaction_and_are_walked_like_single_trees():
     values = np.random.default_rng(0).normal(size=(3_000, 4))
     marks = ((values[:, 0] > 0.3) & (values[:, 1] < 0)) | (values[:, 2] > 1)
