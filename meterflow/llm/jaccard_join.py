@@ -97,7 +97,10 @@ def drop_near_duplicates(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """The rows whose key ``similarity_classes`` keeps, with all their columns."""
+    """The rows whose key ``similarity_classes`` keeps, with all their columns.
+
+    Rows of one key stay or go together, and rows with a null key stay.
+    """
     classes = similarity_classes(docs, settings, key=key, text=text, count_links=False)
     dropped = materialize(classes.where(~F.col("kept")).select(key), "near-duplicates")
     return docs.join(dropped.hint("shuffle_hash"), docs[key] == dropped[key], "left_anti")
