@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes the documents that the one before kept. All but the last return documents again.
+Each stage takes the documents that the one before kept. All but the last return documents again,
+with every column that they came with, whatever its name. All stages read whole texts of any length,
+look at no columns but ``doc_id`` and ``text``, and turn an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -13,29 +15,48 @@ from meterflow.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. Without any labels, all documents stay."""
+    """Drop what the quality classifier scores below 0.7. Without any labels, all documents stay.
+
+    A null text is judged like an empty one. The text alone decides, so repeated rows share their
+    verdict and a null id changes nothing.
+    """
     model = quality.fit_quality(docs, jobs.training_labels(spark, sf_dir))
     return quality.keep_quality(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts equal but for the case of A-Z, keep the largest id. Null counts as empty."""
+    """Of texts equal but for the case of A-Z, keep the largest id.
+
+    A null text counts as empty, a null id as the smallest, and a repeated row stays once.
+    """
     return exact_dedup.drop_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by a shingle similarity of 0.8 or more, keep the smallest id."""
+    """Of each group linked by a shingle similarity of 0.8 or more, keep the smallest id.
+
+    Null, empty and blank texts form one group. Rows of one id stay or go together, and rows with a
+    null id stay.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mask and count ``n_chars`` anew. All documents stay."""
+    """Replace every secret by a mask and count ``n_chars`` anew.
+
+    All rows stay, also repeated ones and those with a null id. A null text stays null, with 0
+    characters.
+    """
     masked = secret_scans.redact_secrets(docs)
     return masked.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens in sequences of at most 2048, and return one row per piece."""
+    """Place all tokens in sequences of at most 2048, and return one row per piece.
+
+    A null or empty text is just the end token. Every row is packed, also repeated ones and those
+    with a null id.
+    """
     return jobs.packing_plan(docs)
 
 
