@@ -96,16 +96,16 @@ def pack(
     text: str = "text",
     capacity: int = SEQUENCE_TOKENS,
     docs_per_stream: int = 50_000,
-    cut_to_fit: bool = False,
+    max_padding: float | None = None,
 ) -> DataFrame:
     """``cut_pieces`` and then ``place_pieces``: every piece with its ids and its place.
 
     One packer takes about ``docs_per_stream`` documents. The more, the smaller is the share of
-    padding, or with ``cut_to_fit`` the share of documents that are cut to avoid it.
+    padding, or with ``max_padding`` the share of documents that are cut to avoid it.
     """
     pieces = cut_pieces(docs, tokenizer_path, key=key, text=text, capacity=capacity)
     streams = max(1, -(-docs.count() // docs_per_stream))
-    return place_pieces(pieces, streams, capacity=capacity, cut_to_fit=cut_to_fit)
+    return place_pieces(pieces, streams, capacity=capacity, max_padding=max_padding)
 
 
 def cut_pieces(
@@ -154,7 +154,11 @@ def cut_pieces(
 
 
 def place_pieces(
-    pieces: DataFrame, streams: int, *, capacity: int = SEQUENCE_TOKENS, cut_to_fit: bool = False
+    pieces: DataFrame,
+    streams: int,
+    *,
+    capacity: int = SEQUENCE_TOKENS,
+    max_padding: float | None = None,
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``start`` and a ``length``.
 
@@ -163,12 +167,14 @@ def place_pieces(
     packer. A packer passes each piece on at once and holds only its unfinished windows. To leave
     few of those, the last quarter of each stream arrives longest first.
 
-    With ``cut_to_fit`` a packer opens only as many windows as its tokens need. Once all are open, a
-    piece that fits none is cut, along with any ``token_ids``. A stream then has less than one
-    sequence of padding, whatever the lengths are.
+    With ``max_padding`` a packer opens only as many windows as that share of padding allows. Once
+    all are open, a piece that fits none is cut, along with any ``token_ids``. Whatever the lengths
+    are, a stream's padding is then within that share or less than one sequence.
 
     Sequence ids are unique but have holes. Further columns travel along; no pieces give no rows.
     """
+    if max_padding is not None and not 0 <= max_padding < 1:
+        raise ValueError(f"max_padding must be a share below 1, not {max_padding}")
     pieces = pieces.drop("sequence_id", "offset")
     dealt = pieces.select(F.struct("*").alias("piece")).withColumn("arrival", F.xxhash64("piece"))
     dealt = spread(dealt.withColumn("stream", F.pmod("arrival", F.lit(streams))), "stream")
@@ -177,9 +183,11 @@ def place_pieces(
     whole_stream = Window.partitionBy("stream").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
-    needed = F.ceil(F.sum("piece.length").over(whole_stream) / capacity)
-    dealt = dealt.withColumn("winding_down", winding_down)
-    dealt = dealt.withColumn("max_windows", needed if cut_to_fit else F.lit(None).cast("long"))
+    max_windows = F.lit(None).cast("long")
+    if max_padding is not None:
+        needed = F.sum("piece.length").over(whole_stream) / capacity
+        max_windows = F.greatest(F.ceil(needed), F.floor(needed / (1 - max_padding)))
+    dealt = dealt.withColumn("winding_down", winding_down).withColumn("max_windows", max_windows)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, packer = None, None

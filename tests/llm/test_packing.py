@@ -62,22 +62,35 @@ def test_a_packer_cuts_only_when_all_its_windows_are_open():
 def test_cutting_to_fit_leaves_less_than_a_sequence_of_padding_per_stream(spark, choices):
     lengths = random.Random(2).choices(choices, k=900)
     pieces = pa.table({"doc_id": range(900), "start": [0] * 900, "length": lengths})
-    placed = packing.place_pieces(spark.createDataFrame(pieces), 3, cut_to_fit=True).toPandas()
+    placed = packing.place_pieces(spark.createDataFrame(pieces), 3, max_padding=0).toPandas()
     fills = placed.groupby("sequence_id").length.sum()
     assert placed.groupby("doc_id").length.sum().tolist() == lengths
     assert fills.max() <= 2048 and (2048 - fills).sum() < 3 * 2048
 
 
+@pytest.mark.parametrize("max_padding, sequences, cut", [(0.05, 565, True), (0.5, 1_000, False)])
+def test_pieces_are_cut_only_as_far_as_the_allowance_requires(spark, max_padding, sequences, cut):
+    pieces = spark.range(1_000).selectExpr("id", "0 AS start", "1100 AS length")
+    placed = packing.place_pieces(pieces, 1, max_padding=max_padding).toPandas()
+    assert (placed.sequence_id.nunique(), len(placed) > 1_000) == (sequences, cut)
+
+
+def test_an_allowance_that_is_no_share_is_refused(spark):
+    with pytest.raises(ValueError, match="max_padding"):
+        packing.place_pieces(spark.range(1), 1, max_padding=1)
+
+
 def test_the_texts_of_one_key_go_to_all_packers(spark, path):
     docs = documents(spark, [prose(n, 20) for n in range(200)], [None] * 200)
     placed = packing.pack(docs, path, docs_per_stream=50).collect()
     assert max(Counter(row.sequence_id % 4 for row in placed).values()) < 80
 
 
-@pytest.mark.parametrize("cut_to_fit", [False, True])
-def test_sequences_hold_every_id_exactly_once(spark, path, cut_to_fit):
+@pytest.mark.parametrize("max_padding", [None, 0])
+def test_sequences_hold_every_id_exactly_once(spark, path, max_padding):
     texts = [*ODD_TEXTS, " a" * 63, " a" * 64, prose(0, 20_000), *(prose(n, n) for n in range(40))]
-    placed = packing.pack(documents(spark, texts), path, capacity=64, cut_to_fit=cut_to_fit).cache()
+    docs = documents(spark, texts)
+    placed = packing.pack(docs, path, capacity=64, max_padding=max_padding).cache()
     sequences = {
         row.sequence_id: row for row in packing.assemble_sequences(placed, capacity=64).collect()
     }
@@ -99,11 +112,11 @@ def test_sequences_hold_every_id_exactly_once(spark, path, cut_to_fit):
         assert len(sequences[number].token_ids) == 4 * (tokens if tokens.bit_count() == 1 else 64)
 
 
-@pytest.mark.parametrize("cut_to_fit", [False, True])
-def test_places_do_not_depend_on_partitioning_even_with_odd_keys(spark, path, cut_to_fit):
+@pytest.mark.parametrize("max_padding", [None, 0])
+def test_places_do_not_depend_on_partitioning_even_with_odd_keys(spark, path, max_padding):
     docs = documents(spark, [prose(n, n) for n in range(60)], [None, None, 7, *range(57)])
     pieces = packing.cut_pieces(docs, path, capacity=64)
-    place = partial(packing.place_pieces, streams=3, capacity=64, cut_to_fit=cut_to_fit)
+    place = partial(packing.place_pieces, streams=3, capacity=64, max_padding=max_padding)
     results = [Counter(place(pieces.repartition(parts)).collect()) for parts in (1, 5)]
     assert results[0] == results[1]
     assert sum(row.start == 0 for row in results[0]) == 60
