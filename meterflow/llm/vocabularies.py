@@ -9,8 +9,9 @@ from functools import cached_property
 from pathlib import Path
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
+from meterflow.llm.arrays import offsets_of
 from meterflow.llm.pretokens import ID_TYPE, Splitter
 
 
@@ -48,14 +49,32 @@ class ByteLevelTokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
+        # The library gets pre-tokens, so it needn't split them again.
+        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         return tokenizer
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes each id stands for. The vocabulary spells a byte as one character."""
+        vocabulary = self._library.get_vocab()
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, token in self._library.get_added_tokens_decoder().items():
+            sizes[number] = len(token.content.encode())
+        return sizes
+
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``pieces`` in a row, and how many each has."""
         words = [piece.decode() for piece in pieces]
-        encoded = self._library.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(pieces))
-        return np.array(encoded.ids, ID_TYPE), lengths
+        [encoded] = self._library.encode_batch_fast(
+            [words], is_pretokenized=True, add_special_tokens=False
+        )
+        ids = np.array(encoded.ids, ID_TYPE)
+        token_bounds = offsets_of(self._token_bytes[ids])
+        piece_bounds = offsets_of(np.fromiter(map(len, pieces), np.int64))
+        if token_bounds[-1] != piece_bounds[-1]:
+            raise ValueError("The tokenizer's tokens don't spell the text byte for byte")
+        return ids, np.diff(np.searchsorted(token_bounds, piece_bounds))
 
 
 def _splits_plainly(settings: dict) -> bool:
