@@ -108,11 +108,7 @@ def packed_pieces(
 
 def packing_plan(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Pack ``docs`` with up to 0.5% padding, and give each piece's ids as their CRC-32."""
-    tokenizer = tokenizer_file(TOKENIZER, tokenizers)
-    return packing.pack(docs, tokenizer, docs_per_stream=4_096, max_padding=0.005).select(
-        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens",
-        "sequence_id", "offset",
-    )
+    return packing.plan(docs, tokenizer_file(TOKENIZER, tokenizers), max_padding=0.005)
 
 
 def nearest_embeddings(

@@ -16,9 +16,11 @@ from meterflow.llm.pretokens import ID_TYPE, PieceCache
 from meterflow.llm.texts import Texts
 from meterflow.llm.vocabularies import ByteLevelTokenizer
 from meterflow.llm.workers import Shared, chunks, readable, spread
+from meterflow.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
+DOCS_PER_STREAM = 50_000
 
 _PIECE_COLUMNS = "start long, length long, token_ids binary, doc_tokens long"
 _PLACE_COLUMNS = "sequence_id long, offset long"
@@ -95,7 +97,7 @@ def pack(
     key: str = "doc_id",
     text: str = "text",
     capacity: int = SEQUENCE_TOKENS,
-    docs_per_stream: int = 50_000,
+    docs_per_stream: int = DOCS_PER_STREAM,
     max_padding: float | None = None,
 ) -> DataFrame:
     """``cut_pieces`` and then ``place_pieces``: every piece with its ids and its place.
@@ -104,10 +106,48 @@ def pack(
     padding, or with ``max_padding`` the share of documents that are cut to avoid it.
     """
     pieces = cut_pieces(docs, tokenizer_path, key=key, text=text, capacity=capacity)
-    streams = max(1, -(-docs.count() // docs_per_stream))
+    streams = _stream_count(docs, docs_per_stream)
     return place_pieces(pieces, streams, capacity=capacity, max_padding=max_padding)
 
 
+def plan(
+    docs: DataFrame,
+    tokenizer_path: str,
+    *,
+    key: str = "doc_id",
+    text: str = "text",
+    capacity: int = SEQUENCE_TOKENS,
+    docs_per_stream: int = DOCS_PER_STREAM,
+    max_padding: float | None = None,
+) -> DataFrame:
+    """Like ``pack``, but each piece travels with ``ids_crc32``, the CRC-32 of its ids, not them.
+
+    Only the documents that a packer has cut are encoded again, for the checksums of their parts.
+    """
+
+    def pieces_of(rows: DataFrame) -> DataFrame:
+        pieces = cut_pieces(rows, tokenizer_path, key=key, text=text, capacity=capacity)
+        return pieces.withColumn("_whole", F.struct(key, "start", "length", F.crc32("token_ids")))
+
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    pieces = pieces_of(docs).select(key, "start", "length", checksum, "doc_tokens", "_whole")
+    streams = _stream_count(docs, docs_per_stream)
+    placed = place_pieces(pieces, streams, capacity=capacity, max_padding=max_padding)
+    placed = materialize(placed, "placed-pieces")
+    is_part = F.col("length") < F.col("_whole.length")
+    parts = placed.where(is_part)
+    if parts.isEmpty():
+        return placed.drop("_whole")
+
+    wanted = materialize(parts.select(F.xxhash64(key).alias("_key")).distinct(), "cut-documents")
+    cut_docs = docs.select(key, text).join(wanted, F.xxhash64(key) == F.col("_key"), "left_semi")
+    ids = pieces_of(cut_docs).select("_whole", "token_ids").dropDuplicates(["_whole"])
+    skipped = (F.col("start") - F.col("_whole.start")) * ID_TYPE.itemsize
+    own = F.substring("token_ids", skipped + 1, F.col("length") * ID_TYPE.itemsize)
+    parts = parts.join(ids, "_whole").withColumn("ids_crc32", F.crc32(own))
+    return placed.where(~is_part).unionByName(parts.drop("token_ids")).drop("_whole")
+
+
 def cut_pieces(
     docs: DataFrame,
     tokenizer_path: str,
@@ -224,6 +264,10 @@ def assemble_sequences(
     )
 
 
+def _stream_count(docs: DataFrame, docs_per_stream: int) -> int:
+    return max(1, -(-docs.count() // docs_per_stream))
+
+
 def _placed_parts(pieces: pa.RecordBatch, parts: np.ndarray) -> pa.RecordBatch:
     """One row per part. Parts come in the order of their ids, which only get new boundaries."""
     rows, starts, lengths, sequences, offsets = parts.T

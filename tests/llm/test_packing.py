@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 from collections import Counter, defaultdict
 from functools import partial
 
@@ -123,5 +124,22 @@ def test_places_do_not_depend_on_partitioning_even_with_odd_keys(spark, path, ma
     assert len({(row.sequence_id, row.offset) for row in results[0]}) == results[0].total()
 
 
+def test_a_plan_has_the_checksums_of_cut_pieces_even_with_odd_keys(spark, path):
+    texts = [f"{letter}{' a' * 38}" for letter in "abcdefghijkk"]
+    keys = [None] * 6 + [7] * 6
+    rows = packing.plan(documents(spark, texts, keys), path, capacity=64, max_padding=0).collect()
+    encoded = [[*ids.ids, 1] for ids in Tokenizer.from_file(path).encode_batch(texts)]
+    assert len(rows) > len(texts) and sum(row.length for row in rows) == sum(map(len, encoded))
+    begun = []
+    for row in rows:
+        sources = [
+            (key, text) for key, text, ids in zip(keys, texts, encoded) if key == row.doc_id
+            and zlib.crc32(np.array(ids[row.start:row.start + row.length], "<u4")) == row.ids_crc32
+        ]
+        assert sources
+        begun += sources[:1] * (row.start == 0)
+    assert Counter(begun) == Counter(zip(keys, texts))
+
+
 def test_no_documents_give_no_pieces(spark, path):
     assert packing.pack(documents(spark, []), path).collect() == []
