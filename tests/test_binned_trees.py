@@ -6,7 +6,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from meterflow.models import binned
-from meterflow.models.ensembles import BoostingSettings, Forecaster
+from meterflow.models.ensembles import BoostingSettings, Forecaster, ForestSettings
 
 FEATURES = ["a", "b", "c"]
 
@@ -55,6 +55,34 @@ def test_every_round_draws_its_own_share_of_rows_and_features(points, fit_large)
     assert len({root.split().featureIndex() for root in roots}) > 1
 
 
+def test_a_forest_bootstraps_all_rows_and_is_as_good_as_spark_mls(
+    spark, points, fit_large, tmp_path
+):
+    settings = ForestSettings(20, min_split=150, min_leaf=20)
+    plain = Forecaster.fit(points, FEATURES, settings, ["id"])
+    model = fit_large(points, settings)
+    actual = points.toArrow().sort_by("id")["consumption_gt"].to_numpy()
+    error, plain_error = (np.abs(estimates(m, points) - actual).mean() for m in (model, plain))
+    assert error == pytest.approx(plain_error, rel=0.1)
+
+    model.pipeline.stages[-1].save(str(tmp_path / "forest"))
+    nodes = spark.read.parquet(str(tmp_path / "forest" / "data")).select("nodeData.*").collect()
+    sizes = [node.rawCount for node in nodes if node.id == 0]
+    assert sizes == pytest.approx([4_000] * 20, rel=0.06) and len(set(sizes)) > 10
+    assert all(node.rawCount >= (150 if node.leftChild >= 0 else 20) for node in nodes)
+
+
+def test_a_fit_ignores_the_layout_and_stays_within_the_targets(points, fit_large, monkeypatch):
+    monkeypatch.setattr(binned, "_BLOCK_ROWS", 300)
+    mostly_zero = F.when(F.col("a") < 25, 0.0).otherwise(F.col("consumption_gt") + 3)
+    rows = points.withColumn("consumption_gt", mostly_zero)
+    first, second = (
+        estimates(fit_large(given, ForestSettings(2, max_depth=10), [*FEATURES, "id"]), rows)
+        for given in (rows, rows.repartition(3, "b"))
+    )
+    assert list(first) == list(second) and first.min() == 0
+
+
 def test_an_infinite_target_is_refused(points, fit_large):
     broken = F.when(F.col("id") == 7, float("inf")).otherwise(F.col("consumption_gt"))
     with pytest.raises(Exception, match="must be finite"):
