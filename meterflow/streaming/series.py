@@ -26,7 +26,8 @@ from meterflow.operators.features import (
     history_reach,
     snapshot_residuals,
 )
-from meterflow.operators.timeline import POSITION, SIZE, Timeline, timeline
+from meterflow.operators.groups import Groups
+from meterflow.operators.timeline import POSITION, SIZE, Timeline, in_order
 from meterflow.plans.inputs import READING, SERIES
 from meterflow.settings import D2, D3, FROZEN_THRESHOLD, DetectorSettings
 from meterflow.sources.outputs import Output, Versioned
@@ -133,7 +134,7 @@ def _follow_series(
             rows = rows.unionByName(tails.read(touched).withColumn(_DUE, F.lit(False)))
         accepted, set_aside = _admit(rows)
         is_tail = F.col(POSITION) >= F.col(SIZE) - memory
-        advanced = step(timeline(accepted, SERIES, ["ts"])).with_columns({"_tail": is_tail})
+        advanced = step(_per_series(accepted, ["ts"])).with_columns({"_tail": is_tail})
         result = materialize(advanced.rows, "advanced")
         output.table(f"{name}_set_aside").append(set_aside, label)
         output.table(name).append(result.where(_DUE).select(*columns), label)
@@ -168,6 +169,11 @@ def _id_cuts(backlog: DataFrame, pace: Pace) -> list[int]:
     return sorted(set(cuts) - {_GREATEST_ID})
 
 
+def _per_series(stored: DataFrame, order: Sequence[str]) -> Timeline:
+    """Each series in order. A longer backlog gets more tasks instead of larger ones."""
+    return in_order(Groups.of(stored, SERIES).spread(stored.count()), order)
+
+
 def _admit(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Tell the rows that move their series' clock forward from the others, which get a reason."""
     ts, latest, is_new = F.col("ts"), F.col("_latest"), F.col(_DUE)
@@ -178,7 +184,7 @@ def _admit(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(ts == latest, "repeated")
         .when(ts < latest, "late")
     )
-    arrivals = timeline(rows, SERIES, [_DUE, "reading_id"])
+    arrivals = _per_series(rows, [_DUE, "reading_id"])
     arrivals = arrivals.attach({"_last_id": F.max(F.when(~is_new, F.col("reading_id")))})
     arrivals = arrivals.running("_latest", F.max, F.when(~overtaken, ts)).rows
     judged = materialize(arrivals.select(*rows.columns, reason.alias("reason")), "judged")

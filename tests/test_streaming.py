@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterflow import catalog
 from meterflow.operators.groups import BLOCK_ROWS_OPTION
 from meterflow.sources.outputs import Output
+from meterflow.sources.scratch import materialize
 from meterflow.streaming.runner import Pace
 from meterflow.streaming.series import stream_persistent_alerts
 from meterflow.streaming.upserts import stream_pv_grid, stream_workbook_upsert
@@ -204,3 +205,26 @@ def test_workbook_files_are_picked_up_from_a_folder(spark, tmp_path):
         (inbox / "series=5" / name).write_bytes(workbook(five_sheets(target=[[START, kwh]])))
         rows = stream_workbook_upsert(spark, data_dir, tmp_path / "output", inbox=str(inbox))
         assert [(row.series_id, row.consumption_gt) for row in rows.collect()] == [(5, kwh)]
+
+
+def test_a_long_backlog_is_sorted_in_tasks_of_bounded_size(
+    spark, tmp_path, block_rows, monkeypatch
+):
+    readings = [
+        {"reading_id": n, "series_id": n // 10, "ts": START + n % 10 * STEP,
+         "consumption_d2": float(n % 3), "consumption_d3": 0.0}
+        for n in range(3_000)
+    ]
+    write_table(tmp_path, "consumption", readings, "backlog")
+    task_rows = []
+
+    def recording(rows, purpose):
+        stored = materialize(rows.withColumn("task", F.spark_partition_id()), purpose)
+        task_rows.extend(column(stored.groupBy("task").count(), "count"))
+        return stored.drop("task")
+
+    monkeypatch.setattr("meterflow.streaming.series.materialize", recording)
+    block_rows(20)
+    alerts = stream_persistent_alerts(spark, str(tmp_path))
+    assert_same_rows(alerts, stated(str(tmp_path), "stream_persistent_alerts"))
+    assert max(task_rows) <= 400
