@@ -1,5 +1,7 @@
 """Trees on many rows are those that Spark ML grows, without its cache per row and tree."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -96,3 +98,21 @@ def test_the_results_of_many_tasks_are_merged_in_order_a_few_at_a_time(spark, mo
 
     monkeypatch.setattr(binned, "_FAN_IN", 3)
     assert binned._combine(spark.sparkContext.parallelize("abcdefgh", 11), join) == "abcdefgh"
+
+
+def test_renewing_the_residuals_applies_only_the_new_trees(points, fit_large, monkeypatch):
+    applied = []
+
+    def recording(function, *arguments):
+        if function is binned._after:
+            applied.append(len(arguments[0]))
+        return partial(function, *arguments)
+
+    settings = BoostingSettings(9, max_depth=1, row_share=1.0, feature_share=1.0)
+    plain = Forecaster.fit(points, FEATURES, settings, ["id"])
+    monkeypatch.setattr(binned, "partial", recording)
+    monkeypatch.setattr(binned, "_ROUNDS_PER_CACHE", 2)
+    monkeypatch.setattr(binned, "_ROUNDS_PER_LINEAGE", 6)
+    model = fit_large(points, settings)
+    assert applied == [2, 2, 6, 2]
+    np.testing.assert_allclose(estimates(model, points), estimates(plain, points), atol=1e-10)
