@@ -30,3 +30,11 @@ def test_a_split_by_rank_is_stored_only_for_an_output_folder(spark, fleet, copie
     kept = JOBS["boosted_challenger"](spark, fleet, str(tmp_path), boosting=BoostingSettings(1))
     assert len(copies) == 3
     assert_same_rows(result, kept)
+
+
+@pytest.mark.parametrize("job", ["boosted_forecast"])
+def test_a_boosted_fit_stores_no_ids_or_history_that_it_ignores(spark, fleet, copies, job):
+    JOBS[job](spark, fleet, boosting=BoostingSettings(1))
+    stored = set(copies[-1].column_names)
+    assert "consumption_d2_roll24" in stored
+    assert not stored & {"consumption_d3_roll24", "reading_id", "check_id", "input_id"}
