@@ -32,7 +32,7 @@ def test_a_split_by_rank_is_stored_only_for_an_output_folder(spark, fleet, copie
     assert_same_rows(result, kept)
 
 
-@pytest.mark.parametrize("job", ["boosted_forecast"])
+@pytest.mark.parametrize("job", ["boosted_forecast", "d2_only_anomalies"])
 def test_a_boosted_fit_stores_no_ids_or_history_that_it_ignores(spark, fleet, copies, job):
     JOBS[job](spark, fleet, boosting=BoostingSettings(1))
     stored = set(copies[-1].column_names)
