@@ -59,7 +59,7 @@ def forest_alert_review(
     series' ``first_cases`` and chart ``overlay``.
     """
     study = open_study(spark, data_dir, output, year)
-    flags = study.consensus_flags(study.forest(forest), detector)
+    flags = study.consensus_flags(study.forest(forest), detector, study.flag_inputs, ["*"])
     flagged = study.output.save("reviewed_rows", flags.where(is_test()))
     judged = validation.with_own_verdict(flagged)
     confusion = validation.score_detectors(judged, (), CLEAN_FLAGS)

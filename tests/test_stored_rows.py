@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from meterflow import catalog
-from meterflow.models.ensembles import BoostingSettings
+from meterflow.models.ensembles import BoostingSettings, ForestSettings
 from tests.support.compare import assert_same_rows
 
 JOBS = catalog.jobs()
@@ -38,3 +38,10 @@ def test_a_boosted_fit_stores_no_ids_or_history_that_it_ignores(spark, fleet, co
     stored = set(copies[-1].column_names)
     assert "consumption_d2_roll24" in stored
     assert not stored & {"consumption_d3_roll24", "reading_id", "check_id", "input_id"}
+
+
+def test_reviewing_alerts_stores_features_with_the_test_scores_only(spark, fleet, copies):
+    JOBS["forest_alert_review"](spark, fleet, forest=ForestSettings(1))
+    scored = next(table for table in copies if "pred_gt" in table.column_names).to_pandas()
+    assert set(scored.split) == {"train", "test"}
+    assert (scored.temp_d2.notna() == (scored.split == "test")).all()
