@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 
@@ -52,3 +53,16 @@ def both_routes(request, block_rows):
     """Run a test with every group in one task, and with groups of over five rows split."""
     if request.param == "split groups":
         block_rows(5)
+
+
+@pytest.fixture
+def new_shuffle_files(spark):
+    """List the shuffle files on disk that weren't there when the test began."""
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in disk.localDirsString()]
+
+    def present():
+        return {file for folder in folders for file in folder.rglob("shuffle_*.data")}
+
+    earlier = present()
+    return lambda: present() - earlier

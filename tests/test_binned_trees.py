@@ -116,3 +116,8 @@ def test_renewing_the_residuals_applies_only_the_new_trees(points, fit_large, mo
     model = fit_large(points, settings)
     assert applied == [2, 2, 6, 2]
     np.testing.assert_allclose(estimates(model, points), estimates(plain, points), atol=1e-10)
+
+
+def test_a_fit_leaves_none_of_its_shuffled_rows_on_disk(points, new_shuffle_files):
+    binned.fit_binned(points.repartition(2, "id"), FEATURES, ForestSettings(1, 1).regressor())
+    assert not new_shuffle_files()
