@@ -188,3 +188,9 @@ def test_unsettled_readings_are_screened_against_the_stored_fence(spark, fleet,
     assert set() < set(used.collect()) <= set(stored.collect())
     with pytest.raises(ValueError, match="learned for consumption_d3"):
         unsettled_fence_flags(spark, fleet, output.folder, estimate="consumption_d2")
+
+
+def test_tables_are_compressed_with_zstd(spark, tmp_path):
+    Output(spark, str(tmp_path)).save("numbers", spark.range(100))
+    files = [pq.read_metadata(file) for file in (tmp_path / "numbers").glob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
