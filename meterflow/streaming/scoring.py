@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from meterflow.plans.inputs import READING, SERIES, STUDY_INPUT, open_study
 from meterflow.settings import D2, FROZEN_THRESHOLD, IMPLAUSIBLE, LABEL_D2, STUDY_YEAR
 from meterflow.sources.outputs import Output, Table, Versioned
 from meterflow.sources.scratch import materialize
+from meterflow.sources.tables import require_columns
 from meterflow.streaming.runner import Pace, append_files, arriving, run_batches
 
 
@@ -87,25 +90,28 @@ def stream_forecast_scoring(
     if not (inbox and has_model and folder.table(STUDY_INPUT).exists()):
         study = open_study(spark, data_dir, folder.folder, year)
         if not has_model:
-            study.forest(forest)
-        inbox = inbox or _hand_over(study.prepared, folder.table("scoring_inbox"))
+            replace(study, keeps_rows=bool(output)).forest(forest)
+        features = Versioned(spark, model_path).note["features"]
+        needed = list(dict.fromkeys([*READING, "position", D2, *features]))
+        inbox = inbox or _hand_over(study.prepared, needed, folder.table("scoring_inbox"))
     model = Forecaster.load(spark, model_path)
     reader = pace.reader(spark).schema(folder.table(STUDY_INPUT).schema)
     rows = reader.option("recursiveFileLookup", "true").parquet(inbox)
     return append_files(flag_early(model, rows, threshold), folder, "scores", pace)
 
 
-def _hand_over(prepared: DataFrame, inbox: Table) -> str:
-    """Append the readings that ``inbox`` hasn't had yet, and return its folder."""
-    rows = prepared
+def _hand_over(prepared: DataFrame, columns: list[str], inbox: Table) -> str:
+    """Append ``columns`` of the readings that ``inbox`` hasn't had yet, and return its folder."""
+    require_columns(prepared, columns, "The input to score")
+    rows = prepared.select(columns)
     if inbox.exists():
         had = inbox.read()
-        new = materialize(prepared.join(had, "reading_id", "anti"), "new-readings")
+        new = materialize(rows.join(had, "reading_id", "anti"), "new-readings")
         ranked = timeline(new, SERIES, ["position"]).numbered("_rank").rows
         starts = materialize(had.groupBy(*SERIES).agg(F.count("*").alias("_start")), "starts")
         position = F.coalesce("_start", F.lit(0)) + F.col("_rank")
         rows = lookup(ranked, starts, SERIES).withColumn("position", position)
-    inbox.append(rows.select(prepared.columns))
+    inbox.append(rows.select(columns))
     return inbox.path
 
 

@@ -45,3 +45,10 @@ def test_reviewing_alerts_stores_features_with_the_test_scores_only(spark, fleet
     scored = next(table for table in copies if "pred_gt" in table.column_names).to_pandas()
     assert set(scored.split) == {"train", "test"}
     assert (scored.temp_d2.notna() == (scored.split == "test")).all()
+
+
+def test_the_scoring_stream_is_handed_only_what_it_reads(spark, fleet, copies):
+    JOBS["stream_forecast_scoring"](spark, fleet, forest=ForestSettings(1))
+    prepared, inbox = copies
+    assert len(inbox) == len(prepared)
+    assert not {"consumption_gt", "plaus_d2_15m", "check_id"} & set(inbox.column_names)
