@@ -121,3 +121,12 @@ def test_renewing_the_residuals_applies_only_the_new_trees(points, fit_large, mo
 def test_a_fit_leaves_none_of_its_shuffled_rows_on_disk(points, new_shuffle_files):
     binned.fit_binned(points.repartition(2, "id"), FEATURES, ForestSettings(1, 1).regressor())
     assert not new_shuffle_files()
+
+
+def test_drawing_among_some_rows_gives_their_part_of_the_whole_sample():
+    sampler = binned._Sampler(7, np.repeat(np.arange(4, dtype=np.uint8), binned._LOTS // 4))
+    block, among = ((3, 1), None, None), np.arange(1_001) % 3 == 0
+    lots = np.frombuffer(np.random.default_rng([7, 5, 1, 3, 1]).bytes(2 * len(among)), "<u2")
+    expected = sampler.copies[lots] * among
+    drawn, copies = sampler.draw(5, block, among)
+    assert list(drawn) == list(np.flatnonzero(expected)) and list(copies) == list(expected[drawn])
