@@ -4,6 +4,7 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
@@ -130,3 +131,21 @@ def test_drawing_among_some_rows_gives_their_part_of_the_whole_sample():
     expected = sampler.copies[lots] * among
     drawn, copies = sampler.draw(5, block, among)
     assert list(drawn) == list(np.flatnonzero(expected)) and list(copies) == list(expected[drawn])
+
+
+def test_many_tasks_are_packed_into_few_that_grow_the_same_trees(points, monkeypatch):
+    def fitted():
+        rows = points.repartition(6, "id").sortWithinPartitions("id")
+        model = binned.fit_binned(rows, FEATURES, ForestSettings(2, 2).regressor())
+        return [model.predict(Vectors.dense(a, a % 7, a % 3)) for a in range(40)]
+
+    def counting(blocks, forest):
+        n_tasks.append(blocks.getNumPartitions())
+        return bag(blocks, forest)
+
+    n_tasks, bag = [], binned._bag
+    monkeypatch.setattr(binned, "_bag", counting)
+    unpacked = fitted()
+    monkeypatch.setattr(binned, "_FAN_IN", 3)
+    monkeypatch.setattr(binned, "_PACKED_TASKS", 2)
+    assert fitted() == pytest.approx(unpacked, abs=1e-12) and n_tasks == [6, 2]
