@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from meterflow.functions import clock
 from meterflow.operators import datasets
 from meterflow.operators.alignment import regrid
 from meterflow.operators.groups import BLOCK_ROWS_OPTION, Groups
@@ -75,3 +76,15 @@ def test_a_long_gap_is_filled_by_many_tasks(plain):
     readings = [(1, datetime(year, 1, 1), 1.0) for year in (2025, 2035)]
     rows = plain.createDataFrame(readings, "key int, ts timestamp_ntz, v double")
     assert largest_share(regrid(rows, ["key"], ["v"])) < 0.4
+
+
+def test_readings_are_counted_per_time_only_if_their_repeats_could_crowd_a_task(plain, monkeypatch):
+    def sides(repeats):
+        ts = clock.moment("2025-03-01") + clock.quarter_hours(F.greatest("id", F.lit(0)))
+        return [plain.range(-repeats, 1_500).select(F.lit(1).alias("key"), ts.alias("ts"))] * 3
+
+    expected = JoinSizes.of(sides(6), ["key"])
+    large = JoinSizes.of_readings(sides(7), ["key"]).largest_groups
+    assert [group["size"] for group in large] == [1_499 + 8**3]
+    monkeypatch.setattr(JoinSizes, "of", lambda *_: pytest.fail("Counted per time"))
+    assert JoinSizes.of_readings(sides(6), ["key"]) == expected
