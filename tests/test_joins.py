@@ -1,5 +1,6 @@
 """Joins spread a much-repeated time over tasks, in a session without any help from Spark."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -88,3 +89,13 @@ def test_readings_are_counted_per_time_only_if_their_repeats_could_crowd_a_task(
     assert [group["size"] for group in large] == [1_499 + 8**3]
     monkeypatch.setattr(JoinSizes, "of", lambda *_: pytest.fail("Counted per time"))
     assert JoinSizes.of_readings(sides(6), ["key"]) == expected
+
+
+def shuffle_keys(rows) -> list[str]:
+    plan = re.sub(r"#\d+L?", "", rows._jdf.queryExecution().executedPlan().toString())
+    return sorted(re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan))
+
+
+def test_ordinary_areas_are_put_on_the_grid_with_one_shuffle(plain, fleet):
+    grid = regrid(read_sources(plain, fleet)["pv"], ["area_id"], ["pv_d2"], 2025)
+    assert shuffle_keys(grid) == ["area_id"]
