@@ -16,7 +16,7 @@ from meterflow.operators.groups import union_all
 from meterflow.operators.leakage import features_judged
 from meterflow.operators.reports import Line, expand, top
 from meterflow.operators.splits import audit_split, is_test
-from meterflow.settings import D2, SETTLED, DetectorSettings
+from meterflow.settings import D2, D3, LABEL_D2, SETTLED, DetectorSettings
 from meterflow.sources.scratch import materialize
 
 SIGNOFF_SCHEMA = "section string, item string, value double, detail string, passed boolean"
@@ -33,7 +33,8 @@ def sign_off(
     training doesn't reach into the test period, that the model beats both snapshots, and that
     consensus alerts are more often implausible than readings in general.
     """
-    flagged, _ = flag_by_consensus(scored, keys, DetectorSettings())
+    judged = scored.select(*keys, "position", "ts", "split", D2, D3, SETTLED, LABEL_D2, PREDICTION)
+    flagged, _ = flag_by_consensus(judged, keys, DetectorSettings())
     tested = materialize(flagged.where(is_test()), "tested")
     audit = audit_split(scored)
     return union_all([

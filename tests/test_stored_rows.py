@@ -52,3 +52,8 @@ def test_the_scoring_stream_is_handed_only_what_it_reads(spark, fleet, copies):
     prepared, inbox = copies
     assert len(inbox) == len(prepared)
     assert not {"consumption_gt", "plaus_d2_15m", "check_id"} & set(inbox.column_names)
+
+
+def test_signing_off_flags_the_scores_without_their_features(spark, fleet, copies):
+    JOBS["tuned_forest_sanity_checks"](spark, fleet, grid={"n_trees": [1], "max_depth": [1]})
+    assert ["pred_gt" in table.column_names for table in copies] == [False, True]
