@@ -99,3 +99,11 @@ def shuffle_keys(rows) -> list[str]:
 def test_ordinary_areas_are_put_on_the_grid_with_one_shuffle(plain, fleet):
     grid = regrid(read_sources(plain, fleet)["pv"], ["area_id"], ["pv_d2"], 2025)
     assert shuffle_keys(grid) == ["area_id"]
+
+
+def test_one_shuffle_by_series_serves_both_joins_and_the_numbering(plain, fleet):
+    options = plain.conf.getAll
+    with datasets.preparing(plain):
+        keys = shuffle_keys(datasets.prepare(read_sources(plain, fleet)))
+    assert keys == ["area_id"] * 2 + ["area_id, _day"] * 3 + ["series_id"] * 3
+    assert plain.conf.getAll == options
