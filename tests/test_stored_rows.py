@@ -57,3 +57,10 @@ def test_the_scoring_stream_is_handed_only_what_it_reads(spark, fleet, copies):
 def test_signing_off_flags_the_scores_without_their_features(spark, fleet, copies):
     JOBS["tuned_forest_sanity_checks"](spark, fleet, grid={"n_trees": [1], "max_depth": [1]})
     assert ["pred_gt" in table.column_names for table in copies] == [False, True]
+
+
+def test_a_study_of_workbooks_stores_only_the_split_with_history(spark, supplied_tables, copies):
+    models = {"forest": ForestSettings(1), "boosting": BoostingSettings(1)}
+    JOBS["workbook_to_hybrid_output"](spark, supplied_tables("sf0.001"), **models)
+    splits = [table.column_names for table in copies if "split" in table.column_names]
+    assert ["consumption_d2_lag1" in columns for columns in splits] == [True]
