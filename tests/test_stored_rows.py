@@ -5,7 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from meterflow import catalog
 from meterflow.models.ensembles import BoostingSettings, ForestSettings
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, stated
 
 JOBS = catalog.jobs()
 
@@ -64,3 +64,8 @@ def test_a_study_of_workbooks_stores_only_the_split_with_history(spark, supplied
     JOBS["workbook_to_hybrid_output"](spark, supplied_tables("sf0.001"), **models)
     splits = [table.column_names for table in copies if "split" in table.column_names]
     assert ["consumption_d2_lag1" in columns for columns in splits] == [True]
+
+
+def test_the_lagged_rows_are_not_stored_on_their_way_to_the_caller(spark, fleet, copies):
+    assert_same_rows(JOBS["lagged_dataset"](spark, fleet), stated(fleet, "lagged_dataset"))
+    assert len(copies) == 1
