@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,15 @@ from meterflow.settings import SETTLED
 
 _BLOCKS_PER_TASK = 4
 
+# Trees are grown side by side up to these limits, within which their arrays stay in cache.
+_TREES_AT_ONCE = 8
+_ROWS_AT_ONCE = 40_000
+_NODES_AT_ONCE = 32
+
+_LEAST_GAIN = 1e-24
+# Far more than what rounding does to a sum, as a share of the sum of its terms' magnitudes.
+_ROUNDING = 1e-12
+
 
 def forecast_per_key(
     rows: DataFrame, key: str, features: Sequence[str], settings: ForestSettings
@@ -86,39 +96,99 @@ def forest_estimates(
         distinct, lows = np.unique(seen), np.unique(np.quantile(seen, shares, method="lower"))
         highs = np.append(distinct, np.inf)[np.searchsorted(distinct, lows, "right")]
         bins.append(np.searchsorted((lows + highs) / 2, feature))
-    bins, random, total = np.array(bins), np.random.default_rng(settings.seed), 0
-    for _ in range(settings.n_trees):
-        weights = random.poisson(size=len(target))
-        total += tree_estimates(bins, target, weights if weights.any() else weights + 1, settings)
+    bins = np.array(bins, np.min_scalar_type(settings.max_bins))
+    random, total = np.random.default_rng(settings.seed), 0
+    at_once = max(1, min(_TREES_AT_ONCE, _ROWS_AT_ONCE // bins.shape[1]))
+    for first in range(0, settings.n_trees, at_once):
+        weights = random.poisson(size=(min(at_once, settings.n_trees - first), len(target)))
+        weights[~weights.any(axis=1)] = 1
+        total = sum(tree_estimates(bins, target, weights, settings), total)
     return np.clip(total / settings.n_trees, target.min(), target.max())
 
 
 def tree_estimates(
     bins: np.ndarray, target: np.ndarray, weights: np.ndarray, settings: ForestSettings
 ) -> np.ndarray:
-    """Grow one tree level by level. Columns of ``bins`` beyond the target are to be estimated."""
-    drawn = np.flatnonzero(weights)
-    bins, n_drawn = np.hstack([bins[:, drawn], bins[:, len(target):]]), len(drawn)
-    amounts = weights[drawn].astype(float), weights[drawn] * target[drawn]
-    nodes, width, n_bins = np.zeros(bins.shape[1], np.int64), 1, bins.max() + 1
-    for _ in range(settings.depth_limit):
-        cells = nodes[:n_drawn] * n_bins + bins[:, :n_drawn]
-        count, total = (_sums_up_to_each_bin(cells, amount, width, n_bins) for amount in amounts)
-        size, right_count = count[..., -1:], count[..., -1:] - count
-        gain = (total - count * total[..., -1:] / size) ** 2 / np.maximum(count * right_count, 1)
-        gain *= (np.minimum(count, right_count) >= settings.min_leaf) & (size >= settings.min_split)
-        splits = gain.max(axis=(1, 2)) > 1e-24
-        if not splits.any():
+    """Grow a tree, or one per row of ``weights``, and estimate the ``bins`` beyond the target.
+
+    A level sums only the smaller child of each split; the other is what remains of their parent.
+    Where the rounding of that difference could decide a split, the child is summed after all.
+    """
+    samples, asked = np.atleast_2d(weights), np.arange(len(target), bins.shape[1])
+    (trees, drawn), level = np.nonzero(samples > 0), np.arange(len(samples))
+    amounts = samples[trees, drawn].astype(complex)
+    amounts.imag = amounts.real * target[drawn]
+    rows = np.concatenate([drawn, np.tile(asked, len(level))])
+    nodes, width = np.concatenate([trees, level.repeat(len(asked))]), len(level)
+    # A histogram has the bins of all features in one line, each feature's between two bounds.
+    bounds = np.append(0, np.cumsum(bins.max(axis=1).astype(int) + 1))
+    by_row = bins.T.copy()
+
+    def histograms(wanted: np.ndarray) -> np.ndarray:
+        starts = np.full(width, -1)
+        starts[wanted] = np.arange(len(wanted)) * bounds[-1]
+        starts = starts.take(nodes[:len(drawn)])
+        members = np.flatnonzero(starts >= 0)
+        starts, own_amounts = starts.take(members), amounts.take(members)
+        sums = np.zeros(len(wanted) * bounds[-1], complex)
+        for feature, bound in zip(by_row.take(drawn.take(members), axis=0).T.copy(), bounds):
+            np.add.at(sums[bound:], starts + feature, own_amounts)
+        return sums.reshape(len(wanted), bounds[-1])
+
+    sums, noise = histograms(level), _ROUNDING * np.abs(amounts.imag).sum()
+    n_summed = len(level)
+    for depth in range(1, settings.depth_limit + 1):
+        cells, gain, lead, left_is_smaller = _best_cuts(sums, bounds, settings)
+        unsure = n_summed + np.flatnonzero(~(lead[n_summed:] > noise))
+        if len(unsure):
+            sums[unsure] = histograms(level[unsure])
+            exact = _best_cuts(sums[unsure], bounds, settings)
+            cells[unsure], gain[unsure], _, left_is_smaller[unsure] = exact
+        splits = np.flatnonzero(gain > _LEAST_GAIN)
+        if not len(splits):
             break
-        feature, cut = np.divmod(gain.reshape(width, -1).argmax(axis=1), n_bins)
-        right = splits[nodes] & (bins[feature[nodes], np.arange(len(nodes))] > cut[nodes])
-        nodes = np.where(right, width + splits.cumsum()[nodes] - 1, nodes)
-        width += splits.sum()
-    count, total = (np.bincount(nodes[:n_drawn], amount, width) for amount in amounts)
-    return (total / count)[nodes[n_drawn:]]
-
-
-def _sums_up_to_each_bin(cells: np.ndarray, amount: np.ndarray, n_nodes: int, n_bins: int):
-    """Indexed by node, feature and bin."""
-    histograms = [np.bincount(row, amount, n_nodes * n_bins).reshape(n_nodes, -1) for row in cells]
-    return np.stack(histograms, axis=1).cumsum(axis=2)
+        # A left child keeps its parent's number.
+        left, right = level[splits], width + np.arange(len(splits))
+        feature, cut, step = np.zeros((3, width), np.intp)
+        feature[left] = bounds.searchsorted(cells[splits], "right") - 1
+        cut[left], step[left] = cells[splits] - bounds[feature[left]], right - left
+        values = bins.take((feature * bins.shape[1]).take(nodes) + rows)
+        nodes += step.take(nodes) * (values > cut.take(nodes))
+        width, n_summed = width + len(splits), len(splits)
+        if depth < settings.depth_limit:
+            level = np.where(left_is_smaller[splits], [left, right], [right, left]).ravel()
+            smaller = histograms(level[:n_summed])
+            sums = np.concatenate([smaller, sums[splits] - smaller])
+    count, total = (np.bincount(nodes[:len(drawn)], a, width) for a in (amounts.real, amounts.imag))
+    return (total / count)[nodes[len(drawn):]].reshape(*weights.shape[:-1], len(asked))
+
+
+def _best_cuts(
+    sums: np.ndarray, bounds: np.ndarray, settings: ForestSettings
+) -> tuple[np.ndarray, ...]:
+    """Each node's best cell, its gain, its lead in root gain, and whether fewer rows go left.
+
+    ``sums`` holds, by node and cell, the row count plus i times the targets' sum.
+    """
+    if len(sums) > _NODES_AT_ONCE:
+        parts = np.split(sums, range(_NODES_AT_ONCE, len(sums), _NODES_AT_ONCE))
+        return tuple(map(np.concatenate, zip(*(_best_cuts(p, bounds, settings) for p in parts))))
+    left = np.empty_like(sums)
+    for start, end in pairwise(bounds.tolist()):
+        np.add.accumulate(sums[:, start:end], axis=1, out=left[:, start:end])
+    whole = left[:, bounds[1:] - 1]
+    # A cut after an empty bin repeats the one before, so only filled bins are tried.
+    filled = np.flatnonzero(sums.real > 0)
+    firsts = filled.searchsorted(np.arange(len(sums))[:, None] * bounds[-1] + bounds)
+    starts, per_node = firsts[:, 0], firsts[:, -1] - firsts[:, 0]
+    left, size = left.take(filled), whole.real[:, 0].repeat(per_node)
+    count, right_count = left.real.copy(), size - left.real
+    gain = (left.imag - count * whole.imag.repeat(np.diff(firsts).ravel()) / size) ** 2
+    gain /= np.maximum(count * right_count, 1)
+    gain *= (np.minimum(count, right_count) >= settings.min_leaf) & (size >= settings.min_split)
+    top = np.maximum.reduceat(gain, starts)
+    best = np.flatnonzero(~(gain < top.repeat(per_node)))
+    best = best[best.searchsorted(starts)]
+    gain[best] = _LEAST_GAIN
+    lead = np.sqrt(top) - np.sqrt(np.maximum.reduceat(gain, starts))
+    return filled[best] % bounds[-1], top, lead, count[best] < right_count[best]

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from meterflow.models import per_key
 from meterflow.models.ensembles import Forecaster, ForestSettings
 from meterflow.models.per_key import forecast_per_key, forest_estimates, tree_estimates
 from meterflow.plans.forecasting import per_series_forests
@@ -111,3 +112,12 @@ def test_every_series_gets_its_own_split_and_forest(spark, fleet):
     assert scored.pred_gt.between(scored["min"], scored["max"]).all()
     errors = scored[["pred_gt", "consumption_d2", "mean"]].sub(scored.consumption_gt, axis=0)
     assert errors.abs().mean().idxmin() == "pred_gt"
+
+
+def test_trees_grown_side_by_side_break_ties_as_if_every_node_were_summed(monkeypatch):
+    random, settings = np.random.default_rng(1), ForestSettings(max_depth=0)
+    bins = random.integers(20, size=(6, 260))
+    y, weights = random.normal(size=200).clip(0), random.poisson(size=(8, 200))
+    together = tree_estimates(bins, y, weights, settings)
+    monkeypatch.setattr(per_key, "_ROUNDING", np.inf)
+    np.testing.assert_array_equal(together, [tree_estimates(bins, y, w, settings) for w in weights])
