@@ -149,3 +149,43 @@ def test_many_tasks_are_packed_into_few_that_grow_the_same_trees(points, monkeyp
     monkeypatch.setattr(binned, "_FAN_IN", 3)
     monkeypatch.setattr(binned, "_PACKED_TASKS", 2)
     assert fitted() == pytest.approx(unpacked, abs=1e-12) and n_tasks == [6, 2]
+
+
+@pytest.mark.parametrize("n_features", [1, 4, 5])
+def test_roots_summed_by_pairs_of_features_equal_those_summed_singly(n_features):
+    random = np.random.default_rng(0)
+    block = (3, 1), random.integers(64, size=(n_features, 999), dtype=np.uint8), random.random(999)
+    sampler = binned._Sampler(7, np.repeat(np.arange(4, dtype=np.uint8), binned._LOTS // 4))
+    given = 64, sampler, [([(0, 0, 30, 1.0)], np.array([0.0, 0.2, 0.7]))], block
+    singly = binned._histograms([(tree, [], [0]) for tree in (2, 5)], *given)
+    np.testing.assert_allclose(binned._root_histograms([2, 5], *given), singly, rtol=1e-13)
+
+
+def test_a_fit_reads_and_shuffles_its_rows_once(spark, points):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = points.mapInArrow(counting, points.schema).repartition(2, "id")
+    binned.fit_binned(rows, FEATURES, ForestSettings(1, 1).regressor())
+    assert n_read.value == 4_000
+
+
+def test_boosting_runs_one_task_per_core_and_grows_the_same_trees(spark, points, monkeypatch):
+    def fitted(n_cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        rows = points.repartition(6, "id").sortWithinPartitions("id")
+        model = binned.fit_binned(rows, FEATURES, BoostingSettings(2, 2).regressor())
+        return [model.predict(Vectors.dense(a, a % 7, a % 3)) for a in range(40)]
+
+    def counting(blocks, *arguments):
+        n_tasks.append(blocks.getNumPartitions())
+        return boost(blocks, *arguments)
+
+    n_tasks, boost = [], binned._boost
+    monkeypatch.setattr(binned, "_boost", counting)
+    monkeypatch.setattr(binned, "_BLOCK_ROWS", 300)
+    assert fitted(8) == fitted(2) and n_tasks == [6, 2]
