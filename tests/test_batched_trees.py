@@ -2,10 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
-from meterflow.models.ensembles import BoostingSettings, Forecaster
+from meterflow.models.ensembles import BoostingSettings, Forecaster, ForestSettings
 
 FEATURES = ["a", "b"]
 
@@ -41,3 +42,30 @@ def test_losses_by_round_are_summed_by_batch(points, saved_large, monkeypatch):
     with_empty_tasks = points.repartition(5, F.col("a") < 7)
     for loss, means in expected.items():
         np.testing.assert_allclose(model.losses_by_round(with_empty_tasks, loss), means, rtol=1e-12)
+
+
+@pytest.mark.parametrize(
+    ("settings", "rounding"),
+    [
+        (BoostingSettings(4, max_depth=3), 1e-14),
+        (ForestSettings(3, max_depth=10), 0),
+        (ForestSettings(2, max_depth=2, min_split=5_000), 0),
+    ],
+    ids=["boosted", "hundreds of leaves", "no split"],
+)
+def test_scores_by_batch_are_those_of_spark_ml(
+    points, saved_large, monkeypatch, settings, rounding
+):
+    model = saved_large(settings)
+    # Halves lie exactly on the thresholds.
+    odd = F.when(F.col("id") % 9 == 1, float("nan")).when(F.col("id") % 9 > 1, F.col("a") / 2)
+    rows = points.withColumn("a", odd)
+    expected = model.pipeline.transform(rows).select("id", "_prediction").toArrow().sort_by("id")
+    monkeypatch.setattr(PipelineModel, "transform", lambda *_: pytest.fail("Walked row by row"))
+    scored = model.score(rows).toArrow().sort_by("id")
+    complete = scored["a"].is_valid()
+    assert scored.column_names == [*rows.columns, "pred_gt"]
+    assert scored["pred_gt"].is_valid().equals(complete)
+    np.testing.assert_allclose(
+        scored["pred_gt"].filter(complete), expected["_prediction"].filter(complete), 0, rounding
+    )
