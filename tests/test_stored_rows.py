@@ -69,3 +69,11 @@ def test_a_study_of_workbooks_stores_only_the_split_with_history(spark, supplied
 def test_the_lagged_rows_are_not_stored_on_their_way_to_the_caller(spark, fleet, copies):
     assert_same_rows(JOBS["lagged_dataset"](spark, fleet), stated(fleet, "lagged_dataset"))
     assert len(copies) == 1
+
+
+def test_a_chosen_target_stores_other_columns_only_for_an_output(spark, fleet, copies, tmp_path):
+    job, unread = JOBS["next_snapshot_forecast"], {"consumption_gt", "temp_d3", "reading_id"}
+    result = job(spark, fleet, forest=ForestSettings(1))
+    kept = job(spark, fleet, str(tmp_path), forest=ForestSettings(1))
+    assert [unread.intersection(table.column_names) for table in copies] == [set(), unread, unread]
+    assert_same_rows(result, kept)
